@@ -1,0 +1,38 @@
+"""The reporting dates of the ready-made queries, and the scratch deployments that they run in."""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime, time
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.config import JobConfig
+from forecourt.functions.times import instant
+from forecourt.sinks.summary import SummaryTable
+from forecourt.sources.tables import read_table
+from forecourt.workspace import scratch_folder
+
+END_OF_JANUARY = date(2024, 1, 31)
+END_OF_FEBRUARY = date(2024, 2, 29)
+RUN_DATE = date(2024, 3, 31)
+
+
+def scratch_deployment(spark: SparkSession) -> JobConfig:
+    """A configuration with a database name and locations that nothing else uses."""
+    return JobConfig.under(scratch_folder(spark, "deployment"), database=f"prices_{uuid.uuid4().hex}")
+
+
+def copy_of_history(spark: SparkSession, data_dir: str, config: JobConfig) -> SummaryTable:
+    """The deployment's summary table, filled with the folder's ``price_summary``."""
+    summary = SummaryTable(spark, config)
+    summary.initialize(read_table(spark, data_dir, "price_summary"))
+    return summary
+
+
+def in_waves(rows: DataFrame, arrival: str, last_days: Sequence[date] = (END_OF_FEBRUARY,)) -> Iterator[DataFrame]:
+    """Divide all rows by their time of ``arrival``: a wave through each of ``last_days``, then the rest."""
+    ends = [F.col(arrival) <= instant(datetime.combine(day, time.max)) for day in last_days]
+    for arrived_before, arrived in pairwise([F.lit(False), *ends, F.lit(True)]):
+        yield rows.where(arrived & ~arrived_before)
