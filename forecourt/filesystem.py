@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def has_files(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a folder at ``location`` with any file in it."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path) and filesystem.listFiles(path, False).hasNext()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder, with its parents, unless it is there."""
     filesystem, path = _resolve(spark, location)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 COMMA = ","
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 _QUOTED = r'(?:"[^"]*+")'
@@ -47,7 +47,8 @@ def split_fields(record: Column, separator: str = COMMA) -> Column:
 def unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:

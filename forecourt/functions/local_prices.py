@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 _CURRENCY = r"(?:\p{Sc}|[A-Z]{3})"
 _DECORATION = rf"\A\h*+{_CURRENCY}?\h*+|(?:[.,]-)?\h*+{_CURRENCY}?\h*+\z"
-
-
-def _amount(grouping: str, point: str) -> str:
-    return rf"\A-?(?:[1-9]\d{{0,2}}(?:[{grouping}'’\h]\d{{3}})++|\d++)(?:[{point}]\d++)?[kK]?\z"
+_GROUPED_BY_POINTS = r"\A-?[1-9]\d{0,2}(?:\.\d{3})++\z"
+_WITH_DECIMAL_POINT = r"\A-?(?:[1-9]\d{0,2}(?:[,'’\h]\d{3})++|\d++)(?:\.\d++)?[kK]?\z"
+_WITH_DECIMAL_COMMA = r"\A-?(?:[1-9]\d{0,2}(?:[.'’\h]\d{3})++|\d++)(?:,\d++)?[kK]?\z"
 
 
 def parse_local_price(text: Column) -> Column:
@@ -17,10 +16,9 @@ def parse_local_price(text: Column) -> Column:
     A lone mark before exactly three digits groups thousands, since no price has three decimals.
     """
     amount = F.regexp_replace(text, _DECORATION, "")
-    digits = (
-        F.when(amount.rlike(r"\A-?[1-9]\d{0,2}(?:\.\d{3})++\z"), F.translate(amount, ".", ""))
-        .when(amount.rlike(_amount(grouping=",", point=".")), F.regexp_replace(amount, r"[^-\d.]", ""))
-        .when(amount.rlike(_amount(grouping=".", point=",")), F.translate(F.regexp_replace(amount, r"[^-\d,]", ""), ",", "."))
-    )
+    point_is_decimal = amount.rlike(_WITH_DECIMAL_POINT) & ~amount.rlike(_GROUPED_BY_POINTS)
+    keeping_point = F.regexp_replace(amount, r"[^-\d.]", "")
+    keeping_comma = F.translate(F.regexp_replace(amount, r"[^-\d,]", ""), ",", ".")
+    digits = F.when(point_is_decimal, keeping_point).when(amount.rlike(_WITH_DECIMAL_COMMA), keeping_comma)
     local = digits.try_cast("double") * F.when(amount.rlike(r"[kK]\z"), 1000).otherwise(1)
     return F.when(text.rlike(r"\A\d++\z"), text.try_cast("double")).otherwise(local)

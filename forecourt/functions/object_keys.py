@@ -22,4 +22,5 @@ def decode_key(encoded: Column) -> Column:
     byte, so a surrogate's first byte is made invalid on its own.
     """
     escaped = F.regexp_replace(encoded, r"%(?![0-9A-Fa-f]{2})", "%25")
-    return F.url_decode(F.regexp_replace(escaped, r"(?i)%ED(?=%[AB])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(escaped, r"(?i)%ED(?=%[AB])", "%FF"))
+    return F.when(encoded.contains("%"), decoded).otherwise(F.replace(encoded, F.lit("+"), F.lit(" ")))

@@ -6,6 +6,8 @@ from decimal import ROUND_CEILING, Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST_LOG = 709.0
+
 
 def is_finite(value: Column) -> Column:
     """True for ordinary numbers. Spark orders NaN above infinity, so the bounds exclude it too."""
@@ -22,6 +24,16 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """Keep a value within ``limit`` of zero. Null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+
+
+def price_from_log(log_price: Column) -> Column:
+    """A price that is positive and finite however far a model's estimate has strayed."""
+    return F.exp(clamp(log_price, _LARGEST_LOG))
+
+
 def unrounded_change(new: Column, old: Column) -> Column:
     """Percent change with a signed denominator; null for a null side or a zero baseline."""
     return F.try_divide(new - old, old) * 100

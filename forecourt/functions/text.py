@@ -4,27 +4,36 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.prices import is_finite
-
 
 def is_blank(text: Column) -> Column:
     """True for text that is empty or only spaces; null for null."""
     return F.trim(text) == ""
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower case, without a locale.
+
+    Spark's own ``lower`` spends several seconds loading collation tables the first time an executor
+    calls it, which is more than the few headers and makes that are folded here take altogether.
+    """
+    folded = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
+    return F.when(text.isNotNull(), folded)
+
+
 def clean_key(text: Column) -> Column:
     """Unify Unicode form (NFKC), white space and case. An empty result becomes null.
 
-    Spark has no Unicode normalisation, so that one step runs in Python: apply this to distinct
-    keys rather than to raw rows.
+    Spark has no Unicode normalisation, so this runs in pandas: apply it to distinct keys rather
+    than to raw rows.
     """
 
     @F.pandas_udf("string")
-    def nfkc(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFKC")
+    def clean(values: pd.Series) -> pd.Series:
+        single_spaced = values.str.normalize("NFKC").str.replace(r"[ \t\r\n]+", " ", regex=True)
+        cleaned = single_spaced.str.strip(" ").str.upper()
+        return cleaned.where(cleaned != "", None)
 
-    single_spaced = F.regexp_replace(nfkc(text), r"[ \t\r\n]+", " ")
-    return F.nullif(F.upper(F.trim(single_spaced)), F.lit(""))
+    return clean(text)
 
 
 def number_text(value: Column) -> Column:
@@ -33,8 +42,10 @@ def number_text(value: Column) -> Column:
     A cast does this in the plain range. In scientific notation, Java before version 19 can print
     surplus digits (1.9999999999999998E23 for 2.0E23), so there the shortest form is searched for.
     """
-    forms = F.transform(F.lit([f"%.{digits}E" for digits in range(1, 17)]), lambda form: F.printf(form, value))
+    forms = F.transform(
+        F.sequence(F.lit(0), F.lit(16)), lambda decimals: F.printf(F.format_string("%%#.%sE", decimals), value)
+    )
     shortest = F.get(F.filter(forms, lambda text: text.cast("double") == value), 0)
+    tidied = F.regexp_replace(F.replace(shortest, F.lit(".E"), F.lit(".0E")), r"E\+?(-?)0*", "E$1")
     cast = value.cast("string")
-    scientific = is_finite(value) & cast.contains("E")
-    return F.coalesce(F.when(scientific, F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")), cast)
+    return F.coalesce(F.when(cast.contains("E"), tidied), cast)

@@ -21,9 +21,8 @@ def fit_effects(listings: DataFrame, sweeps: int = 20, max_dense_countries: int
     Countries start without effect. Each sweep refits the makes given the countries, then the
     countries given the makes. The rows are read once; sweeps work on one total per make and country.
     """
-    cells = materialize(
-        usable_rows(listings).groupBy(*GROUP_KEYS).agg(F.count("*").alias("n_rows"), F.sum(F.log("price")).alias("log_sum"))
-    )
+    totals = F.count("*").alias("n_rows"), F.sum(F.log("price")).alias("log_sum")
+    cells = materialize(usable_rows(listings).groupBy(*GROUP_KEYS).agg(*totals))
     countries = cells.groupBy("country").agg(F.sum("n_rows").alias("n_rows"), F.lit(0.0).alias("effect"))
     listed = countries.orderBy("country").limit(max_dense_countries + 1).toArrow()
     if listed.num_rows <= max_dense_countries:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
+from forecourt.functions.prices import clamp, price_from_log
 from forecourt.operators.series import along_series, price_levels
 from forecourt.workspace import materialize
 
@@ -27,7 +28,6 @@ _TREND_AGREEMENT = 0.7
 _STEP_CAP = 0.1
 _TREND_STEP_CAP = 0.01
 _PRIOR_STEP = 0.01
-_LARGEST_LOG = 700.0
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,9 @@ class ForecastScore:
     coverage: float | None
 
 
-def forecast_prices(summary: DataFrame, last_training_day: date, horizon_days: int = 7, coverage: float = 0.8) -> DataFrame:
+def forecast_prices(
+    summary: DataFrame, last_training_day: date, horizon_days: int = 7, coverage: float = 0.8
+) -> DataFrame:
     """For each series and each of the next days: ``forecast_price``, its range, and the ``last_price`` seen."""
     origins = [last_training_day - timedelta(horizon_days * back) for back in range(_CALIBRATION_ORIGINS + 1)]
     fits = materialize(_fit(summary.where(F.col("ingest_date") <= last_training_day), origins, horizon_days))
@@ -52,9 +54,9 @@ def forecast_prices(summary: DataFrame, last_training_day: date, horizon_days: i
         .select(
             *GROUP_KEYS,
             F.date_add("origin", "horizon").alias("forecast_date"),
-            _as_price(_expected()).alias("forecast_price"),
-            _as_price(_expected() - margin).alias("low_price"),
-            _as_price(_expected() + margin).alias("high_price"),
+            price_from_log(_expected()).alias("forecast_price"),
+            price_from_log(_expected() - margin).alias("low_price"),
+            price_from_log(_expected() + margin).alias("high_price"),
             F.exp("last_log").alias("last_price"),
         )
     )
@@ -63,29 +65,32 @@ def forecast_prices(summary: DataFrame, last_training_day: date, horizon_days: i
 def score_forecast(forecast: DataFrame, summary: DataFrame) -> ForecastScore:
     """Judge a forecast on the days for which ``summary`` holds the outcome."""
     outcome = F.col("avg_price")
-    judged = forecast.join(price_levels(summary).withColumnRenamed("ingest_date", "forecast_date"), [*GROUP_KEYS, "forecast_date"])
+    outcomes = price_levels(summary).withColumnRenamed("ingest_date", "forecast_date")
+    judged = forecast.join(outcomes, [*GROUP_KEYS, "forecast_date"])
     errors = (F.avg(F.abs(F.log(guess) - F.log(outcome))) for guess in ("forecast_price", "last_price"))
     hit = outcome.between(F.col("low_price"), F.col("high_price"))
     return ForecastScore(*judged.agg(F.count("*"), *errors, F.avg(hit.cast("int"))).first())
 
 
 def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFrame:
-    """What was known of each series at each origin, and the ``outcomes`` that followed it."""
-    age, step = F.datediff("origin", "ingest_date"), F.col("step")
-    scale_step, trend_step = (F.when(age.between(0, days - 1), step) for days in (_SCALE_DAYS, _TREND_DAYS))
+    """What was known of each series at each origin, and the ``outcomes`` on the days after it."""
+    age, log_price = F.col("age"), F.col("log_price")
+    scale_step = F.when(age.between(0, _SCALE_DAYS - 1), F.abs(clamp(F.col("step"), _STEP_CAP)))
+    trend_step = F.when(age.between(0, _TREND_DAYS - 1), clamp(F.col("step"), _TREND_STEP_CAP))
     is_trend = (F.count(trend_step) >= _TREND_MIN_STEPS) & (F.abs(F.avg(F.signum(trend_step))) > _TREND_AGREEMENT)
-    outcome = F.when(age.between(-horizon_days, -1), F.struct((-age).alias("horizon"), "log_price"))
+    outcomes = (F.max(F.when(age == -horizon, log_price)) for horizon in range(1, horizon_days + 1))
     return (
         price_levels(training)
         .withColumn("log_price", F.log("avg_price"))
-        .withColumn("step", F.col("log_price") - F.lag("log_price").over(along_series()))
+        .withColumn("step", log_price - F.lag(log_price).over(along_series()))
         .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("age", F.datediff("origin", "ingest_date"))
         .groupBy(*GROUP_KEYS, "origin")
         .agg(
-            F.min_by("log_price", F.when(age >= 0, age)).alias("last_log"),
-            F.when(is_trend, F.avg(_capped(trend_step, _TREND_STEP_CAP))).otherwise(0).alias("drift"),
-            ((F.zeroifnull(F.sum(F.abs(_capped(scale_step, _STEP_CAP)))) + _PRIOR_STEP) / (F.count(scale_step) + 1)).alias("scale"),
-            F.collect_list(outcome).alias("outcomes"),
+            F.min_by(log_price, F.when(age >= 0, age)).alias("last_log"),
+            F.when(is_trend, F.avg(trend_step)).otherwise(0).alias("drift"),
+            ((F.zeroifnull(F.sum(scale_step)) + _PRIOR_STEP) / (F.count(scale_step) + 1)).alias("scale"),
+            F.array(*outcomes).alias("outcomes"),
         )
         .where(F.col("last_log").isNotNull())
     )
@@ -93,19 +98,17 @@ def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFra
 
 def _calibrate(fits: DataFrame, horizon_days: int, coverage: float) -> list[float]:
     """The factor for each horizon. One that has no outcomes gets that of a random walk."""
-    scaled_error = F.abs(F.col("log_price") - _expected()) / F.col("scale")
-    quantiles = fits.select("*", F.inline("outcomes")).groupBy("horizon").agg(F.percentile_approx(scaled_error, coverage))
+    scaled_error = F.abs(F.col("outcome") - _expected()) / F.col("scale")
+    quantiles = (
+        fits.select("*", F.posexplode("outcomes").alias("position", "outcome"))
+        .dropna(subset=["outcome"])
+        .withColumn("horizon", F.col("position") + 1)
+        .groupBy("horizon")
+        .agg(F.percentile_approx(scaled_error, coverage, 1000))
+    )
     measured = dict(quantiles.collect())
     return [max(measured.get(horizon, 2 * math.sqrt(horizon)), 1e-6) for horizon in range(1, horizon_days + 1)]
 
 
 def _expected() -> Column:
     return F.col("last_log") + F.col("drift") * F.col("horizon")
-
-
-def _capped(value: Column, cap: float) -> Column:
-    return F.signum(value) * F.least(F.abs(value), F.lit(cap))
-
-
-def _as_price(log_price: Column) -> Column:
-    return F.exp(_capped(log_price, _LARGEST_LOG))

@@ -19,7 +19,9 @@ def steady_stretches(summary: DataFrame, penalty: float = 0.05) -> DataFrame:
     return (
         price_levels(summary)
         .groupBy(*GROUP_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("ingest_date", F.log("avg_price").alias("log_price")))).alias("levels"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ingest_date", F.log("avg_price").alias("log_price")))).alias("levels")
+        )
         .withColumn("spans", _best_spans(F.col("levels.log_price"), penalty))
         .select(*GROUP_KEYS, F.explode(stretches).alias("stretch"))
         .select(
@@ -49,8 +51,8 @@ def _best_spans(values: Column, penalty: float) -> Column:
 
         best_cost, last_start = np.zeros_like(padded), np.zeros(padded.shape, np.int32)
         for end in range(1, longest + 1):
-            spread = squares[:, [end]] - squares[:, :end] - (sums[:, [end]] - sums[:, :end]) ** 2 / np.arange(end, 0, -1)
-            costs = best_cost[:, :end] + spread + penalty
+            stretch_sum, stretch_squares = sums[:, [end]] - sums[:, :end], squares[:, [end]] - squares[:, :end]
+            costs = best_cost[:, :end] + stretch_squares - stretch_sum**2 / np.arange(end, 0, -1) + penalty
             last_start[:, end], best_cost[:, end] = costs.argmin(axis=1), costs.min(axis=1)
 
         def trace_back(starts: list[int], end: int) -> list[tuple[int, int]]:

@@ -1,11 +1,8 @@
 """Market segments: groups clustered by their price level and their price spread."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
@@ -17,6 +14,9 @@ Point = tuple[float, ...]
 
 _AXES = ("level", "width")
 _MAX_ITERATIONS = 200
+_TOLERANCE = 0.003
+_MAX_MISPLACED_SHARE = 0.005
+_SAME_POINT = 1e-24
 
 
 def segment_groups(listings: DataFrame, n_segments: int = 5, min_rows: int = 20, seed: int = 0) -> DataFrame:
@@ -25,53 +25,67 @@ def segment_groups(listings: DataFrame, n_segments: int = 5, min_rows: int = 20,
     The clustering is k-means on the standardised logarithms of the median price and of ``spread``,
     the upper quartile over the lower.
     """
-    groups = exact_quantiles(usable_rows(listings), QUARTILES, min_rows=min_rows).select(
-        *GROUP_KEYS,
-        "median_price",
-        (F.col("p75") / F.col("p25")).alias("spread"),
-        F.log("median_price").alias("level"),
-    )
-    groups, seen = materialize_measured(
-        groups.withColumn("width", F.log("spread")),
-        n_groups=F.count("*"),
-        **{f"mean_{axis}": F.avg(axis) for axis in _AXES},
-        **{f"sd_{axis}": F.stddev_pop(axis) for axis in _AXES},
-    )
-    points = groups.withColumns(
-        {axis: (F.col(axis) - seen[f"mean_{axis}"]) / seen[f"sd_{axis}"] if seen[f"sd_{axis}"] else F.lit(0.0) for axis in _AXES}
+    groups = (
+        exact_quantiles(usable_rows(listings), QUARTILES, min_rows=min_rows)
+        .withColumn("spread", F.col("p75") / F.col("p25"))
+        .withColumns({"level": F.log("median_price"), "width": F.log("spread")})
     )
+    points, n_points = _standardised(groups)
     centres = [(0.0, 0.0)]
-    if seen["n_groups"]:
-        model = KMeans(k=n_segments, seed=seed, maxIter=_MAX_ITERATIONS).fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
-        centres = _settle(points, [tuple(map(float, centre)) for centre in model.clusterCenters()], n_segments)
-    return points.select(*GROUP_KEYS, "median_price", "spread", _nearest(sorted(centres))["segment"].alias("segment"))
-
+    if n_points:
+        features = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+        model = KMeans(k=n_segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(features)
+        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        centres = _settle(points, n_points, centres, n_segments)
+    return points.select(*GROUP_KEYS, "median_price", "spread", _nearest(centres)["segment"].alias("segment"))
 
-def _nearest(centres: list[Point]) -> Column:
-    def squared_distance(centre: Point) -> Column:
-        return reduce(add, ((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)))
 
-    options = (F.struct(squared_distance(c).alias("distance"), F.lit(i).alias("segment")) for i, c in enumerate(centres))
-    return F.array_min(F.array(*options))
+def _standardised(groups: DataFrame) -> tuple[DataFrame, int]:
+    """Scale each axis to mean 0 and variance 1, or to 0 if it is constant; also count the groups."""
+    means = {f"mean_{axis}": F.avg(axis) for axis in _AXES}
+    deviations = {f"deviation_{axis}": F.stddev_pop(axis) for axis in _AXES}
+    points, seen = materialize_measured(groups, n_points=F.count("*"), **means, **deviations)
+    for axis in _AXES:
+        mean, deviation = seen[f"mean_{axis}"], seen[f"deviation_{axis}"]
+        points = points.withColumn(axis, (F.col(axis) - mean) / deviation if deviation else F.lit(0.0))
+    return points, seen["n_points"]
 
 
-def _settle(points: DataFrame, centres: list[Point], n_segments: int) -> list[Point]:
-    """Go on until every centre is its segment's mean, restarting unused ones at the farthest point.
+def _settle(points: DataFrame, n_points: int, centres: list[Point], n_segments: int) -> list[Point]:
+    """Go on until nearly every group is nearest to its own segment's mean and no segment is unused.
 
-    MLlib stops near the end and may leave segments empty. Usually the first check here passes.
+    MLlib promises neither. An unused segment restarts at the point farthest from any centre.
     """
+    segments = _assign(points, centres, centres)
     for _ in range(_MAX_ITERATIONS):
-        segments = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.segment")
-            .agg(F.array(*map(F.avg, _AXES)).alias("mean"), F.max(F.array("nearest.distance", *_AXES)).alias("farthest"))
-            .collect()
-        )
-        moved = max(abs(new - old) for row in segments for new, old in zip(row.mean, centres[row.segment]))
-        distance, *farthest = max(row.farthest for row in segments)
-        centres = [tuple(row.mean) for row in segments]
-        if len(centres) < n_segments and distance > 1e-24:
-            centres.append(tuple(farthest))
-        elif moved < 1e-4:
+        means = [tuple(segment.mean) for segment in segments]
+        distance, *farthest = max(segment.farthest for segment in segments)
+        restarts = [tuple(farthest)] if len(means) < n_segments and distance > _SAME_POINT else []
+        segments = _assign(points, means + restarts, centres)
+        if not restarts and sum(segment.n_moved for segment in segments) <= _MAX_MISPLACED_SHARE * n_points:
             break
+        centres = means + restarts
     return centres
+
+
+def _assign(points: DataFrame, centres: list[Point], earlier_centres: list[Point]) -> list[Row]:
+    """One row per segment in use: its mean, its farthest point, and how many points have just joined it."""
+    return (
+        points.withColumns({"nearest": _nearest(centres), "earlier": _nearest(earlier_centres)})
+        .groupBy("nearest.segment")
+        .agg(
+            F.array(*map(F.avg, _AXES)).alias("mean"),
+            F.max(F.array("nearest.distance", *_AXES)).alias("farthest"),
+            F.count_if(F.col("nearest.segment") != F.col("earlier.segment")).alias("n_moved"),
+        )
+        .collect()
+    )
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number in ascending order as ``segment``."""
+    options = []
+    for segment, centre in enumerate(sorted(centres)):
+        distance = sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre))
+        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*options))

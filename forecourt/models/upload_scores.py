@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.object_keys import feed_of
-from forecourt.functions.prices import is_positive_finite
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.ranking import with_rank
+from forecourt.operators.snapshots import is_usable
 from forecourt.workspace import materialize, materialize_measured
 
 # What is looked at, and the measurements behind each aspect.
@@ -48,8 +48,12 @@ def score_uploads(listings: DataFrame, uploads: DataFrame) -> DataFrame:
     def squared_distance(name: str) -> Column:
         return _squared_distance(name, overall[f"mean_{name}"] or 0.0, overall[f"variance_{name}"] or 0.0)
 
-    scores = {f"{aspect}_score": F.sqrt(sum(map(squared_distance, names)) / len(names)) for aspect, names in ASPECTS.items()}
-    largest = F.greatest(*(F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS))
+    scores = {
+        f"{aspect}_score": F.sqrt(sum(map(squared_distance, names)) / len(names)) for aspect, names in ASPECTS.items()
+    }
+    largest = F.greatest(
+        *(F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS)
+    )
     scored = (
         lookup_join(measured, feeds, ["feed"])
         .withColumns(scores)
@@ -60,31 +64,36 @@ def score_uploads(listings: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _measure(listings: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per upload: its size, its time of day on a circle, the share of its rows in groups that the feed
-    never sent otherwise, its log price relative to the same makes everywhere, and its unusable share.
+    """The measurements of each upload.
+
+    The time of day is a point on a circle. ``novel_share`` counts rows in groups that the feed never
+    sent otherwise, and ``price_gap`` is the mean log price above that of the same makes everywhere.
     """
-    usable = F.col("make").isNotNull() & F.col("country").isNotNull() & is_positive_finite(F.col("price"))
     cells = listings.groupBy("upload_id", *GROUP_KEYS).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(usable).alias("n_usable"),
-        F.sum(F.when(usable, F.log("price"))).alias("log_sum"),
+        F.count_if(is_usable()).alias("n_usable"),
+        F.sum(F.when(is_usable(), F.log("price"))).alias("log_sum"),
         F.min("uploaded_at").alias("uploaded_at"),
     )
     feeds = uploads.select("upload_id", feed_of(F.col("object_key")).alias("feed"))
     cells = materialize(lookup_join(cells, feeds, ["upload_id"], "left").fillna({"feed": ""}))
     market = cells.groupBy("make").agg(F.try_divide(F.sum("log_sum"), F.sum("n_usable")).alias("market_log"))
     familiar = cells.groupBy("feed", *GROUP_KEYS).agg(F.count("*").alias("n_uploads")).where(F.col("n_uploads") > 1)
-    angle = (F.hour("uploaded_at") * 60 + F.minute("uploaded_at")) * (math.tau / (24 * 60))
+    priced = lookup_join(cells, market, ["make"], "left")
+
     n_rows, n_usable = F.sum("n_rows"), F.sum("n_usable")
+    n_novel = F.sum(F.when(F.col("n_uploads").isNull(), F.col("n_usable")).otherwise(0))
+    above_market = F.sum(F.col("log_sum") - F.col("n_usable") * F.col("market_log"))
+    angle = (F.hour("uploaded_at") * 60 + F.minute("uploaded_at")) * (math.tau / (24 * 60))
     return (
-        lookup_join(lookup_join(cells, market, ["make"], "left"), familiar, ["feed", *GROUP_KEYS], "left")
+        lookup_join(priced, familiar, ["feed", *GROUP_KEYS], "left", skewed_like=cells)
         .groupBy("upload_id", "feed")
         .agg(
             F.min("uploaded_at").alias("uploaded_at"),
             n_rows.alias("n_rows"),
             F.log(n_rows).alias("log_rows"),
-            F.try_divide(F.sum(F.when(F.col("n_uploads").isNull(), F.col("n_usable")).otherwise(0)), n_usable).alias("novel_share"),
-            F.try_divide(F.sum(F.col("log_sum") - F.col("n_usable") * F.col("market_log")), n_usable).alias("price_gap"),
+            F.try_divide(n_novel, n_usable).alias("novel_share"),
+            F.try_divide(above_market, n_usable).alias("price_gap"),
             (1 - n_usable / n_rows).alias("unusable_share"),
         )
         .withColumns({"clock_x": F.cos(angle), "clock_y": F.sin(angle)})

@@ -8,10 +8,12 @@ nothing. There are as many effects as there are models, so the fitted model is i
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
+from forecourt.functions.prices import price_from_log
 from forecourt.models.depreciation import DISTANCE_UNIT_KM, MAX_MILEAGE_KM
 from forecourt.operators.joins import lookup_join
 from forecourt.sinks.parquet import empty_frame
@@ -20,11 +22,11 @@ from forecourt.workspace import materialize, materialize_measured
 TERMS_SCHEMA = "term string, make string, model string, country string, value double"
 
 _EFFECT_KEYS = {"country": ["country"], "make": ["make"], "model": ["make", "model"]}
+_CELL_KEYS = ("make", "model", "country")
 _FEATURES = ("year", "distance")
 _PLAUSIBLE_YEARS = (1950, 2050)
 _PRIOR_ROWS = 0.5
 _TRIM_DEVIATIONS = 3
-_LARGEST_LOG = 700.0
 
 
 @dataclass(frozen=True)
@@ -42,21 +44,24 @@ def fit_valuation(training: DataFrame) -> DataFrame:
     A first scan finds the usual range of prices, to leave out placeholders and wrong units. A second
     reduces the rows to moments per make, model and country, from which everything else follows.
     """
-    rows = training.select("make", "model", "country", F.log("price").alias("y"), *_features())
-    usual = rows.agg(*(F.avg(name).alias(name) for name in ("y", *_FEATURES)), F.stddev_pop("y").alias("deviation")).first()
-    if usual.y is None:
-        return empty_frame(training.sparkSession, TERMS_SCHEMA)
-    centres = {name: usual[name] or 0.0 for name in _FEATURES}
-    rows = rows.where(F.abs(F.col("y") - usual.y) <= _TRIM_DEVIATIONS * usual.deviation + 1e-9).withColumns(
-        {name: F.zeroifnull(F.col(name) - centre) for name, centre in (centres | {"y": usual.y}).items()}
-    )
-    cells, slopes = _fit_slopes(rows)
+    spark = training.sparkSession
+    rows = training.select(*_CELL_KEYS, F.log("price").alias("y"), *_features())
+    variables = ("y", *_FEATURES)
+    deviation, *means = rows.agg(F.stddev_pop("y"), *(F.zeroifnull(F.avg(name)) for name in variables)).first()
+    if deviation is None:
+        return empty_frame(spark, TERMS_SCHEMA)
+
+    centres = dict(zip(variables, means))
+    centred = rows.withColumns({name: F.zeroifnull(F.col(name) - centre) for name, centre in centres.items()})
+    cells, slopes = _fit_slopes(centred.where(F.abs("y") <= max(_TRIM_DEVIATIONS * deviation, 1.0)))
     residual = F.col("y") - sum(F.col(name) * slope for name, slope in slopes.items())
-    constants = {"base": usual.y} | {f"{n}_centre": v for n, v in centres.items()} | {f"{n}_slope": v for n, v in slopes.items()}
-    named_constants = (F.struct(F.lit(term).alias("term"), F.lit(value).alias("value")) for term, value in constants.items())
-    terms = training.sparkSession.range(1).select(F.inline(F.array(*named_constants)))
-    for term, effects in _fit_effects(cells.select("make", "model", "country", "n_rows", residual.alias("residual"))).items():
-        terms = terms.unionByName(effects.withColumn("term", F.lit(term)), allowMissingColumns=True)
+    effects = _fit_effects(cells.select(*_CELL_KEYS, "n_rows", residual.alias("residual")))
+
+    constants = {f"{name}_centre": centre for name, centre in centres.items()}
+    constants |= {f"{name}_slope": slope for name, slope in slopes.items()}
+    terms = spark.createDataFrame(pa.table({"term": list(constants), "value": list(constants.values())}))
+    for term, values in effects.items():
+        terms = terms.unionByName(values.withColumn("term", F.lit(term)), allowMissingColumns=True)
     return terms
 
 
@@ -79,12 +84,12 @@ def predict_prices(terms: DataFrame, rows: DataFrame) -> DataFrame:
         F.zeroifnull(feature - constants[f"{name}_centre"]) * constants[f"{name}_slope"]
         for name, feature in zip(_FEATURES, _features())
     )
-    scored = rows.withColumn("log_price", sum(by_features) + constants["base"])
+    scored = rows.withColumn("log_price", sum(by_features) + constants["y_centre"])
     for term, keys in _EFFECT_KEYS.items():
-        joined = lookup_join(scored, terms.where(F.col("term") == term).select(*keys, "value"), keys, "left")
+        effects = terms.where(F.col("term") == term).select(*keys, "value")
+        joined = lookup_join(scored, effects, keys, "left", skewed_like=rows)
         scored = joined.withColumn("log_price", F.col("log_price") + F.zeroifnull("value")).drop("value")
-    bounded = F.greatest(F.least("log_price", F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-    return scored.select(*rows.columns, F.exp(bounded).alias("predicted_price"))
+    return scored.select(*rows.columns, price_from_log(F.col("log_price")).alias("predicted_price"))
 
 
 def score_valuation(predictions: DataFrame, training: DataFrame) -> ValuationScore:
@@ -108,7 +113,7 @@ def _features() -> tuple[Column, Column]:
 def _fit_slopes(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Ridge regression within the cells, where make, model and country are constant and drop out."""
     pairs = {f"{a}_{b}": (a, b) for a in _FEATURES for b in (*_FEATURES, "y")}
-    cells = rows.groupBy("make", "model", "country").agg(
+    cells = rows.groupBy(*_CELL_KEYS).agg(
         F.count("*").alias("n_rows"),
         *(F.avg(name).alias(name) for name in ("y", *_FEATURES)),
         *((F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in pairs.items()),
@@ -127,14 +132,16 @@ def _fit_effects(cells: DataFrame) -> dict[str, DataFrame]:
     )
     comparable_rows = F.sum(n_rows * (1 - n_rows / F.col("model_rows")))
     country_effect = F.sum(n_rows * (residual - F.col("model_mean"))) / (comparable_rows + _PRIOR_ROWS)
-    countries = materialize(lookup_join(cells, per_model, ["make", "model"]).groupBy("country").agg(country_effect.alias("value")))
-
-    def without(cells: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-        joined = lookup_join(cells, effects, [key], "left")
-        return joined.withColumn("residual", residual - F.zeroifnull("value")).drop("value")
+    compared = lookup_join(cells, per_model, ["make", "model"])
+    countries = materialize(compared.groupBy("country").agg(country_effect.alias("value")))
 
     shrunk_mean = (F.sum(n_rows * residual) / (F.sum(n_rows) + _PRIOR_ROWS)).alias("value")
-    cells = without(cells, countries, "country")
+    cells = _without_effect(cells, countries, "country")
     makes = cells.groupBy("make").agg(shrunk_mean)
-    models = without(cells, makes, "make").dropna(subset=["model"]).groupBy("make", "model").agg(shrunk_mean)
+    models = _without_effect(cells, makes, "make").dropna(subset="model").groupBy("make", "model").agg(shrunk_mean)
     return {"country": countries, "make": makes, "model": models}
+
+
+def _without_effect(cells: DataFrame, effects: DataFrame, key: str) -> DataFrame:
+    joined = lookup_join(cells, effects, [key], "left")
+    return joined.withColumn("residual", F.col("residual") - F.zeroifnull("value")).drop("value")

@@ -44,7 +44,11 @@ def average_per_advert(listings: DataFrame) -> DataFrame:
     adverts = (
         listings.where(is_finite(F.col("price")))
         .groupBy("listing_id", *GROUP_KEYS)
-        .agg(F.count("*").alias("n_rows"), F.sum("price").alias("price_sum"), F.max_by("price", latest_first).alias("price"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("price").alias("price_sum"),
+            F.max_by("price", latest_first).alias("price"),
+        )
     )
     unnamed = F.col("listing_id").isNull()
     n_adverts = F.sum(F.when(unnamed, F.col("n_rows")).otherwise(1))
@@ -83,7 +87,9 @@ def price_changes(listings: DataFrame) -> DataFrame:
             F.max_by("price", "turn_no").alias("closing"),
             F.max("turn_no").alias("n_inside"),
         )
-        .withColumns({"carried": F.lag("closing").over(across_slots), "first_price": F.first("opening").over(across_slots)})
+        .withColumns(
+            {"carried": F.lag("closing").over(across_slots), "first_price": F.first("opening").over(across_slots)}
+        )
         .withColumn("n_changes", opens_with_change + F.col("n_inside"))
         .where(F.col("n_changes") > 0)
         .withColumn("n_at_opening", F.sum("n_changes").over(across_slots) - F.col("n_inside"))

@@ -42,7 +42,9 @@ def alert_digests(
         n_alerts = F.col("n_alerts")
         numbering = F.when(F.col("n_parts") > 1, F.format_string("part %s of %s", "part", "n_parts"))
     threshold = number_text(F.lit(float(threshold_pct)))
-    subject = F.format_string(SUBJECT_FORMAT, F.lit(subject_prefix), F.col("run_date").cast("string"), threshold, n_alerts)
+    subject = F.format_string(
+        SUBJECT_FORMAT, F.lit(subject_prefix), F.col("run_date").cast("string"), threshold, n_alerts
+    )
     return messages.agg(
         F.concat_ws(" ", subject, numbering).alias("subject"),
         F.concat_ws("\n", F.lit(MESSAGE_HEADING), F.sort_array(F.collect_list("line"))).alias("message"),

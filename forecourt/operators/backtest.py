@@ -17,10 +17,19 @@ CANDIDATE_THRESHOLDS = (1, 2, 5, 10, 15, 20, 30, 50)
 def _alerting_pairs(summary: DataFrame, threshold_pct: float) -> DataFrame:
     """Distinct prices of a group on consecutive stored dates that alert, with each side's copies.
 
-    Copies of a row are counted before the join, so they are not compared again and again.
+    Copies of a row are counted before the join, so they are not compared again and again. Zeros
+    are grouped by their text, as -0.0 equals 0.0 but prints differently.
     """
-    prices = summary.dropna().groupBy(*GROUP_KEYS, "ingest_date", "avg_price").agg(F.count("*").alias("copies"))
-    earlier = prices.withColumnsRenamed({"ingest_date": "prev_day", "avg_price": "prev_avg_price", "copies": "prev_copies"})
+    price = F.col("avg_price")
+    prices = (
+        summary.dropna()
+        .groupBy(*GROUP_KEYS, "ingest_date", price.alias("value"), F.when(price == 0, price.cast("string")))
+        .agg(F.first(price).alias("avg_price"), F.count("*").alias("copies"))
+        .select(*GROUP_KEYS, "ingest_date", "avg_price", "copies")
+    )
+    earlier = prices.withColumnsRenamed(
+        {"ingest_date": "prev_day", "avg_price": "prev_avg_price", "copies": "prev_copies"}
+    )
     later = with_calendar(prices, stored_dates(summary), "prev_day")
     return significant_changes(later.join(earlier, [*GROUP_KEYS, "prev_day"]), threshold_pct)
 
@@ -36,7 +45,10 @@ def replay_alerts(summary: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_P
 def sweep_thresholds(summary: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS) -> DataFrame:
     """How many alerts each threshold would have raised, for how many groups and on how many days."""
     candidates = F.array(
-        *(F.struct(F.lit(t).alias("threshold_pct"), F.lit(alert_cutoff(t)).alias("cutoff")) for t in sorted(set(thresholds)))
+        *(
+            F.struct(F.lit(t).alias("threshold_pct"), F.lit(alert_cutoff(t)).alias("cutoff"))
+            for t in sorted(set(thresholds))
+        )
     )
     change = F.abs(unrounded_change(F.col("avg_price"), F.col("prev_avg_price")))
     by_day, by_group = ("threshold_pct", "ingest_date"), ("threshold_pct", *GROUP_KEYS)

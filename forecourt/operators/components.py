@@ -38,7 +38,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup_join(edges, _least_neighbours(edges), ["node"]).select(moved.alias("node"), F.col("least").alias("root"))
+    with_least = lookup_join(edges, _least_neighbours(edges), ["node"])
+    return with_least.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -6,6 +6,7 @@ again. Instead each row is added to the first run that sees it, and running tota
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,7 +43,7 @@ class RunSchedule:
         )
 
     @classmethod
-    def at_end_of(cls, spark: SparkSession, days: Sequence[date]) -> "RunSchedule":
+    def at_end_of(cls, spark: SparkSession, days: Sequence[date]) -> Self:
         """Runs that each see the whole of their day."""
         return cls(spark, [datetime.combine(day, time.max) for day in days])
 
@@ -65,7 +66,8 @@ def cumulative_snapshots(listings: DataFrame, schedule: RunSchedule) -> DataFram
     """What each run of ``schedule`` would have stored."""
     arrivals = schedule.with_first_run(listings, "uploaded_at", "run_no")
     totals = arrivals.groupBy(*GROUP_KEYS, "run_no").agg(*_totals_of(F.col("price")))
-    return _as_snapshots(_carry_forward(totals.withColumn("end_no", F.lit(len(schedule.days)))), schedule).drop("n_rows")
+    daily = _carry_forward(totals.withColumn("end_no", F.lit(len(schedule.days))))
+    return _as_snapshots(daily, schedule).drop("n_rows")
 
 
 def snapshots_with_replacement(listings: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def snapshots_with_replacement(listings: DataFrame, replacements: DataFrame) ->
     """
     schedule = RunSchedule.at_end_of(listings.sparkSession, distinct_days(listings, "uploaded_at"))
     endings = schedule.with_first_run(replacements, "replaced_at", "end_no").select("upload_id", "end_no")
-    arrivals = schedule.with_first_run(listings, "uploaded_at", "run_no").select("upload_id", *GROUP_KEYS, "price", "run_no")
+    rows = listings.select("upload_id", "uploaded_at", *GROUP_KEYS, "price")
+    arrivals = schedule.with_first_run(rows, "uploaded_at", "run_no")
     spans = (
         lookup_join(arrivals, endings, ["upload_id"], "left")
         .fillna({"end_no": len(schedule.days)})
@@ -102,5 +105,5 @@ def _carry_forward(totals: DataFrame) -> DataFrame:
 
 
 def _as_snapshots(totals: DataFrame, schedule: RunSchedule) -> DataFrame:
-    mean = F.try_divide("price_sum", "n_priced")
-    return totals.select(*GROUP_KEYS, mean.alias("avg_price"), schedule.date_of("run_no").alias("ingest_date"), "n_rows")
+    mean, run_date = F.try_divide("price_sum", "n_priced"), schedule.date_of("run_no")
+    return totals.select(*GROUP_KEYS, mean.alias("avg_price"), run_date.alias("ingest_date"), "n_rows")

@@ -1,6 +1,6 @@
 """Uploads that repeat other uploads, and so weigh double in the averages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import without_byte_order_mark
@@ -9,7 +9,7 @@ from forecourt.operators.joins import lookup_join
 from forecourt.workspace import materialize
 
 _TIERS_PER_FREQUENCY = 256
-_COPIES_PER_BLOCK = 1000
+_ROWS_PER_BLOCK = 1000
 
 
 def copied_files(files: DataFrame) -> DataFrame:
@@ -27,7 +27,10 @@ def copied_files(files: DataFrame) -> DataFrame:
     contents = (
         digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("digest")
-        .agg(F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("original_upload_id"), F.count("*").alias("n_files"))
+        .agg(
+            F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("original_upload_id"),
+            F.count("*").alias("n_files"),
+        )
         .where(F.col("n_files") > 1)
     )
     return (
@@ -47,9 +50,7 @@ def similar_uploads(listings: DataFrame, min_similarity: float = 0.8, min_advert
     contents = materialize(listings.select("upload_id", "listing_id").dropna().distinct())
     uploads = materialize(_stocks(contents, min_adverts))
     stocks = uploads.where(F.col("upload_id") == F.col("stock"))
-    adverts = lookup_join(contents, stocks.select("upload_id", "size"), ["upload_id"]).withColumnRenamed("upload_id", "stock")
-    frequencies = adverts.groupBy("listing_id").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    shared = materialize(lookup_join(adverts, frequencies, ["listing_id"]))
+    shared = materialize(_shared_adverts(contents, stocks))
 
     near = _measure(_candidates(shared, min_similarity), shared).where(F.col("similarity") >= min_similarity)
     equal = stocks.where(F.col("n_copies") > 1).select("stock", "stock", "size", F.lit(1.0)).toDF(*near.columns)
@@ -58,63 +59,88 @@ def similar_uploads(listings: DataFrame, min_similarity: float = 0.8, min_advert
 
 def _stocks(contents: DataFrame, min_adverts: int) -> DataFrame:
     """Name each upload's set after the first upload with the same size and 128-bit fingerprint."""
-    fingerprint = ("size", "hash_a", "hash_b")
-    uploads = (
-        contents.groupBy("upload_id")
-        .agg(F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(name), "listing_id")).alias(name) for name in fingerprint[1:]))
-        .where(F.col("size") >= min_adverts)
-    )
-    stocks = uploads.groupBy(*fingerprint).agg(F.min("upload_id").alias("stock"), F.count("*").alias("n_copies"))
-    return lookup_join(uploads, stocks, fingerprint).select("upload_id", "stock", "size", "n_copies")
+    halves = ("hash_a", "hash_b")
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), "listing_id")).alias(half) for half in halves)
+    uploads = contents.groupBy("upload_id").agg(F.count("*").alias("size"), *hashes).where(F.col("size") >= min_adverts)
+    stocks = uploads.groupBy("size", *halves).agg(F.min("upload_id").alias("stock"), F.count("*").alias("n_copies"))
+    return lookup_join(uploads, stocks, ["size", *halves]).select("upload_id", "stock", "size", "n_copies")
 
 
-def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of stocks of compatible size that have one of their rarest adverts in common.
+def _shared_adverts(contents: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Each stock's adverts that another stock has too, with the ``frequency`` of stocks that have them."""
+    adverts = lookup_join(contents, stocks.select("upload_id", "stock", "size"), ["upload_id"]).drop("upload_id")
+    frequencies = adverts.groupBy("listing_id").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+    return lookup_join(adverts, frequencies, ["listing_id"], skewed_like=contents)
 
-    A partner may lack at most ``(1 - min_similarity) * size`` adverts of a stock, so the first common
-    one, in any order that all stocks agree on, has no more than that many before it. Adverts are
-    ordered by tiers of rarity, and a stock's tiers are counted instead of sorting its adverts.
+
+def _rarest_adverts(shared: DataFrame, min_similarity: float) -> DataFrame:
+    """The adverts that can be a stock's first in common with a partner, each with ``n_left`` from it on.
+
+    In any order that all stocks agree on, at least ``min_similarity`` of a stock must be left at the
+    first common advert. The order is by tiers of rarity, so tiers are counted and no stock is sorted.
     """
     rarity = F.floor(F.log2("frequency") * 2) * _TIERS_PER_FREQUENCY
     tiered = shared.withColumn("tier", rarity + F.pmod(F.xxhash64("listing_id"), F.lit(_TIERS_PER_FREQUENCY)))
-    from_tier_on = F.sum("count").over(Window.partitionBy("stock").orderBy(F.desc("tier")))
     early_tiers = (
         tiered.groupBy("stock", "size", "tier")
         .count()
-        .withColumn("best_similarity", from_tier_on / F.col("size"))
-        .where(F.col("best_similarity") >= min_similarity)
-        .select("stock", "tier")
+        .withColumn("n_left", F.sum("count").over(Window.partitionBy("stock").orderBy(F.desc("tier"))))
+        .where(F.col("n_left") / F.col("size") >= min_similarity)
+    )
+    return tiered.join(early_tiers.select("stock", "tier", "n_left"), ["stock", "tier"])
+
+
+def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of stocks that meet at one of their rarest adverts with enough left to be similar."""
+    rarest = _rarest_adverts(shared, min_similarity)
+    in_every_block = rarest.withColumn("block", F.explode(F.sequence(F.lit(0), _n_blocks("frequency") - 1)))
+    in_one_block = rarest.withColumn("block", F.pmod(F.xxhash64("stock"), _n_blocks("frequency")))
+    a, b = (
+        side.select("listing_id", "block", *(F.col(name).alias(name + suffix) for name in ("stock", "size", "n_left")))
+        for side, suffix in ((in_every_block, "_a"), (in_one_block, "_b"))
+    )
+    return (
+        a.join(b, ["listing_id", "block"])
+        .where((F.col("stock_a") < F.col("stock_b")) & (_jaccard(F.least("n_left_a", "n_left_b")) >= min_similarity))
+        .select("stock_a", "stock_b", "size_a", "size_b")
+        .distinct()
     )
-    rarest = tiered.join(early_tiers, ["stock", "tier"]).select("listing_id", "stock", "size")
-    a, b = (rarest.toDF("listing_id", f"stock_{side}", f"size_{side}") for side in "ab")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    return a.join(b, "listing_id").where((F.col("stock_a") < F.col("stock_b")) & comparable).drop("listing_id").distinct()
 
 
 def _measure(candidates: DataFrame, shared: DataFrame) -> DataFrame:
     """Count each pair's common adverts with joins, so that no set has to fit in a row."""
-    a, b = (shared.select(F.col("stock").alias(f"stock_{side}"), "listing_id") for side in "ab")
-    n_shared = F.count("*")
+    a, b = (shared.select(F.col("stock").alias(name), "listing_id") for name in ("stock_a", "stock_b"))
     return (
         lookup_join(a, candidates, ["stock_a"])
         .join(b, ["stock_b", "listing_id"])
-        .groupBy("stock_a", "stock_b")
-        .agg(n_shared.alias("n_shared"), (n_shared / (F.max(F.col("size_a") + F.col("size_b")) - n_shared)).alias("similarity"))
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("n_shared"))
+        .select("stock_a", "stock_b", "n_shared", _jaccard(F.col("n_shared")).alias("similarity"))
     )
 
 
 def _upload_pairs(stock_pairs: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Spell pairs of stocks out as pairs of uploads, in blocks so that many tasks share a much-copied stock."""
-    n_blocks = F.ceil(F.col("n_copies") / _COPIES_PER_BLOCK)
-    blocks = uploads.groupBy("stock", F.pmod(F.xxhash64("upload_id"), n_blocks).alias("block")).agg(F.collect_list("upload_id"))
+    """Spell pairs of stocks out as pairs of uploads. Pairs of blocks are dealt out before they are expanded."""
+    block = F.pmod(F.xxhash64("upload_id"), _n_blocks("n_copies"))
+    blocks = uploads.groupBy("stock", block).agg(F.collect_list("upload_id"))
     a, b = (blocks.toDF(f"stock_{side}", f"block_{side}", f"ids_{side}") for side in "ab")
-    tasks = uploads.sparkSession.sparkContext.defaultParallelism
+    n_tasks = uploads.sparkSession.sparkContext.defaultParallelism
     return (
         stock_pairs.join(a, "stock_a")
         .join(b, "stock_b")
-        .repartition(tasks, "stock_a", "block_a", "stock_b", "block_b")
+        .repartition(n_tasks, "stock_a", "block_a", "stock_b", "block_b")
         .withColumn("id_a", F.explode("ids_a"))
         .withColumn("id_b", F.explode("ids_b"))
         .where((F.col("stock_a") != F.col("stock_b")) | (F.col("id_a") < F.col("id_b")))
-        .select(F.least("id_a", "id_b").alias("upload_a"), F.greatest("id_a", "id_b").alias("upload_b"), "n_shared", "similarity")
+        .withColumns({"upload_a": F.least("id_a", "id_b"), "upload_b": F.greatest("id_a", "id_b")})
+        .select("upload_a", "upload_b", "n_shared", "similarity")
     )
+
+
+def _n_blocks(n_rows: str) -> Column:
+    """Rows that must meet each other do so in blocks, so that many tasks share a large set of them."""
+    return F.ceil(F.col(n_rows) / _ROWS_PER_BLOCK)
+
+
+def _jaccard(n_shared: Column) -> Column:
+    return n_shared / (F.col("size_a") + F.col("size_b") - n_shared)

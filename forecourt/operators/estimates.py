@@ -24,7 +24,9 @@ def price_ranges(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
         usable_rows(listings)
         .groupBy(*GROUP_KEYS)
         .agg(F.count("*").alias("n_rows"), F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy).alias("prices"))
-        .select(*GROUP_KEYS, "n_rows", *(F.col("prices")[i].alias(name) for i, name in enumerate(("p05", "p50", "p95"))))
+        .select(
+            *GROUP_KEYS, "n_rows", *(F.col("prices")[i].alias(name) for i, name in enumerate(("p05", "p50", "p95")))
+        )
     )
 
 

@@ -27,16 +27,22 @@ def attribute_moves(listings: DataFrame, threshold_pct: float = DEFAULT_THRESHOL
     days = (
         uploads.groupBy(*day_keys)
         .agg(F.sum("n_rows").alias("day_rows"), F.sum("price_sum").alias("day_sum"))
-        .withColumns({"total_rows": F.sum("day_rows").over(through_day), "total_sum": F.sum("day_sum").over(through_day)})
+        .withColumns(
+            {"total_rows": F.sum("day_rows").over(through_day), "total_sum": F.sum("day_sum").over(through_day)}
+        )
         .withColumn("avg_price", F.col("total_sum") / F.col("total_rows"))
         .withColumns(
-            {"prev_avg_price": F.lag("avg_price").over(through_day), "earlier_sum": F.lag("total_sum").over(through_day)}
+            {
+                "prev_avg_price": F.lag("avg_price").over(through_day),
+                "earlier_sum": F.lag("total_sum").over(through_day),
+            }
         )
     )
     sum_without = F.col("earlier_sum") + (F.col("day_sum") - F.col("price_sum"))
-    avg_without = sum_without / (F.col("total_rows") - F.col("n_rows"))
-    return lookup_join(uploads, significant_changes(days, threshold_pct), day_keys).select(
-        "upload_date", *GROUP_KEYS, "upload_id", "n_rows", "prev_avg_price", "avg_price", avg_without.alias("avg_without")
+    return (
+        lookup_join(uploads, significant_changes(days, threshold_pct), day_keys)
+        .withColumn("avg_without", sum_without / (F.col("total_rows") - F.col("n_rows")))
+        .select("upload_date", *GROUP_KEYS, "upload_id", "n_rows", "prev_avg_price", "avg_price", "avg_without")
     )
 
 

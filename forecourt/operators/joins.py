@@ -6,36 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from forecourt.workspace import materialize, materialize_measured
+from forecourt.workspace import materialize_measured
 
 ROWS_PER_TASK = 250_000
 
+_SAMPLED_ROWS_PER_TASK = 1000
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
 _STREAM_SALTS = 32
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Join possibly skewed ``rows`` with a flat ``lookup`` that has one row, or a few, per key.
 
     The lookup is computed now and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast and ``rows`` are not shuffled. Beyond that, keys with more than ``rows_per_task`` rows
-    are salted. ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    broadcast and ``rows`` are not shuffled. Beyond that, keys with more than :data:`ROWS_PER_TASK`
+    rows are salted. Finding them takes a pass over the keys of ``rows``, or over ``skewed_like`` if
+    that has the same keys at less cost. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup, size = materialize_measured(lookup, n_bytes=F.sum(_row_bytes(lookup)))
     if (size["n_bytes"] or 0) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("n_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
-    else:
-        hot = materialize(_hot_keys(rows, keys, rows_per_task))
-        rows, lookup = (_with_salt_count(side, hot, keys) for side in (rows, lookup))
-    # The input partition spreads even identical rows, and is the same when a lost task is rerun.
-    salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+        sides = (side.withColumn("n_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+        return _salted_join(*sides, keys, how)
+    hot, found = materialize_measured(_hot_keys(skewed_like or rows, keys), n_keys=F.count("*"))
+    if not found["n_keys"]:
+        return rows.join(lookup, list(keys), how)
+    return _salted_join(_with_salt_count(rows, hot, keys), _with_salt_count(lookup, hot, keys), keys, how)
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> DataFrame:
@@ -47,20 +47,35 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> D
 
 def _row_bytes(frame: DataFrame) -> Column:
     texts = (field.name for field in frame.schema if isinstance(field.dataType, StringType))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(8 + 8 * len(frame.columns)))
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 + 8 * len(frame.columns)))
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The hashes of the largest keys. Any key left out has at most a ten-thousandth of the rows."""
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SALTS)).cast("int")
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > rows_per_task)
-    return counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("key_hash", n_salts.alias("n_salts"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the largest keys, judged from a sample. A miss costs balance, never a row."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK)
+    n_tasks = F.ceil(F.count("*") / (fraction * ROWS_PER_TASK))
+    return (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.least(n_tasks, F.lit(_MAX_SALTS)).cast("int").alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_salts"))
+        .limit(_MAX_HOT_KEYS)
+    )
 
 
 def _with_salt_count(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("key_hash"), "left")
     return marked.select(*frame.columns, F.coalesce("n_salts", F.lit(1)).alias("n_salts"))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Salt by input partition, which parts even identical rows and is the same when a lost task is rerun."""
+    salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -20,7 +20,10 @@ def largest_moves(summary: DataFrame, places: int = 5) -> DataFrame:
         .withColumn("ratio", F.col("avg_price") / F.col("prev_avg_price"))
         .where(ratio != 1)
         .withColumns(
-            {"direction": F.when(ratio > 1, "up").otherwise("down"), "extremity": F.when(ratio > 1, -ratio).otherwise(ratio)}
+            {
+                "direction": F.when(ratio > 1, "up").otherwise("down"),
+                "extremity": F.when(ratio > 1, -ratio).otherwise(ratio),
+            }
         )
         .select("ingest_date", "country", "direction", F.row_number().over(most_extreme).alias("place"), "make", ratio)
         .where(F.col("place") <= places)
@@ -81,7 +84,9 @@ def against_market(listings: DataFrame, summary: DataFrame) -> DataFrame:
 
     The as-of search runs over distinct (series, day) pairs; rows then fetch their answer by key.
     """
-    rows = usable_rows(listings).select("upload_id", "listing_id", *GROUP_KEYS, "price", day_of("uploaded_at").alias("day"))
+    rows = usable_rows(listings).select(
+        "upload_id", "listing_id", *GROUP_KEYS, "price", day_of("uploaded_at").alias("day")
+    )
     asked = rows.select(*GROUP_KEYS, "day", F.lit(True).alias("asked"))
     stored = usable_rows(summary, "avg_price").withColumnRenamed("ingest_date", "day")
     earlier = along_series("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -66,31 +66,42 @@ def _clip_in_row(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFr
         columns = [n_rows.astype(np.int64), n_kept.astype(np.int64), n_passes, per_group(weight * price) / n_kept]
         return pa.StructArray.from_arrays(columns, ["n_rows", "n_kept", "n_rounds", "avg_price"])
 
-    packed = histogram.groupBy(*GROUP_KEYS).agg(F.sort_array(F.collect_list(F.struct("price", "weight"))).alias("prices"))
+    packed = histogram.groupBy(*GROUP_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("price", "weight"))).alias("prices")
+    )
     return packed.select(*GROUP_KEYS, clip("prices").alias("clipped")).select(*GROUP_KEYS, "clipped.*")
 
 
 def _clip_across_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """Mark each price with the pass that removed it; 0 stands for a price that is still kept."""
-    price = F.col("price")
-    kept = F.when(F.col("removed_in") == 0, F.col("weight"))
+    """What a group keeps is always one interval of prices, so only its two ends are carried along."""
+    histogram = materialize(histogram)
+    price, weight, distance = F.col("price"), F.col("weight"), F.col("price") - F.col("mean")
+    kept = F.when(price.between(F.col("low"), F.col("high")), weight)
     mean = F.sum(kept * price) / F.sum(kept)
-    distance = F.abs(price - F.col("mean"))
     reach = sigmas * F.sqrt(F.try_divide(F.sum(kept * distance * distance), F.sum(kept) - 1))
-    marked = materialize(histogram.withColumn("removed_in", F.lit(0)))
+    removes = (F.max(F.when(kept.isNotNull(), F.abs(distance))) > reach).eqNullSafe(True)
+
+    bounds = histogram.groupBy(*GROUP_KEYS).agg(
+        F.min(price).alias("low"), F.max(price).alias("high"), F.lit(0).alias("n_rounds")
+    )
     for pass_no in range(1, max_passes + 1):
-        centred = lookup_join(marked, marked.groupBy(*GROUP_KEYS).agg(mean.alias("mean")), GROUP_KEYS)
-        limits = centred.groupBy(*GROUP_KEYS, "mean").agg(reach.alias("reach"))
-        removed_in = F.when(kept.isNotNull() & (distance > F.col("reach")), pass_no).otherwise(F.col("removed_in"))
-        marked, progress = materialize_measured(
-            lookup_join(marked, limits, GROUP_KEYS).withColumn("removed_in", removed_in).drop("mean", "reach"),
-            last_pass=F.max("removed_in"),
+        centres = lookup_join(histogram, bounds, GROUP_KEYS).groupBy(*bounds.columns).agg(mean.alias("mean"))
+        narrowed = (
+            lookup_join(histogram, centres, GROUP_KEYS)
+            .groupBy(*centres.columns)
+            .agg(F.when(removes, reach).alias("reach"))
+            .select(
+                *GROUP_KEYS,
+                F.greatest("low", F.col("mean") - F.col("reach")).alias("low"),
+                F.least("high", F.col("mean") + F.col("reach")).alias("high"),
+                (F.col("n_rounds") + F.col("reach").isNotNull().cast("int")).alias("n_rounds"),
+            )
         )
-        if progress["last_pass"] != pass_no:
+        bounds, progress = materialize_measured(narrowed, most_passes=F.max("n_rounds"))
+        if progress["most_passes"] != pass_no:
             break
-    return marked.groupBy(*GROUP_KEYS).agg(
-        F.sum("weight").alias("n_rows"),
-        F.sum(kept).alias("n_kept"),
-        F.max("removed_in").alias("n_rounds"),
-        mean.alias("avg_price"),
+    return (
+        lookup_join(histogram, bounds, GROUP_KEYS)
+        .groupBy(*GROUP_KEYS, "n_rounds")
+        .agg(F.sum(weight).alias("n_rows"), F.sum(kept).alias("n_kept"), mean.alias("avg_price"))
     )

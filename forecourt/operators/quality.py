@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.prices import finite_or_null, is_positive_finite
@@ -15,17 +15,11 @@ def profile_table(table: DataFrame) -> DataFrame:
     All columns are counted in one scan. Each cell travels in a slot of its own type, so no value is
     turned into text and a frequent one is combined before the shuffle.
     """
-    types = list(dict.fromkeys([StringType(), *(field.dataType for field in table.schema)]))
-    slots = [f"value_{i}" for i in range(len(types))]
-
-    def cell(column_no: int, field: StructField):
-        value = F.col("`" + field.name.replace("`", "``") + "`")
-        values = (value if field.dataType == kind else F.lit(None).cast(kind) for kind in types)
-        return F.struct(F.lit(column_no).alias("column_no"), *(v.alias(slot) for v, slot in zip(values, slots)))
-
-    counts = table.select(F.inline(F.array(*map(cell, range(len(table.schema)), table.schema)))).groupBy("column_no", *slots).count()
+    cells = _cells(table)
+    slots = cells.columns[1:]
+    counts = cells.groupBy(*cells.columns).count()
     # A zero count per column keeps the columns of an empty table in the profile.
-    zeros = table.sparkSession.range(len(table.schema)).select(F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count"))
+    zeros = table.sparkSession.range(len(table.columns)).selectExpr("int(id) AS column_no", "0 AS count")
     text, count = F.col(slots[0]), F.col("count")
     filled = F.greatest(F.lit(False), *(F.col(slot).isNotNull() for slot in slots))
     is_text = F.lit([field.dataType == StringType() for field in table.schema])[F.col("column_no")]
@@ -45,6 +39,17 @@ def profile_table(table: DataFrame) -> DataFrame:
     )
 
 
+def _cells(table: DataFrame) -> DataFrame:
+    """One row per cell: its ``column_no``, then a slot for each type in the table, the first for text."""
+    types = dict.fromkeys([StringType(), *(field.dataType for field in table.schema)])
+    cells = []
+    for column_no, field in enumerate(table.schema):
+        values = (table[column_no] if field.dataType == kind else F.lit(None).cast(kind) for kind in types)
+        slots = (value.alias(f"slot_{i}") for i, value in enumerate(values))
+        cells.append(F.struct(F.lit(column_no).alias("column_no"), *slots))
+    return table.select(F.inline(F.array(*cells)))
+
+
 def judge_uploads(listings: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
     """Count each upload's unusable rows, and accept it if they are at most ``max_bad_share`` of it."""
     bad_key = F.coalesce(is_blank(F.col("make")) | is_blank(F.col("country")), F.lit(True))

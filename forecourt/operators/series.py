@@ -14,7 +14,8 @@ from forecourt.operators.snapshots import usable_rows
 
 def price_levels(summary: DataFrame) -> DataFrame:
     """Each series' largest positive, finite ``avg_price`` per date."""
-    return usable_rows(summary, "avg_price").groupBy(*GROUP_KEYS, "ingest_date").agg(F.max("avg_price").alias("avg_price"))
+    priced = usable_rows(summary, "avg_price")
+    return priced.groupBy(*GROUP_KEYS, "ingest_date").agg(F.max("avg_price").alias("avg_price"))
 
 
 def along_series(order: Column | str = "ingest_date") -> WindowSpec:
@@ -71,16 +72,20 @@ def validity_intervals(summary: DataFrame) -> DataFrame:
 def presence_changes(summary: DataFrame) -> DataFrame:
     """The groups that are ``new``, ``returned`` or ``vanished`` on each date, whatever their price."""
     present = summary.select(*GROUP_KEYS, "ingest_date").dropna().distinct()
-    seen = with_calendar(present, stored_dates(summary), "prev_day", "next_day").withColumns(
-        {"seen_before": F.lag("ingest_date").over(along_series()), "seen_next": F.lead("ingest_date").over(along_series())}
+    seen = (
+        with_calendar(present, stored_dates(summary), "prev_day", "next_day")
+        .withColumn("seen_before", F.lag("ingest_date").over(along_series()))
+        .withColumn("seen_next", F.lead("ingest_date").over(along_series()))
     )
 
     def change(day: str, status: Column, last_seen: str) -> Column:
         return F.struct(F.col(day).alias("ingest_date"), status.alias("status"), F.col(last_seen).alias("last_seen"))
 
+    was_absent = ~F.col("seen_before").eqNullSafe(F.col("prev_day"))
+    will_be_absent = ~F.col("seen_next").eqNullSafe(F.col("next_day"))
     how_arrived = F.when(F.col("seen_before").isNull(), "new").otherwise("returned")
-    arrival = F.when(~F.col("seen_before").eqNullSafe(F.col("prev_day")), change("ingest_date", how_arrived, "seen_before"))
-    leaving = F.when(~F.col("seen_next").eqNullSafe(F.col("next_day")), change("next_day", F.lit("vanished"), "ingest_date"))
+    arrival = F.when(was_absent, change("ingest_date", how_arrived, "seen_before"))
+    leaving = F.when(will_be_absent, change("next_day", F.lit("vanished"), "ingest_date"))
     return (
         seen.select(*GROUP_KEYS, F.explode(F.array(arrival, leaving)).alias("change"))
         .where(F.col("change").isNotNull())

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.prices import finite_or_null, is_positive_finite
 from forecourt.functions.text import clean_key
 from forecourt.functions.times import day_of, month_of
-from forecourt.workspace import materialize_measured
 
 
 def average_by(listings: DataFrame, keys: Sequence[str] = GROUP_KEYS, value: str = "price") -> DataFrame:
@@ -35,9 +34,14 @@ def previous_date(summary: DataFrame, run_date: date) -> date | None:
     return summary.where(F.col("ingest_date") < run_date).agg(F.max("ingest_date")).first()[0]
 
 
+def is_usable(value: str = "price") -> Column:
+    """True for a row that names its make and country and has a positive, finite price."""
+    return F.col("make").isNotNull() & F.col("country").isNotNull() & is_positive_finite(F.col(value))
+
+
 def usable_rows(frame: DataFrame, value: str = "price") -> DataFrame:
-    """The rows that name their make and country and have a positive, finite price."""
-    return frame.where(F.col("make").isNotNull() & F.col("country").isNotNull() & is_positive_finite(F.col(value)))
+    """The rows for which :func:`is_usable` holds."""
+    return frame.where(is_usable(value))
 
 
 def average_by_clean_keys(listings: DataFrame) -> DataFrame:
@@ -65,16 +69,14 @@ def trailing_averages(listings: DataFrame, days: int = 7) -> DataFrame:
 
     Each daily total, not each row, is copied into the windows that hold it.
     """
-    price = F.when(is_positive_finite(F.col("price")), F.col("price"))
-    daily, span = materialize_measured(
-        listings.groupBy(*GROUP_KEYS, day_of("uploaded_at").alias("day")).agg(
-            F.count(price).alias("n_rows"), F.sum(price).alias("price_sum")
-        ),
-        last_day=F.max(F.unix_date("day")),
+    price = F.when(is_usable(), F.col("price"))
+    daily = listings.groupBy(*GROUP_KEYS, day_of("uploaded_at").alias("day")).agg(
+        F.count(price).alias("n_rows"), F.sum(price).alias("price_sum")
     )
-    last_window = F.least(F.date_add("day", days - 1), F.date_from_unix_date(F.lit(span["last_day"])))
+    last_day = listings.agg(F.max(day_of("uploaded_at"))).first()[0]
+    last_window = F.least(F.date_add("day", days - 1), F.lit(last_day))
     return (
-        daily.dropna()
+        daily.where(F.col("n_rows") > 0)
         .withColumn("window_end", F.explode(F.sequence("day", last_window)))
         .groupBy("window_end", *GROUP_KEYS)
         .agg(F.sum("n_rows").alias("n_rows"), (F.sum("price_sum") / F.sum("n_rows")).alias("avg_price"))

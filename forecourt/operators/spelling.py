@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import lower_case
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup_join
 from forecourt.workspace import materialize
@@ -20,15 +21,15 @@ def cluster_makes(listings: DataFrame, min_length: int = 5) -> DataFrame:
         listings.where(F.col("make").isNotNull())
         .groupBy("make")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("form", F.lower(F.trim("make")))
+        .withColumn("form", lower_case(F.trim("make")))
     )
     forms = makes.select("form").where(F.length("form") >= min_length).distinct()
     roots = connected_components(_one_slip_links(forms)).withColumnRenamed("node", "form")
-    members = lookup_join(makes, roots, ["form"], "left").select("make", "n_rows", F.coalesce("root", "form").alias("root"))
+    members = lookup_join(makes, roots, ["form"], "left").withColumn("root", F.coalesce("root", "form")).drop("form")
     clusters = members.groupBy("root").agg(
         F.min(F.struct(-F.col("n_rows"), "make"))["make"].alias("canonical_make"), F.count("*").alias("n_members")
     )
-    return lookup_join(members, clusters, ["root"]).drop("root")
+    return lookup_join(members, clusters, ["root"]).select("make", "n_rows", "canonical_make", "n_members")
 
 
 def _one_slip_links(forms: DataFrame) -> DataFrame:

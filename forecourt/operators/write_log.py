@@ -4,6 +4,8 @@ One object or feed may own a large share of the log, so nothing here sorts all w
 one task. Writes are first reduced within short slots of time, and only the slots are lined up.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def reconcile_notifications(uploads: DataFrame, announcements: DataFrame) -> Dat
     )
 
 
-def match_notifications(writes: DataFrame, announcements: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS) -> DataFrame:
+def match_notifications(
+    writes: DataFrame, announcements: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS
+) -> DataFrame:
     """Give each write the earliest delivery that announces its object within ``within_seconds`` after it.
 
     Instead of pairing writes with deliveries, both are put on one timeline per object and slot of
@@ -81,7 +85,7 @@ def match_notifications(writes: DataFrame, announcements: DataFrame, within_seco
                 "received_at": F.min(F.when(F.col("delivered").isNotNull(), F.col("at"))).over(from_now_on),
             }
         )
-        .where(F.col("written") & (F.col("received_at") - F.col("at") <= F.make_dt_interval(secs=F.lit(within_seconds))))
+        .where(F.col("written") & (F.col("received_at") - F.col("at") <= timedelta(seconds=within_seconds)))
         .select(*OBJECT_KEYS, F.col("at").alias("uploaded_at"), "event_id", "received_at")
     )
     matched = lookup_join(writes, answers, [*OBJECT_KEYS, "uploaded_at"], "left")
@@ -111,10 +115,14 @@ def merge_bursts(pieces: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Dat
     """
     in_feed = Window.partitionBy(*FEED_KEYS).orderBy("first_at")
     reached = F.max("last_at").over(in_feed.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_at") - reached <= F.make_dt_interval(secs=F.lit(gap_seconds))
+    continues = F.col("first_at") - reached <= timedelta(seconds=gap_seconds)
     return (
         pieces.withColumn("opens_at", F.when(~continues.eqNullSafe(True), F.col("first_at")))
         .withColumn("first_at", F.max("opens_at").over(in_feed))
         .groupBy(*FEED_KEYS, "first_at")
-        .agg(F.max("last_at").alias("last_at"), F.sum("n_files").alias("n_files"), F.sum("total_bytes").alias("total_bytes"))
+        .agg(
+            F.max("last_at").alias("last_at"),
+            F.sum("n_files").alias("n_files"),
+            F.sum("total_bytes").alias("total_bytes"),
+        )
     )

@@ -12,7 +12,9 @@ from forecourt.operators.adverts import ADVERT_SCHEMA, advert_versions, newest_v
 from forecourt.operators.calendar import distinct_days
 from forecourt.sinks.keyed_table import KeyedTable
 
-TOTALS_SCHEMA = "make string, country string, n_rows bigint, n_priced bigint, price_sum double, last_uploaded_at timestamp_ntz"
+TOTALS_SCHEMA = (
+    "make string, country string, n_rows bigint, n_priced bigint, price_sum double, last_uploaded_at timestamp_ntz"
+)
 
 
 def monthly_batches(listings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -20,7 +22,9 @@ def monthly_batches(listings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     for month in sorted({day.replace(day=1) for day in distinct_days(listings, "uploaded_at")}):
         start = datetime.combine(month, time.min)
         end = (start + timedelta(days=31)).replace(day=1)
-        yield f"{month:%Y-%m}", listings.where((F.col("uploaded_at") >= instant(start)) & (F.col("uploaded_at") < instant(end)))
+        yield f"{month:%Y-%m}", listings.where(
+            (F.col("uploaded_at") >= instant(start)) & (F.col("uploaded_at") < instant(end))
+        )
 
 
 class RunningTotals:
@@ -64,9 +68,7 @@ class CurrentAdverts:
             return False
         unnamed = listings.where(F.col("listing_id").isNull())
         unnamed.write.mode("overwrite").parquet(f"{self.set_aside_location}/batch={batch}")
-        versions = advert_versions(listings)
-        known = self._table.read(matching=versions.select("listing_id").distinct())
-        self._table.upsert(batch, newest_versions(versions.unionByName(known)))
+        self._table.replace(batch, newest_versions(self._table.read().unionByName(advert_versions(listings))))
         return True
 
     def read(self) -> DataFrame:

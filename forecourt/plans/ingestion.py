@@ -4,28 +4,31 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from forecourt import filesystem
 from forecourt.config import GROUP_KEYS, JobConfig
 from forecourt.functions.times import day_of
+from forecourt.operators.calendar import distinct_days
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.quality import judge_uploads
 from forecourt.sinks.catalog import ensure_database, register_parquet
 from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
-from forecourt.sinks.parquet import partitioned_writer, read_or_empty, write_two_ways
+from forecourt.sinks.parquet import outcome_location, partitioned_writer, read_or_empty, write_two_ways
 from forecourt.sources.csv_files import LANDING_SCHEMA, files_lacking, scan_by_name, scan_by_position, validate_records
 from forecourt.sources.schema_discovery import profile_columns, schema_from_profile
 from forecourt.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-COMPACT_SCHEMA = StructType([*LANDING_SCHEMA, StructField("model", StringType()), StructField("engine_l", DoubleType())])
+COMPACT_SCHEMA = StructType(
+    [*LANDING_SCHEMA, StructField("model", StringType()), StructField("engine_l", DoubleType())]
+)
 
 
-class Sorted(NamedTuple):
+class Outcome(NamedTuple):
     """What a job let through and what it set aside, both as read back from storage."""
 
     accepted: DataFrame
@@ -33,7 +36,12 @@ class Sorted(NamedTuple):
     accepted_location: str
 
 
-def load_files(files: DataFrame, location: str, schema: StructType = LANDING_SCHEMA) -> Sorted:
+def landing_location(config: JobConfig) -> str:
+    """Where the landing table's files lie, beside the report of refused files."""
+    return outcome_location(config.require("landing_path"), "loaded")
+
+
+def load_files(files: DataFrame, location: str, schema: StructType = LANDING_SCHEMA) -> Outcome:
     """Store the records of all CSV files in typed form, and a report of those with another header."""
     refusals = Observation()
     scanned = scan_by_position(files, schema).observe(refusals, F.count("refused_header").alias("n_refused"))
@@ -42,14 +50,21 @@ def load_files(files: DataFrame, location: str, schema: StructType = LANDING_SCH
         log.warning("Refused CSV files whose header does not start with %s: see %s", ",".join(schema.names), refused)
     spark = files.sparkSession
     report = read_or_empty(spark, refused, scanned.select("upload_id", "object_key", "refused_header").schema)
-    return Sorted(read_or_empty(spark, loaded, scanned.drop("refused_header").schema), report.distinct(), loaded)
+    return Outcome(read_or_empty(spark, loaded, scanned.drop("refused_header").schema), report.distinct(), loaded)
+
+
+def attach_landing(spark: SparkSession, config: JobConfig, location: str, schema: StructType) -> None:
+    """Make Parquet files the landing table, creating the database if it is absent."""
+    if not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"There is no landing table at {location}")
+    ensure_database(spark, config)
+    register_parquet(spark, config.landing_name, location, schema)
 
 
-def register_landing(files: DataFrame, config: JobConfig, schema: StructType = LANDING_SCHEMA) -> Sorted:
+def register_landing(files: DataFrame, config: JobConfig, schema: StructType = LANDING_SCHEMA) -> Outcome:
     """Read the files with a declared schema and make their records the landing table."""
     landed = load_files(files, config.require("landing_path"), schema)
-    ensure_database(files.sparkSession, config)
-    register_parquet(files.sparkSession, config.landing_name, landed.accepted_location, landed.accepted.schema)
+    attach_landing(files.sparkSession, config, landed.accepted_location, landed.accepted.schema)
     return landed
 
 
@@ -58,28 +73,27 @@ def discover_landing(files: DataFrame, config: JobConfig, run_date: date) -> Dat
 
     Running it again picks up new files and columns. A failure leaves a notice in the outbox.
     """
-    spark, location = files.sparkSession, config.require("landing_path")
+    spark, location = files.sparkSession, landing_location(config)
     with Outbox(spark, config).reporting_failure(DISCOVERY_ERROR, run_date):
         profile = materialize(profile_columns(files))
         schema = schema_from_profile(profile) or LANDING_SCHEMA
         scan_by_name(files, schema, required=GROUP_KEYS).write.mode("overwrite").parquet(location)
-        ensure_database(spark, config)
-        register_parquet(spark, config.landing_name, location, schema)
+        attach_landing(spark, config, location, schema)
     return profile
 
 
-def quarantine_records(files: DataFrame, location: str) -> Sorted:
+def quarantine_records(files: DataFrame, location: str) -> Outcome:
     """Store the good records as a clean table, and rejected files and records with their reason."""
     judged = validate_records(files)
     clean, quarantine = write_two_ways(judged, location, F.col("reason").isNull(), ("clean", "quarantine"))
-    return Sorted(
+    return Outcome(
         read_or_empty(files.sparkSession, clean, judged.drop("reason", "content").schema),
         read_or_empty(files.sparkSession, quarantine, judged.drop(*LANDING_SCHEMA.names).schema),
         clean,
     )
 
 
-def compact_files(files: DataFrame, location: str, schema: StructType = COMPACT_SCHEMA) -> Sorted:
+def compact_files(files: DataFrame, location: str, schema: StructType = COMPACT_SCHEMA) -> Outcome:
     """Add the files not yet loaded to a Parquet table partitioned by ``upload_date``.
 
     The table is its own record of what was loaded. Files that do not name make, country and price
@@ -88,21 +102,21 @@ def compact_files(files: DataFrame, location: str, schema: StructType = COMPACT_
     spark, table, report = files.sparkSession, f"{location}/records", f"{location}/left_out"
     new_files = files.withColumn("upload_date", day_of("uploaded_at"))
     if filesystem.exists(spark, table):
-        days = [row.upload_date for row in new_files.select("upload_date").distinct().collect()]
-        stored = read_or_empty(spark, table, "upload_id bigint, upload_date date").where(F.col("upload_date").isin(days))
-        new_files = lookup_join(new_files, stored.select("upload_id").distinct(), ["upload_id"], "left_anti")
+        stored = read_or_empty(spark, table, "upload_id bigint, upload_date date")
+        same_days = stored.where(F.col("upload_date").isin(distinct_days(files, "uploaded_at")))
+        new_files = lookup_join(new_files, same_days.select("upload_id").distinct(), ["upload_id"], "left_anti")
     records = scan_by_name(new_files, schema, required=LANDING_SCHEMA.names, kept=("upload_id", "upload_date"))
     partitioned_writer(records, ["upload_date"]).mode("append").parquet(table)
     left_out = files_lacking(files, LANDING_SCHEMA.names)
     left_out.write.mode("overwrite").parquet(report)
-    return Sorted(read_or_empty(spark, table, records.schema), read_or_empty(spark, report, left_out.schema), table)
+    return Outcome(read_or_empty(spark, table, records.schema), read_or_empty(spark, report, left_out.schema), table)
 
 
-def gate_uploads(listings: DataFrame, location: str, max_bad_share: float = 0.25) -> tuple[DataFrame, Sorted]:
+def gate_uploads(listings: DataFrame, location: str, max_bad_share: float = 0.25) -> tuple[DataFrame, Outcome]:
     """Send whole uploads either to a checked landing table or to a quarantine; return the verdicts too."""
     verdicts = materialize(judge_uploads(listings, max_bad_share))
     held_back = verdicts.where(~F.col("accepted")).select("upload_id", "accepted")
     judged = lookup_join(listings, held_back, ["upload_id"], "left").fillna({"accepted": True})
     places = write_two_ways(judged, location, F.col("accepted"), ("checked", "quarantine"))
     checked, quarantine = (read_or_empty(listings.sparkSession, place, listings.schema) for place in places)
-    return verdicts, Sorted(checked, quarantine, places[0])
+    return verdicts, Outcome(checked, quarantine, places[0])

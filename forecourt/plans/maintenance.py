@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
@@ -46,7 +46,9 @@ def repair_repeats(summary: SummaryTable) -> DataFrame:
     affected = F.col("ingest_date").isin([date.fromisoformat(day) for day in found["days"]])
     if found["days"]:
         summary.replace_dates(groups.where(affected).withColumnRenamed("kept_price", "avg_price"))
-        _check_stored_once(expected=groups.where(affected), stored=summary.read().where(affected))
+        expected, stored = (_fingerprint(rows.where(affected)) for rows in (groups, summary.read()))
+        if stored != expected:
+            raise RuntimeError(f"After the repair a group is missing or stored twice: {stored}, not {expected}")
     return groups.where(repeated)
 
 
@@ -57,9 +59,8 @@ def archive_weeks(history: DataFrame, location: str) -> DataFrame:
     return read_or_empty(history.sparkSession, location, bars.schema)
 
 
-def _check_stored_once(expected: DataFrame, stored: DataFrame) -> None:
+def _fingerprint(rows: DataFrame) -> Row:
+    """The number of rows and a checksum of their groups and dates, neither of which needs a shuffle of rows."""
     keys = (*GROUP_KEYS, "ingest_date")
-    entries = expected.select(*keys, F.lit(-1).alias("entry")).unionByName(stored.select(*keys, F.lit(1).alias("entry")))
-    wrong = entries.groupBy(*keys).agg(F.sum("entry").alias("surplus")).where(F.col("surplus") != 0).first()
-    if wrong:
-        raise RuntimeError(f"After the repair a group is missing or stored twice: {wrong}")
+    checksum = F.bit_xor(F.xxhash64(*keys, *(F.isnull(key) for key in GROUP_KEYS)))
+    return rows.agg(F.count("*").alias("n_rows"), checksum.alias("checksum")).first()

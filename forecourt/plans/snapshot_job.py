@@ -13,7 +13,7 @@ from forecourt.operators.alerts import alert_digests
 from forecourt.operators.backtest import replay_alerts
 from forecourt.operators.changes import compare_dates, is_significant, significant_changes
 from forecourt.operators.cumulative import RunSchedule, cumulative_snapshots
-from forecourt.operators.snapshots import average_by
+from forecourt.operators.snapshots import average_by, previous_date
 from forecourt.plans.ingestion import discover_landing, register_landing
 from forecourt.sinks.outbox import DISCOVERY_ERROR, SUMMARY_ERROR, Outbox
 from forecourt.sinks.summary import SummaryTable
@@ -25,7 +25,11 @@ log = logging.getLogger(__name__)
 
 
 def run_from_folder(
-    spark: SparkSession, upload_folder: str, config: JobConfig, run_date: date, schema: StructType | None = LANDING_SCHEMA
+    spark: SparkSession,
+    upload_folder: str,
+    config: JobConfig,
+    run_date: date,
+    schema: StructType | None = LANDING_SCHEMA,
 ) -> DataFrame:
     """The whole job, from the CSV files to the alert. Returns the comparison of :func:`publish_snapshot`.
 
@@ -50,12 +54,9 @@ def run_once(spark: SparkSession, config: JobConfig, run_date: date) -> DataFram
 
 def run_on_listings(listings: DataFrame, config: JobConfig, run_date: date) -> DataFrame:
     """Run over any frame with ``make``, ``country`` and ``price``."""
-    missing = [name for name in LANDING_SCHEMA.names if name not in listings.columns]
-    if missing:
-        error = ValueError(f"The landing table lacks the columns {', '.join(missing)}")
-        Outbox(listings.sparkSession, config).record_failure(SUMMARY_ERROR, run_date, error)
-        raise error
-    return publish_snapshot(average_by(listings), config, run_date)
+    with Outbox(listings.sparkSession, config).reporting_failure(SUMMARY_ERROR, run_date):
+        averages = average_by(listings)
+    return publish_snapshot(averages, config, run_date)
 
 
 def publish_snapshot(averages: DataFrame, config: JobConfig, run_date: date) -> DataFrame:
@@ -83,7 +84,11 @@ def send_digest(summary: DataFrame, config: JobConfig, run_date: date, earlier_d
 
 def send_digests(summary: DataFrame, config: JobConfig, run_dates: list[date]) -> None:
     """Do what :func:`send_digest` does for many dates in one pass, each against the date stored before it."""
-    alerts = replay_alerts(summary, config.threshold_pct).withColumnRenamed("ingest_date", "run_date")
+    if not run_dates:
+        return
+    first, last = min(run_dates), max(run_dates)
+    needed = summary.where(F.col("ingest_date").between(previous_date(summary, first) or first, last))
+    alerts = replay_alerts(needed, config.threshold_pct).withColumnRenamed("ingest_date", "run_date")
     _record(alerts.where(F.col("run_date").isin(run_dates)), config, run_dates)
 
 

@@ -30,9 +30,11 @@ GROUP BY ALL
 
 _CLIPPING_PASSES = ", ".join(
     f"""left_after_{number} AS (
-        SELECT make, country, price, n_rows, n_rounds + (bool_or(removed) OVER (PARTITION BY make, country))::INTEGER AS n_rounds
+        SELECT make, country, price, n_rows,
+               n_rounds + (bool_or(removed) OVER (PARTITION BY make, country))::INTEGER AS n_rounds
         FROM (
-            SELECT *, coalesce(abs(price - avg(price) OVER w) > 3 * nullif(stddev_samp(price) OVER w, 0), false) AS removed
+            SELECT *, nullif(stddev_samp(price) OVER w, 0) AS deviation,
+                   coalesce(abs(price - avg(price) OVER w) > 3 * deviation, false) AS removed
             FROM left_after_{number - 1}
             WINDOW w AS (PARTITION BY make, country)
         )
@@ -60,7 +62,8 @@ GROUP BY ALL
 
 PRICE_ROLLUP = """
 WITH priced AS (
-    SELECT make, country, date_trunc('month', uploaded_at)::DATE AS month_start, if(isfinite(price), price, NULL) AS price
+    SELECT make, country, date_trunc('month', uploaded_at)::DATE AS month_start,
+           if(isfinite(price), price, NULL) AS price
     FROM listings
 )
 SELECT make, country, month_start, grouping(make) = 1 AS all_makes, grouping(country) = 1 AS all_countries,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import alerts, changes, snapshots
 from forecourt.operators.calendar import comparison_calendar
-from forecourt.queries.setup import END_OF_FEBRUARY, RUN_DATE, copy_of_history, scratch_deployment
+from forecourt.queries.scenario import END_OF_FEBRUARY, RUN_DATE, copy_of_history, scratch_deployment
 from forecourt.sources.tables import read_table
 
 

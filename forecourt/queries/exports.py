@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.adhoc import run_statement
-from forecourt.queries.setup import RUN_DATE, scratch_deployment
-from forecourt.sinks.catalog import ensure_database, register_parquet
+from forecourt.queries.scenario import RUN_DATE, attach_listings, scratch_deployment
+from forecourt.sinks.catalog import register_parquet
 from forecourt.sinks.results import export_result, read_result
 from forecourt.sources.tables import read_table, table_path
 from forecourt.workspace import scratch_folder
@@ -33,13 +33,14 @@ GROUP BY country
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the landing and summary tables by name, and run an overview per country against them."""
     config = scratch_deployment(spark)
-    ensure_database(spark, config)
-    for name, table in ((config.landing_name, "listings"), (config.summary_name, "price_summary")):
-        register_parquet(spark, name, table_path(data_dir, table), read_table(spark, data_dir, table).schema)
+    attach_listings(spark, data_dir, config)
+    history = read_table(spark, data_dir, "price_summary")
+    register_parquet(spark, config.summary_name, table_path(data_dir, "price_summary"), history.schema)
     return run_statement(spark, config, COUNTRY_OVERVIEW, "country_overview", {"day": RUN_DATE})
 
 
 def query_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every listing with its free text as CSV, and return what the files read back as."""
-    result = read_table(spark, data_dir, "listings").select("upload_id", "uploaded_at", "make", "country", "price", "remarks")
+    listings = read_table(spark, data_dir, "listings")
+    result = listings.select("upload_id", "uploaded_at", "make", "country", "price", "remarks")
     return read_result(spark, export_result(result, scratch_folder(spark, "results"), "all_listings"), result.schema)

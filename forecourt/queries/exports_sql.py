@@ -7,7 +7,8 @@ WITH listed AS (
     FROM (SELECT *, uploaded_at::DATE <= DATE '2024-03-31' AS due FROM listings)
     GROUP BY ALL
 ), stored AS (
-    SELECT country, count(DISTINCT ingest_date) FILTER (due) AS n_snapshots, max(ingest_date) FILTER (due) AS last_snapshot
+    SELECT country, count(DISTINCT ingest_date) FILTER (due) AS n_snapshots,
+           max(ingest_date) FILTER (due) AS last_snapshot
     FROM (SELECT *, ingest_date <= DATE '2024-03-31' AS due FROM price_summary)
     GROUP BY ALL
 )

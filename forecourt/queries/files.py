@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.duplicates import copied_files
 from forecourt.plans import ingestion
-from forecourt.queries.setup import RUN_DATE, scratch_deployment
+from forecourt.queries.scenario import RUN_DATE, scratch_deployment
 from forecourt.sources.dialects import recover_records
 from forecourt.sources.tables import read_table
 from forecourt.sources.upload_folder import UploadFolder
@@ -26,13 +26,15 @@ def csv_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records, and list the files and records that were set aside with the reason."""
-    outcome = ingestion.quarantine_records(read_table(spark, data_dir, "upload_files"), scratch_folder(spark, "validated"))
+    files = read_table(spark, data_dir, "upload_files")
+    outcome = ingestion.quarantine_records(files, scratch_folder(spark, "validated"))
     return outcome.rejected.select("upload_id", "record_no", "reason")
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columnar landing table made from many small files with differing headers."""
-    return ingestion.compact_files(read_table(spark, data_dir, "upload_files"), scratch_folder(spark, "compacted")).accepted
+    files = read_table(spark, data_dir, "upload_files")
+    return ingestion.compact_files(files, scratch_folder(spark, "compacted")).accepted
 
 
 def csv_dialect_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import series
 from forecourt.plans import maintenance
-from forecourt.queries.setup import copy_of_history, scratch_deployment
+from forecourt.queries.scenario import copy_of_history, scratch_deployment
 from forecourt.sources.tables import read_table
 from forecourt.workspace import scratch_folder
 

@@ -13,9 +13,9 @@ GROUP BY ALL
 
 REPLACED_FILE_HISTORY = """
 WITH writes AS (
-    SELECT upload_id,
-           (lead(uploaded_at) OVER (PARTITION BY bucket, object_key ORDER BY uploaded_at, upload_id))::DATE AS replaced_on
+    SELECT upload_id, (lead(uploaded_at) OVER w)::DATE AS replaced_on
     FROM uploads
+    WINDOW w AS (PARTITION BY bucket, object_key ORDER BY uploaded_at, upload_id)
 ), days AS (
     SELECT DISTINCT uploaded_at::DATE AS ingest_date FROM listings
 )

@@ -42,5 +42,6 @@ WITH {USABLE}, {LEVELS}
 SELECT upload_id, listing_id, usable.make, usable.country, price, ingest_date AS market_date,
        avg_price AS market_price, price / avg_price AS ratio
 FROM usable
-ASOF LEFT JOIN levels ON usable.make = levels.make AND usable.country = levels.country AND uploaded_at::DATE > ingest_date
+ASOF LEFT JOIN levels
+  ON usable.make = levels.make AND usable.country = levels.country AND uploaded_at::DATE > ingest_date
 """

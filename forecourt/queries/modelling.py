@@ -14,7 +14,7 @@ from forecourt.models.level_shifts import steady_stretches
 from forecourt.models.segments import segment_groups
 from forecourt.models.upload_scores import score_uploads
 from forecourt.operators.snapshots import usable_rows
-from forecourt.queries.setup import RUN_DATE, in_waves
+from forecourt.queries.scenario import RUN_DATE, in_waves
 from forecourt.sources.tables import read_table
 from forecourt.workspace import scratch_folder
 
@@ -60,5 +60,6 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the week up to the run date from the history before it, and log how the forecast fared."""
     history, last_training_day = read_table(spark, data_dir, "price_summary"), RUN_DATE - timedelta(days=7)
     forecast = forecast_prices(history, last_training_day)
-    log.info("On the held-out week: %s", score_forecast(forecast, history.where(F.col("ingest_date") > last_training_day)))
+    held_out = history.where(F.col("ingest_date") > last_training_day)
+    log.info("On the held-out week: %s", score_forecast(forecast, held_out))
     return forecast.drop("last_price")

@@ -10,7 +10,7 @@ from forecourt.functions.times import instant
 from forecourt.operators.calendar import distinct_days
 from forecourt.operators.snapshots import average_by, daily_snapshot, previous_date
 from forecourt.plans import snapshot_job
-from forecourt.queries.setup import END_OF_FEBRUARY, RUN_DATE, copy_of_history, scratch_deployment
+from forecourt.queries.scenario import END_OF_FEBRUARY, RUN_DATE, attach_listings, copy_of_history, scratch_deployment
 from forecourt.sinks.outbox import Outbox
 from forecourt.sinks.parquet import empty_frame
 from forecourt.sinks.summary import SummaryTable
@@ -33,7 +33,8 @@ def price_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run where there is neither a database nor a summary yet, and return the table that the run made."""
     config = scratch_deployment(spark)
-    snapshot_job.run_on_listings(read_table(spark, data_dir, "listings"), config, RUN_DATE)
+    attach_listings(spark, data_dir, config)
+    snapshot_job.run_once(spark, config, RUN_DATE)
     return spark.table(config.summary_name)
 
 

@@ -7,11 +7,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.config import JobConfig
 from forecourt.functions.times import instant
+from forecourt.plans.ingestion import attach_landing
 from forecourt.sinks.summary import SummaryTable
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import SCHEMAS, read_table, table_path
 from forecourt.workspace import scratch_folder
 
 END_OF_JANUARY = date(2024, 1, 31)
@@ -24,6 +26,11 @@ def scratch_deployment(spark: SparkSession) -> JobConfig:
     return JobConfig.under(scratch_folder(spark, "deployment"), database=f"prices_{uuid.uuid4().hex}")
 
 
+def attach_listings(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    """Make the folder's ``listings`` the deployment's landing table, where they lie."""
+    attach_landing(spark, config, table_path(data_dir, "listings"), StructType.fromDDL(SCHEMAS["listings"]))
+
+
 def copy_of_history(spark: SparkSession, data_dir: str, config: JobConfig) -> SummaryTable:
     """The deployment's summary table, filled with the folder's ``price_summary``."""
     summary = SummaryTable(spark, config)

@@ -113,7 +113,8 @@ DECODED_EVENTS = f"""payloads AS (
     UNION ALL
     SELECT event_id, received_at, NULL, NULL FROM payloads WHERE coalesce(len(records), 0) = 0
 ), named AS (
-    SELECT *, json_type(record, '$.s3.bucket.name') = 'VARCHAR' AND json_type(record, '$.s3.object.key') = 'VARCHAR' AS ok
+    SELECT *, json_type(record, '$.s3.bucket.name') = 'VARCHAR'
+              AND json_type(record, '$.s3.object.key') = 'VARCHAR' AS ok
     FROM event_records
 ), decoded AS (
     SELECT event_id, received_at, record_index,

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.queries.setup import END_OF_FEBRUARY, END_OF_JANUARY, RUN_DATE, in_waves, scratch_deployment
+from forecourt.queries.scenario import END_OF_FEBRUARY, END_OF_JANUARY, RUN_DATE, in_waves, scratch_deployment
 from forecourt.sinks.summary import SummaryTable
 from forecourt.sources.tables import read_table
 from forecourt.sources.upload_folder import UploadFolder
@@ -54,13 +54,13 @@ def stream_last_known_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per upload on whether it is priced in the wrong unit."""
     summary = read_table(spark, data_dir, "price_summary")
-    return _play(_priced_rows(spark, data_dir), "uploaded_at", lambda rows, folder: screen_uploads(rows, summary, folder))
+    return _play(_priced_rows(spark, data_dir), "uploaded_at", screen_uploads, summary)
 
 
 def stream_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages from which replaced files have been withdrawn."""
     uploads = read_table(spark, data_dir, "uploads")
-    return _play(_priced_rows(spark, data_dir), "uploaded_at", lambda rows, folder: track_current_files(rows, uploads, folder))
+    return _play(_priced_rows(spark, data_dir), "uploaded_at", track_current_files, uploads)
 
 
 def stream_notification_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def stream_notification_match(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = in_waves(read_table(spark, data_dir, "uploads"), "uploaded_at")
     deliveries = in_waves(read_table(spark, data_dir, "upload_events"), "received_at")
     for written, delivered in zip(writes, deliveries):
-        matches = track_matches(deliver(written, f"{job_folder}/writes"), deliver(delivered, f"{job_folder}/deliveries"), job_folder)
+        streams = deliver(written, f"{job_folder}/writes"), deliver(delivered, f"{job_folder}/deliveries")
+        matches = track_matches(*streams, job_folder)
     return matches
 
 
@@ -77,8 +78,8 @@ def _priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings").select("upload_id", "uploaded_at", "make", "country", "price")
 
 
-def _play(rows: DataFrame, arrival: str, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _play(rows: DataFrame, arrival: str, job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     job_folder = scratch_folder(rows.sparkSession, "stream")
     for wave in in_waves(rows, arrival):
-        result = job(deliver(wave, f"{job_folder}/inbox"), job_folder)
+        result = job(deliver(wave, f"{job_folder}/inbox"), *tables, job_folder)
     return result

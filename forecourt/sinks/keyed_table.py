@@ -65,14 +65,10 @@ class KeyedTable:
         if live and matching is not None:
             rows = rows_matching(rows, matching)
         if len(live) > 1:
-            values = F.struct(*(name for name in (*self.columns, DELETED) if name not in self.keys))
-            rows = rows.groupBy(*self.keys).agg(F.max_by(values, "commit_no").alias("last")).select(*self.keys, "last.*")
+            values = (name for name in (*self.columns, DELETED) if name not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, "commit_no").alias(name) for name in values))
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
-    def written_by(self, batch: str) -> DataFrame:
-        """The rows that a merged batch wrote, which include all that it changed or deleted."""
-        return self._scan([commit for commit in self.commits() if commit.batch == batch]).select(*self.columns, DELETED)
-
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(Commit(len(self.commits()), "full", batch), rows.withColumn(DELETED, F.lit(False)))

@@ -34,6 +34,11 @@ def replace_partitions(frame: DataFrame, location: str, partition_by: Sequence[s
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
+def outcome_location(location: str, name: str) -> str:
+    """Where :func:`write_two_ways` puts the table called ``name``."""
+    return f"{location}/outcome={name}"
+
+
 def write_two_ways(frame: DataFrame, location: str, good: Column, names: tuple[str, str]) -> tuple[str, str]:
     """Store the ``good`` rows in one table and all others in a second; return the two locations.
 
@@ -41,7 +46,7 @@ def write_two_ways(frame: DataFrame, location: str, good: Column, names: tuple[s
     """
     routed = frame.withColumn("outcome", F.when(good, names[0]).otherwise(names[1]))
     routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(location)
-    first, second = (f"{location}/outcome={name}" for name in names)
+    first, second = (outcome_location(location, name) for name in names)
     for table in (first, second):
         filesystem.make_folder(frame.sparkSession, table)
     return first, second

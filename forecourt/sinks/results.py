@@ -3,8 +3,11 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from forecourt.sinks.parquet import empty_frame
 
 # RFC 4180 in UTF-8. Naming the line end keeps carriage returns inside quoted text as they are.
 _DIALECT = {
@@ -22,20 +25,52 @@ _DIALECT = {
 def export_result(result: DataFrame, results_path: str, name: str) -> str:
     """Write ``result`` to the folder ``name``, replacing that result only, and return its location.
 
-    Null is an empty field and empty text is ``""``. Each task writes a file of its own.
+    Null is an empty field and empty text is ``""``. Nested values are written as JSON, bytes in
+    hexadecimal, and a repeated column name gets a suffix. Each task writes a file of its own.
     """
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
         raise ValueError(f"Not a valid result name: {name!r}")
     location = f"{results_path.rstrip('/')}/{name}"
-    result.write.mode("overwrite").options(**_DIALECT).csv(location)
+    _as_stored(result).write.mode("overwrite").options(**_DIALECT).csv(location)
     return location
 
 
-def read_result(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read an exported result back.
+def read_result(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Read back the export of a result that had ``schema``.
 
     The reader turns any text equal to its null marker into null, which by default includes ``""``.
     With a marker that no file holds, only a field without quotes and content is null.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.option("nullValue", uuid.uuid4().hex).csv(location)
+    stored = _as_stored(empty_frame(spark, schema))
+    reader = spark.read.schema(stored.schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    return reader.option("nullValue", uuid.uuid4().hex).csv(location).drop(*stored.columns[len(schema) :])
+
+
+def _as_stored(result: DataFrame) -> DataFrame:
+    """A lone column gets an empty one beside it, or its nulls would be blank lines, which readers skip."""
+    numbered = result.toDF(*(f"column_{i}" for i in range(len(result.columns))))
+    columns = [_flat(F.col(field.name), field.dataType) for field in numbered.schema]
+    names = result.columns
+    if len(columns) == 1:
+        columns, names = [*columns, F.lit(None).cast("string")], [*names, "_"]
+    return numbered.select(*columns).toDF(*_distinct_names(names))
+
+
+def _flat(value: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.ArrayType() | T.MapType() | T.StructType() | T.VariantType():
+            return F.to_json(value)
+        case T.BinaryType():
+            return F.hex(value)
+        case T.NullType():
+            return value.cast("string")
+    return value
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())

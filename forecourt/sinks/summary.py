@@ -93,8 +93,8 @@ class SummaryTable:
         self.spark.catalog.recoverPartitions(self.name)
 
     def _check_location(self) -> None:
-        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)")
-        registered = details.where(F.col("col_name") == "Location").first().data_type
+        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()
+        registered = next(row.data_type for row in details if row.col_name == "Location")
         if filesystem.qualified(self.spark, registered) != self.location:
             raise ValueError(f"{self.name} is registered at {registered}, not at {self.location}")
 

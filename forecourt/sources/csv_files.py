@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from forecourt.functions.csv_text import PLAIN_NUMBER, first_record, split_fields, split_records, typed_value, unquote
+from forecourt.functions.evaluation import computed_once
 from forecourt.functions.object_keys import is_csv_key
+from forecourt.functions.text import lower_case
 
 LANDING_SCHEMA = StructType(
     [StructField("make", StringType()), StructField("country", StringType()), StructField("price", DoubleType())]
@@ -21,10 +23,12 @@ LANDING_SCHEMA = StructType(
 
 def with_header(files: DataFrame, fold_case: bool = False) -> DataFrame:
     """Add ``header``, the names in each file's first record; null for a file without records."""
-    names = split_fields(F.lower("header") if fold_case else F.col("header"))
-    return files.withColumn("header", F.explode(F.array(first_record(F.col("body"))))).withColumn(
-        "header", F.transform(names, unquote)
-    )
+    first = first_record(F.col("body"))
+    names = F.transform(split_fields(F.col("header")), unquote)
+    headed = files.withColumn("header", computed_once(first))
+    if fold_case:
+        headed = headed.withColumn("header", lower_case(F.col("header")))
+    return headed.withColumn("header", names)
 
 
 def header_starts_with(names: Sequence[str]) -> Column:
@@ -37,6 +41,11 @@ def header_names_all(names: Sequence[str]) -> Column:
     return F.array_size(F.array_except(F.lit(list(names)), "header")).eqNullSafe(0)
 
 
+def position_in_header(name: Column) -> Column:
+    """The first place of a name in ``header``, from 0; -1 if it is not there."""
+    return F.array_position("header", name).cast("int") - 1
+
+
 def explode_records(files: DataFrame, readable: Column | None = None) -> DataFrame:
     """Replace ``body`` by one row per ``record``, with its still quoted ``fields``.
 
@@ -83,7 +92,7 @@ def scan_by_name(files: DataFrame, schema: StructType, required: Sequence[str],
     A repeated name takes its first position, and a column that a file lacks is null. ``kept`` names
     columns of ``files`` to carry along.
     """
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
+    positions = F.transform(F.lit(schema.names), position_in_header)
     bound = named_csv_files(files, required).withColumn("positions", positions)
     records = explode_records(bound).where(F.col("record_no") > 0)
     return select_typed(records, kept, schema, [F.col("positions")[i] for i in range(len(schema))])

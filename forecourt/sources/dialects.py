@@ -9,11 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import PLAIN_NUMBER, first_record, split_fields, split_records, unquote
+from forecourt.functions.csv_text import COMMA, PLAIN_NUMBER, first_record, split_fields, split_records, unquote
+from forecourt.functions.evaluation import computed_once
 from forecourt.functions.local_prices import parse_local_price
 from forecourt.functions.object_keys import is_csv_key
+from forecourt.sources.csv_files import header_starts_with
 
-SEPARATORS = (",", ";", "\t", "|")
+SEPARATORS = (COMMA, ";", "\t", "|")
 
 # Header names that feeds use for the three columns, in lower case.
 COLUMN_NAMES = {
@@ -35,30 +37,42 @@ def recover_records(files: DataFrame) -> DataFrame:
     ``has_header``, and keeps the ``price_text``. ``rescued`` marks rows that have a price only thanks
     to this reader. A column that cannot be found is null, and so is a price such as ``POA``.
     """
-    laid_out = (
-        files.where(is_csv_key(F.col("object_key")))
-        .withColumn("separator", F.explode(F.array(_detect_separator())))
-        .withColumn("rows", _by_separator(lambda s: F.transform(split_records(F.col("body"), s), lambda r: split_fields(r, s))))
-        .withColumn("header", F.transform(F.get("rows", 0), unquote))
-        .withColumn("named", F.struct(*(_position_by_name(names).alias(column) for column, names in COLUMN_NAMES.items())))
-        .withColumn("has_header", F.size(F.array_compact(F.array("named.*"))) >= 2)
-        .withColumn("shares", F.when(~F.col("has_header"), _column_shares()))
-        .withColumn("at", F.when(F.col("has_header"), F.col("named")).otherwise(_positions_by_content()))
-        .withColumn("is_standard", (F.col("separator") == ",") & (F.slice("header", 1, 3) == F.lit(list(COLUMN_NAMES))))
-        .select("upload_id", "separator", "has_header", "is_standard", "at", F.posexplode_outer("rows").alias("row_no", "fields"))
+    layout = ("separator", "has_header")
+    records = (
+        _with_layout(files.where(is_csv_key(F.col("object_key"))))
+        .select("upload_id", *layout, "is_standard", "positions", F.posexplode_outer("rows").alias("row_no", "fields"))
+        .withColumn("record_no", F.col("row_no").cast("long") + F.when(F.col("has_header"), 0).otherwise(1))
+        .where(F.col("record_no") > 0)
     )
-    texts = {column: F.nullif(unquote(F.get("fields", F.col(f"at.{column}"))), F.lit("")) for column in COLUMN_NAMES}
     read_anyway = F.col("is_standard") & F.col("price_text").rlike(PLAIN_NUMBER)
     return (
-        laid_out.withColumn("record_no", F.col("row_no").cast("long") + (~F.col("has_header")).cast("int"))
-        .where(F.col("record_no") > 0)
-        .withColumns({"make": texts["make"], "country": texts["country"], "price_text": texts["price"]})
+        records.withColumns({"make": _text_of("make"), "country": _text_of("country"), "price_text": _text_of("price")})
         .withColumn("price", parse_local_price(F.col("price_text")))
         .withColumn("rescued", F.col("price").isNotNull() & ~read_anyway)
-        .select("upload_id", "record_no", "separator", "has_header", "make", "country", "price", "price_text", "rescued")
+        .select("upload_id", "record_no", *layout, "make", "country", "price", "price_text", "rescued")
+    )
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Cut each file into ``rows``, and find its columns' ``positions`` by their names or else by their values."""
+    by_name = (_position_by_name(names).alias(column) for column, names in COLUMN_NAMES.items())
+    has_header = F.col("has_header")
+    return (
+        files.withColumn("separator", computed_once(_detect_separator()))
+        .withColumn("rows", F.coalesce(*map(_rows_if_separated_by, SEPARATORS)))
+        .withColumn("header", F.transform(F.get("rows", 0), unquote))
+        .withColumn("named", F.struct(*by_name))
+        .withColumn("has_header", F.size(F.array_compact(F.array("named.*"))) >= 2)
+        .withColumn("shares", F.when(~has_header, _column_shares()))
+        .withColumn("positions", F.when(has_header, F.col("named")).otherwise(_positions_by_content()))
+        .withColumn("is_standard", (F.col("separator") == COMMA) & header_starts_with(list(COLUMN_NAMES)))
     )
 
 
+def _text_of(column: str) -> Column:
+    return F.nullif(unquote(F.get("fields", F.col("positions")[column])), F.lit(""))
+
+
 def _detect_separator() -> Column:
     """The separator that cuts the first record into most fields, then the one most frequent in the file."""
     body = F.col("body")
@@ -74,8 +88,9 @@ def _detect_separator() -> Column:
     return F.greatest(*ranked)["separator"]
 
 
-def _by_separator(build: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("separator") == separator, build(separator)) for separator in SEPARATORS))
+def _rows_if_separated_by(separator: str) -> Column:
+    rows = F.transform(split_records(F.col("body"), separator), lambda record: split_fields(record, separator))
+    return F.when(F.col("separator") == separator, rows)
 
 
 def _position_by_name(names: tuple[str, ...]) -> Column:

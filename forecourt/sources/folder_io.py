@@ -3,7 +3,7 @@
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC
 from typing import Any
 from urllib.parse import quote
@@ -84,12 +84,12 @@ def _header_line(file: pa.NativeFile) -> bytes:
     return header.group()
 
 
-def task(location: str, method: str, schema: pa.Schema, **options: Any):
+def folder_task(location: str, method: Callable[..., Iterator[Entry]], schema: pa.Schema, **options: Any) -> Callable:
     """A ``mapInArrow`` function that calls a :class:`Folder` method per row, in batches of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        handle = getattr(Folder(location), method)
-        results = (result for batch in batches for row in batch.to_pylist() for result in handle(row, **options))
+        folder, rows = Folder(location), (row for batch in batches for row in batch.to_pylist())
+        results = (result for row in rows for result in method(folder, row, **options))
         pending, n_bytes = [], 0
         for result in results:
             pending.append(result)

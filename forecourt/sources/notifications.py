@@ -9,47 +9,17 @@ mistaken for a name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.evaluation import computed_once
 from forecourt.functions.object_keys import decode_key, is_csv_key
 
+_DELIVERY = ("event_id", "received_at")
 _END_MARK = "end of payload"
 
 
-def _records(deliveries: DataFrame) -> DataFrame:
-    """Replace ``payload`` by its array of ``records``, which is null unless the JSON is valid.
-
-    Spark stops reading after the first JSON value. Parsing ``[payload, mark]`` and looking for the
-    mark in second place also rejects a payload with text after its end.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("parsed", "$[1]", "string") == _END_MARK
-    records = F.when(whole, F.try_variant_get("parsed", "$[0].Records", "array<variant>"))
-    return deliveries.withColumn("parsed", parsed).select("event_id", "received_at", records.alias("records"))
-
-
-def _string_at(path: str) -> Column:
-    value = F.try_variant_get("record", path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _objects(records: DataFrame) -> DataFrame:
-    """Replace ``record`` by ``bucket`` and ``object_key``; both are null if either is missing.
-
-    ``inline`` keeps later filters from being pushed below it, where each would parse the JSON anew.
-    """
-    names = F.struct(_string_at("$.s3.bucket.name").alias("name"), _string_at("$.s3.object.key").alias("key"))
-    complete = F.col("name").isNotNull() & F.col("key").isNotNull()
-    return (
-        records.select("*", F.inline(F.array(names)))
-        .withColumn("bucket", F.when(complete, F.col("name")))
-        .withColumn("object_key", F.when(complete, decode_key(F.col("key"))))
-        .drop("record", "name", "key")
-    )
-
-
 def decode_upload_events(deliveries: DataFrame) -> DataFrame:
     """One row per record of each delivery. A delivery without records gives one row of nulls."""
-    numbered = F.posexplode_outer("records").alias("record_index", "record")
-    return _objects(_records(deliveries).select("event_id", "received_at", numbered))
+    records = F.posexplode_outer(_payload_part("Records", "array<variant>")).alias("record_index", "record")
+    return _objects(_parsed(deliveries).select(*_DELIVERY, records))
 
 
 def announced_objects(deliveries: DataFrame) -> DataFrame:
@@ -63,7 +33,7 @@ def admission_decisions(deliveries: DataFrame) -> DataFrame:
     ``decision`` is ``direct`` if it names no object (someone asked for a run), ``csv`` if it names
     a CSV file, and ``skip`` otherwise.
     """
-    first = _records(deliveries).select("event_id", "received_at", F.get("records", 0).alias("record"))
+    first = _parsed(deliveries).select(*_DELIVERY, _payload_part("Records[0]", "variant").alias("record"))
     key = F.col("object_key")
     decision = F.when(key.isNull() | (key == ""), "direct").when(is_csv_key(key), "csv").otherwise("skip")
     return _objects(first).withColumn("decision", decision)
@@ -72,3 +42,28 @@ def admission_decisions(deliveries: DataFrame) -> DataFrame:
 def admit_uploads(deliveries: DataFrame) -> DataFrame:
     """Keep the deliveries that start a run, with the object that their first record names."""
     return admission_decisions(deliveries).where(F.col("decision") != "skip").drop("decision")
+
+
+def _parsed(deliveries: DataFrame) -> DataFrame:
+    """Parse ``[payload, mark]``. Spark stops after the first JSON value; the mark shows if more text followed."""
+    marked = F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))
+    return deliveries.select(*_DELIVERY, F.try_parse_json(marked).alias("parsed"))
+
+
+def _payload_part(path: str, data_type: str) -> Column:
+    is_valid = F.try_variant_get("parsed", "$[1]", "string") == _END_MARK
+    return F.when(is_valid, F.try_variant_get("parsed", f"$[0].{path}", data_type))
+
+
+def _objects(records: DataFrame) -> DataFrame:
+    """Replace ``record`` by ``bucket`` and ``object_key``; both are null unless both are strings."""
+    name, key = F.col("name"), F.col("key")
+    complete = (F.schema_of_variant(name) == "STRING") & (F.schema_of_variant(key) == "STRING")
+    named = F.struct(name.cast("string").alias("bucket"), decode_key(key.cast("string")).alias("object_key"))
+    kept = records.drop("record").columns
+    return (
+        records.withColumn("name", F.try_variant_get("record", "$.s3.bucket.name", "variant"))
+        .withColumn("key", F.try_variant_get("record", "$.s3.object.key", "variant"))
+        .select(*kept, computed_once(F.when(complete, named)).alias("object"))
+        .select(*kept, "object.*")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.csv_text import PLAIN_NUMBER, unquote
-from forecourt.sources.csv_files import explode_records, named_csv_files
+from forecourt.sources.csv_files import explode_records, named_csv_files, position_in_header
 
 MAX_COLUMNS = 10_000
 
@@ -22,7 +22,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
     """
     first_places = F.transform(
         F.array_distinct("header"),
-        lambda name: F.struct(name.alias("column_name"), (F.array_position("header", name).cast("int") - 1).alias("at")),
+        lambda name: F.struct(name.alias("column_name"), position_in_header(name).alias("at")),
     )
     cells = (
         explode_records(named_csv_files(files, GROUP_KEYS).select("body", first_places.alias("columns")))

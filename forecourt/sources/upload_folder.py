@@ -6,6 +6,7 @@ names and sizes, so here the listing is a DataFrame and tasks fetch the bytes. P
 :mod:`forecourt.sources.csv_files`.
 """
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import filesystem
 from forecourt.functions.object_keys import is_csv_key
-from forecourt.sources import folder_io
+from forecourt.sources.folder_io import Folder, folder_task
 from forecourt.workspace import materialize_measured
 
 DEFAULT_BLOCK_BYTES = 16 << 20
@@ -23,6 +24,8 @@ DEFAULT_BLOCK_BYTES = 16 << 20
 ENTRY_SCHEMA = "object_key string, is_folder boolean, size_bytes bigint, uploaded_at timestamp_ntz"
 BLOCK_SCHEMA = "object_key string, uploaded_at timestamp_ntz, size_bytes bigint, start bigint, stop bigint"
 
+_INSPECTED_SCHEMA = f"{BLOCK_SCHEMA}, n_quotes bigint, cuts array<bigint>"
+_CONTENT_SCHEMA = f"{BLOCK_SCHEMA}, body binary"
 _ID_TAG = r"\.upload_(-?[0-9]+)(?=(?:\.[^./]*)?\z)"
 _MAX_NAME_CHARS = 50
 
@@ -46,9 +49,10 @@ class UploadFolder:
         listed by as many tasks as it has subfolders.
         """
         entries = self.spark.sql("SELECT '' AS object_key, true AS is_folder")
-        entries = self._in_tasks(entries, "expand", ENTRY_SCHEMA, recursive=False)
+        entries = self._in_tasks(entries, Folder.expand, ENTRY_SCHEMA, recursive=False)
         for recursive in (False, True):
-            entries = self._in_tasks(self._spread(entries, "object_key"), "expand", ENTRY_SCHEMA, recursive=recursive)
+            dealt_out = self._spread(entries, "object_key")
+            entries = self._in_tasks(dealt_out, Folder.expand, ENTRY_SCHEMA, recursive=recursive)
         return entries.drop("is_folder")
 
     def read_csv_files(self) -> DataFrame:
@@ -61,18 +65,19 @@ class UploadFolder:
         ``journal`` is a Parquet table of file names that belongs with the stream's checkpoint. A
         name is delivered once: a file that is written again is not read again.
         """
-        arrivals = self._csv_listing()
-        if filesystem.exists(self.spark, journal):
-            known = self.spark.read.schema(BLOCK_SCHEMA).parquet(journal)
-            arrivals = arrivals.join(known, "object_key", "left_anti")
-        self._blocks(arrivals).repartition("object_key").write.mode("append").parquet(journal)
+        filesystem.make_folder(self.spark, journal)
+        known = self.spark.read.schema(BLOCK_SCHEMA).parquet(journal)
+        arrivals = self._blocks(self._csv_listing().join(known, "object_key", "left_anti"))
+        if not arrivals.isEmpty():
+            # All blocks of a file go into one journal file, so a crash cannot note only some of them.
+            arrivals.repartition("object_key").write.mode("append").parquet(journal)
         return self._read(self.spark.readStream.schema(BLOCK_SCHEMA).parquet(journal))
 
     def restore(self, files: DataFrame) -> None:
         """Lay archived files out in the folder, each under its key with its upload id in the name."""
         filesystem.make_folder(self.spark, self.location)
         named = files.select(_restored_key().alias("object_key"), F.col("body").cast("binary"))
-        self._in_tasks(named, "write", "object_key string").write.format("noop").mode("append").save()
+        self._in_tasks(named, Folder.write, "object_key string").write.format("noop").mode("append").save()
 
     def _csv_listing(self) -> DataFrame:
         return self.list_files().where(is_csv_key(F.col("object_key")))
@@ -81,7 +86,9 @@ class UploadFolder:
         """Fix the listing, so that a retried task sees the same files, and cut it into byte ranges."""
         listing, sizes = materialize_measured(listing, largest=F.max("size_bytes"))
         size = F.col("size_bytes")
-        whole = listing.select("object_key", "uploaded_at", size, F.lit(0).cast("long").alias("start"), size.alias("stop"))
+        whole = listing.select(
+            "object_key", "uploaded_at", size, F.lit(0).cast("long").alias("start"), size.alias("stop")
+        )
         if self.block_bytes is None or (sizes["largest"] or 0) <= self.block_bytes:
             return whole
         large = size > self.block_bytes
@@ -93,9 +100,7 @@ class UploadFolder:
         ranges = files.withColumn("start", F.explode(starts)).withColumn(
             "stop", F.least("stop", F.col("start") + self.block_bytes)
         )
-        inspected = self._in_tasks(
-            self._spread(ranges, "object_key", "start"), "inspect", f"{BLOCK_SCHEMA}, n_quotes bigint, cuts array<bigint>"
-        )
+        inspected = self._in_tasks(self._spread(ranges, "object_key", "start"), Folder.inspect, _INSPECTED_SCHEMA)
         in_file = Window.partitionBy("object_key").orderBy("start")
         quotes_before = F.sum("n_quotes").over(in_file) - F.col("n_quotes")
         cut = F.when(F.col("start") == 0, 0).otherwise(F.get("cuts", (quotes_before % 2).cast("int")))
@@ -107,7 +112,7 @@ class UploadFolder:
         )
 
     def _read(self, blocks: DataFrame) -> DataFrame:
-        texts = self._in_tasks(self._spread(blocks, "object_key", "start"), "read", f"{BLOCK_SCHEMA}, body binary")
+        texts = self._in_tasks(self._spread(blocks, "object_key", "start"), Folder.read, _CONTENT_SCHEMA)
         tagged_id = F.regexp_extract("object_key", _ID_TAG, 1).try_cast("long")
         return texts.select(
             F.coalesce(tagged_id, F.xxhash64("object_key", "uploaded_at")).alias("upload_id"),
@@ -120,9 +125,9 @@ class UploadFolder:
         """Small rows that stand for much I/O: name the task count, or Spark would merge them into one."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
 
-    def _in_tasks(self, rows: DataFrame, method: str, ddl: str, **options: Any) -> DataFrame:
+    def _in_tasks(self, rows: DataFrame, method: Callable, ddl: str, **options: Any) -> DataFrame:
         schema = StructType.fromDDL(ddl)
-        return rows.mapInArrow(folder_io.task(self.location, method, to_arrow_schema(schema), **options), schema)
+        return rows.mapInArrow(folder_task(self.location, method, to_arrow_schema(schema), **options), schema)
 
 
 def _restored_key() -> Column:

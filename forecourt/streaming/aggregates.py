@@ -1,6 +1,6 @@
 """Streaming jobs that are a single stateful aggregation. Each returns its stored table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from forecourt.streaming.runner import store_aggregate
 
 def track_daily_prices(listings: DataFrame, job_folder: str, late_after_hours: int = 24) -> DataFrame:
     """Mean prices by the day on which sellers set them. A late row corrects its own day."""
-    is_late = F.col("uploaded_at") - F.col("listed_at") > F.make_dt_interval(hours=F.lit(late_after_hours))
+    is_late = F.col("uploaded_at") - F.col("listed_at") > timedelta(hours=late_after_hours)
     days = (
         usable_rows(listings)
         .where(F.col("listed_at").isNotNull())
@@ -46,6 +46,7 @@ def screen_uploads(
     """Flag uploads in which most prices are over ``factor`` times off the latest snapshot: a wrong unit."""
     latest = summary.where(F.col("ingest_date") == F.lit(previous_date(summary, date.max)))
     price, level = F.col("price"), F.col("avg_price")
+    mostly_off = 2 * (F.col("n_high") + F.col("n_low")) > F.col("n_matched")
     verdicts = (
         lookup_join(usable_rows(listings), price_levels(latest).drop("ingest_date"), GROUP_KEYS)
         .groupBy("upload_id")
@@ -54,6 +55,6 @@ def screen_uploads(
             F.count_if(price > factor * level).alias("n_high"),
             F.count_if(factor * price < level).alias("n_low"),
         )
-        .withColumn("suspect", (F.col("n_matched") >= min_rows) & (2 * (F.col("n_high") + F.col("n_low")) > F.col("n_matched")))
+        .withColumn("suspect", (F.col("n_matched") >= min_rows) & mostly_off)
     )
     return store_aggregate(verdicts, ["upload_id"], job_folder)

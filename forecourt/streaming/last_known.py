@@ -8,7 +8,9 @@ from forecourt.operators.series import last_known_changes
 from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.streaming.runner import catch_up
 
-SCHEMA = "make string, country string, last_date date, avg_price double, prev_date date, prev_avg_price double, ratio double"
+SCHEMA = (
+    "make string, country string, last_date date, avg_price double, prev_date date, prev_avg_price double, ratio double"
+)
 
 
 def track_last_known_changes(summary_rows: DataFrame, job_folder: str) -> DataFrame:
@@ -22,8 +24,9 @@ def track_last_known_changes(summary_rows: DataFrame, job_folder: str) -> DataFr
     def merge(rows: DataFrame, batch: str) -> None:
         if table.has_merged(batch):
             return
-        levels = F.stack(F.lit(2), "last_date", "avg_price", "prev_date", "prev_avg_price").alias("ingest_date", "avg_price")
-        known = table.read(matching=rows.select(*GROUP_KEYS).distinct()).select(*GROUP_KEYS, levels)
+        stored = table.read(matching=rows.select(*GROUP_KEYS).distinct())
+        levels = F.stack(F.lit(2), "last_date", "avg_price", "prev_date", "prev_avg_price")
+        known = stored.select(*GROUP_KEYS, levels.alias("ingest_date", "avg_price"))
         table.upsert(batch, last_known_changes(known.unionByName(rows.select(*known.columns))))
 
     catch_up(summary_rows, job_folder, merge)

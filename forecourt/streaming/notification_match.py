@@ -9,9 +9,9 @@ from forecourt.functions.times import instant
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.write_log import MATCH_WITHIN_SECONDS, OBJECT_KEYS, match_notifications
 from forecourt.sinks.keyed_table import KeyedTable
-from forecourt.sinks.parquet import read_or_empty
 from forecourt.sources.notifications import announced_objects
-from forecourt.streaming.runner import catch_up
+from forecourt.streaming.runner import catch_up, log_batch
+from forecourt.workspace import materialize
 
 SCHEMA = "upload_id bigint, uploaded_at timestamp_ntz, event_id bigint, received_at timestamp_ntz"
 
@@ -25,26 +25,30 @@ def track_matches(
     back. Here both streams go into one stored log, and each batch matches anew just the writes that
     it can affect: those of its own objects, within reach of its own times.
     """
-    spark, log_folder = uploads.sparkSession, f"{job_folder}/log"
-    table = KeyedTable(spark, f"{job_folder}/table", SCHEMA, ["upload_id"])
-    written = uploads.select(*OBJECT_KEYS, F.col("uploaded_at").alias("at"), "upload_id")
-    announced = announced_objects(deliveries).withColumnRenamed("received_at", "at")
-    at, reach = F.col("at"), timedelta(seconds=within_seconds)
+    table = KeyedTable(uploads.sparkSession, f"{job_folder}/table", SCHEMA, ["upload_id"])
 
     def merge(entries: DataFrame, batch: str) -> None:
         if table.has_merged(batch):
             return
-        entries.write.mode("overwrite").parquet(f"{log_folder}/batch={batch}")
-        entries = read_or_empty(spark, f"{log_folder}/batch={batch}", entries.schema)
-        span = entries.agg(F.min(at).cast("string"), F.max(at).cast("string")).first()
-        if span[0] is None:
-            return
-        first, last = map(datetime.fromisoformat, span)
-        in_reach = read_or_empty(spark, log_folder, entries.schema).where(at.between(instant(first - reach), instant(last + reach)))
-        nearby = lookup_join(in_reach, entries.select(*OBJECT_KEYS).distinct(), OBJECT_KEYS, "left_semi")
-        writes = nearby.where(F.col("upload_id").isNotNull() & (at <= instant(last))).drop("event_id")
-        announcements = nearby.where(F.col("event_id").isNotNull()).withColumnRenamed("at", "received_at")
-        table.upsert(batch, match_notifications(writes.withColumnRenamed("at", "uploaded_at"), announcements, within_seconds))
+        arrived, logged = log_batch(entries, f"{job_folder}/log", batch)
+        span = arrived.agg(F.min("at").cast("string"), F.max("at").cast("string")).first()
+        if span[0] is not None:
+            first, last = map(datetime.fromisoformat, span)
+            table.upsert(batch, _match_again(arrived, logged, first, last, within_seconds))
 
+    written = uploads.select(*OBJECT_KEYS, F.col("uploaded_at").alias("at"), "upload_id")
+    announced = announced_objects(deliveries).withColumnRenamed("received_at", "at")
     catch_up(written.unionByName(announced, allowMissingColumns=True), job_folder, merge)
     return table.read()
+
+
+def _match_again(
+    arrived: DataFrame, logged: DataFrame, first: datetime, last: datetime, within_seconds: int
+) -> DataFrame:
+    """Match the writes that entries from ``first`` to ``last`` can affect. The time filter skips old files."""
+    reach = timedelta(seconds=within_seconds)
+    in_reach = logged.drop("batch").where(F.col("at").between(instant(first - reach), instant(last + reach)))
+    nearby = materialize(lookup_join(in_reach, arrived.select(*OBJECT_KEYS).distinct(), OBJECT_KEYS, "left_semi"))
+    writes = nearby.where(F.col("upload_id").isNotNull() & (F.col("at") <= instant(last))).drop("event_id")
+    announcements = nearby.where(F.col("event_id").isNotNull()).withColumnRenamed("at", "received_at")
+    return match_notifications(writes.withColumnRenamed("at", "uploaded_at"), announcements, within_seconds)

@@ -7,78 +7,92 @@ from forecourt.config import GROUP_KEYS
 from forecourt.functions.prices import finite_or_null
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.write_log import OBJECT_KEYS
-from forecourt.sinks.keyed_table import DELETED, KeyedTable
-from forecourt.streaming.runner import catch_up
+from forecourt.sinks.keyed_table import KeyedTable
+from forecourt.streaming.runner import catch_up, log_batch
 from forecourt.workspace import materialize
 
-SNAPSHOT_SCHEMA = "make string, country string, n_rows bigint, avg_price double"
-SHARES_SCHEMA = (
-    "upload_id bigint, make string, country string, bucket string, object_key string, written_at timestamp_ntz, "
-    "n_rows bigint, n_priced bigint, price_sum double"
+WRITES_SCHEMA = "upload_id bigint, bucket string, object_key string, uploaded_at timestamp_ntz, withdrawn_in string"
+SNAPSHOT_SCHEMA = (
+    "make string, country string, n_rows bigint, avg_price double, "
+    "totals array<struct<magnitude: bigint, n_rows: bigint, price_sum: double>>"
 )
 
-_TOTALS = ("n_rows", "n_priced", "price_sum")
+_MAGNITUDE_BASE = 1000.0
 
 
 def track_current_files(listings: DataFrame, uploads: DataFrame, job_folder: str) -> DataFrame:
     """Keep averages over only the latest write of each object that has sent rows, and return them.
 
-    The state is each counting upload's *share* of each group. A batch updates the shares of its own
-    objects, and the groups concerned are then added up again. Nothing is ever subtracted, so a
-    withdrawn file with absurd prices leaves no rounding error behind.
+    Each upload's *shares* of the groups are logged as they are added to the totals, so they can be
+    subtracted when the upload is overtaken. Totals are kept apart by order of magnitude: withdrawing
+    absurd prices then cannot wipe out the digits of the ordinary ones.
     """
     spark = listings.sparkSession
-    shares = KeyedTable(spark, f"{job_folder}/shares", SHARES_SCHEMA, ["upload_id", *GROUP_KEYS])
+    writes = KeyedTable(spark, f"{job_folder}/writes", WRITES_SCHEMA, ["upload_id"])
     snapshot = KeyedTable(spark, f"{job_folder}/table", SNAPSHOT_SCHEMA, GROUP_KEYS)
 
     def merge(rows: DataFrame, batch: str) -> None:
-        if not shares.has_merged(batch):
-            shares.upsert(batch, _changed_shares(_shares_of(rows, uploads), shares))
+        # The writes are stored last, so that a replayed batch reaches the same verdicts.
+        if writes.has_merged(batch):
+            return
+        arrived, logged = log_batch(_shares(rows), f"{job_folder}/shares", batch)
+        verdicts = _judge_writes(uploads.join(arrived.select("upload_id").distinct(), "upload_id"), writes, batch)
         if not snapshot.has_merged(batch):
-            snapshot.upsert(batch, _changed_groups(shares.written_by(batch).select(*GROUP_KEYS).distinct(), shares))
+            snapshot.replace(batch, _add_up(snapshot.read(), _adjustments(arrived, logged, verdicts, batch)))
+        writes.upsert(batch, verdicts)
 
     catch_up(listings, job_folder, merge)
-    return snapshot.read()
+    return snapshot.read().drop("totals")
 
 
-def _shares_of(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def _shares(rows: DataFrame) -> DataFrame:
+    """Totals per upload, group and magnitude. Rows without a finite price have no magnitude."""
     price = finite_or_null(F.col("price"))
-    totals = rows.groupBy("upload_id", *GROUP_KEYS).agg(
-        F.count("*").alias("n_rows"), F.count(price).alias("n_priced"), F.sum(price).alias("price_sum")
+    magnitude = F.floor(F.log(_MAGNITUDE_BASE, F.abs(price) + 1))
+    return rows.groupBy("upload_id", *GROUP_KEYS, magnitude.alias("magnitude")).agg(
+        F.count("*").alias("n_rows"), F.sum(price).alias("price_sum")
     )
-    writes = uploads.select("upload_id", *OBJECT_KEYS, F.col("uploaded_at").alias("written_at"))
-    return materialize(totals.join(writes, "upload_id", "left"))
 
 
-def _changed_shares(arrived: DataFrame, shares: KeyedTable) -> DataFrame:
-    """Add new shares to the stored ones of the same objects, and mark those of overtaken writes deleted.
-
-    Uploads that the write log lacks have a null object, which never joins, so they always count.
-    """
-    merged = materialize(
-        shares.read(matching=arrived.select(*OBJECT_KEYS).distinct())
-        .unionByName(arrived)
-        .groupBy(*shares.keys, *OBJECT_KEYS, "written_at")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def _judge_writes(sending: DataFrame, writes: KeyedTable, batch: str) -> DataFrame:
+    """All writes with rows of the objects that ``sending`` wrote, with the batch that overtook each."""
+    known = writes.read(matching=sending.select(*OBJECT_KEYS).distinct())
+    rivals = materialize(
+        known.unionByName(sending, allowMissingColumns=True)
+        .groupBy("upload_id", *OBJECT_KEYS, "uploaded_at")
+        .agg(F.max("withdrawn_in").alias("withdrawn_in"))
     )
     contested = (
-        merged.groupBy(*OBJECT_KEYS)
-        .agg(
-            F.max_by("upload_id", F.struct("written_at", "upload_id")).alias("latest_id"),
-            (F.min("upload_id") < F.max("upload_id")).alias("rewritten"),
-        )
-        .where("rewritten")
+        rivals.groupBy(*OBJECT_KEYS)
+        .agg(F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("latest_id"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
-    overtaken = (F.col("upload_id") != F.col("latest_id")).eqNullSafe(True)
-    return lookup_join(merged, contested, OBJECT_KEYS, "left").withColumn(DELETED, overtaken)
+    withdrawn_in = F.coalesce("withdrawn_in", F.when(F.col("upload_id") != F.col("latest_id"), batch))
+    return lookup_join(rivals, contested, OBJECT_KEYS, "left").withColumn("withdrawn_in", withdrawn_in)
 
 
-def _changed_groups(groups: DataFrame, shares: KeyedTable) -> DataFrame:
-    """The averages of ``groups`` from their current shares; a group left without any is marked deleted."""
+def _adjustments(arrived: DataFrame, logged: DataFrame, verdicts: DataFrame, batch: str) -> DataFrame:
+    """The new shares of writes that count, and the negated earlier shares of those just overtaken."""
+    withdrawn = verdicts.select("upload_id", "withdrawn_in").dropna()
+    just_withdrawn = withdrawn.where(F.col("withdrawn_in") == batch)
+    taken_back = lookup_join(logged.where(F.col("batch") != batch), just_withdrawn, ["upload_id"], "left_semi")
+    negated = taken_back.drop("batch").withColumns({name: -F.col(name) for name in ("n_rows", "price_sum")})
+    return lookup_join(arrived, withdrawn, ["upload_id"], "left_anti").unionByName(negated)
+
+
+def _add_up(snapshot: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """The snapshot after the adjustments. A total left without rows goes, and a group goes with its last."""
+    n_priced = F.sum(F.when(F.col("magnitude").isNotNull(), F.col("n_rows")))
     return (
-        shares.read(matching=groups)
-        .unionByName(groups, allowMissingColumns=True)
+        snapshot.select(*GROUP_KEYS, F.inline("totals"))
+        .unionByName(adjustments.drop("upload_id"))
+        .groupBy(*GROUP_KEYS, "magnitude")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("price_sum").alias("price_sum"))
+        .where(F.col("n_rows") > 0)
         .groupBy(*GROUP_KEYS)
-        .agg(F.sum("n_rows").alias("n_rows"), F.try_divide(F.sum("price_sum"), F.sum("n_priced")).alias("avg_price"))
-        .withColumn(DELETED, F.col("n_rows").isNull())
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("price_sum") / n_priced).alias("avg_price"),
+            F.collect_list(F.struct("magnitude", "n_rows", "price_sum")).alias("totals"),
+        )
     )

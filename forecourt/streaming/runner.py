@@ -3,15 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt.session import session_settings
 from forecourt.sinks.keyed_table import KeyedTable
+from forecourt.sinks.parquet import read_or_empty
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 # Without watermarks, state grows with the number of keys, so it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -47,6 +51,15 @@ def store_aggregate(aggregate: DataFrame, keys: list[str], job_folder: str) -> D
     return table.read()
 
 
+def log_batch(rows: DataFrame, location: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Store a batch as one partition of a log; return it as read back, and the whole log with ``batch``."""
+    partition = f"{location}/batch={batch}"
+    rows.write.mode("overwrite").parquet(partition)
+    log_schema = StructType([*rows.schema, StructField("batch", StringType())])
+    spark = rows.sparkSession
+    return read_or_empty(spark, partition, rows.schema), read_or_empty(spark, location, log_schema)
+
+
 def deliver(rows: DataFrame, inbox: str) -> DataFrame:
     """Add stored rows to a Parquet inbox and return the inbox as a stream.
 
