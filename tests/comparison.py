@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,7 +17,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}: {left[len(right):][:3]}{right[len(left):][:3]}"
+    assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
@@ -29,6 +31,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, cursor.fetchall())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
@@ -41,7 +50,11 @@ def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 
     def order(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]
-        floats = [(math.isnan(value), 0.0 if math.isnan(value) else float(f"{value:.9g}")) for value in row if isinstance(value, float)]
+        floats = [
+            (math.isnan(value), 0.0 if math.isnan(value) else float(f"{value:.9g}"))
+            for value in row
+            if isinstance(value, float)
+        ]
         return exact, floats
 
     return sorted(rows, key=order)
