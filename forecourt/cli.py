@@ -23,21 +23,18 @@ from forecourt.sources.csv_files import LANDING_SCHEMA
 from forecourt.sources.tables import read_table
 from forecourt.streaming.snapshot_refresh import refresh_on_arrival
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of ``(spark, data_dir)`` in :mod:`forecourt.queries`, by name."""
-    package = forecourt.queries
-    modules = (
-        importlib.import_module(f"{package.__name__}.{found.name}") for found in pkgutil.iter_modules(package.__path__)
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+    """The public functions in :mod:`forecourt.queries` that need just ``(spark, data_dir)``, by name."""
+    queries = {}
+    for found in pkgutil.iter_modules(forecourt.queries.__path__, prefix="forecourt.queries."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+            if required == ["spark", "data_dir"] and not name.startswith("_"):
+                queries[name] = function
+    return queries
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    name_and_value = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
     deployment = _deployment_options()
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--uploads", required=True, help="the folder into which feeds upload CSV files")
@@ -82,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, deployment)
     sql.add_argument("statement")
     sql.add_argument("--name", default="latest", help="the folder that keeps the result")
-    sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")
+    sql.add_argument("--parameter", **name_and_value, help="fills the marker :NAME")
 
     queries = ready_made_queries()
     menu = "\n".join(f"  {name:<28}{function.__doc__}" for name, function in sorted(queries.items()))
@@ -90,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
         "query", _query, tables, epilog=f"queries:\n{menu}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     query.add_argument("name", choices=queries, metavar="name")
+    query.add_argument("--set", **name_and_value, help="an argument of the query, such as run_date")
     query.add_argument("--results-path", help="keep the whole result here as CSV, instead of showing its first rows")
     return parser
 
@@ -155,8 +154,16 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
+    query = ready_made_queries()[arguments.name]
+    result = query(spark, arguments.data_dir, **{name: _typed(query, name, text) for name, text in arguments.set})
     if arguments.results_path:
         print(export_result(result, arguments.results_path, arguments.name))
     else:
         result.show(truncate=False)
+
+
+def _typed(query: Query, name: str, text: str) -> object:
+    parameter = inspect.signature(query).parameters.get(name)
+    if parameter is None or parameter.default is parameter.empty:
+        raise ValueError(f"{query.__name__} has no optional argument {name!r}")
+    return date.fromisoformat(text) if parameter.annotation is date else parameter.annotation(text)

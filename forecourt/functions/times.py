@@ -21,6 +21,11 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """The time from one timestamp to another, with fractions of a second."""
+    return (F.col(end) - F.col(start)).cast("decimal(20, 6)").cast("double")
+
+
 def time_slot(column: str, seconds: int) -> Column:
     """Number the consecutive slots of ``seconds`` each, and return the one holding the timestamp."""
     elapsed = (F.col(column) - instant(datetime.min)).cast("long")

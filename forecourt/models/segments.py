@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
-from forecourt.operators.quantiles import QUARTILES, exact_quantiles
+from forecourt.operators.quantiles import QUARTILES, exact_quantiles, price_histogram
 from forecourt.operators.snapshots import usable_rows
 from forecourt.workspace import materialize_measured
 
@@ -26,7 +26,7 @@ def segment_groups(listings: DataFrame, n_segments: int = 5, min_rows: int = 20,
     the upper quartile over the lower.
     """
     groups = (
-        exact_quantiles(usable_rows(listings), QUARTILES, min_rows=min_rows)
+        exact_quantiles(price_histogram(usable_rows(listings)), QUARTILES, min_rows=min_rows)
         .withColumn("spread", F.col("p75") / F.col("p25"))
         .withColumns({"level": F.log("median_price"), "width": F.log("spread")})
     )

@@ -66,8 +66,8 @@ def fit_valuation(training: DataFrame) -> DataFrame:
 
 
 def save_valuation(terms: DataFrame, location: str) -> None:
-    """Store a fitted model, replacing the one at ``location``."""
-    terms.write.mode("overwrite").parquet(location)
+    """Store a fitted model at an unused ``location``."""
+    terms.write.parquet(location)
 
 
 def load_valuation(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from forecourt.workspace import materialize_measured
 
@@ -14,12 +14,13 @@ _SAMPLED_ROWS_PER_TASK = 1000
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
 _STREAM_SALTS = 32
+_VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` with a flat ``lookup`` that has one row, or a few, per key.
+    """Join possibly skewed ``rows`` with a ``lookup`` that has one row, or a few, per key.
 
     The lookup is computed now and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
     broadcast and ``rows`` are not shuffled. Beyond that, keys with more than :data:`ROWS_PER_TASK`
@@ -34,7 +35,7 @@ def lookup_join(
         return _salted_join(*sides, keys, how)
     hot, found = materialize_measured(_hot_keys(skewed_like or rows, keys), n_keys=F.count("*"))
     if not found["n_keys"]:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     return _salted_join(_with_salt_count(rows, hot, keys), _with_salt_count(lookup, hot, keys), keys, how)
 
 
@@ -46,8 +47,10 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> D
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    texts = (field.name for field in frame.schema if isinstance(field.dataType, StringType))
-    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 + 8 * len(frame.columns)))
+    """Eight bytes per column, plus the length of every text or nested value."""
+    varying = (field.name for field in frame.schema if isinstance(field.dataType, _VARIABLE_LENGTH))
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(lengths, F.lit(8 + 8 * len(frame.columns)))
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
@@ -78,4 +81,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Salt by input partition, which parts even identical rows and is the same when a lost task is rerun."""
     salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -17,7 +17,7 @@ MAX_PRICES_IN_ROW = 100_000
 def implausible_prices(listings: DataFrame, factor: float = 5.0, min_rows: int = 20) -> DataFrame:
     """The usable rows priced more than ``factor`` times above or below their group's exact median."""
     rows = usable_rows(listings).select("upload_id", "listing_id", *GROUP_KEYS, "price")
-    medians = exact_quantiles(rows, MEDIAN, min_rows=min_rows).drop("n_rows")
+    medians = exact_quantiles(price_histogram(rows), MEDIAN, min_rows=min_rows).drop("n_rows")
     price, median = F.col("price"), F.col("median_price")
     side = F.when(price > factor * median, "high").when(factor * price < median, "low")
     judged = lookup_join(rows, medians, GROUP_KEYS).select(*rows.columns, median, side.alias("side"))

@@ -24,7 +24,7 @@ def price_histogram(rows: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFr
 
 
 def exact_quantiles(
-    rows: DataFrame,
+    histogram: DataFrame,
     quantiles: Mapping[str, float],
     keys: Sequence[str] = GROUP_KEYS,
     min_rows: int = 1,
@@ -34,14 +34,15 @@ def exact_quantiles(
 
     Quantile q lies at position ``q * (n - 1)`` of the sorted prices, interpolated linearly. With
     ``trim_one_in=10``, ``trimmed_mean`` is the mean without ``n // 10`` prices at either end.
-    ``rows`` must have non-null keys and a positive, finite ``price``.
+    ``histogram`` is a :func:`price_histogram` with non-null keys and positive, finite prices.
     """
     weight = F.col("weight")
     positions = {name: (F.col("n_rows") - 1) * q for name, q in quantiles.items()}
     results = [_value_at(position).alias(name) for name, position in positions.items()]
 
+    # A band that cannot be null adds no filter to the join, so both sides reuse one shuffle of the histogram.
     band = F.coalesce(F.floor(F.log2("price") * _BANDS_PER_DOUBLING), F.lit(0))
-    histogram = price_histogram(rows, keys).withColumn("band", band)
+    histogram = histogram.withColumn("band", band)
     in_group = Window.partitionBy(*keys)
     bands = (
         histogram.groupBy(*keys, "band")

@@ -70,7 +70,7 @@ def publish_snapshot(averages: DataFrame, config: JobConfig, run_date: date) ->
         summary = SummaryTable(averages.sparkSession, config)
         summary.overwrite(averages, run_date)
         earlier_day = summary.previous_date(run_date)
-        log.info("Stored the snapshot of %s in %s; the one before is of %s", run_date, summary.name, earlier_day)
+        log.info("Stored the snapshot of %s in %s; previous snapshot: %s", run_date, summary.name, earlier_day)
         send_digest(summary.read(), config, run_date, earlier_day)
     alerted = is_significant(config.threshold_pct).eqNullSafe(True)
     return compare_dates(summary.read(), run_date, earlier_day).withColumn("alerted", alerted)

@@ -1,5 +1,7 @@
 """Ready-made reports and jobs over a folder of tables, each a function of ``(spark, data_dir)``.
 
-A query never changes ``data_dir``; one that stores something works in a scratch folder of its own.
+Further arguments, such as dates, have defaults. A query never changes ``data_dir``; one that stores
+something works in a scratch folder of its own.
+
 The ``*_sql`` modules state the same results in DuckDB's SQL, as an independent cross-check.
 """

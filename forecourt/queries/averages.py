@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import snapshots
 from forecourt.operators.adverts import average_per_advert
+from forecourt.operators.cleaning import cleaned_averages
 from forecourt.operators.outliers import sigma_clipped_averages
-from forecourt.operators.quantiles import QUARTILES, exact_quantiles
+from forecourt.operators.quantiles import QUARTILES, exact_quantiles, price_histogram
 from forecourt.sources.tables import read_table
 
 
@@ -21,7 +22,8 @@ def deduplicated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles per group, and the mean without the lowest and highest tenth."""
-    return exact_quantiles(snapshots.usable_rows(read_table(spark, data_dir, "listings")), QUARTILES, trim_one_in=10)
+    usable = snapshots.usable_rows(read_table(spark, data_dir, "listings"))
+    return exact_quantiles(price_histogram(usable), QUARTILES, trim_one_in=10)
 
 
 def sigma_clipped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,11 @@ def sigma_clipped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return sigma_clipped_averages(read_table(spark, data_dir, "listings"))
 
 
+def cleaned_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages after all cleaning steps together, with the number of rows that each step removed."""
+    return cleaned_averages(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "uploads"))
+
+
 def trailing_window_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the averages of just the last seven days of uploads."""
     return snapshots.trailing_averages(read_table(spark, data_dir, "listings"))

@@ -1,17 +1,25 @@
 """The read-only steps from a landing table to an alert message, each as a query of its own."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.config import DEFAULT_THRESHOLD_PCT
 from forecourt.operators import alerts, changes, snapshots
 from forecourt.operators.calendar import comparison_calendar
 from forecourt.queries.scenario import END_OF_FEBRUARY, RUN_DATE, copy_of_history, scratch_deployment
 from forecourt.sources.tables import read_table
 
 
-def price_movers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups whose mean price has moved by 10% or more since the end of February."""
-    return changes.movers_since(read_table(spark, data_dir, "listings"), END_OF_FEBRUARY)
+def price_movers_preview(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_day: date = END_OF_FEBRUARY,
+    threshold_pct: float = DEFAULT_THRESHOLD_PCT,
+) -> DataFrame:
+    """The groups whose mean price has moved by the threshold or more since an earlier day."""
+    return changes.movers_since(read_table(spark, data_dir, "listings"), earlier_day, threshold_pct)
 
 
 def avg_price_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +27,14 @@ def avg_price_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.average_by(read_table(spark, data_dir, "listings"))
 
 
-def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows that a run would store for the run date."""
-    return snapshots.daily_snapshot(read_table(spark, data_dir, "listings"), RUN_DATE)
+    return snapshots.daily_snapshot(read_table(spark, data_dir, "listings"), run_date)
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot stored at the end of February."""
-    return snapshots.read_snapshot(read_table(spark, data_dir, "price_summary"), END_OF_FEBRUARY)
+def snapshot_scan(spark: SparkSession, data_dir: str, day: date = END_OF_FEBRUARY) -> DataFrame:
+    """The snapshot stored for one day."""
+    return snapshots.read_snapshot(read_table(spark, data_dir, "price_summary"), day)
 
 
 def previous_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,32 +42,41 @@ def previous_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison_calendar(read_table(spark, data_dir, "price_summary"))
 
 
-def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run date beside the end of February, reading just those partitions of the stored history."""
+def snapshot_compare(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, earlier_day: date = END_OF_FEBRUARY
+) -> DataFrame:
+    """The run date beside an earlier day, reading just those partitions of the stored history."""
     summary = copy_of_history(spark, data_dir, scratch_deployment(spark))
-    return changes.compare_dates(summary.read(), RUN_DATE, END_OF_FEBRUARY)
+    return changes.compare_dates(summary.read(), run_date, earlier_day)
 
 
-def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def pct_change(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every group's change on the run date against the snapshot before it."""
-    return _latest_changes(spark, data_dir, how="full")
+    return _latest_changes(spark, data_dir, run_date, how="full")
 
 
-def threshold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes of the run date that reach 10%."""
-    return changes.significant_changes(_latest_changes(spark, data_dir, how="inner"))
+def threshold_filter(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
+    """The changes of the run date that reach the threshold."""
+    return changes.significant_changes(_latest_changes(spark, data_dir, run_date, how="inner"), threshold_pct)
 
 
-def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_lines(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
     """The run date's alerts, each with its line of text."""
-    return alerts.with_alert_line(threshold_filter(spark, data_dir))
+    return alerts.with_alert_line(threshold_filter(spark, data_dir, run_date, threshold_pct))
 
 
-def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_digest(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
     """The message that the run date would send, without sending it."""
-    return alerts.alert_digests(threshold_filter(spark, data_dir).withColumn("run_date", F.lit(RUN_DATE)))
+    significant = threshold_filter(spark, data_dir, run_date, threshold_pct)
+    return alerts.alert_digests(significant.withColumn("run_date", F.lit(run_date)), threshold_pct)
 
 
-def _latest_changes(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+def _latest_changes(spark: SparkSession, data_dir: str, run_date: date, how: str) -> DataFrame:
     history = read_table(spark, data_dir, "price_summary")
-    return changes.compare_dates(history, RUN_DATE, snapshots.previous_date(history, RUN_DATE), how)
+    return changes.compare_dates(history, run_date, snapshots.previous_date(history, run_date), how)

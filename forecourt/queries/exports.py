@@ -1,5 +1,7 @@
 """Analysts' queries, with their results kept as CSV files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.adhoc import run_statement
@@ -30,13 +32,13 @@ GROUP BY country
 """
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def adhoc_sql(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Register the landing and summary tables by name, and run an overview per country against them."""
     config = scratch_deployment(spark)
     attach_listings(spark, data_dir, config)
     history = read_table(spark, data_dir, "price_summary")
     register_parquet(spark, config.summary_name, table_path(data_dir, "price_summary"), history.schema)
-    return run_statement(spark, config, COUNTRY_OVERVIEW, "country_overview", {"day": RUN_DATE})
+    return run_statement(spark, config, COUNTRY_OVERVIEW, "country_overview", {"day": day})
 
 
 def query_result_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that fit a model and return its estimates."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,16 @@ from forecourt.models.level_shifts import steady_stretches
 from forecourt.models.segments import segment_groups
 from forecourt.models.upload_scores import score_uploads
 from forecourt.operators.snapshots import usable_rows
-from forecourt.queries.scenario import RUN_DATE, in_waves
+from forecourt.queries.scenario import END_OF_FEBRUARY, RUN_DATE, in_waves
 from forecourt.sources.tables import read_table
 from forecourt.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
-def depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def depreciation_fit(spark: SparkSession, data_dir: str, current_year: int = RUN_DATE.year) -> DataFrame:
     """Each make's price when new, and the share of it left after a year and after 10,000 km."""
-    return fit_depreciation(read_table(spark, data_dir, "listings"), RUN_DATE.year)
+    return fit_depreciation(read_table(spark, data_dir, "listings"), current_year)
 
 
 def make_country_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def suspicious_upload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_uploads(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "uploads"))
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the uploads through February, save the model, and value the later adverts with it."""
-    training, later = in_waves(usable_rows(read_table(spark, data_dir, "listings")), "uploaded_at")
+def price_model(spark: SparkSession, data_dir: str, last_training_day: date = END_OF_FEBRUARY) -> DataFrame:
+    """Learn from the earlier uploads, save the model, and value the later adverts with it."""
+    training, later = in_waves(usable_rows(read_table(spark, data_dir, "listings")), "uploaded_at", [last_training_day])
     location = scratch_folder(spark, "valuation")
     valuation.save_valuation(valuation.fit_valuation(training), location)
     predictions = valuation.predict_prices(valuation.load_valuation(spark, location), later)
@@ -56,9 +56,9 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("upload_id", "listing_id", "make", "country", "price", "predicted_price")
 
 
-def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Forecast the week up to the run date from the history before it, and log how the forecast fared."""
-    history, last_training_day = read_table(spark, data_dir, "price_summary"), RUN_DATE - timedelta(days=7)
+    history, last_training_day = read_table(spark, data_dir, "price_summary"), run_date - timedelta(days=7)
     forecast = forecast_prices(history, last_training_day)
     held_out = history.where(F.col("ingest_date") > last_training_day)
     log.info("On the held-out week: %s", score_forecast(forecast, held_out))

@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.config import DEFAULT_SUBJECT_PREFIX, DEFAULT_THRESHOLD_PCT
 from forecourt.functions.times import instant
 from forecourt.operators.calendar import distinct_days
 from forecourt.operators.snapshots import average_by, daily_snapshot, previous_date
@@ -19,32 +20,34 @@ from forecourt.sources.upload_folder import UploadFolder
 from forecourt.workspace import scratch_folder
 
 CLEARED_DATE = date(2024, 1, 18)
-RERUN_THRESHOLD_PCT = 100.0
+NEXT_RUN_DATE = RUN_DATE + timedelta(days=1)
 
 
-def price_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_snapshot_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
     """Run the whole job on the archived files, and return the new snapshot beside the previous one."""
-    config, folder = scratch_deployment(spark), scratch_folder(spark, "uploads")
+    config, folder = scratch_deployment(spark, threshold_pct=threshold_pct), scratch_folder(spark, "uploads")
     UploadFolder(spark, folder).restore(read_table(spark, data_dir, "upload_files"))
     copy_of_history(spark, data_dir, config)
-    return snapshot_job.run_from_folder(spark, folder, config, RUN_DATE)
+    return snapshot_job.run_from_folder(spark, folder, config, run_date)
 
 
-def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_run_bootstrap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run where there is neither a database nor a summary yet, and return the table that the run made."""
     config = scratch_deployment(spark)
     attach_listings(spark, data_dir, config)
-    snapshot_job.run_once(spark, config, RUN_DATE)
+    snapshot_job.run_once(spark, config, run_date)
     return spark.table(config.summary_name)
 
 
-def same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_day_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run at noon and again after the day's last upload, and return the alerts that stand in the end."""
     config, listings = scratch_deployment(spark), read_table(spark, data_dir, "listings")
     copy_of_history(spark, data_dir, config)
-    noon = instant(datetime.combine(RUN_DATE, time(12)))
-    snapshot_job.run_on_listings(listings.where(F.col("uploaded_at") < noon), config, RUN_DATE)
-    return snapshot_job.run_on_listings(listings, config, RUN_DATE).where("alerted").drop("alerted")
+    noon = instant(datetime.combine(run_date, time(12)))
+    snapshot_job.run_on_listings(listings.where(F.col("uploaded_at") < noon), config, run_date)
+    return snapshot_job.run_on_listings(listings, config, run_date).where("alerted").drop("alerted")
 
 
 def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,41 +56,52 @@ def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_job.run_for_notifications(deliveries, listings, scratch_deployment(spark)).read()
 
 
-def summary_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_ctas(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Create the partitioned summary table from a first snapshot, and read it back."""
     summary = SummaryTable(spark, scratch_deployment(spark))
-    summary.initialize(daily_snapshot(read_table(spark, data_dir, "listings"), RUN_DATE))
+    summary.initialize(daily_snapshot(read_table(spark, data_dir, "listings"), run_date))
     return summary.read()
 
 
-def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_append(spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE) -> DataFrame:
     """The stored history after the next day's snapshot has been added to it."""
     summary = copy_of_history(spark, data_dir, scratch_deployment(spark))
-    summary.append(daily_snapshot(read_table(spark, data_dir, "listings"), RUN_DATE + timedelta(days=1)))
+    summary.append(daily_snapshot(read_table(spark, data_dir, "listings"), run_date))
     return summary.read()
 
 
-def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_overwrite(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, cleared_date: date = CLEARED_DATE
+) -> DataFrame:
     """The stored history after the run date has been replaced and an earlier date cleared."""
     summary = copy_of_history(spark, data_dir, scratch_deployment(spark))
     averages = average_by(read_table(spark, data_dir, "listings"))
-    summary.overwrite(averages, RUN_DATE)
-    summary.overwrite(empty_frame(spark, averages.schema), CLEARED_DATE)
+    summary.overwrite(averages, run_date)
+    summary.overwrite(empty_frame(spark, averages.schema), cleared_date)
     return summary.read()
 
 
-def price_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_alert(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    threshold_pct: float = DEFAULT_THRESHOLD_PCT,
+    subject_prefix: str = DEFAULT_SUBJECT_PREFIX,
+) -> DataFrame:
     """The run date's alert message, as it lies in the outbox."""
-    config, history = scratch_deployment(spark), read_table(spark, data_dir, "price_summary")
-    snapshot_job.send_digest(history, config, RUN_DATE, previous_date(history, RUN_DATE))
+    config = scratch_deployment(spark, threshold_pct=threshold_pct, subject_prefix=subject_prefix)
+    history = read_table(spark, data_dir, "price_summary")
+    snapshot_job.send_digest(history, config, run_date, previous_date(history, run_date))
     return Outbox(spark, config).read().select("run_date", "subject", "message")
 
 
-def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox after every date has alerted, and March has been rerun with a much higher threshold."""
+def alert_outbox(
+    spark: SparkSession, data_dir: str, rerun_after: date = END_OF_FEBRUARY, rerun_threshold_pct: float = 100.0
+) -> DataFrame:
+    """The outbox after every date has alerted, and the later dates have been rerun with another threshold."""
     config, history = scratch_deployment(spark), read_table(spark, data_dir, "price_summary")
     run_dates = distinct_days(history, "ingest_date")
     snapshot_job.send_digests(history, config, run_dates)
-    reruns = [day for day in run_dates if day > END_OF_FEBRUARY]
-    snapshot_job.send_digests(history, replace(config, threshold_pct=RERUN_THRESHOLD_PCT), reruns)
+    reruns = [day for day in run_dates if day > rerun_after]
+    snapshot_job.send_digests(history, replace(config, threshold_pct=rerun_threshold_pct), reruns)
     return Outbox(spark, config).read().select("run_date", "kind", "subject")

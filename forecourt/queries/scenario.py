@@ -1,9 +1,10 @@
-"""The reporting dates of the ready-made queries, and the scratch deployments that they run in."""
+"""The default dates of the ready-made queries, and the scratch deployments that they run in."""
 
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ END_OF_FEBRUARY = date(2024, 2, 29)
 RUN_DATE = date(2024, 3, 31)
 
 
-def scratch_deployment(spark: SparkSession) -> JobConfig:
+def scratch_deployment(spark: SparkSession, **settings: Any) -> JobConfig:
     """A configuration with a database name and locations that nothing else uses."""
-    return JobConfig.under(scratch_folder(spark, "deployment"), database=f"prices_{uuid.uuid4().hex}")
+    return JobConfig.under(scratch_folder(spark, "deployment"), database=f"prices_{uuid.uuid4().hex}", **settings)
 
 
 def attach_listings(spark: SparkSession, data_dir: str, config: JobConfig) -> None:

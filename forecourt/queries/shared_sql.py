@@ -23,6 +23,8 @@ PREVIOUS_SNAPSHOT = """previous AS (
     WHERE ingest_date = (SELECT max(ingest_date) FROM price_summary WHERE ingest_date < DATE '2024-03-31')
 )"""
 
+FEED = "regexp_extract(object_key, '^([^/]*)/', 1)"
+
 IS_ALERT = "abs(pct_change) >= 10 AND NOT isnan(pct_change)"
 
 
@@ -74,7 +76,7 @@ def plain_number(text: str) -> str:
 
 
 CSV_RECORDS = r"""files AS (
-    SELECT upload_id, uploaded_at, lower(object_key) LIKE '%.csv' AS is_csv,
+    SELECT upload_id, object_key, uploaded_at, lower(object_key) LIKE '%.csv' AS is_csv,
            list_transform(
                regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+'),
                lambda line: list_transform(

@@ -1,6 +1,6 @@
 """DuckDB cross-checks for :mod:`forecourt.queries.streams`: each job's final result, from one pass."""
 
-from forecourt.queries.shared_sql import CSV_LANDING, DECODED_EVENTS, LEVELS, USABLE
+from forecourt.queries.shared_sql import CSV_LANDING, DECODED_EVENTS, FEED, LEVELS, USABLE
 
 STREAM_SNAPSHOT_REFRESH = f"""
 WITH {CSV_LANDING}, arrived AS (
@@ -31,9 +31,9 @@ WHERE listed_at IS NOT NULL
 GROUP BY ALL
 """
 
-STREAM_UPLOAD_BURSTS = """
+STREAM_UPLOAD_BURSTS = f"""
 WITH writes AS (
-    SELECT *, regexp_extract(object_key, '^([^/]*)/', 1) AS feed FROM uploads WHERE lower(object_key) LIKE '%.csv'
+    SELECT *, {FEED} AS feed FROM uploads WHERE lower(object_key) LIKE '%.csv'
 ), gaps AS (
     SELECT *, uploaded_at > lag(uploaded_at) OVER w + INTERVAL 300 SECONDS AS after_gap
     FROM writes

@@ -1,4 +1,8 @@
-"""Making stored data queryable by name. Names and locations reach SQL only as parameters."""
+"""Making stored data queryable by name.
+
+Names and locations reach SQL only as parameters. Locations are qualified first, because the catalog
+would take a relative one to lie in the warehouse.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,16 +10,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt import filesystem
 from forecourt.config import JobConfig
 
 
 def ensure_database(spark: SparkSession, config: JobConfig) -> None:
     """Create the job's database unless it exists."""
-    location = " LOCATION :location" if config.database_path else ""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){location}",
-        args={"name": config.database, "location": config.database_path},
-    )
+    statement, args = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": config.database}
+    if config.database_path:
+        statement += " LOCATION :location"
+        args["location"] = filesystem.qualified(spark, config.database_path)
+    spark.sql(statement, args=args)
 
 
 def register_parquet(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
@@ -24,7 +29,7 @@ def register_parquet(spark: SparkSession, name: str, location: str, schema: Stru
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; replacing it could lose data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=filesystem.qualified(spark, location), source="parquet", schema=schema)
 
 
 @contextmanager

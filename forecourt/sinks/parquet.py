@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from forecourt import filesystem
 
+_ROUTED = "rows"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -36,16 +38,18 @@ def replace_partitions(frame: DataFrame, location: str, partition_by: Sequence[s
 
 def outcome_location(location: str, name: str) -> str:
     """Where :func:`write_two_ways` puts the table called ``name``."""
-    return f"{location}/outcome={name}"
+    return f"{location}/{_ROUTED}/outcome={name}"
 
 
 def write_two_ways(frame: DataFrame, location: str, good: Column, names: tuple[str, str]) -> tuple[str, str]:
     """Store the ``good`` rows in one table and all others in a second; return the two locations.
 
-    Both come out of a single pass and a single commit, so every row is in exactly one of them.
+    Both come out of a single pass and a single commit, so every row is in exactly one of them. They
+    replace the two tables of an earlier call, and nothing else at ``location``.
     """
     routed = frame.withColumn("outcome", F.when(good, names[0]).otherwise(names[1]))
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(location)
+    writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("outcome").parquet(f"{location}/{_ROUTED}")
     first, second = (outcome_location(location, name) for name in names)
     for table in (first, second):
         filesystem.make_folder(frame.sparkSession, table)

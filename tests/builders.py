@@ -1,6 +1,8 @@
 """Shorthand for the small inputs that tests make up."""
 
 import json
+import re
+import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -72,6 +74,11 @@ def payload(*encoded_keys: str, bucket: str = "main") -> str:
     )
 
 
+def cleaned(key: str | None) -> str | None:
+    """A key in one Unicode form, spacing and case."""
+    return re.sub(r"[ \t\r\n]+", " ", unicodedata.normalize("NFKC", key or "")).strip(" ").upper() or None
+
+
 def usable_prices(data_dir: str) -> dict[tuple[str, str], np.ndarray]:
     """Each named group's positive, finite prices, read without Spark."""
     rows = pd.read_parquet(table_path(data_dir, "listings"), columns=["make", "country", "price"])

@@ -1,5 +1,6 @@
 """The command line, run in the tests' session."""
 
+import os
 import uuid
 
 import pytest
@@ -18,9 +19,9 @@ def forecourt(spark, capsys):
     return invoke
 
 
-def test_run_twice_and_ask_from_another_catalog(forecourt, tmp_path):
+def test_run_twice_under_a_relative_root_and_ask_from_another_catalog(forecourt, tmp_path):
     def deployment() -> list[str]:
-        return ["--root", str(tmp_path / "prices"), "--database", f"cli_{uuid.uuid4().hex}"]
+        return ["--root", os.path.relpath(tmp_path / "prices"), "--database", f"cli_{uuid.uuid4().hex}"]
 
     for run_date, price in (("2024-01-01", 100), ("2024-01-02", 104)):
         folder = upload(tmp_path / "up", {"a.csv": f"make,country,price\nKia,KR,{price}"})
@@ -37,6 +38,13 @@ def test_a_query_can_be_exported(forecourt, sample_dir, tmp_path):
     assert exported.startswith("make,country,avg_price,prev_avg_price,pct_change\n")
 
 
+def test_a_query_takes_arguments(forecourt, sample_dir):
+    command = ("query", "daily_snapshot", "--data-dir", sample_dir, "--set")
+    assert "2030-05-06" in forecourt(*command, "run_date", "2030-05-06")
+    with pytest.raises(ValueError, match="no optional argument"):
+        forecourt(*command, "colour", "red")
+
+
 def test_a_summary_location_is_required(forecourt):
     with pytest.raises(ValueError, match="summary_path is required"):
         forecourt("repair")

@@ -4,7 +4,6 @@ import csv
 import io
 import math
 import re
-import unicodedata
 from collections.abc import Callable
 from decimal import Decimal
 from urllib.parse import unquote_plus
@@ -18,7 +17,7 @@ from forecourt.functions.csv_text import split_fields, split_records, unquote
 from forecourt.functions.local_prices import parse_local_price
 from forecourt.functions.object_keys import decode_key, feed_of, is_csv_key
 from forecourt.functions.text import clean_key, lower_case, number_text
-from tests.builders import frame
+from tests.builders import cleaned, frame
 
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -87,8 +86,7 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_keys_are_cleaned_and_folded_in_full_unicode(spark):
     keys = ["ｖelora", " a \t\r\n b ", "E\u0301", "straße", "\u00a0x", "a\u000bb", "İ", "ΟΔΟΣ", "  "]
-    cleaned = [re.sub(r"[ \t\r\n]+", " ", unicodedata.normalize("NFKC", key)).strip(" ").upper() for key in keys]
-    assert evaluate(spark, clean_key, [*keys, None]) == [key or None for key in cleaned] + [None]
+    assert evaluate(spark, clean_key, [*keys, None]) == [*map(cleaned, keys), None]
     assert evaluate(spark, clean_key, [None]) == [None]
     assert evaluate(spark, lower_case, [*keys, None]) == [key.lower() for key in keys] + [None]
 

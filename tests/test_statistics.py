@@ -2,8 +2,6 @@
 
 import math
 import random
-import re
-import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -11,12 +9,12 @@ import pytest
 
 from forecourt.operators import estimates
 from forecourt.operators.outliers import sigma_clipped_averages
-from forecourt.operators.quantiles import exact_quantiles
+from forecourt.operators.quantiles import exact_quantiles, price_histogram
 from forecourt.queries import estimates as estimate_queries
 from forecourt.queries.averages import normalized_key_snapshot
 from forecourt.session import session_settings
 from forecourt.sources.tables import read_table, table_path
-from tests.builders import frame, listing, usable_prices
+from tests.builders import cleaned, frame, listing, usable_prices
 from tests.comparison import assert_same_rows
 
 
@@ -50,9 +48,8 @@ def test_quantiles_are_exact(spark, groups, trim_one_in):
         cut = len(prices) // 7
         trimmed = [np.mean(sorted(prices)[cut : len(prices) - cut])] if trim_one_in else []
         expected.append((make, len(prices), *np.quantile(prices, list(quantiles.values())), *trimmed))
-    assert_same_rows(
-        exact_quantiles(as_listings(spark, groups), quantiles, ["make"], trim_one_in=trim_one_in), expected
-    )
+    histogram = price_histogram(as_listings(spark, groups), ["make"])
+    assert_same_rows(exact_quantiles(histogram, quantiles, ["make"], trim_one_in=trim_one_in), expected)
 
 
 @pytest.mark.parametrize("max_prices_in_row", [2, 10_000])
@@ -68,12 +65,9 @@ def test_clipping_is_the_same_in_a_row_and_across_tasks(spark, groups, max_price
 
 
 def test_averages_by_clean_keys(spark, data_dir):
-    def clean(key):
-        return re.sub(r"[ \t\r\n]+", " ", unicodedata.normalize("NFKC", key or "")).strip(" ").upper() or None
-
     members = {}
     for row in read_table(spark, data_dir, "listings").select("make", "country", "price").collect():
-        members.setdefault((clean(row.make), clean(row.country)), []).append(row)
+        members.setdefault((cleaned(row.make), cleaned(row.country)), []).append(row)
     expected = []
     for key, rows in members.items():
         prices = [row.price for row in rows if row.price is not None and math.isfinite(row.price)]
