@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -34,8 +34,8 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names of the subfolders in which a Spark write ran to its end."""
+def folders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Return the sorted names of the subfolders that hold a file or folder called ``name``."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    filesystem, pattern = _resolve(spark, f"{literal}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
+    filesystem, pattern = _resolve(spark, f"{literal}/*/{name}")
+    return sorted(found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or ())

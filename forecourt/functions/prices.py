@@ -24,6 +24,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def varies(column: str) -> Column:
+    """Aggregate: true unless all values are equal. Their variance can miss zero by rounding when tasks merge."""
+    return F.min(column) < F.max(column)
+
+
 def clamp(value: Column, limit: float) -> Column:
     """Keep a value within ``limit`` of zero. Null stays null."""
     return F.signum(value) * F.least(F.abs(value), F.lit(limit))

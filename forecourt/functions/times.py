@@ -1,6 +1,7 @@
 """Calendar arithmetic on zoneless timestamps that gives the same result in any session time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """An array literal, built in one call to the JVM however many days there are."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"array({literals})").cast("array<date>")
+
+
 def day_of(column: str) -> Column:
     """The calendar day of a timestamp."""
     return F.col(column).cast("date")

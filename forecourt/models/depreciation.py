@@ -1,9 +1,9 @@
 """How much value age and distance take away, per make."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.prices import is_finite
+from forecourt.functions.prices import is_finite, varies
 
 MIN_PRICE = 100
 OLDEST_YEAR = 1990
@@ -27,23 +27,30 @@ def fit_depreciation(listings: DataFrame, current_year: int, min_rows: int = 30)
         & F.col("mileage_km").between(0, MAX_MILEAGE_KM)
     ).select(
         "make",
-        F.log("price").alias("y"),
-        (current_year - F.col("model_year")).alias("a"),
-        (F.col("mileage_km") / DISTANCE_UNIT_KM).alias("d"),
+        F.log("price").alias("log_price"),
+        (current_year - F.col("model_year")).alias("age"),
+        (F.col("mileage_km") / DISTANCE_UNIT_KM).alias("distance"),
     )
-    aa, dd = F.var_pop("a"), F.var_pop("d")
-    ad, ay, dy = F.covar_pop("a", "d"), F.covar_pop("a", "y"), F.covar_pop("d", "y")
-    determinant = aa * dd - ad * ad
-    per_year, per_distance = F.try_divide(ay * dd - dy * ad, determinant), F.try_divide(dy * aa - ay * ad, determinant)
+    per_year, per_distance = _slope("age", beside="distance"), _slope("distance", beside="age")
+    intercept = F.avg("log_price") - per_year * F.avg("age") - per_distance * F.avg("distance")
+    squared_correlation = F.try_divide(F.covar_pop("age", "distance") ** 2, F.var_pop("age") * F.var_pop("distance"))
+    separable = varies("age") & varies("distance") & (squared_correlation < _MAX_SQUARED_CORRELATION)
     return (
         rows.groupBy("make")
         .agg(
             F.count("*").alias("n_rows"),
-            F.exp(F.avg("y") - per_year * F.avg("a") - per_distance * F.avg("d")).alias("new_price"),
+            F.exp(intercept).alias("new_price"),
             F.exp(per_year).alias("year_factor"),
             F.exp(per_distance).alias("distance_factor"),
-            (ad * ad < _MAX_SQUARED_CORRELATION * aa * dd).alias("separable"),
+            separable.alias("separable"),
         )
         .where((F.col("n_rows") >= min_rows) & F.col("separable"))
         .drop("separable")
     )
+
+
+def _slope(feature: str, beside: str) -> Column:
+    """Aggregate: one coefficient of a regression on two features, by Cramer's rule."""
+    shared = F.covar_pop(*sorted((feature, beside)))
+    explained = F.covar_pop(feature, "log_price") * F.var_pop(beside) - F.covar_pop(beside, "log_price") * shared
+    return F.try_divide(explained, F.var_pop(feature) * F.var_pop(beside) - shared**2)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
+from forecourt.functions.prices import varies
 from forecourt.operators.quantiles import QUARTILES, exact_quantiles, price_histogram
 from forecourt.operators.snapshots import usable_rows
 from forecourt.workspace import materialize_measured
@@ -43,7 +44,7 @@ def segment_groups(listings: DataFrame, n_segments: int = 5, min_rows: int = 20,
 def _standardised(groups: DataFrame) -> tuple[DataFrame, int]:
     """Scale each axis to mean 0 and variance 1, or to 0 if it is constant; also count the groups."""
     means = {f"mean_{axis}": F.avg(axis) for axis in _AXES}
-    deviations = {f"deviation_{axis}": F.stddev_pop(axis) for axis in _AXES}
+    deviations = {f"deviation_{axis}": F.when(varies(axis), F.stddev_pop(axis)) for axis in _AXES}
     points, seen = materialize_measured(groups, n_points=F.count("*"), **means, **deviations)
     for axis in _AXES:
         mean, deviation = seen[f"mean_{axis}"], seen[f"deviation_{axis}"]

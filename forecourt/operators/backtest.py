@@ -1,6 +1,5 @@
 """Replaying the alert rule over a whole history of snapshots."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,23 +42,23 @@ def replay_alerts(summary: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_P
 
 
 def sweep_thresholds(summary: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS) -> DataFrame:
-    """How many alerts each threshold would have raised, for how many groups and on how many days."""
-    candidates = F.array(
-        *(
-            F.struct(F.lit(t).alias("threshold_pct"), F.lit(alert_cutoff(t)).alias("cutoff"))
-            for t in sorted(set(thresholds))
-        )
-    )
+    """How many alerts each threshold would have raised, for how many groups and on how many days.
+
+    Pairs are counted by the number of thresholds they reach, in the task that compares them.
+    """
+    ascending = sorted(set(thresholds))
     change = F.abs(unrounded_change(F.col("avg_price"), F.col("prev_avg_price")))
+    n_reached = sum((change >= alert_cutoff(threshold)).cast("int") for threshold in ascending)
     by_day, by_group = ("threshold_pct", "ingest_date"), ("threshold_pct", *GROUP_KEYS)
     tallies = (
-        _alerting_pairs(summary, min(thresholds))
-        .select("*", F.inline(candidates))
-        .where(change.between(F.col("cutoff"), math.inf))
-        .groupingSets([by_day, by_group], "threshold_pct", "ingest_date", *GROUP_KEYS)
+        _alerting_pairs(summary, ascending[0])
+        .groupBy(*GROUP_KEYS, "prev_day", "ingest_date", n_reached.alias("n_reached"))
         .agg(F.sum(F.col("copies") * F.col("prev_copies")).alias("n_alerts"))
+        .withColumn("threshold_pct", F.explode(F.slice(F.lit(ascending), 1, "n_reached")))
+        .groupingSets([by_day, by_group], "threshold_pct", "ingest_date", *GROUP_KEYS)
+        .agg(F.sum("n_alerts").alias("n_alerts"))
     )
-    unreached = summary.sparkSession.range(1).select(F.inline(candidates))
+    unreached = summary.sparkSession.range(1).select(F.explode(F.lit(ascending)).alias("threshold_pct"))
     on_day = F.when(F.col("ingest_date").isNotNull(), F.col("n_alerts")).otherwise(0)
     return (
         tallies.unionByName(unreached, allowMissingColumns=True)

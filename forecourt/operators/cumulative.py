@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.prices import finite_or_null
-from forecourt.functions.times import day_of
+from forecourt.functions.times import date_array, day_of
 from forecourt.operators.calendar import distinct_days, with_calendar
 from forecourt.operators.joins import lookup_join
 
@@ -59,7 +59,7 @@ class RunSchedule:
 
     def date_of(self, run_no: str) -> Column:
         """The date of the run with that number."""
-        return F.lit(self.days).cast("array<date>")[F.col(run_no)]
+        return date_array(self.days)[F.col(run_no)]
 
 
 def cumulative_snapshots(listings: DataFrame, schedule: RunSchedule) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_THRESHOLD_PCT, GROUP_KEYS
+from forecourt.functions.prices import varies
 from forecourt.functions.times import day_of, month_of
 from forecourt.operators.changes import significant_changes
 from forecourt.operators.joins import lookup_join
@@ -89,12 +90,13 @@ def split_price_and_mix(listings: DataFrame) -> DataFrame:
 
 def monthly_shift_tests(listings: DataFrame, min_rows: int = 20, z_limit: float = 3.0) -> DataFrame:
     """Welch's test of each group's monthly mean against that of the month before."""
+    variance = F.when(varies("price"), F.var_samp("price")).otherwise(0)
     gap = F.abs(F.col("avg_price") - F.col("prev_avg_price"))
     variance_of_gap = F.col("variance") / F.col("n_rows") + F.col("prev_variance") / F.col("prev_n_rows")
     return (
         usable_rows(listings)
         .groupBy(*GROUP_KEYS, month_of("uploaded_at").alias("month_start"))
-        .agg(F.count("*").alias("n_rows"), F.avg("price").alias("avg_price"), F.var_samp("price").alias("variance"))
+        .agg(F.count("*").alias("n_rows"), F.avg("price").alias("avg_price"), variance.alias("variance"))
         .where(F.col("n_rows") >= min_rows)
         .withColumns({f"prev_{name}": _last_month(name, *GROUP_KEYS) for name in ("n_rows", "avg_price", "variance")})
         .withColumn("std_error", F.sqrt(variance_of_gap))

@@ -16,7 +16,7 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.quality import judge_uploads
 from forecourt.sinks.catalog import ensure_database, register_parquet
 from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
-from forecourt.sinks.parquet import outcome_location, partitioned_writer, read_or_empty, write_two_ways
+from forecourt.sinks.parquet import outcome_location, read_or_empty, write_partitioned, write_two_ways
 from forecourt.sources.csv_files import LANDING_SCHEMA, files_lacking, scan_by_name, scan_by_position, validate_records
 from forecourt.sources.schema_discovery import profile_columns, schema_from_profile
 from forecourt.workspace import materialize
@@ -106,7 +106,7 @@ def compact_files(files: DataFrame, location: str, schema: StructType = COMPACT_
         same_days = stored.where(F.col("upload_date").isin(distinct_days(files, "uploaded_at")))
         new_files = lookup_join(new_files, same_days.select("upload_id").distinct(), ["upload_id"], "left_anti")
     records = scan_by_name(new_files, schema, required=LANDING_SCHEMA.names, kept=("upload_id", "upload_date"))
-    partitioned_writer(records, ["upload_date"]).mode("append").parquet(table)
+    write_partitioned(records, table, ["upload_date"], mode="append")
     left_out = files_lacking(files, LANDING_SCHEMA.names)
     left_out.write.mode("overwrite").parquet(report)
     return Outcome(read_or_empty(spark, table, records.schema), read_or_empty(spark, report, left_out.schema), table)

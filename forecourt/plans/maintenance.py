@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
+from forecourt.functions.times import date_array
 from forecourt.operators.calendar import distinct_days
 from forecourt.operators.cumulative import RunSchedule, cumulative_snapshots, snapshots_with_replacement
 from forecourt.operators.quality import collapse_repeats
 from forecourt.operators.series import weekly_bars
 from forecourt.operators.write_log import replaced_writes
-from forecourt.sinks.parquet import partitioned_writer, read_or_empty, replace_partitions
+from forecourt.sinks.parquet import read_or_empty, write_partitioned
 from forecourt.sinks.summary import SummaryTable
 from forecourt.workspace import materialize_measured
 
@@ -30,7 +31,7 @@ def rebuild_history(listings: DataFrame, uploads: DataFrame, location: str) -> D
     ``location`` must be unused. Once checked, it can serve as a job's ``summary_path``.
     """
     history = snapshots_with_replacement(listings, replaced_writes(uploads))
-    partitioned_writer(history, ["ingest_date"]).parquet(location)
+    write_partitioned(history, location, ["ingest_date"])
     return read_or_empty(listings.sparkSession, location, history.schema)
 
 
@@ -43,7 +44,7 @@ def repair_repeats(summary: SummaryTable) -> DataFrame:
     groups, found = materialize_measured(
         collapse_repeats(summary.read()), days=F.collect_set(F.when(repeated, F.col("ingest_date").cast("string")))
     )
-    affected = F.col("ingest_date").isin([date.fromisoformat(day) for day in found["days"]])
+    affected = F.array_contains(date_array(map(date.fromisoformat, found["days"])), F.col("ingest_date"))
     if found["days"]:
         summary.replace_dates(groups.where(affected).withColumnRenamed("kept_price", "avg_price"))
         expected, stored = (_fingerprint(rows.where(affected)) for rows in (groups, summary.read()))
@@ -55,7 +56,7 @@ def repair_repeats(summary: SummaryTable) -> DataFrame:
 def archive_weeks(history: DataFrame, location: str) -> DataFrame:
     """Store weekly bars partitioned by ``week_start``, keeping older weeks that ``history`` no longer has."""
     bars = weekly_bars(history)
-    replace_partitions(bars, location, ["week_start"])
+    write_partitioned(bars, location, ["week_start"], mode="overwrite")
     return read_or_empty(history.sparkSession, location, bars.schema)
 
 

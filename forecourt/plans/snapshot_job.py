@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.config import JobConfig
-from forecourt.functions.times import day_of
+from forecourt.functions.times import date_array, day_of
 from forecourt.operators.alerts import alert_digests
 from forecourt.operators.backtest import replay_alerts
 from forecourt.operators.changes import compare_dates, is_significant, significant_changes
@@ -89,7 +89,7 @@ def send_digests(summary: DataFrame, config: JobConfig, run_dates: list[date]) -
     first, last = min(run_dates), max(run_dates)
     needed = summary.where(F.col("ingest_date").between(previous_date(summary, first) or first, last))
     alerts = replay_alerts(needed, config.threshold_pct).withColumnRenamed("ingest_date", "run_date")
-    _record(alerts.where(F.col("run_date").isin(run_dates)), config, run_dates)
+    _record(alerts.where(F.array_contains(date_array(run_dates), F.col("run_date"))), config, run_dates)
 
 
 def run_for_notifications(deliveries: DataFrame, listings: DataFrame, config: JobConfig) -> SummaryTable:

@@ -1,6 +1,7 @@
 """Queries that fit a model and return its estimates."""
 
 import logging
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from forecourt.models import valuation
 from forecourt.models.depreciation import fit_depreciation
 from forecourt.models.effects import fit_effects
-from forecourt.models.forecast import forecast_prices, score_forecast
+from forecourt.models.forecast import ForecastScore, forecast_prices, score_forecast
 from forecourt.models.level_shifts import steady_stretches
 from forecourt.models.segments import segment_groups
 from forecourt.models.upload_scores import score_uploads
 from forecourt.operators.snapshots import usable_rows
 from forecourt.queries.scenario import END_OF_FEBRUARY, RUN_DATE, in_waves
+from forecourt.sinks.results import export_figures
 from forecourt.sources.tables import read_table
 from forecourt.workspace import scratch_folder
 
@@ -52,14 +54,19 @@ def price_model(spark: SparkSession, data_dir: str, last_training_day: date = EN
     location = scratch_folder(spark, "valuation")
     valuation.save_valuation(valuation.fit_valuation(training), location)
     predictions = valuation.predict_prices(valuation.load_valuation(spark, location), later)
-    log.info("On the adverts that it has not seen: %s", valuation.score_valuation(predictions, training))
+    _report(spark, "valuation_errors", valuation.score_valuation(predictions, training))
     return predictions.select("upload_id", "listing_id", "make", "country", "price", "predicted_price")
 
 
 def price_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Forecast the week up to the run date from the history before it, and log how the forecast fared."""
+    """Forecast the week up to the run date from the history before it, and report how the forecast fared."""
     history, last_training_day = read_table(spark, data_dir, "price_summary"), run_date - timedelta(days=7)
     forecast = forecast_prices(history, last_training_day)
     held_out = history.where(F.col("ingest_date") > last_training_day)
-    log.info("On the held-out week: %s", score_forecast(forecast, held_out))
+    _report(spark, "forecast_errors", score_forecast(forecast, held_out))
     return forecast.drop("last_price")
+
+
+def _report(spark: SparkSession, name: str, score: ForecastScore | valuation.ValuationScore) -> None:
+    location = export_figures(spark, asdict(score), scratch_folder(spark, "results"), name)
+    log.info("On held-out data: %s, kept at %s", score, location)

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building plans markedly slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

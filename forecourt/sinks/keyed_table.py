@@ -47,7 +47,7 @@ class KeyedTable:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        names = (name.split("-", 2) for name in filesystem.finished_outputs(self.spark, self.location))
+        names = (name.split("-", 2) for name in filesystem.folders_holding(self.spark, self.location, "_SUCCESS"))
         return [Commit(int(number), kind, batch) for number, kind, batch in names]
 
     def has_merged(self, batch: str) -> bool:

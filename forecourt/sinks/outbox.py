@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt import filesystem
 from forecourt.config import JobConfig
-from forecourt.sinks.parquet import empty_frame, read_or_empty, replace_partitions
+from forecourt.functions.times import date_array
+from forecourt.sinks.parquet import empty_frame, read_or_empty, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,9 @@ class Outbox:
 
     def record_digests(self, digests: DataFrame, run_dates: Iterable[date]) -> None:
         """Store the outcome of the runs on ``run_dates``. A date without a digest loses its old one."""
-        stored = [day for day in run_dates if self._has_entry(day, TREND)]
+        stored = self._dates_with(TREND).intersection(run_dates)
         if stored:
-            reruns = self.spark.range(1).select(F.explode(F.lit(stored)).alias("run_date"))
+            reruns = self.spark.range(1).select(F.explode(date_array(stored)).alias("run_date"))
             digests = digests.join(reruns, "run_date", "full")
         self._replace(digests.select("subject", "message", "run_date", F.lit(TREND).alias("kind")))
 
@@ -71,12 +72,13 @@ class Outbox:
                 log.exception("Could not store the %s notice for %s", kind, run_date)
             raise
 
-    def _has_entry(self, run_date: date, kind: str) -> bool:
-        return bool(self.location) and filesystem.exists(self.spark, f"{self.location}/run_date={run_date}/kind={kind}")
+    def _dates_with(self, kind: str) -> set[date]:
+        folders = filesystem.folders_holding(self.spark, self.location, f"kind={kind}") if self.location else []
+        return {date.fromisoformat(name.partition("=")[2]) for name in folders if name.startswith("run_date=")}
 
     def _replace(self, entries: DataFrame) -> None:
         if self.location:
-            replace_partitions(entries, self.location, ["run_date", "kind"])
+            write_partitioned(entries, self.location, ["run_date", "kind"], mode="overwrite")
             return
         for entry in entries.select("subject").toLocalIterator():
             log.warning("No outbox is configured for: %s", entry.subject)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import filesystem
+from forecourt.session import session_settings
 
 _ROUTED = "rows"
 
@@ -25,15 +26,15 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType | str)
     return spark.read.schema(fields).parquet(location).select(*fields.names)
 
 
-def partitioned_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks."""
-    return frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def write_partitioned(frame: DataFrame, location: str, partition_by: Sequence[str], mode: str = "error") -> None:
+    """Write so that a small partition gets one file and a large one is spread over many tasks.
 
-
-def replace_partitions(frame: DataFrame, location: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``frame`` has rows for, once all of it is written; keep the rest."""
-    writer = partitioned_writer(frame, partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    ``overwrite`` replaces only the partitions that ``frame`` has rows for, once all of it is written.
+    """
+    writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
+    # Opening a file costs more than a small partition's rows, so even little data should use all cores.
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
 def outcome_location(location: str, name: str) -> str:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def export_result(result: DataFrame, results_path: str, name: str) -> str:
     return location
 
 
+def export_figures(spark: SparkSession, figures: Mapping[str, float | None], results_path: str, name: str) -> str:
+    """Keep a few named figures, such as a model's errors, as a result of one row; return its location."""
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(label) for label, value in figures.items()))
+    return export_result(row, results_path, name)
+
+
 def read_result(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read back the export of a result that had ``schema``.
 

@@ -9,7 +9,7 @@ from forecourt import filesystem
 from forecourt.config import JobConfig
 from forecourt.operators.calendar import distinct_days
 from forecourt.sinks.catalog import ensure_database
-from forecourt.sinks.parquet import partitioned_writer, replace_partitions
+from forecourt.sinks.parquet import write_partitioned
 from forecourt.sources.tables import SCHEMAS
 
 COLUMNS = ("make", "country", "avg_price", "ingest_date")
@@ -68,12 +68,12 @@ class SummaryTable:
 
     def append(self, snapshots: DataFrame) -> None:
         """Add rows beside those already stored. No stored file is rewritten."""
-        partitioned_writer(snapshots.select(*COLUMNS), ["ingest_date"]).mode("append").parquet(self.location)
+        write_partitioned(snapshots.select(*COLUMNS), self.location, ["ingest_date"], mode="append")
         self._attach_partitions()
 
     def replace_dates(self, snapshots: DataFrame) -> None:
         """Replace every date that ``snapshots`` has rows for. A failed write changes nothing."""
-        replace_partitions(snapshots.select(*COLUMNS), self.location, ["ingest_date"])
+        write_partitioned(snapshots.select(*COLUMNS), self.location, ["ingest_date"], mode="overwrite")
         self._attach_partitions()
 
     def overwrite(self, averages: DataFrame, day: date) -> None:

@@ -11,6 +11,8 @@ from forecourt.sinks.parquet import read_or_empty
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_MAX_BATCH_BYTES = 1 << 40
+
 # Without watermarks, state grows with the number of keys, so it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,4 +68,5 @@ def deliver(rows: DataFrame, inbox: str) -> DataFrame:
     This is how history is played to a job, to bring it up to date before it follows live input.
     """
     rows.write.mode("append").parquet(inbox)
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    return reader.parquet(inbox)

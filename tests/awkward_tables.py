@@ -100,9 +100,13 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
-    """Store all five tables in ``folder``; one that ``rows`` lacks is empty."""
+    """Store all five tables in ``folder``, each in three files. One that ``rows`` lacks is empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), table_path(str(folder), name), write_statistics=False)
+        table = Path(table_path(str(folder), name))
+        table.mkdir()
+        for part in range(3):
+            dealt = arrow_table(rows.get(name, [])[part::3], schema)
+            pq.write_table(dealt, table / f"part-{part}.parquet", write_statistics=False)
     return str(folder)
 
 
