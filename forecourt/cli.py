@@ -111,8 +111,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Read all uploaded files, store the day's snapshot, compare it and alert."""
     schema = None if arguments.discover_schema else LANDING_SCHEMA
     run_date = arguments.run_date or date.today()
-    changes = snapshot_job.run_from_folder(spark, arguments.uploads, _config(arguments), run_date, schema)
-    changes.where("alerted").drop("alerted").show(truncate=False)
+    run = snapshot_job.run_from_folder(spark, arguments.uploads, _config(arguments), run_date, schema)
+    run.alerts().show(truncate=False)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -9,28 +9,36 @@ from forecourt.config import DEFAULT_THRESHOLD_PCT, GROUP_KEYS
 from forecourt.functions.prices import alert_cutoff, unrounded_change
 from forecourt.operators.calendar import stored_dates, with_calendar
 from forecourt.operators.changes import significant_changes, with_pct_change
+from forecourt.operators.joins import has_crowded_key, merge_join, pairing_join
+from forecourt.workspace import materialize
 
 CANDIDATE_THRESHOLDS = (1, 2, 5, 10, 15, 20, 30, 50)
 
 
 def _alerting_pairs(summary: DataFrame, threshold_pct: float) -> DataFrame:
-    """Distinct prices of a group on consecutive stored dates that alert, with each side's copies.
+    """A group's prices on consecutive stored dates that alert, with the ``copies`` that each stands for.
 
-    Copies of a row are counted before the join, so they are not compared again and again. Zeros
-    are grouped by their text, as -0.0 equals 0.0 but prints differently.
+    Normally this is one plain join. If some group is stored very often on a date, copies of a row
+    are counted first, so that they are compared once, and the remaining pairs are spread.
     """
+    rows = summary.select(*GROUP_KEYS, "ingest_date", "avg_price").dropna()
+    crowded = has_crowded_key(rows, [*GROUP_KEYS, "ingest_date"])
+    prices = materialize(_count_copies(rows)) if crowded else rows.withColumn("copies", F.lit(1))
+    later = with_calendar(prices, stored_dates(summary), "prev_day")
+    earlier = prices.toDF(*GROUP_KEYS, "prev_day", "prev_avg_price", "prev_copies")
+    keys = [*GROUP_KEYS, "prev_day"]
+    pairs = pairing_join(later, earlier, keys) if crowded else merge_join(later, earlier, keys)
+    return significant_changes(pairs, threshold_pct)
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Zeros are grouped by their text, as -0.0 equals 0.0 but prints differently."""
     price = F.col("avg_price")
-    prices = (
-        summary.dropna()
-        .groupBy(*GROUP_KEYS, "ingest_date", price.alias("value"), F.when(price == 0, price.cast("string")))
+    return (
+        rows.groupBy(*GROUP_KEYS, "ingest_date", price.alias("value"), F.when(price == 0, price.cast("string")))
         .agg(F.first(price).alias("avg_price"), F.count("*").alias("copies"))
-        .select(*GROUP_KEYS, "ingest_date", "avg_price", "copies")
-    )
-    earlier = prices.withColumnsRenamed(
-        {"ingest_date": "prev_day", "avg_price": "prev_avg_price", "copies": "prev_copies"}
+        .select(*rows.columns, "copies")
     )
-    later = with_calendar(prices, stored_dates(summary), "prev_day")
-    return significant_changes(later.join(earlier, [*GROUP_KEYS, "prev_day"]), threshold_pct)
 
 
 def replay_alerts(summary: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:

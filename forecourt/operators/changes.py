@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULT_THRESHOLD_PCT, GROUP_KEYS
 from forecourt.functions.prices import is_large_move, percent_change
 from forecourt.functions.times import day_of
+from forecourt.operators.joins import pairing_join
 from forecourt.operators.snapshots import read_snapshot
 
 
@@ -21,7 +22,7 @@ def compare_snapshots(
     ``how="inner"`` when only alerts are wanted.
     """
     earlier = previous.select(*keys, F.col("avg_price").alias("prev_avg_price"))
-    return current.select(*keys, "avg_price").join(earlier, list(keys), how)
+    return pairing_join(current.select(*keys, "avg_price"), earlier, keys, how)
 
 
 def with_pct_change(compared: DataFrame) -> DataFrame:
@@ -45,6 +46,13 @@ def significant_changes(changes: DataFrame, threshold_pct: float = DEFAULT_THRES
     return changes.where(is_significant(threshold_pct))
 
 
+def alerts_between(
+    summary: DataFrame, day: date, earlier_day: date | None, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
+    """The significant changes between two dates of a summary."""
+    return significant_changes(compare_dates(summary, day, earlier_day, how="inner"), threshold_pct)
+
+
 def movers_since(
     listings: DataFrame,
     earlier_day: date,

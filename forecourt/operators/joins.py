@@ -1,6 +1,7 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from forecourt.workspace import materialize_measured
 
 ROWS_PER_TASK = 250_000
+PAIRED_ROWS_PER_TASK = 500
 
-_SAMPLED_ROWS_PER_TASK = 1000
+_SAMPLED_ROWS_PER_TASK = 25
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
 _STREAM_SALTS = 32
@@ -31,12 +33,61 @@ def lookup_join(
     if (size["n_bytes"] or 0) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        sides = (side.withColumn("n_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
-        return _salted_join(*sides, keys, how)
-    hot, found = materialize_measured(_hot_keys(skewed_like or rows, keys), n_keys=F.count("*"))
-    if not found["n_keys"]:
-        return rows.join(lookup.hint("merge"), list(keys), how)
-    return _salted_join(_with_salt_count(rows, hot, keys), _with_salt_count(lookup, hot, keys), keys, how)
+        rows, lookup = (side.withColumn("n_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+    elif hot := _hot_keys(keys, ROWS_PER_TASK, n_salts=skewed_like or rows):
+        rows, lookup = (_with_salt_counts(side, hot, keys) for side in (rows, lookup))
+    else:
+        return merge_join(rows, lookup, keys, how)
+    # The input partition parts even identical rows, and is the same when a lost task is rerun.
+    salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
+    copies = lookup.withColumn("salt", _every_salt("n_salts")).drop("n_salts")
+    return merge_join(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``full`` join of two sides that should have one row per key, but may have very many.
+
+    Repeated keys pair in every combination. If a key has more than :data:`PAIRED_ROWS_PER_TASK` rows,
+    both sides are cut into blocks, and the pairs of blocks are dealt out among all tasks.
+    """
+    keys = list(keys)
+    hot = _hot_keys(keys, PAIRED_ROWS_PER_TASK, n_left=left, n_right=right)
+    if not hot:
+        return left.join(right, keys, how)
+    grid = [*keys, "left_salt", "right_salt"]
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            _with_salt_counts(side, hot, keys)
+            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), f"n_{own}"))
+            .withColumn(f"{other}_salt", _every_salt(f"n_{other}"))
+            .drop("n_left", "n_right")
+            .repartition(side.sparkSession.sparkContext.defaultParallelism, *grid)
+        )
+
+    joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left"), grid).drop(*grid[-2:])
+    if how == "full":
+        for side, other in ((left, right), (right, left)):
+            unpaired = lookup_join(side, other.select(*keys).distinct(), keys, "left_anti")
+            joined = joined.unionByName(unpaired, allowMissingColumns=True)
+    return joined
+
+
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join, whatever sizes Spark estimates.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows on a tie. With
+    several keys ties are the rule, so their hash is put in front. Both sides must type the keys alike.
+    """
+    if len(keys) == 1:
+        return left.join(right.hint("merge"), list(keys), how)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right.hint("merge"), ["key_hash", *keys], how).drop("key_hash")
+
+
+def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Tell whether some key has more rows than one task should pair."""
+    return _hot_keys(keys, PAIRED_ROWS_PER_TASK, n_salts=rows) is not None
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> DataFrame:
@@ -57,28 +108,35 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the largest keys, judged from a sample. A miss costs balance, never a row."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK)
-    n_tasks = F.ceil(F.count("*") / (fraction * ROWS_PER_TASK))
-    return (
-        rows.select(*keys)
+def _hot_keys(keys: Sequence[str], rows_per_task: int, **sides: DataFrame) -> DataFrame | None:
+    """The hashes of the largest keys, with the number of tasks that each needs on each of the named ``sides``.
+
+    None if no key needs more than one. Sizes come from a sample: a miss costs balance, never a row.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    hashed = (rows.select(F.xxhash64(*keys), F.lit(name)).toDF("key_hash", "side") for name, rows in sides.items())
+
+    def n_tasks(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * rows_per_task))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_SALTS)).alias(side)
+
+    hot, found = materialize_measured(
+        reduce(lambda a, b: a.union(b), hashed)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.least(n_tasks, F.lit(_MAX_SALTS)).cast("int").alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"))
-        .limit(_MAX_HOT_KEYS)
+        .groupBy("key_hash")
+        .agg(*map(n_tasks, sides))
+        .where(sum(map(F.col, sides)) > len(sides))
+        .orderBy(sum(map(F.col, sides)).desc())
+        .limit(_MAX_HOT_KEYS),
+        n_keys=F.count("*"),
     )
+    return hot if found["n_keys"] else None
 
 
-def _with_salt_count(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_salt_counts(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("key_hash"), "left")
-    return marked.select(*frame.columns, F.coalesce("n_salts", F.lit(1)).alias("n_salts"))
+    return marked.drop("key_hash").fillna(1, subset=hot.drop("key_hash").columns)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Salt by input partition, which parts even identical rows and is the same when a lost task is rerun."""
-    salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+def _every_salt(n_salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1))

@@ -63,12 +63,14 @@ class CurrentAdverts:
         self.set_aside_location = f"{location}/without_id"
 
     def merge(self, batch: str, listings: DataFrame) -> bool:
-        """Insert new adverts and update known ones. A batch that is already merged returns False."""
+        """Insert new adverts and update known ones, writing no others. A repeated batch returns False."""
         if self._table.has_merged(batch):
             return False
         unnamed = listings.where(F.col("listing_id").isNull())
         unnamed.write.mode("overwrite").parquet(f"{self.set_aside_location}/batch={batch}")
-        self._table.replace(batch, newest_versions(self._table.read().unionByName(advert_versions(listings))))
+        versions = advert_versions(listings)
+        known = self._table.read(matching=versions.select("listing_id").distinct())
+        self._table.upsert(batch, newest_versions(versions.unionByName(known)))
         return True
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The main job: store the day's snapshot, compare it with the previous one, and alert."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from forecourt.config import JobConfig
 from forecourt.functions.times import date_array, day_of
 from forecourt.operators.alerts import alert_digests
 from forecourt.operators.backtest import replay_alerts
-from forecourt.operators.changes import compare_dates, is_significant, significant_changes
+from forecourt.operators.changes import alerts_between, compare_dates, is_significant
 from forecourt.operators.cumulative import RunSchedule, cumulative_snapshots
 from forecourt.operators.snapshots import average_by, previous_date
 from forecourt.plans.ingestion import discover_landing, register_landing
@@ -24,14 +25,33 @@ from forecourt.sources.upload_folder import UploadFolder
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Run:
+    """A finished run. ``earlier_day`` is the date that it compared with, or None for the first run ever."""
+
+    summary: SummaryTable
+    run_date: date
+    earlier_day: date | None
+    threshold_pct: float
+
+    def changes(self) -> DataFrame:
+        """The stored snapshot beside the previous one, with ``pct_change`` and ``alerted``."""
+        alerted = is_significant(self.threshold_pct).eqNullSafe(True)
+        return compare_dates(self.summary.read(), self.run_date, self.earlier_day).withColumn("alerted", alerted)
+
+    def alerts(self) -> DataFrame:
+        """Just the changes that alerted."""
+        return alerts_between(self.summary.read(), self.run_date, self.earlier_day, self.threshold_pct)
+
+
 def run_from_folder(
     spark: SparkSession,
     upload_folder: str,
     config: JobConfig,
     run_date: date,
     schema: StructType | None = LANDING_SCHEMA,
-) -> DataFrame:
-    """The whole job, from the CSV files to the alert. Returns the comparison of :func:`publish_snapshot`.
+) -> Run:
+    """The whole job, from the CSV files to the alert.
 
     All files are read anew, so replaced and deleted ones take effect. With ``schema=None`` the columns
     are discovered and bound by name; otherwise files with another header are refused and reported.
@@ -45,26 +65,25 @@ def run_from_folder(
     return run_once(spark, config, run_date)
 
 
-def run_once(spark: SparkSession, config: JobConfig, run_date: date) -> DataFrame:
+def run_once(spark: SparkSession, config: JobConfig, run_date: date) -> Run:
     """Run over the landing table that the catalog already knows."""
     if not spark.catalog.tableExists(config.landing_name):
         raise LookupError(f"The landing table {config.landing_name} does not exist")
     return run_on_listings(spark.table(config.landing_name), config, run_date)
 
 
-def run_on_listings(listings: DataFrame, config: JobConfig, run_date: date) -> DataFrame:
+def run_on_listings(listings: DataFrame, config: JobConfig, run_date: date) -> Run:
     """Run over any frame with ``make``, ``country`` and ``price``."""
     with Outbox(listings.sparkSession, config).reporting_failure(SUMMARY_ERROR, run_date):
         averages = average_by(listings)
     return publish_snapshot(averages, config, run_date)
 
 
-def publish_snapshot(averages: DataFrame, config: JobConfig, run_date: date) -> DataFrame:
+def publish_snapshot(averages: DataFrame, config: JobConfig, run_date: date) -> Run:
     """Store ``averages`` as the snapshot of ``run_date`` and bring that date's alert up to date.
 
     The last run of a day wins and still compares against the earlier date. A failure leaves a notice
-    in the outbox and is passed on. The result is the stored snapshot beside the previous one, with
-    ``pct_change`` and ``alerted``; it is empty on the first run ever.
+    in the outbox and is passed on.
     """
     with Outbox(averages.sparkSession, config).reporting_failure(SUMMARY_ERROR, run_date):
         summary = SummaryTable(averages.sparkSession, config)
@@ -72,13 +91,12 @@ def publish_snapshot(averages: DataFrame, config: JobConfig, run_date: date) ->
         earlier_day = summary.previous_date(run_date)
         log.info("Stored the snapshot of %s in %s; previous snapshot: %s", run_date, summary.name, earlier_day)
         send_digest(summary.read(), config, run_date, earlier_day)
-    alerted = is_significant(config.threshold_pct).eqNullSafe(True)
-    return compare_dates(summary.read(), run_date, earlier_day).withColumn("alerted", alerted)
+    return Run(summary, run_date, earlier_day, config.threshold_pct)
 
 
 def send_digest(summary: DataFrame, config: JobConfig, run_date: date, earlier_day: date | None) -> None:
     """Put the message about two stored snapshots in the outbox, or withdraw it if nothing alerts."""
-    alerts = significant_changes(compare_dates(summary, run_date, earlier_day, how="inner"), config.threshold_pct)
+    alerts = alerts_between(summary, run_date, earlier_day, config.threshold_pct)
     _record(alerts.withColumn("run_date", F.lit(run_date)), config, [run_date])
 
 

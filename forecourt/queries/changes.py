@@ -52,14 +52,16 @@ def snapshot_compare(
 
 def pct_change(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every group's change on the run date against the snapshot before it."""
-    return _latest_changes(spark, data_dir, run_date, how="full")
+    history = read_table(spark, data_dir, "price_summary")
+    return changes.compare_dates(history, run_date, snapshots.previous_date(history, run_date))
 
 
 def threshold_filter(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, threshold_pct: float = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:
     """The changes of the run date that reach the threshold."""
-    return changes.significant_changes(_latest_changes(spark, data_dir, run_date, how="inner"), threshold_pct)
+    history = read_table(spark, data_dir, "price_summary")
+    return changes.alerts_between(history, run_date, snapshots.previous_date(history, run_date), threshold_pct)
 
 
 def alert_lines(
@@ -75,8 +77,3 @@ def alert_digest(
     """The message that the run date would send, without sending it."""
     significant = threshold_filter(spark, data_dir, run_date, threshold_pct)
     return alerts.alert_digests(significant.withColumn("run_date", F.lit(run_date)), threshold_pct)
-
-
-def _latest_changes(spark: SparkSession, data_dir: str, run_date: date, how: str) -> DataFrame:
-    history = read_table(spark, data_dir, "price_summary")
-    return changes.compare_dates(history, run_date, snapshots.previous_date(history, run_date), how)

@@ -30,15 +30,14 @@ def price_snapshot_run(
     config, folder = scratch_deployment(spark, threshold_pct=threshold_pct), scratch_folder(spark, "uploads")
     UploadFolder(spark, folder).restore(read_table(spark, data_dir, "upload_files"))
     copy_of_history(spark, data_dir, config)
-    return snapshot_job.run_from_folder(spark, folder, config, run_date)
+    return snapshot_job.run_from_folder(spark, folder, config, run_date).changes()
 
 
 def first_run_bootstrap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run where there is neither a database nor a summary yet, and return the table that the run made."""
     config = scratch_deployment(spark)
     attach_listings(spark, data_dir, config)
-    snapshot_job.run_once(spark, config, run_date)
-    return spark.table(config.summary_name)
+    return snapshot_job.run_once(spark, config, run_date).summary.read()
 
 
 def same_day_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -47,7 +46,7 @@ def same_day_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     copy_of_history(spark, data_dir, config)
     noon = instant(datetime.combine(run_date, time(12)))
     snapshot_job.run_on_listings(listings.where(F.col("uploaded_at") < noon), config, run_date)
-    return snapshot_job.run_on_listings(listings, config, run_date).where("alerted").drop("alerted")
+    return snapshot_job.run_on_listings(listings, config, run_date).alerts()
 
 
 def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
 _HEADER = re.compile(rb'(?:\xef\xbb\xbf)?+(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")*+\n')
 
+# What can stand beside a quote that belongs to the CSV syntax; 0xBF ends a byte-order mark.
+_BEFORE_FIELD_QUOTE = list(b',\n"\xbf')
+_AFTER_FIELD_QUOTE = list(b',\r\n"')
+
 
 class Folder:
     """A folder on any file system that Arrow can reach, given as a Hadoop location with a scheme."""
@@ -47,21 +51,33 @@ class Folder:
                 yield {"object_key": key, "is_folder": True}
 
     def inspect(self, block: Entry) -> Iterator[Entry]:
-        """Count a byte range's quotes, and find its first line start after an even and an odd number."""
-        with self.filesystem.open_input_file(self.root + block["object_key"]) as file:
-            data = np.frombuffer(file.read_at(block["stop"] - block["start"], block["start"]), np.uint8)
+        """Count a byte range's quotes, and find its first line start after an even and an odd number.
+
+        A quote with plain text on both sides, as in ``17" rims``, neither opens nor closes a field.
+        """
+        start, stop = block["start"], block["stop"]
+        with self._open_unchanged(block) as file:
+            before = file.read_at(1, start - 1) if start else b"\n"
+            padded = np.frombuffer(before + file.read_at(stop - start + 1, start) + b"\n", np.uint8)
+        data = padded[1 : stop - start + 1]
         quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        at_edge = np.isin(padded[quotes], _BEFORE_FIELD_QUOTE) | np.isin(padded[quotes + 2], _AFTER_FIELD_QUOTE)
+        quotes = quotes[at_edge]
         parity = np.searchsorted(quotes, line_feeds) % 2
-        line_starts = [line_feeds[parity == wanted] + block["start"] + 1 for wanted in (0, 1)]
+        line_starts = [line_feeds[parity == wanted] + start + 1 for wanted in (0, 1)]
         cuts = [int(starts[0]) if starts.size else None for starts in line_starts]
         yield block | {"n_quotes": quotes.size, "cuts": cuts}
 
     def read(self, block: Entry) -> Iterator[Entry]:
-        """Read a block of whole records. One from mid-file gets the file's header put in front."""
-        with self.filesystem.open_input_file(self.root + block["object_key"]) as file:
-            header = _header_line(file) if block["start"] else b""
-            content = file.read_at(block["stop"] - block["start"], block["start"])
-        yield block | {"body": header + content}
+        """Read a whole file as it is now, or a block of its records with the header put in front."""
+        start, stop = block["start"], block["stop"]
+        if stop - start == block["size_bytes"]:
+            with self.filesystem.open_input_file(self.root + block["object_key"]) as file:
+                body = file.read()
+        else:
+            with self._open_unchanged(block) as file:
+                body = (_header_line(file) if start else b"") + file.read_at(stop - start, start)
+        yield block | {"body": body}
 
     def write(self, file: Entry) -> Iterator[Entry]:
         """Store a file under its final name only once it is whole, so a retried task does no harm."""
@@ -74,6 +90,13 @@ class Folder:
         self.filesystem.move(unfinished, target)
         yield {"object_key": file["object_key"]}
 
+    def _open_unchanged(self, block: Entry) -> pa.NativeFile:
+        file = self.filesystem.open_input_file(self.root + block["object_key"])
+        if file.size() != block["size_bytes"]:
+            file.close()
+            raise OSError(f"{block['object_key']} was written again while it was being read in blocks")
+        return file
+
 
 def _header_line(file: pa.NativeFile) -> bytes:
     length = 4096

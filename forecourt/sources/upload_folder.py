@@ -33,8 +33,11 @@ _MAX_NAME_CHARS = 50
 class UploadFolder:
     """An upload folder, seen as rows of ``upload_id``, ``object_key``, ``uploaded_at`` and ``body``.
 
-    A file over ``block_bytes`` comes as several rows, each a CSV text with the file's header, so
-    one huge upload is read by many tasks. Pass ``None`` to get exactly one row per file.
+    The id is the one in a restored file's name, and otherwise a hash of the key and time of writing.
+
+    A file over ``block_bytes`` comes as several rows, each a comma-separated text with the file's
+    header, so one huge upload is read by many tasks. Pass ``None`` to get exactly one row per file,
+    for jobs that number records, compare contents or detect dialects.
     """
 
     def __init__(self, spark: SparkSession, location: str, block_bytes: int | None = DEFAULT_BLOCK_BYTES):

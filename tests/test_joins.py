@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import joins
 from forecourt.operators.ranking import with_rank
+from forecourt.queries import alerting, alerting_sql
 from forecourt.session import session_settings
 from tests.builders import frame
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -47,6 +48,22 @@ def test_salting_spreads_hot_and_null_keys(spark, skewed, lookup, small_tasks):
         assert sizes.agg(F.max("count")).first()[0] < 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_pairing_in_blocks_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "PAIRED_ROWS_PER_TASK", 4)
+    left = frame(spark, enumerate(["both"] * 20 + ["left"] * 9 + [None] * 9 + ["one", "many"]), "a int, key string")
+    right = frame(spark, enumerate(["both"] * 13 + ["many"] * 9 + [None, "one", "right"]), "b int, key string")
+    paired = joins.pairing_join(left, right, ["key"], how)
+    assert "salt" in physical_plan(paired)
+    assert_same_rows(paired, left.join(right, "key", how))
+
+
+@pytest.mark.parametrize("name", ["alert_backtest", "threshold_sweep"])
+def test_a_crowded_history_gives_the_same_alerts(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "PAIRED_ROWS_PER_TASK", 1)
+    assert_matches_sql(getattr(alerting, name)(spark, awkward_dir), getattr(alerting_sql, name.upper()), awkward_dir)
+
+
 def test_ranks_run_through_all_partitions(spark):
     rows = spark.range(1000).withColumn("score", F.col("id") % 3)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

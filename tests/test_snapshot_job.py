@@ -42,11 +42,11 @@ def test_runs_over_a_changing_folder(spark, config, tmp_path):
     folder = upload(
         tmp_path / "up", {"a.csv": HEADER + "Velora,DE,100\n", "swapped.csv": "country,make,price\nDE,Velora,900"}
     )
-    assert snapshot_job.run_from_folder(spark, folder, config, day(1)).isEmpty()
+    assert snapshot_job.run_from_folder(spark, folder, config, day(1)).changes().isEmpty()
     assert not messages(spark, config)
 
     upload(tmp_path / "up", {"a.csv": HEADER + "Velora,DE,200\n", "new/_b.csv": HEADER + "Velora,DE,100\n"})
-    changes = snapshot_job.run_from_folder(spark, folder, config, day(3))
+    changes = snapshot_job.run_from_folder(spark, folder, config, day(3)).changes()
     assert_same_rows(changes, [("Velora", "DE", 150.0, 100.0, 50.0, True)])
 
     snapshot_job.run_from_folder(spark, folder, config, day(4), schema=None)
@@ -77,7 +77,7 @@ def test_a_failed_write_loses_nothing_and_a_restart_needs_only_the_files(spark,
     assert_same_rows(spark.read.parquet(config.summary_path), series([100, 101]))
 
     spark.sql(f"DROP TABLE {config.summary_name}")
-    assert run(spark, config, 200, on=2).first().alerted
+    assert run(spark, config, 200, on=2).changes().first().alerted
     assert_same_rows(spark.table(config.summary_name), series([100, 200]))
 
 

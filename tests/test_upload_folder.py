@@ -38,6 +38,22 @@ def test_large_files_are_cut_between_records_only(spark, tmp_path, block_bytes):
     assert_same_rows(landed.rejected.select("object_key", "refused_header"), [("other.csv", "a,b")])
 
 
+def test_a_stray_quote_does_not_upset_the_cuts(spark, tmp_path):
+    body = '\N{BYTE ORDER MARK}"make",country,price\nKia,KR,1,17" rims\n' + '"two\nlines",DE,2\n' * 40
+    files = UploadFolder(spark, upload(tmp_path, {"a.csv": body}), block_bytes=50).read_csv_files()
+    assert files.count() > 10
+    assert_same_rows(scan_by_position(files).select("make", "price"), [("Kia", 1.0)] + [("two\nlines", 2.0)] * 40)
+
+
+def test_a_file_written_again_after_listing_is_never_read_in_part(spark, tmp_path):
+    folder = upload(tmp_path, {"a.csv": HEADER + "Kia,KR,1\nKia,KR,1"})
+    whole, in_blocks = (UploadFolder(spark, folder, block_bytes).read_csv_files() for block_bytes in (None, 10))
+    upload(tmp_path, {"a.csv": HEADER + "Kia,KR,1\nKia,KR,12500"})
+    assert_same_rows(scan_by_position(whole).select("price"), [(1.0,), (12500.0,)])
+    with pytest.raises(PythonException, match="written again"):
+        in_blocks.collect()
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_scan(spark, tmp_path):
     # Made up for the test: a file in Latin-1.
     (tmp_path / "a.csv").write_bytes(f"{HEADER}Ébrel,FR,5\n".encode("latin-1"))
