@@ -11,6 +11,7 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import forecourt.queries
 from forecourt.config import JobConfig
@@ -69,6 +70,10 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, deployment, folder)
     run.add_argument("--discover-schema", action="store_true", help="find columns and types from the files")
 
+    in_place = add("run-in-place", _run_in_place, deployment, folder)
+    in_place.add_argument("--schema", help="all the files' columns, like 'make string, ...'; by default inferred")
+    in_place.add_argument("--csv-option", **name_and_value, help="an option of Spark's CSV source, such as sep")
+
     watch = add("watch", _watch, deployment, folder)
     watch.add_argument("--job-folder", required=True, help="where the stream keeps its checkpoint and totals")
     watch.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for files; by default look once")
@@ -115,6 +120,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run.alerts().show(truncate=False)
 
 
+def _run_in_place(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Like run, for files that all share one header: read them in any dialect, without a typed copy."""
+    schema = StructType.fromDDL(arguments.schema) if arguments.schema else None
+    run_date, options = arguments.run_date or date.today(), dict(arguments.csv_option)
+    run = snapshot_job.run_in_place(spark, arguments.uploads, _config(arguments), run_date, schema, **options)
+    run.alerts().show(truncate=False)
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh the snapshot from just the files that have arrived since the last look."""
     config = _config(arguments)

@@ -1,7 +1,7 @@
 """RFC 4180 text as column expressions.
 
 Spark's CSV source binds one schema to all files by position, and tells neither a record's number
-nor its count of fields. Uploads differ from file to file and are judged on exactly those, so they
+nor its count of fields. Uploads differ from file to file and are assessed on exactly those, so they
 are cut up with built-in string functions instead. All quantifiers are possessive, which keeps
 matching linear in the length of the text.
 """

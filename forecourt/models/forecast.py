@@ -34,7 +34,7 @@ _PRIOR_STEP = 0.01
 class ForecastScore:
     """Mean absolute log errors of a forecast and of repeating the last level, and the ranges' hit rate."""
 
-    n_judged: int
+    n_scored: int
     error: float | None
     last_level_error: float | None
     coverage: float | None
@@ -63,13 +63,13 @@ def forecast_prices(
 
 
 def score_forecast(forecast: DataFrame, summary: DataFrame) -> ForecastScore:
-    """Judge a forecast on the days for which ``summary`` holds the outcome."""
+    """Assess a forecast on the days for which ``summary`` holds the outcome."""
     outcome = F.col("avg_price")
     outcomes = price_levels(summary).withColumnRenamed("ingest_date", "forecast_date")
-    judged = forecast.join(outcomes, [*GROUP_KEYS, "forecast_date"])
+    assessed = forecast.join(outcomes, [*GROUP_KEYS, "forecast_date"])
     errors = (F.avg(F.abs(F.log(guess) - F.log(outcome))) for guess in ("forecast_price", "last_price"))
     hit = outcome.between(F.col("low_price"), F.col("high_price"))
-    return ForecastScore(*judged.agg(F.count("*"), *errors, F.avg(hit.cast("int"))).first())
+    return ForecastScore(*assessed.agg(F.count("*"), *errors, F.avg(hit.cast("int"))).first())
 
 
 def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFrame:

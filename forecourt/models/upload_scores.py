@@ -32,7 +32,7 @@ def score_uploads(listings: DataFrame, uploads: DataFrame) -> DataFrame:
     Each ``*_score`` is a distance in standard deviations from the feed's *other* uploads, so an
     upload cannot hide by shifting its own baseline. Feeds with little history lean on the figures
     of all feeds. ``score`` combines the aspects, and ``main_reason`` names the largest. Uploads that
-    the write log lacks are judged together, under an empty feed name.
+    the write log lacks are assessed together, under an empty feed name.
     """
     measured, overall = materialize_measured(
         _measure(listings, uploads),

@@ -96,10 +96,10 @@ def score_valuation(predictions: DataFrame, training: DataFrame) -> ValuationSco
     """Compare the model's error with that of guessing the median training price, all from sketches."""
     median = F.percentile_approx("price", 0.5, 1000)
     overall = training.agg(median).first()[0]
-    judged = lookup_join(predictions, training.groupBy(*GROUP_KEYS).agg(median.alias("usual")), GROUP_KEYS, "left")
+    assessed = lookup_join(predictions, training.groupBy(*GROUP_KEYS).agg(median.alias("usual")), GROUP_KEYS, "left")
     guesses = (F.col("predicted_price"), F.coalesce("usual", F.lit(overall)))
     errors = (F.percentile_approx(F.abs(F.log(guess) - F.log("price")), 0.5, 1000) for guess in guesses)
-    return ValuationScore(*judged.agg(F.count("*"), *errors).first())
+    return ValuationScore(*assessed.agg(F.count("*"), *errors).first())
 
 
 def _features() -> tuple[Column, Column]:

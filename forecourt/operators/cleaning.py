@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.text import clean_key
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.quality import judge_uploads
+from forecourt.operators.quality import assess_uploads
 from forecourt.operators.quantiles import MEDIAN, exact_quantiles
 from forecourt.operators.snapshots import is_usable
 from forecourt.operators.write_log import replaced_writes
@@ -63,7 +63,9 @@ def _with_clean_keys(listings: DataFrame) -> DataFrame:
 def _with_faults(rows: DataFrame, listings: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add ``fault``: the first of :data:`ROW_FAULTS` that applies, if any."""
     replaced = replaced_writes(uploads).select("upload_id", F.lit(True).alias("is_replaced"))
-    held_back = judge_uploads(listings).where(~F.col("accepted")).select("upload_id", F.lit(False).alias("is_replaced"))
+    held_back = assess_uploads(listings).where(~F.col("accepted")).select(
+        "upload_id", F.lit(False).alias("is_replaced")
+    )
     faulty = replaced.unionByName(held_back).groupBy("upload_id").agg(F.bool_or("is_replaced").alias("is_replaced"))
     fault = (
         F.when(F.col("is_replaced"), "replaced")

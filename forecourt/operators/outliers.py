@@ -20,8 +20,8 @@ def implausible_prices(listings: DataFrame, factor: float = 5.0, min_rows: int =
     medians = exact_quantiles(price_histogram(rows), MEDIAN, min_rows=min_rows).drop("n_rows")
     price, median = F.col("price"), F.col("median_price")
     side = F.when(price > factor * median, "high").when(factor * price < median, "low")
-    judged = lookup_join(rows, medians, GROUP_KEYS).select(*rows.columns, median, side.alias("side"))
-    return judged.where(F.col("side").isNotNull())
+    assessed = lookup_join(rows, medians, GROUP_KEYS).select(*rows.columns, median, side.alias("side"))
+    return assessed.where(F.col("side").isNotNull())
 
 
 def sigma_clipped_averages(

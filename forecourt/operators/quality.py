@@ -50,7 +50,7 @@ def _cells(table: DataFrame) -> DataFrame:
     return table.select(F.inline(F.array(*cells)))
 
 
-def judge_uploads(listings: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
+def assess_uploads(listings: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
     """Count each upload's unusable rows, and accept it if they are at most ``max_bad_share`` of it."""
     bad_key = F.coalesce(is_blank(F.col("make")) | is_blank(F.col("country")), F.lit(True))
     bad_price = F.coalesce(~is_positive_finite(F.col("price")), F.lit(True))

@@ -13,8 +13,8 @@ from forecourt.config import GROUP_KEYS, JobConfig
 from forecourt.functions.times import day_of
 from forecourt.operators.calendar import distinct_days
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.quality import judge_uploads
-from forecourt.sinks.catalog import ensure_database, register_parquet
+from forecourt.operators.quality import assess_uploads
+from forecourt.sinks.catalog import ensure_database, register_table
 from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
 from forecourt.sinks.parquet import outcome_location, read_or_empty, write_partitioned, write_two_ways
 from forecourt.sources.csv_files import LANDING_SCHEMA, files_lacking, scan_by_name, scan_by_position, validate_records
@@ -53,12 +53,17 @@ def load_files(files: DataFrame, location: str, schema: StructType = LANDING_SCH
     return Outcome(read_or_empty(spark, loaded, scanned.drop("refused_header").schema), report.distinct(), loaded)
 
 
-def attach_landing(spark: SparkSession, config: JobConfig, location: str, schema: StructType) -> None:
-    """Make Parquet files the landing table, creating the database if it is absent."""
+def attach_landing(
+    spark: SparkSession, config: JobConfig, location: str, schema: StructType | None, **options: str
+) -> None:
+    """Make files the landing table where they lie, creating the database if it is absent.
+
+    They are Parquet unless ``options`` names another ``source``.
+    """
     if not filesystem.exists(spark, location):
         raise FileNotFoundError(f"There is no landing table at {location}")
     ensure_database(spark, config)
-    register_parquet(spark, config.landing_name, location, schema)
+    register_table(spark, config.landing_name, location, schema, **options)
 
 
 def register_landing(files: DataFrame, config: JobConfig, schema: StructType = LANDING_SCHEMA) -> Outcome:
@@ -84,11 +89,11 @@ def discover_landing(files: DataFrame, config: JobConfig, run_date: date) -> Dat
 
 def quarantine_records(files: DataFrame, location: str) -> Outcome:
     """Store the good records as a clean table, and rejected files and records with their reason."""
-    judged = validate_records(files)
-    clean, quarantine = write_two_ways(judged, location, F.col("reason").isNull(), ("clean", "quarantine"))
+    assessed = validate_records(files)
+    clean, quarantine = write_two_ways(assessed, location, F.col("reason").isNull(), ("clean", "quarantine"))
     return Outcome(
-        read_or_empty(files.sparkSession, clean, judged.drop("reason", "content").schema),
-        read_or_empty(files.sparkSession, quarantine, judged.drop(*LANDING_SCHEMA.names).schema),
+        read_or_empty(files.sparkSession, clean, assessed.drop("reason", "content").schema),
+        read_or_empty(files.sparkSession, quarantine, assessed.drop(*LANDING_SCHEMA.names).schema),
         clean,
     )
 
@@ -114,9 +119,9 @@ def compact_files(files: DataFrame, location: str, schema: StructType = COMPACT_
 
 def gate_uploads(listings: DataFrame, location: str, max_bad_share: float = 0.25) -> tuple[DataFrame, Outcome]:
     """Send whole uploads either to a checked landing table or to a quarantine; return the verdicts too."""
-    verdicts = materialize(judge_uploads(listings, max_bad_share))
+    verdicts = materialize(assess_uploads(listings, max_bad_share))
     held_back = verdicts.where(~F.col("accepted")).select("upload_id", "accepted")
-    judged = lookup_join(listings, held_back, ["upload_id"], "left").fillna({"accepted": True})
-    places = write_two_ways(judged, location, F.col("accepted"), ("checked", "quarantine"))
+    assessed = lookup_join(listings, held_back, ["upload_id"], "left").fillna({"accepted": True})
+    places = write_two_ways(assessed, location, F.col("accepted"), ("checked", "quarantine"))
     checked, quarantine = (read_or_empty(listings.sparkSession, place, listings.schema) for place in places)
     return verdicts, Outcome(checked, quarantine, places[0])

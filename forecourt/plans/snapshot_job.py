@@ -15,11 +15,12 @@ from forecourt.operators.backtest import replay_alerts
 from forecourt.operators.changes import alerts_between, compare_dates, is_significant
 from forecourt.operators.cumulative import RunSchedule, cumulative_snapshots
 from forecourt.operators.snapshots import average_by, previous_date
-from forecourt.plans.ingestion import discover_landing, register_landing
+from forecourt.plans.ingestion import attach_landing, discover_landing, register_landing
 from forecourt.sinks.outbox import DISCOVERY_ERROR, SUMMARY_ERROR, Outbox
 from forecourt.sinks.summary import SummaryTable
 from forecourt.sources.csv_files import LANDING_SCHEMA
 from forecourt.sources.notifications import admit_uploads
+from forecourt.sources.uniform_csv import reader_options
 from forecourt.sources.upload_folder import UploadFolder
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,23 @@ def run_from_folder(
     return run_once(spark, config, run_date)
 
 
+def run_in_place(
+    spark: SparkSession,
+    upload_folder: str,
+    config: JobConfig,
+    run_date: date,
+    schema: StructType | None = None,
+    **csv_options: str,
+) -> Run:
+    """The whole job for files that all share one header: the folder itself becomes the landing table.
+
+    Nothing is copied. The files are read as by :func:`~forecourt.sources.uniform_csv.read_landing`.
+    """
+    with Outbox(spark, config).reporting_failure(DISCOVERY_ERROR, run_date):
+        attach_landing(spark, config, upload_folder, schema, source="csv", **reader_options(schema, **csv_options))
+    return run_once(spark, config, run_date)
+
+
 def run_once(spark: SparkSession, config: JobConfig, run_date: date) -> Run:
     """Run over the landing table that the catalog already knows."""
     if not spark.catalog.tableExists(config.landing_name):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.adhoc import run_statement
 from forecourt.queries.scenario import RUN_DATE, attach_listings, scratch_deployment
-from forecourt.sinks.catalog import register_parquet
+from forecourt.sinks.catalog import register_table
 from forecourt.sinks.results import export_result, read_result
 from forecourt.sources.tables import read_table, table_path
 from forecourt.workspace import scratch_folder
@@ -37,7 +37,7 @@ def adhoc_sql(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataF
     config = scratch_deployment(spark)
     attach_listings(spark, data_dir, config)
     history = read_table(spark, data_dir, "price_summary")
-    register_parquet(spark, config.summary_name, table_path(data_dir, "price_summary"), history.schema)
+    register_table(spark, config.summary_name, table_path(data_dir, "price_summary"), history.schema)
     return run_statement(spark, config, COUNTRY_OVERVIEW, "country_overview", {"day": day})
 
 

@@ -59,12 +59,12 @@ UNION ALL
 PRICE_CHANGE_ALERT = ALERT_DIGEST
 
 ALERT_OUTBOX = f"""
-WITH {STORED_PAIRS}, judged AS (
+WITH {STORED_PAIRS}, assessed AS (
     SELECT *, if(ingest_date >= DATE '2024-03-01', 100.0, 10.0) AS threshold FROM pairs
 )
 SELECT ingest_date AS run_date, 'trend' AS kind,
        '[Price Trend] ' || ingest_date || ' change ≥ ' || threshold || '% (' || count(*) || ' affected)' AS subject
-FROM judged
+FROM assessed
 WHERE abs(pct_change) >= threshold AND NOT isnan(pct_change)
 GROUP BY ingest_date, threshold
 """

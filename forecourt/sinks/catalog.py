@@ -23,13 +23,15 @@ def ensure_database(spark: SparkSession, config: JobConfig) -> None:
     spark.sql(statement, args=args)
 
 
-def register_parquet(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
-    """Point an external table at Parquet files, replacing its earlier definition but no data."""
+def register_table(
+    spark: SparkSession, name: str, location: str, schema: StructType | None, source: str = "parquet", **options: str
+) -> None:
+    """Point an external table at files, replacing its earlier definition but no data."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; replacing it could lose data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=filesystem.qualified(spark, location), source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=filesystem.qualified(spark, location), source=source, schema=schema, **options)
 
 
 @contextmanager

@@ -77,11 +77,11 @@ def scan_by_position(files: DataFrame, schema: StructType = LANDING_SCHEMA) -> D
     row whose ``refused_header`` holds the header found. That column is null for ordinary records.
     """
     fits = header_starts_with(schema.names)
-    judged = with_header(files.where(is_csv_key(F.col("object_key")))).withColumn(
+    assessed = with_header(files.where(is_csv_key(F.col("object_key")))).withColumn(
         "refused_header", F.when(~fits, F.array_join("header", ","))
     )
     refused = F.col("refused_header").isNotNull()
-    records = explode_records(judged, ~refused).where(refused | (F.col("record_no") > 0))
+    records = explode_records(assessed, ~refused).where(refused | (F.col("record_no") > 0))
     kept = ("upload_id", "object_key", "uploaded_at", "refused_header")
     return select_typed(records, kept, schema, [F.lit(i) for i in range(len(schema))])
 
@@ -105,16 +105,16 @@ def named_csv_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def files_lacking(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """The files that :func:`scan_by_name` leaves out, each with its ``reason``."""
-    judged = with_header(files, fold_case=True).withColumn("reason", _file_fault(header_names_all(required)))
-    return judged.where(F.col("reason").isNotNull()).select("upload_id", "object_key", "uploaded_at", "reason")
+    assessed = with_header(files, fold_case=True).withColumn("reason", _file_fault(header_names_all(required)))
+    return assessed.where(F.col("reason").isNotNull()).select("upload_id", "object_key", "uploaded_at", "reason")
 
 
 def validate_records(files: DataFrame) -> DataFrame:
-    """Judge every file and record. ``reason`` is null for a good record and names the fault otherwise.
+    """Assess every file and record. ``reason`` is null for a good record and names the fault otherwise.
 
     A file rejected as a whole gives one row with ``record_no`` 0. Rejects keep their raw ``content``.
     """
-    judged = (
+    assessed = (
         with_header(files)
         .withColumn("file_fault", _file_fault(header_starts_with(LANDING_SCHEMA.names)))
         .withColumns({"width": F.size("header"), "whole": F.when(F.col("file_fault").isNotNull(), F.col("body"))})
@@ -130,7 +130,7 @@ def validate_records(files: DataFrame) -> DataFrame:
     )
     good = F.col("reason").isNull()
     return (
-        explode_records(judged, readable)
+        explode_records(assessed, readable)
         .where(~readable | (F.col("record_no") > 0))
         .withColumns(texts)
         .withColumn("reason", reason)

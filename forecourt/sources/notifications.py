@@ -28,7 +28,7 @@ def announced_objects(deliveries: DataFrame) -> DataFrame:
 
 
 def admission_decisions(deliveries: DataFrame) -> DataFrame:
-    """Judge each delivery by its first record.
+    """Assess each delivery by its first record.
 
     ``decision`` is ``direct`` if it names no object (someone asked for a run), ``csv`` if it names
     a CSV file, and ``skip`` otherwise.

@@ -36,7 +36,7 @@ def track_current_files(listings: DataFrame, uploads: DataFrame, job_folder: str
         if writes.has_merged(batch):
             return
         arrived, logged = log_batch(_shares(rows), f"{job_folder}/shares", batch)
-        verdicts = _judge_writes(uploads.join(arrived.select("upload_id").distinct(), "upload_id"), writes, batch)
+        verdicts = _assess_writes(uploads.join(arrived.select("upload_id").distinct(), "upload_id"), writes, batch)
         if not snapshot.has_merged(batch):
             snapshot.replace(batch, _add_up(snapshot.read(), _adjustments(arrived, logged, verdicts, batch)))
         writes.upsert(batch, verdicts)
@@ -54,7 +54,7 @@ def _shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def _judge_writes(sending: DataFrame, writes: KeyedTable, batch: str) -> DataFrame:
+def _assess_writes(sending: DataFrame, writes: KeyedTable, batch: str) -> DataFrame:
     """All writes with rows of the objects that ``sending`` wrote, with the batch that overtook each."""
     known = writes.read(matching=sending.select(*OBJECT_KEYS).distinct())
     rivals = materialize(

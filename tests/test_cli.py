@@ -32,6 +32,14 @@ def test_run_twice_under_a_relative_root_and_ask_from_another_catalog(forecourt,
     assert "412.0" in forecourt("sql", statement, "--parameter", "make", "Kia", *deployment())
 
 
+def test_run_in_place_with_another_dialect(forecourt, tmp_path):
+    options = ["--root", str(tmp_path / "prices"), "--database", f"cli_{uuid.uuid4().hex}", "--csv-option", "sep", ";"]
+    for run_date, price in (("2024-01-01", 100), ("2024-01-02", 200)):
+        folder = upload(tmp_path / "up", {f"{run_date}/a.csv": f"price;country;make;model\n{price};KR;Kia;GT"})
+        shown = forecourt("run-in-place", *options, "--uploads", folder, "--run-date", run_date)
+    assert "|Kia |KR     |150.0    |100.0         |50.0      |" in shown
+
+
 def test_a_query_can_be_exported(forecourt, sample_dir, tmp_path):
     forecourt("query", "price_movers_preview", "--data-dir", sample_dir, "--results-path", str(tmp_path))
     exported = next((tmp_path / "price_movers_preview").glob("*.csv")).read_text()

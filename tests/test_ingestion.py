@@ -1,19 +1,31 @@
 """From files to tables. The damaged files in here are made up for the tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from forecourt.plans.ingestion import compact_files, discover_landing, gate_uploads, quarantine_records
 from forecourt.sinks.outbox import Outbox
-from forecourt.sources.csv_files import scan_by_position
+from forecourt.sources.csv_files import LANDING_SCHEMA, scan_by_position
 from forecourt.sources.dialects import recover_records
 from forecourt.sources.tables import read_table
-from tests.builders import archive, data_files, day, frame, listing
+from forecourt.sources.uniform_csv import read_landing
+from tests.builders import archive, data_files, day, frame, listing, upload
 from tests.comparison import assert_same_rows
 
 HEADER = "make,country,price\n"
 
 
+def test_uniform_files_are_read_in_place_and_another_header_fails_loudly(spark, tmp_path):
+    bodies = {"a.csv": HEADER + "Ford,US,\n", "b/more.CSV": HEADER + '"Benz, ""M""\n",DE,70000', "notes.txt": "hello"}
+    assert_same_rows(
+        read_landing(spark, upload(tmp_path, bodies)), [("Ford", "US", None), ('Benz, "M"\n', "DE", 70000)]
+    )
+    upload(tmp_path, {"swapped.csv": "country,make,price\nDE,Audi,1"})
+    with pytest.raises(Py4JJavaError, match="swapped.csv"):
+        read_landing(spark, str(tmp_path), LANDING_SCHEMA).collect()
+
+
 def test_discovery_registers_the_table_and_picks_up_new_columns(spark, config):
     bodies = {"a.csv": HEADER + "Kia,KR,100\n" * 9 + "Kia,KR,POA\n", "notes.csv": "make,colour\nKia,red\n"}
     discover_landing(archive(spark, bodies), config, day(1))

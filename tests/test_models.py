@@ -68,7 +68,7 @@ def test_segments_for_few_distinct_points(spark, prices):
 def test_the_forecast_holds_on_a_held_out_week(spark, sample_dir, last_training_day):
     history = read_table(spark, sample_dir, "price_summary")
     score = score_forecast(forecast_prices(history, last_training_day), history)
-    assert score.n_judged > 1000 and 0.7 <= score.coverage <= 0.92
+    assert score.n_scored > 1000 and 0.7 <= score.coverage <= 0.92
     assert score.error <= score.last_level_error
 
 
