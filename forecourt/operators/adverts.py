@@ -73,6 +73,7 @@ def price_changes(listings: DataFrame) -> DataFrame:
         listings.where(F.col("listing_id").isNotNull() & is_positive_finite(price))
         .groupBy("listing_id", "uploaded_at", "upload_id")
         .agg(F.min("price").alias("price"))
+        # A slot that cannot be null adds no filter to the join below, so both its sides reuse one shuffle.
         .withColumn("slot", F.coalesce(time_slot("uploaded_at", _SLOT_SECONDS), F.lit(0)))
         .withColumn("prev_price", F.lag("price").over(in_slot))
         .where(~price.eqNullSafe(F.col("prev_price")))

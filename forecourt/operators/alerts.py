@@ -52,7 +52,7 @@ def alert_digests(
 
 
 def _deal_into_parts(lines: DataFrame, lines_per_message: int) -> DataFrame:
-    """Spread checkpointed lines by position, which is stable there and parts even identical lines."""
+    """Spread checkpointed lines by position, which is stable there and separates even identical lines."""
     per_date = lines.groupBy("run_date").agg(
         F.count("*").alias("n_alerts"), F.ceil(F.count("*") / lines_per_message).alias("n_parts")
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import GROUP_KEYS
@@ -13,7 +13,7 @@ from forecourt.operators.snapshots import usable_rows
 _MERGE_FAN_IN = 512
 
 
-def _merge_lane():
+def _merge_lane() -> Column:
     """Divides the input tasks among first-level merges, so that no task hears from all of them."""
     return F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("lane")
 
@@ -68,6 +68,7 @@ def heavy_combinations(
         listings.select(_merge_lane(), combination.alias("item"))
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Grouping by a constant gives no row, instead of an empty sketch, when there is no input.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("n_rows").alias("n_rows"))
         .select("n_rows", F.inline(top))

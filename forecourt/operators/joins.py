@@ -38,7 +38,7 @@ def lookup_join(
         rows, lookup = (_with_salt_counts(side, hot, keys) for side in (rows, lookup))
     else:
         return merge_join(rows, lookup, keys, how)
-    # The input partition parts even identical rows, and is the same when a lost task is rerun.
+    # The input partition separates even identical rows, and is the same when a lost task is rerun.
     salted = rows.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
     copies = lookup.withColumn("salt", _every_salt("n_salts")).drop("n_salts")
     return merge_join(salted, copies, [*keys, "salt"], how).drop("salt")

@@ -22,9 +22,8 @@ def monthly_batches(listings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     for month in sorted({day.replace(day=1) for day in distinct_days(listings, "uploaded_at")}):
         start = datetime.combine(month, time.min)
         end = (start + timedelta(days=31)).replace(day=1)
-        yield f"{month:%Y-%m}", listings.where(
-            (F.col("uploaded_at") >= instant(start)) & (F.col("uploaded_at") < instant(end))
-        )
+        in_month = (F.col("uploaded_at") >= instant(start)) & (F.col("uploaded_at") < instant(end))
+        yield f"{month:%Y-%m}", listings.where(in_month)
 
 
 class RunningTotals:

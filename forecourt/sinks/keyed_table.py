@@ -25,6 +25,7 @@ class Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The name of the folder that holds the write."""
         return f"{self.number:08d}-{self.kind}-{self.batch}"
 
 

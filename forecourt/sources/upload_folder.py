@@ -28,6 +28,7 @@ _INSPECTED_SCHEMA = f"{BLOCK_SCHEMA}, n_quotes bigint, cuts array<bigint>"
 _CONTENT_SCHEMA = f"{BLOCK_SCHEMA}, body binary"
 _ID_TAG = r"\.upload_(-?[0-9]+)(?=(?:\.[^./]*)?\z)"
 _MAX_NAME_CHARS = 50
+_MAX_PATH_CHARS = 750
 
 
 class UploadFolder:
@@ -136,13 +137,13 @@ class UploadFolder:
 def _restored_key() -> Column:
     """``feed/stock.csv`` of upload 7 becomes ``feed/stock.upload_7.csv``.
 
-    An object store allows keys that a file system does not. Since the id keeps names apart, parts
-    that are too long can be shortened, and empty or dot-only parts, which could lead out of the
-    folder, replaced.
+    An object store allows keys that a file system does not. Since the id keeps files apart, a name
+    or path that is too long can be shortened, and empty or dot-only names, which could lead out of
+    the folder, replaced.
     """
     key = F.translate("object_key", "\0", "_")
     ending = r"\.[A-Za-z0-9]{1,8}\z"
-    stem = F.regexp_replace(key, ending, "")
+    stem = F.right(F.regexp_replace(key, ending, ""), F.lit(_MAX_PATH_CHARS))
     stem = F.regexp_replace(stem, r"(?<![^/])\.*+(?![^/])", "_")
     stem = F.regexp_replace(stem, rf"([^/]{{{_MAX_NAME_CHARS}}})[^/]++", "$1")
     return F.concat(stem, F.lit(".upload_"), "upload_id", F.regexp_extract(key, ending, 0))

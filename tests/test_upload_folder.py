@@ -63,6 +63,7 @@ def test_bytes_that_are_not_utf8_do_not_stop_the_scan(spark, tmp_path):
 
 def test_restored_files_keep_their_ids_and_stay_inside_the_folder(spark, tmp_path):
     keys = ["feed/_stock.csv", "../../out.csv", "/abs.csv", "a.csv", "a.csv/b.csv", "𝒱" * 400 + ".csv", "n\0l.csv"]
+    keys.append("folder/" * 1000 + "last.csv")
     folder = UploadFolder(spark, str(tmp_path / "deep" / "er" / "up"))
     folder.restore(archive(spark, {key: key for key in keys}))
     files = folder.read_csv_files()
