@@ -15,9 +15,9 @@ from tests.awkward_tables import awkward_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, so that any reliance on UTC shows."""
+    """A local session that retries a failed task, in a zone where any reliance on UTC shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
