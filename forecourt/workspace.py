@@ -7,9 +7,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt import filesystem
+from forecourt.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints can use it.
@@ -43,3 +46,16 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
+
+
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
+
+    For large intermediate results this beats :func:`materialize`: readers prune columns, and the
+    shuffle files behind the table are released as soon as it is written.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, label)
+    with session_settings(spark, _RELEASE_SHUFFLE_FILES):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
