@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from forecourt.session import task_count
 from forecourt.workspace import materialize_measured
 
 ROWS_PER_TASK = 250_000
 PAIRED_ROWS_PER_TASK = 500
+PAIRS_PER_TASK = 10_000_000
 
 _SAMPLED_ROWS_PER_TASK = 25
 _MAX_HOT_KEYS = 10_000
@@ -55,6 +57,8 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if not hot:
         return left.join(right, keys, how)
     grid = [*keys, "left_salt", "right_salt"]
+    n_block_pairs = hot.agg(F.sum(F.col("n_left") * F.col("n_right"))).first()[0]
+    n_tasks = task_count(left.sparkSession, n_block_pairs * PAIRED_ROWS_PER_TASK**2, PAIRS_PER_TASK)
 
     def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -62,7 +66,7 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
             .withColumn(f"{own}_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), f"n_{own}"))
             .withColumn(f"{other}_salt", _every_salt(f"n_{other}"))
             .drop("n_left", "n_right")
-            .repartition(side.sparkSession.sparkContext.defaultParallelism, *grid)
+            .repartition(n_tasks, *grid)
         )
 
     joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left"), grid).drop(*grid[-2:])

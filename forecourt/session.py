@@ -1,5 +1,6 @@
 """Creating a Spark session, and changing its settings for a while."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
+    """Tasks for a step whose cost Spark cannot see in its rows; never fewer than the session's shuffles have."""
+    return max(math.ceil(work / work_per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and hand the session back as it was."""

@@ -27,13 +27,18 @@ _BEFORE_FIELD_QUOTE = list(b',\n"\xbf')
 _AFTER_FIELD_QUOTE = list(b',\r\n"')
 
 
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop location with a scheme."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+
+
 class Folder:
     """A folder on any file system that Arrow can reach, given as a Hadoop location with a scheme."""
 
     def __init__(self, location: str):
-        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
-        scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-        self.filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+        self.filesystem, root = locate(location)
         self.root = root.rstrip("/") + "/"
 
     def expand(self, entry: Entry, recursive: bool) -> Iterator[Entry]:
