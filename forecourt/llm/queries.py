@@ -1,11 +1,95 @@
 """The corpus operators bound to the tables of a folder. Each query is a function of ``(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.llm import recipe, web_archive
+from forecourt.llm.decontamination import find_contamination
+from forecourt.llm.embedding_dedup import link_near_duplicates
 from forecourt.llm.line_dedup import deduplicate_lines
-from forecourt.llm.tables import read_table
+from forecourt.llm.mixing import mix_sources
+from forecourt.llm.quality import fit_quality, score_quality
+from forecourt.llm.simhash import group_near_duplicates
+from forecourt.llm.substring_dedup import remove_repeated_passages
+from forecourt.llm.tables import is_held_out, read_table, training_labels
+from forecourt.llm.toxicity import fit_toxicity, score_toxicity
+from forecourt.llm.url_rules import filter_urls
+from forecourt.workspace import scratch_folder
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the listed rules or else by rules mined from them."""
+    return filter_urls(read_table(spark, data_dir, "pages"), recipe.URL_RULES)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose words are 80% those of an earlier line."""
     return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as ZIP-packaged web archives, and describe each capture as it is read back."""
+    packages = web_archive.write_packages(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
+    return web_archive.describe_captures(web_archive.read_records(web_archive.read_index(packages)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from confirmed toxic documents and unlabelled text."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_prediction(score_toxicity(docs, model), recipe.TOXIC_FROM)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all passages of 400 bytes that occur twice are cut out."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, and its group."""
+    return link_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how close the closest copy is."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
+        F.max("similarity").alias("similarity"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left").select(
+        "doc_id",
+        F.col("similarity").isNotNull().alias("contaminated"),
+        F.zeroifnull("similarity").alias("similarity"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of word triples, and its group of fingerprints chained within three bits."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by the vote of its nearest labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _with_prediction(score_quality(docs, model), recipe.GOOD_FROM)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes, beside its source's size and target."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, recipe.source_weights, recipe.MIX_RATIO, recipe.MAX_EPOCHS).usage()
+
+
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
