@@ -84,7 +84,8 @@ class Suffixes:
                 after = self._byte_after(placed, shared) <= self._byte_after(moving, shared)
                 low[searching[after]], high[searching[~after]] = middle[after] + 1, middle[~after]
             merged = np.full(len(order), -1)
-            merged[low + offsets[right] % width] = order[right]
+            # Ranks fall only after a collision. Even then the result must be a permutation, to be checked.
+            merged[np.maximum.accumulate(low) + offsets[right] % width] = order[right]
             merged[merged < 0] = order[offsets & width == 0]
             order, width = merged, 2 * width
         return order
