@@ -1,24 +1,29 @@
 """Upload notifications: which objects they announce, and whether they start a run.
 
 A delivery has ``event_id``, ``received_at`` and a JSON ``payload`` of the form
-``{"Records": [{"s3": {"bucket": {"name": ...}, "object": {"key": ...}}}]}``. Payloads are read as
-variants, so that one record of the wrong shape does not hide its neighbours and a number is never
-mistaken for a name.
+``{"Records": [{"s3": {"bucket": {"name": ...}, "object": {"key": ...}}}]}``. Records are parsed one by
+one, so that one of the wrong shape does not hide its neighbours. Of a repeated field the last one counts.
+
+Spark's JSON reader returns a number or an object as text when asked for a string. To tell true strings from
+those, an underscore is put at the start of each before parsing, field names included.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.evaluation import computed_once
 from forecourt.functions.object_keys import decode_key, is_csv_key
 
 _DELIVERY = ("event_id", "received_at")
-_END_MARK = "end of payload"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PAYLOAD_SCHEMA = "array<struct<_Records: array<string>, end_mark: string>>"
+_RECORD_SCHEMA = "_s3 struct<_bucket: struct<_name: string>, _object: struct<_key: string>>"
 
 
 def decode_upload_events(deliveries: DataFrame) -> DataFrame:
     """One row per record of each delivery. A delivery without records gives one row of nulls."""
-    records = F.posexplode_outer(_payload_part("Records", "array<variant>")).alias("record_index", "record")
+    records = F.posexplode_outer("records").alias("record_index", "record")
     return _objects(_parsed(deliveries).select(*_DELIVERY, records))
 
 
@@ -33,7 +38,7 @@ def admission_decisions(deliveries: DataFrame) -> DataFrame:
     ``decision`` is ``direct`` if it names no object (someone asked for a run), ``csv`` if it names
     a CSV file, and ``skip`` otherwise.
     """
-    first = _parsed(deliveries).select(*_DELIVERY, _payload_part("Records[0]", "variant").alias("record"))
+    first = _parsed(deliveries).select(*_DELIVERY, F.get("records", 0).alias("record"))
     key = F.col("object_key")
     decision = F.when(key.isNull() | (key == ""), "direct").when(is_csv_key(key), "csv").otherwise("skip")
     return _objects(first).withColumn("decision", decision)
@@ -45,25 +50,28 @@ def admit_uploads(deliveries: DataFrame) -> DataFrame:
 
 
 def _parsed(deliveries: DataFrame) -> DataFrame:
-    """Parse ``[payload, mark]``. Spark stops after the first JSON value; the mark shows if more text followed."""
-    marked = F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))
-    return deliveries.select(*_DELIVERY, F.try_parse_json(marked).alias("parsed"))
-
+    """Replace ``payload`` by the texts of its ``records``, null unless it is one valid JSON value.
 
-def _payload_part(path: str, data_type: str) -> Column:
-    is_valid = F.try_variant_get("parsed", "$[1]", "string") == _END_MARK
-    return F.when(is_valid, F.try_variant_get("parsed", f"$[0].{path}", data_type))
+    Spark stops after the first value, so ``[payload, mark]`` is parsed to see if more text followed. The mark is
+    the payload's own digest, which it cannot hold.
+    """
+    underscored = F.regexp_replace("payload", _JSON_STRING, '"_$1')
+    wrapped = F.concat(F.lit("["), underscored, F.lit(',{"end_mark":"'), "mark", F.lit('"}]'))
+    parsed = computed_once(F.from_json(wrapped, _PAYLOAD_SCHEMA, _STRICT_JSON)).alias("parsed")
+    records = F.when(F.get("parsed", 1)["end_mark"] == F.col("mark"), F.get("parsed", 0)["_Records"])
+    marked = deliveries.select(*_DELIVERY, "payload", F.sha2("payload", 256).alias("mark"))
+    return marked.select("*", parsed).select(*_DELIVERY, records.alias("records"))
 
 
 def _objects(records: DataFrame) -> DataFrame:
     """Replace ``record`` by ``bucket`` and ``object_key``; both are null unless both are strings."""
-    name, key = F.col("name"), F.col("key")
-    complete = (F.schema_of_variant(name) == "STRING") & (F.schema_of_variant(key) == "STRING")
-    named = F.struct(name.cast("string").alias("bucket"), decode_key(key.cast("string")).alias("object_key"))
+    marked = F.col("parsed._s3._bucket._name"), F.col("parsed._s3._object._key")
+    complete = marked[0].startswith("_") & marked[1].startswith("_")
+    name, key = (F.substr(text, F.lit(2)) for text in marked)
+    named = F.struct(name.alias("bucket"), decode_key(key).alias("object_key"))
     kept = records.drop("record").columns
     return (
-        records.withColumn("name", F.try_variant_get("record", "$.s3.bucket.name", "variant"))
-        .withColumn("key", F.try_variant_get("record", "$.s3.object.key", "variant"))
+        records.select(*kept, computed_once(F.from_json("record", _RECORD_SCHEMA, _STRICT_JSON)).alias("parsed"))
         .select(*kept, computed_once(F.when(complete, named)).alias("object"))
         .select(*kept, "object.*")
     )

@@ -18,8 +18,12 @@ def test_only_a_first_record_that_names_another_kind_of_file_is_skipped(spark):
         payload("100%.csv"): ("100%.csv", "csv"),
         payload("a.csv.gz", "b.csv"): ("a.csv.gz", "skip"),
         payload(""): ("", "direct"),
+        payload("x.txt").replace('{"s3"', '{"eventName": "a", "eventName": {"b": 1, "b": 2}, "s3"'): ("x.txt", "skip"),
+        payload('_"\\.txt').replace("Records", r"\u0052ecords"): ('_"\\.txt', "skip"),
     }
     broken = [None, "{}", payload(), payload("a.txt")[:-1], payload("a.txt") + "]", payload("a.txt").lower()]
+    trailing = [" x", ",{}", ',"end of payload"', ',{"end_mark":""}]', ',{"end_mark":null}']
+    broken += [payload("a.txt") + text for text in trailing] + [payload("a.txt").replace('"', "'")]
     cases |= dict.fromkeys(broken, (None, "direct"))
     decided = admission_decisions(deliveries(spark, cases)).select("event_id", "object_key", "decision")
     assert_same_rows(decided, [(n, *expected) for n, expected in enumerate(cases.values())])
@@ -28,5 +32,7 @@ def test_only_a_first_record_that_names_another_kind_of_file_is_skipped(spark):
 def test_a_record_of_the_wrong_shape_does_not_hide_its_neighbours(spark):
     (good,) = json.loads(payload("a.csv"))["Records"]
     numbered = {"s3": {"bucket": {"name": "main"}, "object": {"key": 7}}}
-    decoded = decode_upload_events(deliveries(spark, [json.dumps({"Records": [1, numbered, good]})]))
-    assert_same_rows(decoded.drop("event_id", "received_at"), [(0, None, None), (1, None, None), (2, "main", "a.csv")])
+    wrong = [1, None, numbered, json.dumps(good), [good], {"s3": []}]
+    decoded = decode_upload_events(deliveries(spark, [json.dumps({"Records": [*wrong, good]})]))
+    expected = [*((n, None, None) for n in range(len(wrong))), (len(wrong), "main", "a.csv")]
+    assert_same_rows(decoded.drop("event_id", "received_at"), expected)
