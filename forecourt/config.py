@@ -22,6 +22,7 @@ class JobConfig:
         database_path: Location of the database if it has to be created; by default the warehouse.
         threshold_pct: The smallest change, up or down, that raises an alert.
         subject_prefix: What every message's subject starts with, in brackets.
+        lines_per_message: Send a date's alerts in numbered parts of this many lines; by default in one message.
     """
 
     summary_path: str
@@ -34,6 +35,7 @@ class JobConfig:
     summary_table: str = "summary"
     threshold_pct: float = DEFAULT_THRESHOLD_PCT
     subject_prefix: str = DEFAULT_SUBJECT_PREFIX
+    lines_per_message: int | None = None
 
     def __post_init__(self) -> None:
         self.require("summary_path")
@@ -42,6 +44,8 @@ class JobConfig:
                 raise ValueError(f"Not a valid database or table name: {name!r}")
         if not 0 <= self.threshold_pct < math.inf:
             raise ValueError(f"threshold_pct must be a finite number, zero or more: {self.threshold_pct}")
+        if self.lines_per_message is not None and self.lines_per_message < 1:
+            raise ValueError(f"lines_per_message must be one or more: {self.lines_per_message}")
 
     @classmethod
     def under(cls, root: str, **settings: Any) -> Self:

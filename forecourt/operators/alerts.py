@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_SUBJECT_PREFIX, DEFAULT_THRESHOLD_PCT, GROUP_KEYS
@@ -14,7 +14,8 @@ SUBJECT_FORMAT = "[%s] %s change ≥ %s%% (%s affected)"
 MESSAGE_HEADING = "Significant price change:"
 LINE_FORMAT = "%s | today=%s | prev=%s | Δ%%=%s"
 
-LINES_PER_MESSAGE = 1_000_000
+# A little under the 2 GiB that one Spark value can hold.
+MAX_MESSAGE_BYTES = 2_000_000_000
 
 
 def with_alert_line(alerts: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
@@ -27,18 +28,21 @@ def alert_digests(
     alerts: DataFrame,
     threshold_pct: float = DEFAULT_THRESHOLD_PCT,
     subject_prefix: str = DEFAULT_SUBJECT_PREFIX,
-    lines_per_message: int = LINES_PER_MESSAGE,
+    lines_per_message: int | None = None,
 ) -> DataFrame:
-    """One ``subject`` and ``message`` per ``run_date`` that has alerts, with its lines sorted.
+    """One ``subject`` and ``message`` per ``run_date`` that has alerts, with all its lines sorted.
 
-    A message is a single value in a single task, so the lines are counted first. A date with more
-    than ``lines_per_message`` gets numbered parts of about that size, which together hold them all.
+    A message too long to be one value raises :class:`ValueError` before it is built. With ``lines_per_message``,
+    a date with more lines gets numbered parts instead, which in their order hold the sorted lines.
     """
-    lines, total = materialize_measured(with_alert_line(alerts).select("run_date", "line"), n_lines=F.count("*"))
-    if total["n_lines"] <= lines_per_message:
+    lines, line_bytes = with_alert_line(alerts).select("run_date", "line"), F.octet_length("line") + 1
+    if lines_per_message is None:
+        lines, total = materialize_measured(lines, n_bytes=F.zeroifnull(F.sum(line_bytes)))
+        if total["n_bytes"] > MAX_MESSAGE_BYTES:
+            _require_room(lines.groupBy("run_date").agg(F.sum(line_bytes)))
         messages, n_alerts, numbering = lines.groupBy("run_date"), F.count("*"), F.lit(None)
     else:
-        messages = _deal_into_parts(lines, lines_per_message).groupBy("run_date", "n_alerts", "n_parts", "part")
+        messages = _cut_into_parts(lines, lines_per_message).groupBy("run_date", "n_alerts", "n_parts", "part")
         n_alerts = F.col("n_alerts")
         numbering = F.when(F.col("n_parts") > 1, F.format_string("part %s of %s", "part", "n_parts"))
     threshold = number_text(F.lit(float(threshold_pct)))
@@ -51,10 +55,17 @@ def alert_digests(
     ).select("run_date", "subject", "message")
 
 
-def _deal_into_parts(lines: DataFrame, lines_per_message: int) -> DataFrame:
-    """Spread checkpointed lines by position, which is stable there and separates even identical lines."""
-    per_date = lines.groupBy("run_date").agg(
-        F.count("*").alias("n_alerts"), F.ceil(F.count("*") / lines_per_message).alias("n_parts")
-    )
-    placed = lines.withColumn("position", F.monotonically_increasing_id()).join(F.broadcast(per_date), "run_date")
-    return placed.withColumn("part", F.pmod(F.xxhash64("position"), F.col("n_parts")) + 1)
+def _require_room(bytes_per_date: DataFrame) -> None:
+    for run_date, n_bytes in bytes_per_date.collect():
+        if n_bytes > MAX_MESSAGE_BYTES:
+            raise ValueError(
+                f"The alerts of {run_date} take {n_bytes} bytes, too many for one message. "
+                "Raise the threshold, set lines_per_message, or read the alerts as rows."
+            )
+
+
+def _cut_into_parts(lines: DataFrame, lines_per_message: int) -> DataFrame:
+    on_date = Window.partitionBy("run_date")
+    n_alerts, line_no = F.count("*").over(on_date), F.row_number().over(on_date.orderBy("line"))
+    n_parts, part = (F.ceil(count / lines_per_message) for count in (n_alerts, line_no))
+    return lines.withColumns({"n_alerts": n_alerts, "n_parts": n_parts, "part": part})

@@ -12,6 +12,7 @@ from forecourt import filesystem
 from forecourt.config import JobConfig
 from forecourt.functions.times import date_array
 from forecourt.sinks.parquet import empty_frame, read_or_empty, write_partitioned
+from forecourt.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class Outbox:
     """A Parquet table partitioned by ``run_date`` and ``kind``, from which another system delivers.
 
     A withdrawn entry is overwritten by a row without a subject, so that one write can replace some
-    dates and withdraw others. Without an outbox location, subjects are only logged.
+    dates and withdraw others. Every message is also logged, which is all that happens without a location.
     """
 
     def __init__(self, spark: SparkSession, config: JobConfig):
@@ -50,7 +51,7 @@ class Outbox:
             digests = digests.join(reruns, "run_date", "full")
         self._replace(digests.select("subject", "message", "run_date", F.lit(TREND).alias("kind")))
 
-    def record_failure(self, kind: str, run_date: date, error: Exception) -> None:
+    def record_failure(self, kind: str, run_date: date, error: Exception | str) -> None:
         """Store a notice with the error's text. Later digests leave it in place."""
         values = {
             "subject": f"[{self.subject_prefix}] {_NOTICE_TITLES[kind]}",
@@ -77,8 +78,10 @@ class Outbox:
         return {date.fromisoformat(name.partition("=")[2]) for name in folders if name.startswith("run_date=")}
 
     def _replace(self, entries: DataFrame) -> None:
+        level = logging.INFO if self.location else logging.WARNING
         if self.location:
+            entries = materialize(entries) if log.isEnabledFor(level) else entries
             write_partitioned(entries, self.location, ["run_date", "kind"], mode="overwrite")
-            return
-        for entry in entries.select("subject").toLocalIterator():
-            log.warning("No outbox is configured for: %s", entry.subject)
+        if log.isEnabledFor(level):
+            for entry in entries.dropna(subset="subject").toLocalIterator():
+                log.log(level, "%s\n%s", entry.subject, entry.message)

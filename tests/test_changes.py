@@ -75,7 +75,29 @@ def test_no_alerts_give_no_message(changes):
     assert alert_digests(significant_changes(changes, 60).withColumn("run_date", F.lit(day(5)))).isEmpty()
 
 
-def test_an_oversized_message_is_split_without_losing_lines(spark):
+def many_alerts(spark, n_alerts):
+    numbers = dict.fromkeys(("avg_price", "prev_avg_price", "pct_change"), F.lit(1.0))
+    keys = {"make": F.col("id").cast("string"), "country": F.lit("DE"), "run_date": F.lit(day(1))}
+    return spark.range(n_alerts).withColumns(keys | numbers)
+
+
+def test_over_a_million_alerts_are_still_one_sorted_message(spark):
+    (digest,) = alert_digests(many_alerts(spark, 1_000_001)).collect()
+    assert digest.subject == "[Price Trend] 2024-01-01 change ≥ 10.0% (1000001 affected)"
+    _, *lines = digest.message.split("\n")
+    assert len(lines) == 1_000_001 and lines == sorted(lines)
+
+
+def test_a_message_that_cannot_fit_raises_unless_parts_are_asked_for(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.operators.alerts.MAX_MESSAGE_BYTES", 500)
+    with pytest.raises(ValueError, match="too many for one message"):
+        alert_digests(many_alerts(spark, 25))
+    parts = alert_digests(many_alerts(spark, 25), lines_per_message=10).orderBy("subject").collect()
+    lines = [line for part in parts for line in part.message.split("\n")[1:]]
+    assert len(parts) == 3 and len(lines) == 25 and lines == sorted(lines)
+
+
+def test_a_message_is_split_on_request_without_losing_lines(spark):
     rows = [("Velora", "DE", 2.0, 1.0, 100.0, when) for when in [day(1)] * 200 + [day(2)] * 3]
     ddl = "make string, country string, avg_price double, prev_avg_price double, pct_change double, run_date date"
     *parts, small = alert_digests(frame(spark, rows, ddl), lines_per_message=50).orderBy("subject").collect()
