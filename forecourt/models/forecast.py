@@ -1,9 +1,9 @@
 """Forecasts of each group's average, with ranges calibrated on the recent past.
 
 A cumulative average moves like a random walk, so the forecast is the last level, carried on at its
-recent pace only where nearly all recent steps went the same way. A range is the series' own typical
-step times a factor for the horizon. The factors are split-conformal: the same forecast is made from
-earlier origins inside the training data, and each factor is the quantile of its scaled errors.
+recent pace only where most recent steps went the same way. A range is the series' own typical step
+times a factor for the horizon. The same forecast is also made from earlier origins inside the training
+data. Its errors there decide what counts as a trend, and their scaled quantiles are the factors.
 """
 
 import math
@@ -20,9 +20,9 @@ from forecourt.workspace import materialize
 
 _CALIBRATION_ORIGINS = 2
 _SCALE_DAYS = 45
-_TREND_DAYS = 16
-_TREND_MIN_STEPS = 10
-_TREND_AGREEMENT = 0.7
+
+# Candidate rules: the days looked back on, and how one-sided their steps must be. The first never sees a trend.
+_TREND_RULES = ((7, 1.0), *((n_days, agreement) for n_days in (7, 14, 28) for agreement in (0.5, 0.75)))
 
 # In units of log price: a step counts up to the cap, and every series is given one typical step.
 _STEP_CAP = 0.1
@@ -46,6 +46,7 @@ def forecast_prices(
     """For each series and each of the next days: ``forecast_price``, its range, and the ``last_price`` seen."""
     origins = [last_training_day - timedelta(horizon_days * back) for back in range(_CALIBRATION_ORIGINS + 1)]
     fits = materialize(_fit(summary.where(F.col("ingest_date") <= last_training_day), origins, horizon_days))
+    fits = fits.withColumn("drift", F.col("drifts")[_best_rule(fits)])
     factors = _calibrate(fits, horizon_days, coverage)
     margin = F.col("scale") * F.lit(factors)[F.col("horizon") - 1]
     return (
@@ -76,8 +77,6 @@ def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFra
     """What was known of each series at each origin, and the ``outcomes`` on the days after it."""
     age, log_price = F.col("age"), F.col("log_price")
     scale_step = F.when(age.between(0, _SCALE_DAYS - 1), F.abs(clamp(F.col("step"), _STEP_CAP)))
-    trend_step = F.when(age.between(0, _TREND_DAYS - 1), clamp(F.col("step"), _TREND_STEP_CAP))
-    is_trend = (F.count(trend_step) >= _TREND_MIN_STEPS) & (F.abs(F.avg(F.signum(trend_step))) > _TREND_AGREEMENT)
     outcomes = (F.max(F.when(age == -horizon, log_price)) for horizon in range(1, horizon_days + 1))
     return (
         price_levels(training)
@@ -88,7 +87,7 @@ def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFra
         .groupBy(*GROUP_KEYS, "origin")
         .agg(
             F.min_by(log_price, F.when(age >= 0, age)).alias("last_log"),
-            F.when(is_trend, F.avg(trend_step)).otherwise(0).alias("drift"),
+            F.array(*(_drift(*rule) for rule in _TREND_RULES)).alias("drifts"),
             ((F.zeroifnull(F.sum(scale_step)) + _PRIOR_STEP) / (F.count(scale_step) + 1)).alias("scale"),
             F.array(*outcomes).alias("outcomes"),
         )
@@ -96,16 +95,29 @@ def _fit(training: DataFrame, origins: list[date], horizon_days: int) -> DataFra
     )
 
 
+def _drift(n_days: int, agreement: float) -> Column:
+    step = F.when(F.col("age").between(0, n_days - 1), clamp(F.col("step"), _TREND_STEP_CAP))
+    is_trend = (2 * F.count(step) > n_days) & (F.abs(F.avg(F.signum(step))) > agreement)
+    return F.when(is_trend, F.avg(step)).otherwise(0)
+
+
+def _known_outcomes(fits: DataFrame) -> DataFrame:
+    """One row per earlier forecast whose ``outcome`` lies in the training data."""
+    outcomes = fits.select("*", F.posexplode("outcomes").alias("position", "outcome")).dropna(subset=["outcome"])
+    return outcomes.withColumn("horizon", F.col("position") + 1)
+
+
+def _best_rule(fits: DataFrame) -> int:
+    """The number of the trend rule with the least error from the earlier origins."""
+    tried = _known_outcomes(fits).select("*", F.posexplode("drifts").alias("rule", "drift"))
+    errors = tried.groupBy("rule").agg(F.round(F.avg(F.abs(F.col("outcome") - _expected())), 9).alias("error"))
+    return min(((row.error, row.rule) for row in errors.collect()), default=(0, 0))[1]
+
+
 def _calibrate(fits: DataFrame, horizon_days: int, coverage: float) -> list[float]:
     """The factor for each horizon. One that has no outcomes gets that of a random walk."""
     scaled_error = F.abs(F.col("outcome") - _expected()) / F.col("scale")
-    quantiles = (
-        fits.select("*", F.posexplode("outcomes").alias("position", "outcome"))
-        .dropna(subset=["outcome"])
-        .withColumn("horizon", F.col("position") + 1)
-        .groupBy("horizon")
-        .agg(F.percentile_approx(scaled_error, coverage, 1000))
-    )
+    quantiles = _known_outcomes(fits).groupBy("horizon").agg(F.percentile_approx(scaled_error, coverage, 1000))
     measured = dict(quantiles.collect())
     return [max(measured.get(horizon, 2 * math.sqrt(horizon)), 1e-6) for horizon in range(1, horizon_days + 1)]
 
