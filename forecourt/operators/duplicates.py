@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import without_byte_order_mark
 from forecourt.functions.object_keys import is_csv_key
-from forecourt.operators.joins import lookup_join
-from forecourt.workspace import materialize
+from forecourt.operators.joins import PAIRS_PER_TASK, lookup_join, merge_join
+from forecourt.session import task_count
+from forecourt.workspace import materialize, materialize_measured
 
 _TIERS_PER_FREQUENCY = 256
 _ROWS_PER_BLOCK = 1000
+_ADVERTS_PER_PACK = 10_000
 
 
 def copied_files(files: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def similar_uploads(listings: DataFrame, min_similarity: float = 0.8, min_advert
     stocks = uploads.where(F.col("upload_id") == F.col("stock"))
     shared = materialize(_shared_adverts(contents, stocks))
 
-    near = _measure(_candidates(shared, min_similarity), shared).where(F.col("similarity") >= min_similarity)
+    near = _similar_pairs(_candidates(shared, min_similarity), shared, min_similarity)
     equal = stocks.where(F.col("n_copies") > 1).select("stock", "stock", "size", F.lit(1.0)).toDF(*near.columns)
     return _upload_pairs(near.unionByName(equal), uploads)
 
@@ -107,15 +109,32 @@ def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _measure(candidates: DataFrame, shared: DataFrame) -> DataFrame:
-    """Count each pair's common adverts with joins, so that no set has to fit in a row."""
-    a, b = (shared.select(F.col("stock").alias(name), "listing_id") for name in ("stock_a", "stock_b"))
+def _similar_pairs(candidates: DataFrame, shared: DataFrame, min_similarity: float) -> DataFrame:
+    """Count each pair's common adverts by intersecting arrays, and keep the pairs that are similar enough.
+
+    So that no set has to fit in a row, both stocks are hashed into as many packs as the larger one needs. A stock
+    is packed for its own size and for that of its largest possible partner, which is mostly the same.
+    """
+
+    def pack_bits(size: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(size / _ADVERTS_PER_PACK)), F.lit(0))
+
+    size, n_packs = F.col("size"), F.pow(F.lit(2), "bits").cast("long")
+    packs = (
+        shared.withColumn("bits", F.explode(F.sequence(pack_bits(size), pack_bits(size / min_similarity + 1))))
+        .groupBy("stock", "bits", F.pmod(F.xxhash64("listing_id"), n_packs))
+        .agg(F.collect_list("listing_id"))
+    )
+    paired = candidates.withColumn("bits", pack_bits(F.greatest("size_a", "size_b")))
+    paired = paired.withColumn("pack", F.explode(F.sequence(F.lit(0), n_packs - 1)))
+    for side in "ab":
+        keys = [f"stock_{side}", "bits", "pack"]
+        paired = merge_join(paired, packs.toDF(*keys, f"adverts_{side}"), keys)
     return (
-        lookup_join(a, candidates, ["stock_a"])
-        .join(b, ["stock_b", "listing_id"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("n_shared"))
+        paired.groupBy(*candidates.columns)
+        .agg(F.sum(F.size(F.array_intersect("adverts_a", "adverts_b"))).alias("n_shared"))
         .select("stock_a", "stock_b", "n_shared", _jaccard(F.col("n_shared")).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
 
 
@@ -124,11 +143,11 @@ def _upload_pairs(stock_pairs: DataFrame, uploads: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("upload_id"), _n_blocks("n_copies"))
     blocks = uploads.groupBy("stock", block).agg(F.collect_list("upload_id"))
     a, b = (blocks.toDF(f"stock_{side}", f"block_{side}", f"ids_{side}") for side in "ab")
-    n_tasks = uploads.sparkSession.sparkContext.defaultParallelism
+    n_pairs = F.zeroifnull(F.sum(F.size("ids_a") * F.size("ids_b")))
+    block_pairs, work = materialize_measured(stock_pairs.join(a, "stock_a").join(b, "stock_b"), n_pairs=n_pairs)
+    n_tasks = task_count(uploads.sparkSession, work["n_pairs"], PAIRS_PER_TASK)
     return (
-        stock_pairs.join(a, "stock_a")
-        .join(b, "stock_b")
-        .repartition(n_tasks, "stock_a", "block_a", "stock_b", "block_b")
+        block_pairs.repartition(n_tasks, "stock_a", "block_a", "stock_b", "block_b")
         .withColumn("id_a", F.explode("ids_a"))
         .withColumn("id_b", F.explode("ids_b"))
         .where((F.col("stock_a") != F.col("stock_b")) | (F.col("id_a") < F.col("id_b")))

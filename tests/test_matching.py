@@ -62,6 +62,7 @@ def test_spelling_clusters_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize("min_similarity", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, monkeypatch, min_similarity):
     monkeypatch.setattr(duplicates, "_ROWS_PER_BLOCK", 4)
+    monkeypatch.setattr(duplicates, "_ADVERTS_PER_PACK", 3)
     rng, everywhere = random.Random(0), -1
     stocks = [rng.sample(range(300), size) for size in (3, 4, 5, 9, 20, 60)]
     sets = [{everywhere, *(a for a in rng.choice(stocks) if rng.random() < 0.9)} for _ in range(80)]
