@@ -1,33 +1,41 @@
 """Replaying the alert rule over a whole history of snapshots."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_THRESHOLD_PCT, GROUP_KEYS
 from forecourt.functions.prices import alert_cutoff, unrounded_change
 from forecourt.operators.calendar import stored_dates, with_calendar
 from forecourt.operators.changes import significant_changes, with_pct_change
-from forecourt.operators.joins import has_crowded_key, merge_join, pairing_join
+from forecourt.operators.joins import has_crowded_key, pairing_join
 from forecourt.workspace import materialize
 
 CANDIDATE_THRESHOLDS = (1, 2, 5, 10, 15, 20, 30, 50)
 
 
-def _alerting_pairs(summary: DataFrame, threshold_pct: float) -> DataFrame:
+def _alerting_pairs(summary: DataFrame, threshold_pct: float, stored_days: list[date] | None = None) -> DataFrame:
     """A group's prices on consecutive stored dates that alert, with the ``copies`` that each stands for.
 
-    Normally this is one plain join. If some group is stored very often on a date, copies of a row
-    are counted first, so that they are compared once, and the remaining pairs are spread.
+    Normally this is one scan and one shuffle. If some group is stored very often on a date, copies of
+    a row are counted first, so that they are compared once, and the remaining pairs are spread.
     """
     rows = summary.select(*GROUP_KEYS, "ingest_date", "avg_price").dropna()
-    crowded = has_crowded_key(rows, [*GROUP_KEYS, "ingest_date"])
-    prices = materialize(_count_copies(rows)) if crowded else rows.withColumn("copies", F.lit(1))
-    later = with_calendar(prices, stored_dates(summary), "prev_day")
-    earlier = prices.toDF(*GROUP_KEYS, "prev_day", "prev_avg_price", "prev_copies")
-    keys = [*GROUP_KEYS, "prev_day"]
-    pairs = pairing_join(later, earlier, keys) if crowded else merge_join(later, earlier, keys)
+    calendar = stored_dates(summary, stored_days)
+    if has_crowded_key(rows, [*GROUP_KEYS, "ingest_date"]):
+        prices = materialize(_count_copies(rows))
+        earlier = prices.toDF(*GROUP_KEYS, "prev_day", "prev_avg_price", "prev_copies")
+        pairs = pairing_join(with_calendar(prices, calendar, "prev_day"), earlier, [*GROUP_KEYS, "prev_day"])
+    else:
+        in_group = Window.partitionBy(F.xxhash64(*GROUP_KEYS), *GROUP_KEYS).orderBy("date_no")
+        pairs = (
+            with_calendar(rows, calendar, "prev_day", "date_no")
+            .withColumn("earlier", F.collect_list("avg_price").over(in_group.rangeBetween(-1, -1)))
+            .withColumn("prev_avg_price", F.explode("earlier"))
+            .withColumns({"copies": F.lit(1), "prev_copies": F.lit(1)})
+        )
     return significant_changes(pairs, threshold_pct)
 
 
@@ -41,9 +49,14 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def replay_alerts(summary: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
-    """Every alert that a run on each stored date would have raised, once per pair of stored rows."""
-    alerts = with_pct_change(_alerting_pairs(summary, threshold_pct))
+def replay_alerts(
+    summary: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT, stored_days: list[date] | None = None
+) -> DataFrame:
+    """Every alert that a run on each stored date would have raised, once per pair of stored rows.
+
+    A caller that knows the summary's ``stored_days`` saves a scan by passing them.
+    """
+    alerts = with_pct_change(_alerting_pairs(summary, threshold_pct, stored_days))
     for copies in ("copies", "prev_copies"):
         alerts = alerts.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
     return alerts.select("ingest_date", "prev_day", *GROUP_KEYS, "avg_price", "prev_avg_price", "pct_change")

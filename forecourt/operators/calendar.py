@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import day_of
+from forecourt.functions.times import date_array, day_of
 
 
 def distinct_days(frame: DataFrame, column: str) -> list[date]:
@@ -17,13 +17,15 @@ def distinct_days(frame: DataFrame, column: str) -> list[date]:
     return sorted(row.day for row in frame.select(day_of(column).alias("day")).distinct().collect())
 
 
-def stored_dates(summary: DataFrame) -> DataFrame:
-    """The summary's distinct dates.
+def stored_dates(summary: DataFrame, known: list[date] | None = None) -> DataFrame:
+    """The summary's distinct dates, which takes a scan of it unless they are ``known``.
 
     Each ``ingest_date`` comes with its ``date_no`` from 0, the stored dates around it (``prev_day``,
     ``next_day``), the ``last_day`` of all, and the sorted array ``all_days``.
     """
     days = summary.select("ingest_date").distinct().agg(F.sort_array(F.collect_list("ingest_date")).alias("all_days"))
+    if known:
+        days = summary.sparkSession.range(1, numPartitions=1).select(F.sort_array(date_array(known)).alias("all_days"))
     return days.select("all_days", F.posexplode("all_days").alias("date_no", "ingest_date")).withColumns(
         {
             "prev_day": F.get("all_days", F.col("date_no") - 1),

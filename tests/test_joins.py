@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import joins
+from forecourt.operators.backtest import replay_alerts
+from forecourt.operators.calendar import distinct_days
 from forecourt.operators.ranking import with_rank
 from forecourt.queries import alerting, alerting_sql
 from forecourt.session import session_settings
+from forecourt.sources.tables import read_table
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 
@@ -69,3 +72,9 @@ def test_ranks_run_through_all_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         ranked = with_rank(rows, "rank", F.desc("score"), "id").collect()
     assert [row.rank for row in sorted(ranked, key=lambda row: (-row.score, row.id))] == list(range(1, 1001))
+
+
+def test_replaying_known_dates_scans_and_shuffles_the_history_once(spark, sample_dir):
+    history = read_table(spark, sample_dir, "price_summary")
+    plan = physical_plan(replay_alerts(history, stored_days=distinct_days(history, "ingest_date")))
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (1, 1)
