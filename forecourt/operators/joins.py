@@ -17,7 +17,6 @@ PAIRS_PER_TASK = 10_000_000
 _SAMPLED_ROWS_PER_TASK = 25
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
-_STREAM_SALTS = 32
 _VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -34,9 +33,7 @@ def lookup_join(
     lookup, size = materialize_measured(lookup, n_bytes=F.sum(_row_bytes(lookup)))
     if (size["n_bytes"] or 0) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        rows, lookup = (side.withColumn("n_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
-    elif hot := _hot_keys(keys, ROWS_PER_TASK, n_salts=skewed_like or rows):
+    if hot := _hot_keys(keys, ROWS_PER_TASK, n_salts=skewed_like or rows):
         rows, lookup = (_with_salt_counts(side, hot, keys) for side in (rows, lookup))
     else:
         return merge_join(rows, lookup, keys, how)

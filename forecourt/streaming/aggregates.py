@@ -1,4 +1,4 @@
-"""Streaming jobs that are a single stateful aggregation. Each returns its stored table."""
+"""Streaming jobs that keep running aggregates. Each returns its stored table."""
 
 from datetime import date, timedelta
 
@@ -10,8 +10,12 @@ from forecourt.functions.times import day_of
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.series import price_levels
 from forecourt.operators.snapshots import previous_date, usable_rows
+from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.sources.notifications import admission_decisions
-from forecourt.streaming.runner import store_aggregate
+from forecourt.streaming.runner import catch_up, store_aggregate
+from forecourt.workspace import materialize
+
+_VERDICT_SCHEMA = "upload_id bigint, n_matched bigint, n_high bigint, n_low bigint, suspect boolean"
 
 
 def track_daily_prices(listings: DataFrame, job_folder: str, late_after_hours: int = 24) -> DataFrame:
@@ -43,18 +47,24 @@ def track_admissions(deliveries: DataFrame, job_folder: str) -> DataFrame:
 def screen_uploads(
     listings: DataFrame, summary: DataFrame, job_folder: str, factor: float = 4.0, min_rows: int = 5
 ) -> DataFrame:
-    """Flag uploads in which most prices are over ``factor`` times off the latest snapshot: a wrong unit."""
+    """Flag uploads in which most prices are over ``factor`` times off the latest snapshot: a wrong unit.
+
+    The snapshot is joined batch by batch, so if it is too large to broadcast only that batch's hot groups are salted.
+    """
+    table = KeyedTable(listings.sparkSession, f"{job_folder}/table", _VERDICT_SCHEMA, ["upload_id"])
     latest = summary.where(F.col("ingest_date") == F.lit(previous_date(summary, date.max)))
     price, level = F.col("price"), F.col("avg_price")
+    tests = {"n_matched": F.lit(True), "n_high": price > factor * level, "n_low": factor * price < level}
     mostly_off = 2 * (F.col("n_high") + F.col("n_low")) > F.col("n_matched")
-    verdicts = (
-        lookup_join(usable_rows(listings), price_levels(latest).drop("ingest_date"), GROUP_KEYS)
-        .groupBy("upload_id")
-        .agg(
-            F.count("*").alias("n_matched"),
-            F.count_if(price > factor * level).alias("n_high"),
-            F.count_if(factor * price < level).alias("n_low"),
-        )
-        .withColumn("suspect", (F.col("n_matched") >= min_rows) & mostly_off)
-    )
-    return store_aggregate(verdicts, ["upload_id"], job_folder)
+
+    def merge(rows: DataFrame, batch: str) -> None:
+        if table.has_merged(batch):
+            return
+        matched = lookup_join(usable_rows(rows), price_levels(latest).drop("ingest_date"), GROUP_KEYS)
+        added = materialize(matched.groupBy("upload_id").agg(*(F.count_if(tests[name]).alias(name) for name in tests)))
+        known = table.read(matching=added.select("upload_id")).drop("suspect")
+        counts = added.unionByName(known).groupBy("upload_id").agg(*(F.sum(name).alias(name) for name in tests))
+        table.upsert(batch, counts.withColumn("suspect", (F.col("n_matched") >= min_rows) & mostly_off))
+
+    catch_up(listings, job_folder, merge)
+    return table.read()

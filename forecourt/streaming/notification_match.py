@@ -1,11 +1,13 @@
 """Matching writes with their notifications as both arrive."""
 
-from datetime import datetime, timedelta
+import math
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import instant
+from forecourt.functions.times import day_of
+from forecourt.operators.calendar import distinct_days
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.write_log import MATCH_WITHIN_SECONDS, OBJECT_KEYS, match_notifications
 from forecourt.sinks.keyed_table import KeyedTable
@@ -23,18 +25,17 @@ def track_matches(
 
     Spark's outer join of two streams needs watermarks, which drop late rows and hold unmatched ones
     back. Here both streams go into one stored log, and each batch matches anew just the writes that
-    it can affect: those of its own objects, within reach of its own times.
+    it can affect: those of its own objects, within reach of its own days. The log is split by day, so
+    one very late row costs a few days of it.
     """
     table = KeyedTable(uploads.sparkSession, f"{job_folder}/table", SCHEMA, ["upload_id"])
 
     def merge(entries: DataFrame, batch: str) -> None:
         if table.has_merged(batch):
             return
-        arrived, logged = log_batch(entries, f"{job_folder}/log", batch)
-        span = arrived.agg(F.min("at").cast("string"), F.max("at").cast("string")).first()
-        if span[0] is not None:
-            first, last = map(datetime.fromisoformat, span)
-            table.upsert(batch, _match_again(arrived, logged, first, last, within_seconds))
+        arrived, logged = log_batch(entries.withColumn("day", day_of("at")), f"{job_folder}/log", batch, "day")
+        if days := distinct_days(arrived, "day"):
+            table.upsert(batch, _match_again(arrived, logged, days, within_seconds))
 
     written = uploads.select(*OBJECT_KEYS, F.col("uploaded_at").alias("at"), "upload_id")
     announced = announced_objects(deliveries).withColumnRenamed("received_at", "at")
@@ -42,13 +43,15 @@ def track_matches(
     return table.read()
 
 
-def _match_again(
-    arrived: DataFrame, logged: DataFrame, first: datetime, last: datetime, within_seconds: int
-) -> DataFrame:
-    """Match the writes that entries from ``first`` to ``last`` can affect. The time filter skips old files."""
-    reach = timedelta(seconds=within_seconds)
-    in_reach = logged.drop("batch").where(F.col("at").between(instant(first - reach), instant(last + reach)))
+def _match_again(arrived: DataFrame, logged: DataFrame, days: list[date], within_seconds: int) -> DataFrame:
+    """Match the writes that entries on ``days`` can affect, against all announcements that can be theirs."""
+    reach = math.ceil(timedelta(seconds=within_seconds) / timedelta(days=1))
+    in_reach = logged.drop("batch").where(_is_near(days, reach, reach))
     nearby = materialize(lookup_join(in_reach, arrived.select(*OBJECT_KEYS).distinct(), OBJECT_KEYS, "left_semi"))
-    writes = nearby.where(F.col("upload_id").isNotNull() & (F.col("at") <= instant(last))).drop("event_id")
-    announcements = nearby.where(F.col("event_id").isNotNull()).withColumnRenamed("at", "received_at")
+    writes = nearby.where(F.col("upload_id").isNotNull() & _is_near(days, reach, 0)).drop("event_id", "day")
+    announcements = nearby.where(F.col("event_id").isNotNull()).withColumnRenamed("at", "received_at").drop("day")
     return match_notifications(writes.withColumnRenamed("at", "uploaded_at"), announcements, within_seconds)
+
+
+def _is_near(days: list[date], before: int, after: int) -> Column:
+    return F.col("day").isin({day + timedelta(shift) for day in days for shift in range(-before, after + 1)})

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt.session import session_settings
 from forecourt.sinks.keyed_table import KeyedTable
-from forecourt.sinks.parquet import read_or_empty
+from forecourt.sinks.parquet import read_or_empty, write_partitioned
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -53,10 +53,16 @@ def store_aggregate(aggregate: DataFrame, keys: list[str], job_folder: str) -> D
     return table.read()
 
 
-def log_batch(rows: DataFrame, location: str, batch: str) -> tuple[DataFrame, DataFrame]:
-    """Store a batch as one partition of a log; return it as read back, and the whole log with ``batch``."""
+def log_batch(rows: DataFrame, location: str, batch: str, split_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store a batch as one partition of a log; return it as read back, and the whole log with ``batch``.
+
+    A filter on the column ``split_by`` opens only the files that it names.
+    """
     partition = f"{location}/batch={batch}"
-    rows.write.mode("overwrite").parquet(partition)
+    if split_by:
+        write_partitioned(rows, partition, [split_by], mode="overwrite")
+    else:
+        rows.write.mode("overwrite").parquet(partition)
     log_schema = StructType([*rows.schema, StructField("batch", StringType())])
     spark = rows.sparkSession
     return read_or_empty(spark, partition, rows.schema), read_or_empty(spark, location, log_schema)
