@@ -3,12 +3,13 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ from forecourt.streaming.snapshot_refresh import refresh_on_arrival
 
 Query = Callable[..., DataFrame]
 
+_OPTION_TYPES = {float: float, int | None: int}
+
 
 def ready_made_queries() -> dict[str, Query]:
     """The public functions in :mod:`forecourt.queries` that need just ``(spark, data_dir)``, by name."""
@@ -69,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, deployment, folder)
     run.add_argument("--discover-schema", action="store_true", help="find columns and types from the files")
+    run.add_argument("--payload", help="the upload notification, as JSON; one for a file other than CSV is skipped")
 
     in_place = add("run-in-place", _run_in_place, deployment, folder)
     in_place.add_argument("--schema", help="all the files' columns, like 'make string, ...'; by default inferred")
@@ -103,7 +107,7 @@ def _deployment_options() -> argparse.ArgumentParser:
     group = parser.add_argument_group("deployment")
     group.add_argument("--root", help="keep everything without a path of its own in subfolders of this one")
     for setting in fields(JobConfig):
-        group.add_argument("--" + setting.name.replace("_", "-"), type=float if setting.type is float else str)
+        group.add_argument("--" + setting.name.replace("_", "-"), type=_OPTION_TYPES.get(setting.type, str))
     return parser
 
 
@@ -113,11 +117,16 @@ def _config(arguments: argparse.Namespace) -> JobConfig:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Read all uploaded files, store the day's snapshot, compare it and alert."""
+    """Bring the landing table up to date, store the day's snapshot, compare it and alert."""
     schema = None if arguments.discover_schema else LANDING_SCHEMA
     run_date = arguments.run_date or date.today()
-    run = snapshot_job.run_from_folder(spark, arguments.uploads, _config(arguments), run_date, schema)
-    run.alerts().show(truncate=False)
+    config = _config(arguments)
+    reply = snapshot_job.handle_notification(spark, arguments.payload, arguments.uploads, config, run_date, schema)
+    if reply.run:
+        reply.run.alerts().show(truncate=False)
+        if config.results_path:
+            export_result(reply.run.alerts(), config.results_path, f"alerts_{run_date:%Y%m%d}")
+    print(json.dumps({"status": reply.status, "bucket": reply.bucket, "key": reply.key}))
 
 
 def _run_in_place(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -154,8 +163,10 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Leave each group once on dates where it is stored several times."""
-    maintenance.repair_repeats(SummaryTable(spark, _config(arguments))).show(truncate=False)
+    """Leave each group once on dates where it is stored several times, and keep the report as a result."""
+    config = _config(arguments)
+    results_path, name = config.require("results_path"), f"repair_{datetime.now():%Y%m%d_%H%M%S}"
+    print(export_result(maintenance.repair_repeats(SummaryTable(spark, config)), results_path, name))
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,16 +10,6 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def lower_case(text: Column) -> Column:
-    """Unicode lower case, without a locale.
-
-    Spark's own ``lower`` spends several seconds loading collation tables the first time an executor
-    calls it, which is more than the few headers and makes that are folded here take altogether.
-    """
-    folded = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
-    return F.when(text.isNotNull(), folded)
-
-
 def clean_key(text: Column) -> Column:
     """Unify Unicode form (NFKC), white space and case. An empty result becomes null.
 

@@ -5,16 +5,24 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from forecourt.config import GROUP_KEYS
+from forecourt.functions.csv_text import typed_value
 from forecourt.functions.prices import finite_or_null, is_positive_finite
 from forecourt.functions.text import clean_key
 from forecourt.functions.times import day_of, month_of
 
 
 def average_by(listings: DataFrame, keys: Sequence[str] = GROUP_KEYS, value: str = "price") -> DataFrame:
-    """The mean non-null ``value`` per group. Nothing is cleaned, and null keys form groups too."""
-    return listings.groupBy(*keys).agg(F.avg(value).cast("double").alias("avg_price"))
+    """The mean non-null ``value`` per group. Nothing is cleaned, and null keys form groups too.
+
+    If the column is text, a value that is not a plain number, such as ``POA``, counts as null.
+    """
+    number = F.col(value)
+    if isinstance(listings.select(value).schema[0].dataType, StringType):
+        number = typed_value(number, DoubleType())
+    return listings.groupBy(*keys).agg(F.avg(number).cast("double").alias("avg_price"))
 
 
 def daily_snapshot(

@@ -5,10 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt import filesystem
 from forecourt.config import JobConfig
-from forecourt.plans.ingestion import attach_landing, landing_location
 from forecourt.sinks.catalog import default_database
+from forecourt.sinks.landing import LandingTable
 from forecourt.sinks.results import export_result, read_result
 from forecourt.sinks.summary import SummaryTable
 
@@ -17,9 +16,7 @@ def attach_tables(spark: SparkSession, config: JobConfig) -> None:
     """Make what earlier runs stored queryable in a session whose catalog does not know it."""
     SummaryTable(spark, config)
     if config.landing_path and not spark.catalog.tableExists(config.landing_name):
-        location = landing_location(config)
-        if filesystem.has_files(spark, location):
-            attach_landing(spark, config, location, spark.read.parquet(location).schema)
+        LandingTable(spark, config).attach()
 
 
 def run_statement(

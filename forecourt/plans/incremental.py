@@ -32,9 +32,13 @@ class RunningTotals:
     def __init__(self, spark: SparkSession, location: str):
         self._table = KeyedTable(spark, location, TOTALS_SCHEMA, GROUP_KEYS)
 
+    def has_merged(self, batch: str) -> bool:
+        """Tell whether a batch of this name is already in the totals."""
+        return self._table.has_merged(batch)
+
     def merge(self, batch: str, listings: DataFrame) -> bool:
         """Add a batch to the stored totals. One that is already in them is skipped, and False returned."""
-        if self._table.has_merged(batch):
+        if self.has_merged(batch):
             return False
         rows = listings.select(
             *GROUP_KEYS,

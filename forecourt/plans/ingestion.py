@@ -1,7 +1,6 @@
 """Jobs that turn uploaded files into tables and keep bad input out of them."""
 
 import logging
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,16 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from forecourt import filesystem
-from forecourt.config import GROUP_KEYS, JobConfig
+from forecourt.config import JobConfig
 from forecourt.functions.times import day_of
 from forecourt.operators.calendar import distinct_days
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.quality import assess_uploads
 from forecourt.sinks.catalog import ensure_database, register_table
-from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
-from forecourt.sinks.parquet import outcome_location, read_or_empty, write_partitioned, write_two_ways
-from forecourt.sources.csv_files import LANDING_SCHEMA, files_lacking, scan_by_name, scan_by_position, validate_records
-from forecourt.sources.schema_discovery import profile_columns, schema_from_profile
+from forecourt.sinks.parquet import read_or_empty, write_partitioned, write_two_ways
+from forecourt.sources.csv_files import (
+    LANDING_SCHEMA,
+    REFUSAL_COLUMNS,
+    files_lacking,
+    scan_by_name,
+    scan_by_position,
+    validate_records,
+)
 from forecourt.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -36,21 +40,16 @@ class Outcome(NamedTuple):
     accepted_location: str
 
 
-def landing_location(config: JobConfig) -> str:
-    """Where the landing table's files lie, beside the report of refused files."""
-    return outcome_location(config.require("landing_path"), "loaded")
-
-
 def load_files(files: DataFrame, location: str, schema: StructType = LANDING_SCHEMA) -> Outcome:
-    """Store the records of all CSV files in typed form, and a report of those with another header."""
+    """Store the records of all CSV files in typed form, and a report of those missing or with another header."""
     refusals = Observation()
-    scanned = scan_by_position(files, schema).observe(refusals, F.count("refused_header").alias("n_refused"))
-    loaded, refused = write_two_ways(scanned, location, F.col("refused_header").isNull(), ("loaded", "refused"))
+    scanned = scan_by_position(files, schema).observe(refusals, F.count("reason").alias("n_refused"))
+    loaded, refused = write_two_ways(scanned, location, F.col("reason").isNull(), ("loaded", "refused"))
     if refusals.get["n_refused"]:
-        log.warning("Refused CSV files whose header does not start with %s: see %s", ",".join(schema.names), refused)
+        log.warning("CSV files are missing, or their header does not start with %s: see %s", schema.names, refused)
     spark = files.sparkSession
-    report = read_or_empty(spark, refused, scanned.select("upload_id", "object_key", "refused_header").schema)
-    return Outcome(read_or_empty(spark, loaded, scanned.drop("refused_header").schema), report.distinct(), loaded)
+    report = read_or_empty(spark, refused, scanned.select("upload_id", "object_key", *REFUSAL_COLUMNS).schema)
+    return Outcome(read_or_empty(spark, loaded, scanned.drop(*REFUSAL_COLUMNS).schema), report.distinct(), loaded)
 
 
 def attach_landing(
@@ -66,27 +65,6 @@ def attach_landing(
     register_table(spark, config.landing_name, location, schema, **options)
 
 
-def register_landing(files: DataFrame, config: JobConfig, schema: StructType = LANDING_SCHEMA) -> Outcome:
-    """Read the files with a declared schema and make their records the landing table."""
-    landed = load_files(files, config.require("landing_path"), schema)
-    attach_landing(files.sparkSession, config, landed.accepted_location, landed.accepted.schema)
-    return landed
-
-
-def discover_landing(files: DataFrame, config: JobConfig, run_date: date) -> DataFrame:
-    """Make the files the landing table under a schema found from their text, and return its profile.
-
-    Running it again picks up new files and columns. A failure leaves a notice in the outbox.
-    """
-    spark, location = files.sparkSession, landing_location(config)
-    with Outbox(spark, config).reporting_failure(DISCOVERY_ERROR, run_date):
-        profile = materialize(profile_columns(files))
-        schema = schema_from_profile(profile) or LANDING_SCHEMA
-        scan_by_name(files, schema, required=GROUP_KEYS).write.mode("overwrite").parquet(location)
-        attach_landing(spark, config, location, schema)
-    return profile
-
-
 def quarantine_records(files: DataFrame, location: str) -> Outcome:
     """Store the good records as a clean table, and rejected files and records with their reason."""
     assessed = validate_records(files)

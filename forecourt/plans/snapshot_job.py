@@ -1,6 +1,7 @@
 """The main job: store the day's snapshot, compare it with the previous one, and alert."""
 
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,12 +15,14 @@ from forecourt.operators.alerts import alert_digests
 from forecourt.operators.backtest import replay_alerts
 from forecourt.operators.changes import alerts_between, compare_dates, is_significant
 from forecourt.operators.cumulative import RunSchedule, cumulative_snapshots
-from forecourt.operators.snapshots import average_by, previous_date
-from forecourt.plans.ingestion import attach_landing, discover_landing, register_landing
+from forecourt.operators.snapshots import average_by
+from forecourt.plans.discovery import KnownColumns
+from forecourt.plans.ingestion import attach_landing
+from forecourt.sinks.landing import LandingTable
 from forecourt.sinks.outbox import DISCOVERY_ERROR, SUMMARY_ERROR, Outbox
 from forecourt.sinks.summary import SummaryTable
 from forecourt.sources.csv_files import LANDING_SCHEMA
-from forecourt.sources.notifications import admit_uploads
+from forecourt.sources.notifications import admission_decisions, admit_uploads
 from forecourt.sources.uniform_csv import reader_options
 from forecourt.sources.upload_folder import UploadFolder
 
@@ -45,6 +48,37 @@ class Run:
         return alerts_between(self.summary.read(), self.run_date, self.earlier_day, self.threshold_pct)
 
 
+@dataclass(frozen=True)
+class Reply:
+    """The answer to a notification: ``skipped``, or ``ok`` with the object that it named and the finished run."""
+
+    status: str
+    bucket: str | None = None
+    key: str | None = None
+    run: Run | None = None
+
+
+def handle_notification(
+    spark: SparkSession,
+    payload: str | None,
+    upload_folder: str,
+    config: JobConfig,
+    run_date: date,
+    schema: StructType | None = LANDING_SCHEMA,
+) -> Reply:
+    """The entry point for upload notifications: run over the whole folder, whichever file was named.
+
+    Only a first record that names a file other than CSV is skipped. No payload, or a damaged one, asks for a run.
+    """
+    delivery = spark.sql("SELECT 0 AS event_id, NULL AS received_at, string(:payload) AS payload", {"payload": payload})
+    notified = admission_decisions(delivery).first()
+    if notified.decision == "skip":
+        log.info("Skipped %s, which is not a CSV file", notified.object_key)
+        return Reply("skipped")
+    run = run_from_folder(spark, upload_folder, config, run_date, schema)
+    return Reply("ok", notified.bucket, notified.object_key, run)
+
+
 def run_from_folder(
     spark: SparkSession,
     upload_folder: str,
@@ -54,15 +88,35 @@ def run_from_folder(
 ) -> Run:
     """The whole job, from the CSV files to the alert.
 
-    All files are read anew, so replaced and deleted ones take effect. With ``schema=None`` the columns
-    are discovered and bound by name; otherwise files with another header are refused and reported.
+    Only new and rewritten files are parsed, and replaced and deleted ones lose their rows. Files whose header
+    does not fit ``schema`` are refused and reported. With ``schema=None`` this is :func:`run_with_discovery`.
     """
+    if schema is None:
+        return run_with_discovery(spark, upload_folder, config, run_date, KnownColumns(spark, config))
     with Outbox(spark, config).reporting_failure(DISCOVERY_ERROR, run_date):
-        files = UploadFolder(spark, upload_folder).read_csv_files()
-        if schema is None:
-            discover_landing(files, config, run_date)
-        else:
-            register_landing(files, config, schema)
+        LandingTable(spark, config).sync(UploadFolder(spark, upload_folder), run_date, schema)
+    return run_once(spark, config, run_date)
+
+
+def run_with_discovery(
+    spark: SparkSession, upload_folder: str, config: JobConfig, run_date: date, columns: KnownColumns
+) -> Run:
+    """The whole job with no declared schema: the ``columns`` are discovered first, and fields bind to them by name.
+
+    If discovery fails, a notice says why and the run goes on with the columns known before. If none are
+    known, there is no landing table and the run fails without storing a snapshot.
+    """
+    outbox, folder = Outbox(spark, config), UploadFolder(spark, upload_folder)
+    with outbox.reporting_failure(DISCOVERY_ERROR, run_date):
+        listing = folder.list_csv_files()
+    with suppress(Exception), outbox.reporting_failure(DISCOVERY_ERROR, run_date):
+        columns.discover(folder, listing)
+    if not (schema := columns.schema(run_date)):
+        raise LookupError(f"The landing table {config.landing_name} has no known columns")
+    with outbox.reporting_failure(SUMMARY_ERROR, run_date):
+        LandingTable(spark, config).sync(folder, run_date, schema, by_name=True, listing=listing)
+        if "price" not in schema.names:
+            raise LookupError(f"The landing table {config.landing_name} has no price")
     return run_once(spark, config, run_date)
 
 
@@ -118,13 +172,14 @@ def send_digest(summary: DataFrame, config: JobConfig, run_date: date, earlier_d
     _record(alerts.withColumn("run_date", F.lit(run_date)), config, [run_date])
 
 
-def send_digests(summary: DataFrame, config: JobConfig, run_dates: list[date]) -> None:
-    """Do what :func:`send_digest` does for many dates in one pass, each against the date stored before it."""
+def send_digests(summary: DataFrame, config: JobConfig, run_dates: list[date], stored_days: list[date]) -> None:
+    """Do what :func:`send_digest` does for many dates in one pass, each against the stored day before it."""
     if not run_dates:
         return
     first, last = min(run_dates), max(run_dates)
-    needed = summary.where(F.col("ingest_date").between(previous_date(summary, first) or first, last))
-    alerts = replay_alerts(needed, config.threshold_pct).withColumnRenamed("ingest_date", "run_date")
+    start = max((day for day in stored_days if day < first), default=first)
+    needed = summary.where(F.col("ingest_date").between(start, last))
+    alerts = replay_alerts(needed, config.threshold_pct, stored_days).withColumnRenamed("ingest_date", "run_date")
     _record(alerts.where(F.array_contains(date_array(run_dates), F.col("run_date"))), config, run_dates)
 
 
@@ -141,10 +196,10 @@ def run_for_notifications(deliveries: DataFrame, listings: DataFrame, config: Jo
     if schedule.days:
         with Outbox(spark, config).reporting_failure(SUMMARY_ERROR, schedule.days[-1]):
             summary.replace_dates(cumulative_snapshots(listings, schedule))
-            send_digests(summary.read(), config, schedule.days)
+            send_digests(summary.read(), config, schedule.days, summary.dates())
     return summary
 
 
 def _record(alerts: DataFrame, config: JobConfig, run_dates: list[date]) -> None:
-    digests = alert_digests(alerts, config.threshold_pct, config.subject_prefix)
+    digests = alert_digests(alerts, config.threshold_pct, config.subject_prefix, config.lines_per_message)
     Outbox(alerts.sparkSession, config).record_digests(digests, run_dates)

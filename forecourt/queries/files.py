@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.duplicates import copied_files
-from forecourt.plans import ingestion
+from forecourt.plans import discovery, ingestion
 from forecourt.queries.scenario import RUN_DATE, scratch_deployment
 from forecourt.sources.dialects import recover_records
 from forecourt.sources.tables import read_table
@@ -21,7 +21,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the files as the landing table, and return the columns and types found in them."""
-    return ingestion.discover_landing(read_table(spark, data_dir, "upload_files"), scratch_deployment(spark), RUN_DATE)
+    return discovery.discover_landing(read_table(spark, data_dir, "upload_files"), scratch_deployment(spark), RUN_DATE)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

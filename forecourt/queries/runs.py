@@ -100,7 +100,7 @@ def alert_outbox(
     """The outbox after every date has alerted, and the later dates have been rerun with another threshold."""
     config, history = scratch_deployment(spark), read_table(spark, data_dir, "price_summary")
     run_dates = distinct_days(history, "ingest_date")
-    snapshot_job.send_digests(history, config, run_dates)
+    snapshot_job.send_digests(history, config, run_dates, run_dates)
     reruns = [day for day in run_dates if day > rerun_after]
-    snapshot_job.send_digests(history, replace(config, threshold_pct=rerun_threshold_pct), reruns)
+    snapshot_job.send_digests(history, replace(config, threshold_pct=rerun_threshold_pct), reruns, run_dates)
     return Outbox(spark, config).read().select("run_date", "kind", "subject")

@@ -4,8 +4,9 @@ Names and locations reach SQL only as parameters. Locations are qualified first,
 would take a relative one to lie in the warehouse.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -27,11 +28,32 @@ def register_table(
     spark: SparkSession, name: str, location: str, schema: StructType | None, source: str = "parquet", **options: str
 ) -> None:
     """Point an external table at files, replacing its earlier definition but no data."""
+    _forget_table(spark, name)
+    spark.catalog.createTable(name, path=filesystem.qualified(spark, location), source=source, schema=schema, **options)
+
+
+def register_partitioned_table(
+    spark: SparkSession, name: str, location: str, schema: StructType, column: str, partitions: Sequence[str]
+) -> None:
+    """Like :func:`register_table`, for some ``partitions`` of a Parquet folder, named like identifiers."""
+    if not all(map(str.isidentifier, (column, *partitions))):
+        raise ValueError(f"Not valid partitions of {name}")
+    _forget_table(spark, name)
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
+        f"USING parquet PARTITIONED BY ({column}) LOCATION :location",
+        args={"name": name, "location": filesystem.qualified(spark, location)},
+    )
+    for values in batched(partitions, 1_000):
+        listed = " ".join(f"PARTITION ({column} = '{value}')" for value in values)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {listed}", args={"name": name})
+
+
+def _forget_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; replacing it could lose data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=filesystem.qualified(spark, location), source=source, schema=schema, **options)
 
 
 @contextmanager

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import filesystem
 from forecourt.session import session_settings
 
-_ROUTED = "rows"
-
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -37,21 +35,18 @@ def write_partitioned(frame: DataFrame, location: str, partition_by: Sequence[st
         writer.option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
-def outcome_location(location: str, name: str) -> str:
-    """Where :func:`write_two_ways` puts the table called ``name``."""
-    return f"{location}/{_ROUTED}/outcome={name}"
-
-
 def write_two_ways(frame: DataFrame, location: str, good: Column, names: tuple[str, str]) -> tuple[str, str]:
     """Store the ``good`` rows in one table and all others in a second; return the two locations.
 
-    Both come out of a single pass and a single commit, so every row is in exactly one of them. They
-    replace the two tables of an earlier call, and nothing else at ``location``.
+    Both come out of a single pass, so every row is in exactly one of them. They replace the two tables of
+    an earlier call, and nothing else at ``location``, only once all rows are written.
     """
-    routed = frame.withColumn("outcome", F.when(good, names[0]).otherwise(names[1]))
-    writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(f"{location}/{_ROUTED}")
-    first, second = (outcome_location(location, name) for name in names)
-    for table in (first, second):
-        filesystem.make_folder(frame.sparkSession, table)
+    routed, written = frame.withColumn("outcome", F.when(good, names[0]).otherwise(names[1])), Observation()
+    counted = routed.observe(written, *(F.count_if(F.col("outcome") == name).alias(name) for name in names))
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("outcome").parquet(f"{location}/rows")
+    first, second = (f"{location}/rows/outcome={name}" for name in names)
+    for name, table in zip(names, (first, second)):
+        if not written.get[name]:
+            empty_frame(frame.sparkSession, frame.schema).write.mode("overwrite").parquet(table)
     return first, second

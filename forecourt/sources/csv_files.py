@@ -14,12 +14,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from forecourt.functions.csv_text import PLAIN_NUMBER, first_record, split_fields, split_records, typed_value, unquote
 from forecourt.functions.evaluation import computed_once
 from forecourt.functions.object_keys import is_csv_key
-from forecourt.functions.text import lower_case
 
 LANDING_SCHEMA = StructType(
     [StructField("make", StringType()), StructField("country", StringType()), StructField("price", DoubleType())]
 )
 
+REFUSAL_COLUMNS = ("reason", "refused_header")
+
 
 def with_header(files: DataFrame, fold_case: bool = False) -> DataFrame:
     """Add ``header``, the names in each file's first record; null for a file without records."""
@@ -27,7 +28,7 @@ def with_header(files: DataFrame, fold_case: bool = False) -> DataFrame:
     names = F.transform(split_fields(F.col("header")), unquote)
     headed = files.withColumn("header", computed_once(first))
     if fold_case:
-        headed = headed.withColumn("header", lower_case(F.col("header")))
+        headed = headed.withColumn("header", F.lower("header"))
     return headed.withColumn("header", names)
 
 
@@ -71,19 +72,31 @@ def select_typed(records: DataFrame, kept: Sequence[str], schema: StructType, po
 
 
 def scan_by_position(files: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:
-    """Read the leading fields of all CSV files as ``schema``, one row per record.
+    """Read the leading fields of all CSV files as ``schema``, with each record's file and the refusals."""
+    return scan_with_refusals(files, schema, kept=("upload_id", "object_key", "uploaded_at"))
+
+
+def scan_with_refusals(
+    files: DataFrame, schema: StructType, kept: Sequence[str], required: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per record of all CSV files, with the columns ``kept`` of its file and those of ``schema``.
 
-    A file whose header does not begin with the schema's names is not misread: it gives a single
-    row whose ``refused_header`` holds the header found. That column is null for ordinary records.
+    Headers must begin with the schema's names; or, if ``required`` names are given, hold those in any order
+    and case. Another file is not misread: it gives a single row whose ``reason`` is ``header``, with the
+    ``refused_header``. For a file without a body the reason is ``missing``. It is null for records.
     """
-    fits = header_starts_with(schema.names)
-    assessed = with_header(files.where(is_csv_key(F.col("object_key")))).withColumn(
-        "refused_header", F.when(~fits, F.array_join("header", ","))
+    csv_files = with_header(files.where(is_csv_key(F.col("object_key"))), fold_case=required is not None)
+    if required is None:
+        fits, positions = header_starts_with(schema.names), F.lit(list(range(len(schema))))
+    else:
+        fits, positions = header_names_all(required), F.transform(F.lit(schema.names), position_in_header)
+    reason = F.when(F.col("body").isNull(), "missing").when(F.col("header").isNotNull() & ~fits, "header")
+    assessed = csv_files.withColumns(
+        {"reason": reason, "refused_header": F.when(~fits, F.array_join("header", ",")), "positions": positions}
     )
-    refused = F.col("refused_header").isNotNull()
+    refused = F.col("reason").isNotNull()
     records = explode_records(assessed, ~refused).where(refused | (F.col("record_no") > 0))
-    kept = ("upload_id", "object_key", "uploaded_at", "refused_header")
-    return select_typed(records, kept, schema, [F.lit(i) for i in range(len(schema))])
+    return select_typed(records, (*kept, *REFUSAL_COLUMNS), schema, [F.col("positions")[i] for i in range(len(schema))])
 
 
 def scan_by_name(files: DataFrame, schema: StructType, required: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:

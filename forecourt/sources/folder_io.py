@@ -1,30 +1,31 @@
 """The file access behind :mod:`forecourt.sources.upload_folder`. Everything here runs inside tasks."""
 
+import json
 import re
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import UTC
 from typing import Any
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from forecourt.sources.csv_blocks import summarize_range, with_header
+
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Entry = dict[str, Any]
 
+# A file with this ending holds, as JSON, the upload id and key of the file that it is named after.
+LABEL_ENDING = ".upload-label"
+
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
-_HEADER = re.compile(rb'(?:\xef\xbb\xbf)?+(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")*+\n')
-
-# What can stand beside a quote that belongs to the CSV syntax; 0xBF ends a byte-order mark.
-_BEFORE_FIELD_QUOTE = list(b',\n"\xbf')
-_AFTER_FIELD_QUOTE = list(b',\r\n"')
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -41,75 +42,73 @@ class Folder:
         self.filesystem, root = locate(location)
         self.root = root.rstrip("/") + "/"
 
-    def expand(self, entry: Entry, recursive: bool) -> Iterator[Entry]:
-        """Replace a subfolder by what it holds. A file stands for itself."""
-        if not entry["is_folder"]:
-            yield entry
-            return
-        selector = fs.FileSelector((self.root + entry["object_key"]).rstrip("/"), recursive=recursive)
-        for info in self.filesystem.get_file_info(selector):
-            key = info.path.removeprefix(self.root)
-            if info.is_file:
-                written = info.mtime.astimezone(UTC).replace(tzinfo=None)
-                yield {"object_key": key, "is_folder": False, "size_bytes": info.size, "uploaded_at": written}
-            elif info.type == fs.FileType.Directory and not recursive:
-                yield {"object_key": key, "is_folder": True}
+    def expand(self, folder: Entry, max_folders: int) -> Iterator[Entry]:
+        """List a folder level by level. Subfolders beyond ``max_folders`` are handed back, for other tasks."""
+        waiting = deque([folder["path"]])
+        for _ in range(max_folders):
+            if not waiting:
+                break
+            infos = self.filesystem.get_file_info(fs.FileSelector((self.root + waiting.popleft()).rstrip("/")))
+            labels = {info.path for info in infos if info.is_file and info.path.endswith(LABEL_ENDING)}
+            for info in infos:
+                path, label = info.path.removeprefix(self.root), info.path + LABEL_ENDING
+                if info.type == fs.FileType.Directory:
+                    waiting.append(path)
+                elif info.is_file and info.path not in labels:
+                    named = json.loads(self._content(label)) if label in labels else {}
+                    yield named | _status(info) | {"path": path, "is_folder": False}
+        yield from ({"path": path, "is_folder": True} for path in waiting)
+
+    def look_again(self, file: Entry) -> Iterator[Entry]:
+        """Bring a file's size and time up to date. One that is gone has no bytes."""
+        info = self.filesystem.get_file_info(self.root + file["path"])
+        yield file | (_status(info) if info.is_file else {"size_bytes": 0})
 
     def inspect(self, block: Entry) -> Iterator[Entry]:
-        """Count a byte range's quotes, and find its first line start after an even and an odd number.
-
-        A quote with plain text on both sides, as in ``17" rims``, neither opens nor closes a field.
-        """
-        start, stop = block["start"], block["stop"]
+        """Sum up the quoting of a byte range."""
         with self._open_unchanged(block) as file:
-            before = file.read_at(1, start - 1) if start else b"\n"
-            padded = np.frombuffer(before + file.read_at(stop - start + 1, start) + b"\n", np.uint8)
-        data = padded[1 : stop - start + 1]
-        quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-        at_edge = np.isin(padded[quotes], _BEFORE_FIELD_QUOTE) | np.isin(padded[quotes + 2], _AFTER_FIELD_QUOTE)
-        quotes = quotes[at_edge]
-        parity = np.searchsorted(quotes, line_feeds) % 2
-        line_starts = [line_feeds[parity == wanted] + start + 1 for wanted in (0, 1)]
-        cuts = [int(starts[0]) if starts.size else None for starts in line_starts]
-        yield block | {"n_quotes": quotes.size, "cuts": cuts}
+            yield block | summarize_range(file, block["start"], block["stop"])
 
     def read(self, block: Entry) -> Iterator[Entry]:
-        """Read a whole file as it is now, or a block of its records with the header put in front."""
-        start, stop = block["start"], block["stop"]
-        if stop - start == block["size_bytes"]:
-            with self.filesystem.open_input_file(self.root + block["object_key"]) as file:
-                body = file.read()
-        else:
+        """Read a whole file as it is now, with no body if it is gone; or a block of its records under its header."""
+        if block["stop"] - block["start"] < block["size_bytes"]:
             with self._open_unchanged(block) as file:
-                body = (_header_line(file) if start else b"") + file.read_at(stop - start, start)
-        yield block | {"body": body}
+                yield block | {"body": with_header(file, block["start"], block["stop"])}
+            return
+        try:
+            yield block | {"body": self._content(self.root + block["path"])}
+        except FileNotFoundError:
+            yield block
 
     def write(self, file: Entry) -> Iterator[Entry]:
-        """Store a file under its final name only once it is whole, so a retried task does no harm."""
-        target = self.root + file["object_key"]
-        parent = target.rpartition("/")[0]
-        unfinished = f"{parent}/{uuid.uuid4().hex}.unfinished"
-        self.filesystem.create_dir(parent)
+        """Store a file, and its label if it has one."""
+        target = self.root + file["path"]
+        self.filesystem.create_dir(target.rpartition("/")[0])
+        if file["label"]:
+            self._write_whole(target + LABEL_ENDING, file["label"].encode())
+        self._write_whole(target, file["body"])
+        yield {"path": file["path"]}
+
+    def _write_whole(self, target: str, content: bytes) -> None:
+        """A file gets its name only once it is whole, so a retried task does no harm."""
+        unfinished = f"{target.rpartition('/')[0]}/{uuid.uuid4().hex}.unfinished"
         with self.filesystem.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(file["body"])
+            stream.write(content)
         self.filesystem.move(unfinished, target)
-        yield {"object_key": file["object_key"]}
+
+    def _content(self, path: str) -> bytes:
+        with self.filesystem.open_input_file(path) as file:
+            return file.read()
 
     def _open_unchanged(self, block: Entry) -> pa.NativeFile:
-        file = self.filesystem.open_input_file(self.root + block["object_key"])
-        if file.size() != block["size_bytes"]:
-            file.close()
-            raise OSError(f"{block['object_key']} was written again while it was being read in blocks")
-        return file
-
-
-def _header_line(file: pa.NativeFile) -> bytes:
-    length = 4096
-    while not (header := _HEADER.match(file.read_at(length, 0))):
-        if length >= file.size():
-            raise ValueError("The header of a large CSV file has no end")
-        length *= 4
-    return header.group()
+        (now,) = self.look_again(block)
+        if now != block:
+            raise OSError(f"{block['object_key']} was written again or deleted while it was being read in blocks")
+        return self.filesystem.open_input_file(self.root + block["path"])
+
+
+def _status(info: fs.FileInfo) -> Entry:
+    return {"size_bytes": info.size, "uploaded_at": info.mtime.astimezone(UTC).replace(tzinfo=None)}
 
 
 def folder_task(location: str, method: Callable[..., Iterator[Entry]], schema: pa.Schema, **options: Any) -> Callable:

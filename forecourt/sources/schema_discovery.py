@@ -1,33 +1,38 @@
 """Finding the columns and types of uploaded files whose headers drift."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.csv_text import PLAIN_NUMBER, unquote
-from forecourt.sources.csv_files import explode_records, named_csv_files, position_in_header
+from forecourt.sources.csv_files import LANDING_SCHEMA, explode_records, named_csv_files, position_in_header
 
 MAX_COLUMNS = 10_000
 
+COUNTS_SCHEMA = "column_name string, n_files bigint, n_values bigint, n_numeric bigint, any_double boolean, width int"
+
 _LONG_DIGITS = 18
 _TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType()}
 
 
-def profile_columns(files: DataFrame) -> DataFrame:
-    """One row per column named by any CSV file that has a make and a country, with its type.
+def count_values(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Count every value under every name of the CSV files that have a make and a country.
 
-    Every value of every file is looked at. A column is numeric if at least nine in ten of its
-    values are, so a few prices like ``POA`` do not turn it into text.
+    There is one row per name and value of the columns ``per``, with the ``width`` of the narrowest header with it.
     """
+    continued = F.col("continued") if "continued" in files.columns else F.lit(False)
+    width = F.when(~continued, F.size("header")).alias("width")
     first_places = F.transform(
         F.array_distinct("header"),
         lambda name: F.struct(name.alias("column_name"), position_in_header(name).alias("at")),
     )
     cells = (
-        explode_records(named_csv_files(files, GROUP_KEYS).select("body", first_places.alias("columns")))
-        .select("record_no", "fields", F.inline_outer("columns"))
-        .select("column_name", "record_no", unquote(F.get("fields", F.col("at"))).alias("text"))
+        explode_records(named_csv_files(files, GROUP_KEYS).select(*per, "body", width, first_places.alias("columns")))
+        .select(*per, "width", "record_no", "fields", F.inline_outer("columns"))
+        .withColumn("text", unquote(F.get("fields", F.col("at"))))
     )
     text = F.col("text")
     needs_double = text.contains(".") | (F.length(F.ltrim(text, F.lit("-"))) > _LONG_DIGITS)
@@ -36,24 +41,40 @@ def profile_columns(files: DataFrame) -> DataFrame:
         .when(text.rlike(PLAIN_NUMBER), F.when(needs_double, "double").otherwise("bigint"))
         .when(text != "", "string")
     )
-    counts = (
-        cells.select("column_name", kind.alias("kind"))
-        .groupBy("column_name")
+    return (
+        cells.withColumns({"kind": kind, "width": F.when(F.col("record_no") == 0, F.col("width"))})
+        .groupBy(*per, "column_name")
         .agg(
-            F.count_if(F.col("kind") == "name").alias("n_files"),
+            F.count("width").alias("n_files"),
             F.count_if(F.col("kind") != "name").alias("n_values"),
             F.count_if(F.col("kind").isin("double", "bigint")).alias("n_numeric"),
             F.bool_or(F.col("kind") == "double").alias("any_double"),
+            F.min("width").alias("width"),
         )
     )
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """The profile: one row per column, with its ``data_type``.
+
+    A column is numeric if at least nine in ten of its values are, so a few prices like ``POA`` do not turn
+    it into text.
+    """
+    sums = (F.sum(name).alias(name) for name in ("n_files", "n_values", "n_numeric"))
+    extremes = F.max("any_double").alias("any_double"), F.min("width").alias("width")
+    totals = counts.groupBy("column_name").agg(*sums, *extremes)
     textual = (F.col("n_values") == 0) | (F.col("n_numeric") * 10 < F.col("n_values") * 9)
     data_type = F.when(textual, "string").when(F.col("any_double"), "double").otherwise("bigint")
-    return counts.select("column_name", data_type.alias("data_type"), "n_files", "n_values", "n_numeric")
+    return totals.withColumn("data_type", data_type).drop("any_double")
 
 
-def schema_from_profile(profile: DataFrame) -> StructType:
-    """The table schema for a profile, most common columns first."""
-    columns = profile.orderBy(F.desc("n_files"), "column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The uploaded files name more than {MAX_COLUMNS} columns, too many for one table")
+def table_schema(profile: DataFrame) -> StructType:
+    """The table schema for a profile, most common columns first.
+
+    A table has room for :data:`MAX_COLUMNS`. A header that is wider by itself is a file whose line ends were
+    not recognised, so the names that only such headers have get no column.
+    """
+    is_core = F.col("column_name").isin(LANDING_SCHEMA.names)
+    fitting = profile.where(is_core | (F.col("width") <= MAX_COLUMNS))
+    columns = fitting.orderBy(~is_core, F.desc("n_files"), "column_name").take(MAX_COLUMNS)
     return StructType([StructField(column.column_name, _TYPES[column.data_type]) for column in columns])

@@ -6,8 +6,11 @@ names and sizes, so here the listing is a DataFrame and tasks fetch the bytes. P
 :mod:`forecourt.sources.csv_files`.
 """
 
+import math
 from collections.abc import Callable
-from typing import Any
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,130 +23,180 @@ from forecourt.sources.folder_io import Folder, folder_task
 from forecourt.workspace import materialize_measured
 
 DEFAULT_BLOCK_BYTES = 16 << 20
+DEFAULT_TASK_BYTES = 128 << 20
+FOLDERS_PER_TASK = 1_000
 
-ENTRY_SCHEMA = "object_key string, is_folder boolean, size_bytes bigint, uploaded_at timestamp_ntz"
-BLOCK_SCHEMA = "object_key string, uploaded_at timestamp_ntz, size_bytes bigint, start bigint, stop bigint"
+FILE_SCHEMA = "path string, upload_id bigint, object_key string, size_bytes bigint, uploaded_at timestamp_ntz"
 
-_INSPECTED_SCHEMA = f"{BLOCK_SCHEMA}, n_quotes bigint, cuts array<bigint>"
-_CONTENT_SCHEMA = f"{BLOCK_SCHEMA}, body binary"
+_OPENING_COST_BYTES = 64 << 10
 _ID_TAG = r"\.upload_(-?[0-9]+)(?=(?:\.[^./]*)?\z)"
-_MAX_NAME_CHARS = 50
+_MAX_NAME_CHARS = 48
 _MAX_PATH_CHARS = 750
 
 
+@dataclass(frozen=True)
+class Listing:
+    """Some ``files``, fixed so that a retried task sees the same ones, with the size of the ``largest``.
+
+    ``cost_bytes`` is their total size plus an allowance for opening each, so it is zero only without files.
+    """
+
+    files: DataFrame
+    cost_bytes: int
+    largest: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        """Fix and measure rows that have at least the columns of :data:`FILE_SCHEMA`."""
+        fixed, sizes = materialize_measured(files, **_size_metrics())
+        return cls(fixed, **sizes)
+
+
+def reading_cost() -> Column:
+    """A listed file's part of :attr:`Listing.cost_bytes`."""
+    return F.col("size_bytes") + _OPENING_COST_BYTES
+
+
+def share_of_path(n_shares: int) -> Column:
+    """Which of ``n_shares`` a file falls to. Shares are ranges of one hash, so finer ones nest in coarser ones."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("path"), 33) * n_shares, 31)
+
+
 class UploadFolder:
     """An upload folder, seen as rows of ``upload_id``, ``object_key``, ``uploaded_at`` and ``body``.
 
-    The id is the one in a restored file's name, and otherwise a hash of the key and time of writing.
+    Files laid out from an archive keep their id and key. For others the key is the path, and the id a hash of
+    that and the time of writing.
 
     A file over ``block_bytes`` comes as several rows, each a comma-separated text with the file's
-    header, so one huge upload is read by many tasks. Pass ``None`` to get exactly one row per file,
-    for jobs that number records, compare contents or detect dialects.
+    header, so one huge upload is read by many tasks; all but the first are marked as ``continued``. Pass ``None``
+    to get exactly one row per file, for jobs that number records, compare contents or detect dialects. Each task
+    reads about ``task_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, block_bytes: int | None = DEFAULT_BLOCK_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        block_bytes: int | None = DEFAULT_BLOCK_BYTES,
+        task_bytes: int = DEFAULT_TASK_BYTES,
+    ):
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self.block_bytes = block_bytes
-
-    def list_files(self) -> DataFrame:
-        """Every file, at any depth and under any name, with its size and time of writing.
-
-        The work is dealt out anew below the root and below each feed, so a dominant feed is
-        listed by as many tasks as it has subfolders.
-        """
-        entries = self.spark.sql("SELECT '' AS object_key, true AS is_folder")
-        entries = self._in_tasks(entries, Folder.expand, ENTRY_SCHEMA, recursive=False)
-        for recursive in (False, True):
-            dealt_out = self._spread(entries, "object_key")
-            entries = self._in_tasks(dealt_out, Folder.expand, ENTRY_SCHEMA, recursive=recursive)
-        return entries.drop("is_folder")
+        self.task_bytes = task_bytes
+
+    def list_csv_files(self) -> Listing:
+        """Every CSV file, at any depth and under any name. Folders that a task leaves over are dealt out anew."""
+        schema = StructType.fromDDL(f"{FILE_SCHEMA}, is_folder boolean")
+        tagged_id = F.regexp_extract("path", _ID_TAG, 1).try_cast("long")
+        names = {
+            "upload_id": F.coalesce("upload_id", tagged_id, F.xxhash64("path", "uploaded_at")),
+            "object_key": F.coalesce("object_key", F.regexp_replace("path", _ID_TAG, "")),
+        }
+        folders, levels, cost_bytes, largest = self.spark.sql("SELECT '' AS path"), [], 0, 0
+        while True:
+            entries, found = materialize_measured(
+                self._in_tasks(folders, Folder.expand, schema, max_folders=FOLDERS_PER_TASK)
+                .withColumns(names)
+                .where(F.col("is_folder") | is_csv_key(F.col("object_key"))),
+                n_folders=F.count_if("is_folder"),
+                **_size_metrics(),
+            )
+            levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
+            cost_bytes, largest = cost_bytes + found["cost_bytes"], max(largest, found["largest"])
+            if not found["n_folders"]:
+                return Listing(reduce(lambda a, b: a.union(b), levels), cost_bytes, largest)
+            n_tasks = self._n_tasks(found["n_folders"] / FOLDERS_PER_TASK)
+            folders = entries.where("is_folder").select("path").repartition(n_tasks, "path")
+
+    def list_again(self, files: DataFrame) -> Listing:
+        """Files that were listed earlier, with the sizes and times that they have now."""
+        dealt_out = files.repartition(self._n_tasks(1), "path")
+        return Listing.of(self._in_tasks(dealt_out, Folder.look_again, files.schema))
 
     def read_csv_files(self) -> DataFrame:
         """The text of all CSV files that are in the folder now."""
-        return self._read(self._blocks(self._csv_listing()))
-
-    def stream_csv_files(self, journal: str) -> DataFrame:
-        """Note the CSV files that are new since the last call, and stream all that were ever noted.
-
-        ``journal`` is a Parquet table of file names that belongs with the stream's checkpoint. A
-        name is delivered once: a file that is written again is not read again.
-        """
-        filesystem.make_folder(self.spark, journal)
-        known = self.spark.read.schema(BLOCK_SCHEMA).parquet(journal)
-        arrivals = self._blocks(self._csv_listing().join(known, "object_key", "left_anti"))
-        if not arrivals.isEmpty():
-            # All blocks of a file go into one journal file, so a crash cannot note only some of them.
-            arrivals.repartition("object_key").write.mode("append").parquet(journal)
-        return self._read(self.spark.readStream.schema(BLOCK_SCHEMA).parquet(journal))
+        return self.read(self.list_csv_files())
+
+    def read(self, listing: Listing) -> DataFrame:
+        """The listed rows with ``body`` and ``continued``. A file that has vanished since has a null body."""
+        n_tasks, size = self._n_tasks(listing.cost_bytes / self.task_bytes), F.col("size_bytes")
+        blocks = listing.files.withColumns({"start": F.lit(0).cast("long"), "stop": size})
+        if self.block_bytes is not None and listing.largest > self.block_bytes:
+            large = size > self.block_bytes
+            blocks = blocks.where(~large).unionByName(self._cut_between_records(blocks.where(large), n_tasks))
+        texts = self._in_tasks(self._spread(blocks, n_tasks), Folder.read, _extended(blocks, "body binary"))
+        body = F.make_valid_utf8(F.col("body").cast("string"))
+        return texts.withColumns({"body": body, "continued": F.col("start") > 0}).drop("start", "stop")
 
     def restore(self, files: DataFrame) -> None:
         """Lay archived files out in the folder, each under its key with its upload id in the name."""
+        key_is_lost = F.regexp_replace("path", _ID_TAG, "") != F.col("object_key")
+        self._write(files, stored_path(F.col("upload_id")), key_is_lost)
+
+    def put(self, files: DataFrame) -> None:
+        """Write at most one file per key, replacing what an earlier call put under that key."""
+        self._write(files, stored_path(F.xxhash64("object_key")), F.lit(True))
+
+    def _write(self, files: DataFrame, path: Column, needs_label: Column) -> None:
         filesystem.make_folder(self.spark, self.location)
-        named = files.select(_restored_key().alias("object_key"), F.col("body").cast("binary"))
-        self._in_tasks(named, Folder.write, "object_key string").write.format("noop").mode("append").save()
-
-    def _csv_listing(self) -> DataFrame:
-        return self.list_files().where(is_csv_key(F.col("object_key")))
-
-    def _blocks(self, listing: DataFrame) -> DataFrame:
-        """Fix the listing, so that a retried task sees the same files, and cut it into byte ranges."""
-        listing, sizes = materialize_measured(listing, largest=F.max("size_bytes"))
-        size = F.col("size_bytes")
-        whole = listing.select(
-            "object_key", "uploaded_at", size, F.lit(0).cast("long").alias("start"), size.alias("stop")
-        )
-        if self.block_bytes is None or (sizes["largest"] or 0) <= self.block_bytes:
-            return whole
-        large = size > self.block_bytes
-        return whole.where(~large).unionByName(self._cut_between_records(whole.where(large)))
+        label = F.when(needs_label, F.to_json(F.struct("upload_id", "object_key"))).alias("label")
+        named = files.withColumn("path", path).select("path", label, F.col("body").cast("binary"))
+        self._in_tasks(named, Folder.write, named.select("path").schema).write.format("noop").mode("append").save()
 
-    def _cut_between_records(self, files: DataFrame) -> DataFrame:
-        """Split files at line ends outside quotes: those with an even number of quotes before them."""
+    def _cut_between_records(self, files: DataFrame, n_tasks: int) -> DataFrame:
+        """Split files at line ends outside quotes, chaining what :mod:`~forecourt.sources.csv_blocks` finds."""
         starts = F.sequence("start", F.col("stop") - 1, F.lit(self.block_bytes))
         ranges = files.withColumn("start", F.explode(starts)).withColumn(
             "stop", F.least("stop", F.col("start") + self.block_bytes)
         )
-        inspected = self._in_tasks(self._spread(ranges, "object_key", "start"), Folder.inspect, _INSPECTED_SCHEMA)
-        in_file = Window.partitionBy("object_key").orderBy("start")
-        quotes_before = F.sum("n_quotes").over(in_file) - F.col("n_quotes")
-        cut = F.when(F.col("start") == 0, 0).otherwise(F.get("cuts", (quotes_before % 2).cast("int")))
+        summaries = _extended(files, "cuts array<bigint>, flips bigint, resets boolean, has_quotes boolean")
+        in_file = Window.partitionBy("path").orderBy("start")
+        earlier, onwards = in_file.rowsBetween(Window.unboundedPreceding, -1), in_file.orderBy(F.desc("start"))
+        at_last_reset = F.last(F.when(F.col("resets"), F.col("flips_before")), ignorenulls=True).over(earlier)
+        # A quote that nothing closes is plain text.
+        inside = F.when(F.max("has_quotes").over(onwards), (F.col("flips_before") - F.zeroifnull(at_last_reset)) % 2)
+        cut = F.when(F.col("start") == 0, 0).otherwise(F.get("cuts", F.zeroifnull(inside).cast("int")))
         return (
-            inspected.withColumn("start", cut)
+            self._in_tasks(self._spread(ranges, n_tasks), Folder.inspect, summaries)
+            .withColumn("flips_before", F.sum("flips").over(in_file) - F.col("flips"))
+            .withColumn("start", cut)
             .where(F.col("start") < F.col("size_bytes"))
             .withColumn("stop", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
             .select(*files.columns)
         )
 
-    def _read(self, blocks: DataFrame) -> DataFrame:
-        texts = self._in_tasks(self._spread(blocks, "object_key", "start"), Folder.read, _CONTENT_SCHEMA)
-        tagged_id = F.regexp_extract("object_key", _ID_TAG, 1).try_cast("long")
-        return texts.select(
-            F.coalesce(tagged_id, F.xxhash64("object_key", "uploaded_at")).alias("upload_id"),
-            F.regexp_replace("object_key", _ID_TAG, "").alias("object_key"),
-            "uploaded_at",
-            F.make_valid_utf8(F.col("body").cast("string")).alias("body"),
-        )
+    def _n_tasks(self, needed: float) -> int:
+        return max(math.ceil(needed), self.spark.sparkContext.defaultParallelism)
 
-    def _spread(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def _spread(self, blocks: DataFrame, n_tasks: int) -> DataFrame:
         """Small rows that stand for much I/O: name the task count, or Spark would merge them into one."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
+        block_no = F.floor(F.col("start") / (self.block_bytes or 1))
+        return blocks.repartitionById(n_tasks, ((share_of_path(n_tasks) + block_no) % n_tasks).cast("int"))
 
-    def _in_tasks(self, rows: DataFrame, method: Callable, ddl: str, **options: Any) -> DataFrame:
-        schema = StructType.fromDDL(ddl)
+    def _in_tasks(self, rows: DataFrame, method: Callable, schema: StructType, **options: Any) -> DataFrame:
         return rows.mapInArrow(folder_task(self.location, method, to_arrow_schema(schema), **options), schema)
 
 
-def _restored_key() -> Column:
-    """``feed/stock.csv`` of upload 7 becomes ``feed/stock.upload_7.csv``.
+def stored_path(tag: Column) -> Column:
+    """With the tag 7, the ``object_key`` ``feed/stock.csv`` is stored at ``feed/stock.upload_7.csv``.
 
-    An object store allows keys that a file system does not. Since the id keeps files apart, a name
+    An object store allows keys that a file system does not. Since the tag keeps files apart, a name
     or path that is too long can be shortened, and empty or dot-only names, which could lead out of
-    the folder, replaced.
+    the folder, replaced. The true key then goes into a label beside the file.
     """
     key = F.translate("object_key", "\0", "_")
     ending = r"\.[A-Za-z0-9]{1,8}\z"
     stem = F.right(F.regexp_replace(key, ending, ""), F.lit(_MAX_PATH_CHARS))
     stem = F.regexp_replace(stem, r"(?<![^/])\.*+(?![^/])", "_")
     stem = F.regexp_replace(stem, rf"([^/]{{{_MAX_NAME_CHARS}}})[^/]++", "$1")
-    return F.concat(stem, F.lit(".upload_"), "upload_id", F.regexp_extract(key, ending, 0))
+    return F.concat(stem, F.lit(".upload_"), tag, F.regexp_extract(key, ending, 0))
+
+
+def _size_metrics() -> dict[str, Column]:
+    return {"cost_bytes": F.zeroifnull(F.sum(reading_cost())), "largest": F.zeroifnull(F.max("size_bytes"))}
+
+
+def _extended(rows: DataFrame, ddl: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(ddl)])

@@ -1,39 +1,61 @@
 """Keeping the snapshot current as CSV files arrive, reading each file once."""
 
+import math
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import filesystem
 from forecourt.config import JobConfig
 from forecourt.plans.incremental import RunningTotals
 from forecourt.plans.ingestion import load_files
 from forecourt.plans.snapshot_job import publish_snapshot
+from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.sinks.outbox import DISCOVERY_ERROR, SUMMARY_ERROR, Outbox
-from forecourt.sources.upload_folder import UploadFolder
+from forecourt.sources.upload_folder import FILE_SCHEMA, Listing, UploadFolder
 from forecourt.streaming.runner import catch_up
 
+DEFAULT_BATCH_BYTES = 256 << 30
+
 
 def refresh_on_arrival(
-    spark: SparkSession, upload_folder: str, config: JobConfig, job_folder: str, clock: Callable[[], date] = date.today
+    spark: SparkSession,
+    upload_folder: str,
+    config: JobConfig,
+    job_folder: str,
+    clock: Callable[[], date] = date.today,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> None:
     """Add the files that are new in the folder to the running totals, then store, compare and alert.
 
-    ``clock`` is asked for the run date at every batch. A batch without records stores nothing. Each
-    batch's records and refused files are kept under ``job_folder``. The folder must be append-only;
-    where files get replaced, use :func:`~forecourt.plans.snapshot_job.run_from_folder`.
+    A backlog is worked off in batches of about ``batch_bytes``, so a failure loses little. ``clock`` is asked
+    for the run date at every batch. A batch without records stores nothing. Each batch's records, and the files
+    that it refused or found gone, are kept under ``job_folder``. A name is read once: where files get replaced,
+    use :func:`~forecourt.plans.snapshot_job.run_from_folder`.
     """
+    folder, journal = UploadFolder(spark, upload_folder), f"{job_folder}/journal"
     totals, outbox = RunningTotals(spark, f"{job_folder}/totals"), Outbox(spark, config)
+    done = KeyedTable(spark, f"{job_folder}/done", "path string", ["path"])
 
-    def refresh(files: DataFrame, batch: str) -> None:
-        run_date = clock()
+    def refresh(noted: DataFrame, batch: str) -> None:
+        if done.has_merged(batch):
+            return
+        # Files that were waiting when the job stopped are noted again at its next start.
+        run_date, files = clock(), noted.join(done.read(), "path", "left_anti")
         with outbox.reporting_failure(SUMMARY_ERROR, run_date):
-            records = load_files(files, f"{job_folder}/landed/{batch}").accepted
-            if records.isEmpty():
-                return
-            totals.merge(batch, records)
-        publish_snapshot(totals.read(), config, run_date)
+            if not totals.has_merged(batch):
+                landed = load_files(folder.read(folder.list_again(files)), f"{job_folder}/landed/{batch}")
+                noted = noted.join(landed.rejected.where("reason = 'missing'"), "upload_id", "left_anti")
+                if not landed.accepted.isEmpty():
+                    totals.merge(batch, landed.accepted)
+        if totals.has_merged(batch):
+            publish_snapshot(totals.read(), config, run_date)
+        done.upsert(batch, noted.select("path"))
 
     with outbox.reporting_failure(DISCOVERY_ERROR, clock()):
-        arrivals = UploadFolder(spark, upload_folder).stream_csv_files(f"{job_folder}/journal")
-    catch_up(arrivals, job_folder, refresh)
+        arrivals = Listing.of(folder.list_csv_files().files.join(done.read(), "path", "left_anti"))
+        filesystem.make_folder(spark, journal)
+        if n_batches := math.ceil(arrivals.cost_bytes / batch_bytes):
+            arrivals.files.repartition(n_batches).write.mode("append").parquet(journal)
+    catch_up(spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(journal), job_folder, refresh)

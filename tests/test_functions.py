@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_text import split_fields, split_records, unquote
 from forecourt.functions.local_prices import parse_local_price
 from forecourt.functions.object_keys import decode_key, feed_of, is_csv_key
-from forecourt.functions.text import clean_key, lower_case, number_text
+from forecourt.functions.text import clean_key, number_text
 from tests.builders import cleaned, frame
 
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -88,7 +88,7 @@ def test_keys_are_cleaned_and_folded_in_full_unicode(spark):
     keys = ["ｖelora", " a \t\r\n b ", "E\u0301", "straße", "\u00a0x", "a\u000bb", "İ", "ΟΔΟΣ", "  "]
     assert evaluate(spark, clean_key, [*keys, None]) == [*map(cleaned, keys), None]
     assert evaluate(spark, clean_key, [None]) == [None]
-    assert evaluate(spark, lower_case, [*keys, None]) == [key.lower() for key in keys] + [None]
+    assert evaluate(spark, F.lower, [*keys, None]) == [key.lower() for key in keys] + [None]
 
 
 def test_local_price_formats(spark):

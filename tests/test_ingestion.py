@@ -2,9 +2,11 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
-from forecourt.plans.ingestion import compact_files, discover_landing, gate_uploads, quarantine_records
+from forecourt.plans.discovery import discover_landing
+from forecourt.plans.ingestion import compact_files, gate_uploads, quarantine_records
 from forecourt.sinks.outbox import Outbox
 from forecourt.sources.csv_files import LANDING_SCHEMA, scan_by_position
 from forecourt.sources.dialects import recover_records
@@ -47,6 +49,24 @@ def test_failed_discovery_leaves_a_notice(spark, config):
     assert "body" in notice.message
 
 
+def test_a_file_that_is_all_header_is_profiled_and_reported(spark, config):
+    bare_returns = "make,country,price\r" + "".join(f"Kia,KR,{n}\r" for n in range(5_100))
+    profile = discover_landing(archive(spark, {"a.csv": HEADER + "Kia,KR,1", "mac.csv": bare_returns}), config, day(1))
+    assert profile.count() == 5_105
+    assert_same_rows(spark.table(config.landing_name), [("KR", "Kia", 1)])
+    assert "mac.csv has 10203 names" in Outbox(spark, config).read().first().message
+
+
+def test_a_failed_load_leaves_the_last_outcome_and_a_later_one_replaces_it(spark, tmp_path):
+    files = archive(spark, {"a.csv": HEADER + "Kia,KR,1\nKia,KR,POA"})
+    first = quarantine_records(files, str(tmp_path))
+    unreadable = files.repartition(2).withColumn("body", F.coalesce(F.raise_error("disk on fire"), "body"))
+    with pytest.raises(SparkRuntimeException, match="disk on fire"):
+        quarantine_records(unreadable, str(tmp_path))
+    assert (first.accepted.count(), first.rejected.count()) == (1, 1)
+    assert quarantine_records(archive(spark, {"a.csv": HEADER + "Kia,KR,1"}), str(tmp_path)).rejected.isEmpty()
+
+
 def test_every_record_ends_up_clean_or_in_quarantine(spark, tmp_path):
     bodies = {
         "a.csv": HEADER + "Kia,KR,1\n\nKia,KR\n,KR,1\nKia,KR,\nKia,KR,1e3\n",

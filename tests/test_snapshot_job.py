@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import JobConfig
 from forecourt.plans import snapshot_job
+from forecourt.plans.discovery import KnownColumns
 from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
 from tests.builders import day, frame, listing, payload, series, upload
 from tests.comparison import assert_same_rows
@@ -85,6 +86,42 @@ def test_without_an_outbox_alerts_are_logged(spark, config, caplog):
     config = replace(config, outbox_path=None, threshold_pct=2.5, subject_prefix="Cars")
     snapshot_job.send_digest(frame(spark, series([100, 103]), "price_summary"), config, day(2), day(1))
     assert "[Cars] 2024-01-02 change ≥ 2.5% (1 affected)" in caplog.text
+    assert "Velora | DE | today=103.0 | prev=100.0 | Δ%=3.0" in caplog.text
+
+
+def test_a_notification_starts_a_run_over_the_whole_folder_or_is_skipped(spark, config, tmp_path):
+    folder = upload(tmp_path / "up", {"a.csv": HEADER + "Velora,DE,100", "b.csv": HEADER + "Velora,DE,200"})
+    assert snapshot_job.handle_notification(spark, payload("a.txt"), folder, config, day(1)).status == "skipped"
+    assert not spark.catalog.databaseExists(config.database)
+    reply = snapshot_job.handle_notification(spark, payload("new+a%2ECSV"), folder, config, day(1))
+    assert (reply.status, reply.bucket, reply.key) == ("ok", "main", "new a.CSV")
+    assert_same_rows(spark.table(config.summary_name), series([150]))
+
+
+def test_a_run_goes_on_with_the_known_columns_when_discovery_fails(spark, config, tmp_path):
+    class Failing(KnownColumns):
+        def discover(self, folder, listing):
+            raise OSError("made-up outage")
+
+    folder = upload(tmp_path / "up", {"a.csv": "Price,make,country,chunk,a.b\n100,Velora,DE,x,y"})
+    with pytest.raises(LookupError, match="no known columns"):
+        snapshot_job.run_with_discovery(spark, folder, config, day(1), Failing(spark, config))
+    assert not spark.catalog.tableExists(config.summary_name)
+
+    snapshot_job.run_from_folder(spark, folder, config, day(1), schema=None)
+    upload(tmp_path / "up", {"a.csv": "colour,make,country,price\nred,Velora,DE,200.5"})
+    snapshot_job.run_with_discovery(spark, folder, config, day(2), Failing(spark, config))
+    assert_same_rows(spark.table(config.summary_name), series([100, 200.5]))
+    assert {"chunk_", "a.b", "colour"} - set(spark.table(config.landing_name).columns) == {"colour"}
+    sent = messages(spark, config)
+    assert sent[day(2), "discovery_error"].message == "made-up outage" and (day(2), "trend") in sent
+
+
+def test_prices_that_are_text_count_as_null(spark, config, tmp_path):
+    folder = upload(tmp_path / "up", {"a.csv": HEADER + "Velora,DE,100\nVelora,DE,POA\n"})
+    snapshot_job.run_in_place(spark, folder, config, day(1))
+    snapshot_job.run_from_folder(spark, folder, config, day(2), schema=None)
+    assert_same_rows(spark.table(config.summary_name), series([100, 100]))
 
 
 def test_handling_notifications_again_changes_nothing(spark, config):

@@ -1,5 +1,7 @@
 """Streams must give the one-pass result whatever the order of arrival, and also after a crash."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,7 +48,7 @@ def crash_after_next_write(monkeypatch):
     ],
 )
 def test_shuffled_arrival_with_a_crash(
-    spark, awkward_dir, tmp_path, crash_after_next_write, job, streamed, standing, sql
+    spark, awkward_dir, tmp_path, no_broadcast, crash_after_next_write, job, streamed, standing, sql
 ):
     waves = {name: read_table(spark, awkward_dir, name).randomSplit([1.0] * 3, seed=1) for name in streamed}
     tables = [read_table(spark, awkward_dir, name) for name in standing]
@@ -60,6 +62,19 @@ def test_shuffled_arrival_with_a_crash(
     assert_matches_sql(result, getattr(streams_sql, sql), awkward_dir)
 
 
+def test_a_very_late_write_opens_only_the_log_of_the_days_around_it(spark, tmp_path):
+    def arrive(*days_after: int):
+        writes = frame(spark, [(n, "main", "a.csv", 1, NOON + timedelta(n)) for n in days_after], "uploads")
+        deliveries = frame(spark, [], "upload_events")
+        streams = deliver(writes, str(tmp_path / "writes")), deliver(deliveries, str(tmp_path / "deliveries"))
+        return track_matches(*streams, str(tmp_path / "job"))
+
+    arrive(30)
+    (in_between,) = tmp_path.glob("job/log/*/day=2024-01-31/*.parquet")
+    in_between.write_text("made-up damage, which would fail any read")
+    assert arrive(0, 60).count() == 3
+
+
 def test_a_withdrawn_file_leaves_no_trace(spark, tmp_path):
     uploads = frame(spark, [(upload_id, "main", "a.csv", 1, NOON) for upload_id in (1, 2)], "uploads")
     first = [listing(price=1e30), listing("Typo"), listing(price=100.25, upload_id=9)]
@@ -87,3 +102,21 @@ def test_the_snapshot_follows_arriving_files(spark, config, tmp_path, crash_afte
     assert_same_rows(
         Outbox(spark, config).read().select("run_date", "kind"), [(day(3), "trend"), (day(3), "summary_error")]
     )
+
+
+def test_a_backlog_goes_in_batches_and_a_vanished_file_is_reported(spark, config, tmp_path, crash_after_next_write):
+    def refresh() -> None:
+        refresh_on_arrival(spark, folder, config, str(tmp_path / "job"), lambda: day(1), batch_bytes=140_000)
+
+    folder = upload(tmp_path / "up", {f"{n}.csv": f"{HEADER}Velora,DE,{10**n}" for n in range(6)})
+    crash_after_next_write()
+    with pytest.raises(StreamingQueryException):
+        refresh()
+    first_batch = spark.read.parquet(str(tmp_path / "job/landed/batch_0/rows/outcome=loaded")).collect()
+    vanished = min({f"{n}.csv" for n in range(6)} - {row.object_key for row in first_batch})
+    (tmp_path / "up" / vanished).unlink()
+    refresh()
+    assert len(first_batch) == 2
+    assert_same_rows(spark.table(config.summary_name), series([(111_111 - 10 ** int(vanished[0])) / 5]))
+    reports = spark.read.parquet(str(tmp_path / "job/landed/*/rows/outcome=refused"))
+    assert_same_rows(reports.select("object_key", "reason"), [(vanished, "missing")])

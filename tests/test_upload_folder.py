@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from forecourt.plans.ingestion import load_files
+from forecourt.sources import upload_folder
 from forecourt.sources.csv_files import scan_by_position
+from forecourt.sources.schema_discovery import count_values
 from forecourt.sources.upload_folder import UploadFolder
 from tests.builders import archive, upload
 from tests.comparison import assert_same_rows
@@ -16,7 +18,9 @@ from tests.comparison import assert_same_rows
 HEADER = "make,country,price\n"
 
 
-def test_files_are_found_at_any_depth_and_under_any_name(spark, tmp_path):
+@pytest.mark.parametrize("folders_per_task", [2, 1_000])
+def test_files_are_found_at_any_depth_and_under_any_name(spark, tmp_path, monkeypatch, folders_per_task):
+    monkeypatch.setattr(upload_folder, "FOLDERS_PER_TASK", folders_per_task)
     keys = ["a.csv", "_b.csv", ".c.csv", "_d/e.CSV", "f/g/h/i/j/k.csv", "x=1/100% +在庫:[*].Csv", "dir.csv/in.csv"]
     folder = upload(tmp_path / "up 50%", {key: key for key in [*keys, "notes.txt", "a.csv.bak"]})
     files = UploadFolder(spark, folder).read_csv_files().collect()
@@ -45,6 +49,33 @@ def test_a_stray_quote_does_not_upset_the_cuts(spark, tmp_path):
     assert_same_rows(scan_by_position(files).select("make", "price"), [("Kia", 1.0)] + [("two\nlines", 2.0)] * 40)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 5, 23])
+def test_blocks_give_what_whole_files_give_however_broken_the_quoting(spark, tmp_path, block_bytes):
+    # Made up for the test: random, mostly invalid CSV.
+    rng, pieces = random.Random(block_bytes), ['"', '"', '""', ",", ',"', '",', "\n", "\r\n", "\r", "é", "7"]
+    starts = [HEADER, "make,country,price,", '\N{BYTE ORDER MARK}"make",country,price\n', "\n\r\n" * 9 + HEADER, ""]
+    bodies = {f"{n}.csv": rng.choice(starts) + "".join(rng.choices(pieces, k=n % 60)) for n in range(240)}
+    folder = upload(tmp_path, bodies)
+    whole, in_blocks = (UploadFolder(spark, folder, size).read_csv_files() for size in (None, block_bytes))
+    assert in_blocks.count() > 350
+    assert_same_rows(*(scan_by_position(files).where("reason IS NULL") for files in (in_blocks, whole)))
+    assert_same_rows(count_values(in_blocks), count_values(whole))
+
+
+@pytest.mark.parametrize("first_line", ['Kia,KR,1,rims 17"', 'Kia,KR,1,"never closed'])
+def test_one_odd_quote_does_not_keep_a_file_in_one_piece(spark, tmp_path, first_line):
+    folder = upload(tmp_path, {"a.csv": f"{HEADER}{first_line}\n" + "Kia,KR,2\n" * 100})
+    assert UploadFolder(spark, folder, block_bytes=50).read_csv_files().count() > 15
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark, tmp_path):
+    def n_tasks(n_files: int) -> int:
+        folder = upload(tmp_path, {f"{n}.csv": "x" * 1_000_000 for n in range(n_files)})
+        return UploadFolder(spark, folder, task_bytes=1_000).read_csv_files().rdd.getNumPartitions()
+
+    assert 1_000 < n_tasks(1) < 1_100 and 3_000 < n_tasks(3) < 3_300
+
+
 def test_a_file_written_again_after_listing_is_never_read_in_part(spark, tmp_path):
     folder = upload(tmp_path, {"a.csv": HEADER + "Kia,KR,1\nKia,KR,1"})
     whole, in_blocks = (UploadFolder(spark, folder, block_bytes).read_csv_files() for block_bytes in (None, 10))
@@ -61,14 +92,13 @@ def test_bytes_that_are_not_utf8_do_not_stop_the_scan(spark, tmp_path):
     assert_same_rows(records.select("make", "price"), [("\N{REPLACEMENT CHARACTER}brel", 5.0)])
 
 
-def test_restored_files_keep_their_ids_and_stay_inside_the_folder(spark, tmp_path):
+def test_restored_files_keep_their_ids_and_keys_and_stay_inside_the_folder(spark, tmp_path):
     keys = ["feed/_stock.csv", "../../out.csv", "/abs.csv", "a.csv", "a.csv/b.csv", "𝒱" * 400 + ".csv", "n\0l.csv"]
     keys.append("folder/" * 1000 + "last.csv")
     folder = UploadFolder(spark, str(tmp_path / "deep" / "er" / "up"))
     folder.restore(archive(spark, {key: key for key in keys}))
     files = folder.read_csv_files()
-    assert_same_rows(files.select("upload_id", "body"), enumerate(keys, 1))
-    assert files.where("upload_id = 1").first().object_key == keys[0]
+    assert_same_rows(files.select("upload_id", "object_key", "body"), [(n, key, key) for n, key in enumerate(keys, 1)])
     assert all("/deep/er/up/" in str(path) for path in tmp_path.rglob("*") if path.is_file())
 
 
