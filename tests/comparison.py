@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from forecourt.sources.tables import SCHEMAS, table_path
-
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Order does not matter, repeats do. NaN equals NaN, and floats may differ in their last digits."""
@@ -23,9 +21,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Compare column names and rows with DuckDB's result over the tables of ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         cursor = connection.execute(sql)
         assert actual.columns == [column[0] for column in cursor.description]
         assert_same_rows(actual, cursor.fetchall())
