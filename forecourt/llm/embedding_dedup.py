@@ -25,6 +25,7 @@ from forecourt.workspace import store
 
 logger = logging.getLogger(__name__)
 
+_POINT = ["label", "embedding"]
 _CELL = ["label", "width", "cell"]
 _POINTS_PER_CELL = 32
 _SAMPLE_PER_WORD = 32
@@ -55,7 +56,7 @@ def link_near_duplicates(
     rows = vectors.select("vec_id", "label", "embedding")
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("embedding")))
     points = store(
-        usable.groupBy("label", "embedding")
+        usable.groupBy(*_POINT)
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
         .withColumns({"point": F.monotonically_increasing_id(), "width": F.size("embedding")}),
         "points",
@@ -74,7 +75,7 @@ def link_near_duplicates(
         "point-groups",
     )
     named = lookup_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    linked = lookup_join(rows, named.select("label", "embedding", "n_links", "component_id"), ["label", "embedding"], "left")
+    linked = lookup_join(rows, named.select(*_POINT, "n_links", "component_id"), _POINT, "left")
     return linked.select(
         "vec_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
@@ -126,8 +127,9 @@ def _measured_recall(points: DataFrame, queries: pa.Table, index: MultiIndex, n_
             comparable = (labels[:, None] == rows["label"].to_numpy()) & (ids[:, None] != rows["point"].to_numpy())
             query, other = np.nonzero(comparable & (directions @ others.T >= threshold))
             theirs = index.nearest_cells(others, n_visits)
+            meet = visits(cells, query, theirs[other, 0]) | visits(theirs, other, cells[query, 0])
             np.add.at(n_true, query, 1)
-            np.add.at(n_found, query[visits(cells, query, theirs[other, 0]) | visits(theirs, other, cells[query, 0])], 1)
+            np.add.at(n_found, query[meet], 1)
         yield pa.record_batch({"query": ids, "n_true": n_true, "n_found": n_found}).filter(n_true > 0)
 
     counted = points.mapInArrow(count, "query bigint, n_true bigint, n_found bigint")

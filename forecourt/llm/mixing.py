@@ -47,6 +47,7 @@ class Mixture(NamedTuple):
         excerpt = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), "").alias("text")
         parts = F.sort_array(F.collect_set(F.struct("offset", "doc_id", "n_words", "text")))
         n_words = F.aggregate("parts.n_words", F.lit(0), lambda total, n: total + n).alias("n_words")
+        text = F.array_join("parts.text", "\n").alias("text")
         return (
             docs.select(_document(), "text")
             .join(wanted, "document")
@@ -56,8 +57,7 @@ class Mixture(NamedTuple):
             .repartition("shard", "slot")
             .groupBy("shard", "slot", "source")
             .agg(parts.alias("parts"))
-            .withColumns({"doc_ids": F.col("parts.doc_id"), "n_words": n_words, "text": F.array_join("parts.text", "\n")})
-            .drop("parts")
+            .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), n_words, text)
         )
 
 
@@ -88,9 +88,8 @@ def mix_sources(
         raise ValueError(f"There are more than {max_sources} sources; group them, or raise max_sources")
     names, sizes = [row[0] for row in totals], np.array([row[1] for row in totals], np.int64)
     targets = share_out(total_ratio * sizes.sum(), np.array(weigh(names), float), max_epochs * sizes)
-    sources = spark.createDataFrame(
-        pa.table([pa.array(names, pa.string()), np.arange(len(names)), sizes, targets], ["name", "source_no", "source_size", "target"])
-    )
+    columns = [pa.array(names, pa.string()), np.arange(len(names)), sizes, targets]
+    sources = spark.createDataFrame(pa.table(columns, ["name", "source_no", "source_size", "target"]))
     numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     documents = store(_end_to_end(numbered, seed), "packed")
     slots = _slots(spark, sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)

@@ -52,7 +52,7 @@ class MultiIndex(NamedTuple):
         return cells
 
     def visits_for_recall(self, sample: np.ndarray, cosine: float, recall: float) -> int:
-        """How many cells to visit to find that share of the hardest pairs: those at just ``cosine``, in any direction."""
+        """How many cells to visit to find that share of the hardest pairs: random ones at just ``cosine``."""
         noise = np.random.default_rng(0).standard_normal(sample.shape)
         sideways = unit_rows(noise - sample * (noise * sample).sum(axis=1, keepdims=True))
         partners, each, n_cells = cosine * sample + np.sqrt(1 - cosine**2) * sideways, np.arange(len(sample)), 1

@@ -98,7 +98,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats = np.zeros(len(hashes), np.uint64)
     repeats[1:] = (hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
     lengths = np.searchsorted(_LENGTH_STEPS, words.stops - words.starts, "right").astype(np.uint64)
-    shapes = _SHAPES[words.data[words.starts]] << 16 | _SHAPES[words.data[words.stops - 1]] << 8 | lengths << 1 | repeats
+    first, last = _SHAPES[words.data[words.starts]], _SHAPES[words.data[words.stops - 1]]
+    shapes = first << 16 | last << 8 | lengths << 1 | repeats
     used = np.concatenate((slots(hashes, _SLOT_BITS), slots(shapes, _SLOT_BITS) + _N_TERMS // 2))
     return np.tile(words.owners, 2), used
 

@@ -30,7 +30,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as ZIP-packaged web archives, and describe each capture as it is read back."""
     packages = web_archive.write_packages(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
-    return web_archive.describe_captures(web_archive.read_records(web_archive.read_index(packages)))
+    return web_archive.describe_captures(web_archive.read_records(web_archive.read_index(packages))).drop("url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

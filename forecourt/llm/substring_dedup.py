@@ -134,7 +134,8 @@ def _pieces(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     shared = anchors.groupBy("bucket").count().where(F.col("count") > 1)
     wanted = anchors.join(shared, "bucket", "left_semi")
     listed = _with_gathered(texts, wanted, F.struct("start", "stop", "bucket", "anchor"), "inner")
-    return _cut_pieces(listed.select(*_DOCUMENT, "text", F.inline(F.sort_array("items"))), F.col("text"), F.col("start"))
+    runs = listed.select(*_DOCUMENT, "text", F.inline(F.sort_array("items")))
+    return _cut_pieces(runs, F.col("text"), F.col("start"))
 
 
 def _cut_pieces(rows: DataFrame, source: Column, offset: Column) -> DataFrame:

@@ -74,8 +74,8 @@ def write_packages(
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The location, as ``package``, of every ``.wacz`` and ``.zip`` file under ``folder``."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{wacz,zip}").load(folder)
-    return files.select(F.col("path").alias("package"))
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{wacz,zip}")
+    return reader.load(folder).select(F.col("path").alias("package"))
 
 
 def read_index(packages: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def read_records(ranges: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for package, in_package in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("package")):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for package, in_package in groupby(rows, itemgetter("package")):
             files, path = locate(package)
             with files.open_input_file(path) as file:
                 for _, neighbours in groupby(in_package, itemgetter("stretch")):
@@ -127,7 +128,8 @@ def describe_captures(records: DataFrame) -> DataFrame:
     responses = sized.where(kind == RESPONSE).select(
         F.col("record_id").alias("response_id"), F.col("page_id").alias("refers_to"), "payload_bytes"
     )
-    revisits = lookup_join(sized.where(kind == REVISIT).drop("payload_bytes"), responses.distinct(), ["response_id"], "left")
+    revisits = sized.where(kind == REVISIT).drop("payload_bytes")
+    revisits = lookup_join(revisits, responses.distinct(), ["response_id"], "left")
     captures = sized.where(kind != REVISIT).unionByName(revisits, allowMissingColumns=True)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
@@ -148,7 +150,8 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("n_pages") > 1)
     )
     response_id = F.nullif("response_id", "record_id").alias("response_id")
-    return lookup_join(records, shared, ["content"], "left").select("page_id", "url", "payload", "record_id", response_id)
+    joined = lookup_join(records, shared, ["content"], "left")
+    return joined.select("page_id", "url", "payload", "record_id", response_id)
 
 
 def _write_package(package: str, pages: Iterable[dict[str, Any]], captured_at: datetime) -> None:
@@ -173,7 +176,8 @@ def _ranges(package: str) -> Iterator[dict[str, Any]]:
             raise ValueError(f"{package} has no index")
         lines = (line for name in indexes for line in member_lines(file, members[name]) if not line.startswith(b"!"))
         for entry in map(parse_index_line, lines):
-            warc, offset, length = members.get(f"archive/{entry['filename']}"), int(entry["offset"]), int(entry["length"])
+            warc = members.get(f"archive/{entry['filename']}")
+            offset, length = int(entry["offset"]), int(entry["length"])
             if not warc or warc.method != STORED or offset + length > warc.length:
                 raise ValueError(f"{package} has no stored member {entry['filename']} with a record at {offset}")
             yield {"package": package, "url": entry.get("url"), "offset": warc.offset + offset, "length": length}

@@ -70,7 +70,9 @@ def test_tied_neighbours_all_vote():
     assert vote(np.ones((1, 1)), np.ones((4, 1)), np.array([True, False, False, False]), 1).tolist() == [0.25]
 
 
-@pytest.mark.parametrize(("fit", "score", "expected"), [(fit_toxicity, score_toxicity, 0), (fit_quality, score_quality, 0.5)])
+@pytest.mark.parametrize(
+    ("fit", "score", "expected"), [(fit_toxicity, score_toxicity, 0), (fit_quality, score_quality, 0.5)]
+)
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
 def test_without_labels(spark, fit, score, expected, rows):
     docs = frame(spark, rows)

@@ -39,7 +39,7 @@ def test_the_mix_of_odd_documents(spark, no_broadcast):
     chance = random.Random(13)
     sources = chance.choices(["a", "B", "é", None], [10, 1, 4, 4], k=120)
     sizes = [3_000, *(chance.randint(0, 90) for _ in sources[1:])]
-    rows = [(n, "\n".join(f"{n}:{at}" for at in range(size)), source) for n, (size, source) in enumerate(zip(sizes, sources))]
+    rows = [(n, "\n".join(f"{n}:{at}" for at in range(sizes[n])), source) for n, source in enumerate(sources)]
     docs = frame(spark, [*rows, rows[1], (None, "None:0\tNone:1", "a"), (200, None, "void"), (201, " ", "a")], SCHEMA)
     settings = {"total_ratio": 1.5, "max_epochs": 2, "block_words": 32, "shard_blocks": 50}
     mixture = mix_sources(docs, source_weights, **settings)

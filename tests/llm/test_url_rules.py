@@ -49,7 +49,8 @@ def test_rules_and_matches_against_brute_force(spark, no_broadcast):
     strong = {}
     for tokens in (tokens for size in range(1, 6) for tokens in combinations("abcdefg", size)):
         votes = Counter(verdict for words, verdict in labelled if words >= set(tokens))
-        strong |= {(tokens, v): (n / votes.total(), n / 200) for v, n in votes.items() if n >= max(6, 0.8 * votes.total())}
+        total = votes.total()
+        strong |= {(tokens, v): (n / total, n / 200) for v, n in votes.items() if n >= max(6, 0.8 * total)}
     expected = {
         (*figures, verdict, tuple(f"path:{token}" for token in tokens))
         for (tokens, verdict), figures in strong.items()

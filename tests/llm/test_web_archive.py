@@ -42,7 +42,7 @@ def test_members_are_located(monkeypatch, zip64):
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     lines = [str(n).encode() * 9 for n in range(20_000)]
     members = [("é.txt", b"\n".join(lines), zipfile.ZIP_STORED), ("b", b"\n".join(lines), zipfile.ZIP_DEFLATED)]
-    content = zipped([*members, ("c", b"tiny", zipfile.ZIP_STORED)], comment=b"PK\x05\x06 is no end record in a comment")
+    content = zipped([*members, ("c", b"tiny", zipfile.ZIP_STORED)], comment=b"PK\x05\x06 in a comment is no end")
     assert (b"PK\x06\x06" in content) == zip64
     file = pa.BufferReader(content)
     found = {member.name: list(member_lines(file, member)) for member in list_members(file)}
@@ -56,7 +56,9 @@ def test_a_damaged_package_is_refused(damage):
         list(list_members(pa.BufferReader(foreign_package(zipfile.ZIP_STORED)[damage])))
 
 
-@pytest.mark.parametrize("record", [b"x", RESOURCE[:-6], RESOURCE.replace(b"\r\n", b"\r\nWARC-Payload-Digest: sha1:A\r\n", 1)])
+@pytest.mark.parametrize(
+    "record", [b"x", RESOURCE[:-6], RESOURCE.replace(b"\r\n", b"\r\nWARC-Payload-Digest: sha1:A\r\n", 1)]
+)
 def test_a_damaged_record_is_refused(record):
     with pytest.raises(ValueError):
         parse_record(record)
@@ -74,7 +76,8 @@ def test_round_trip(spark, tmp_path, no_broadcast, min_revisit_bytes):
 
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     stored = records.where(F.col("payload").isNotNull()).collect()
-    assert Counter((row.page_id, bytes(row.payload)) for row in stored) == Counter(p for p in payloads if p[0] not in refers_to)
+    responses = Counter(page for page in payloads if page[0] not in refers_to)
+    assert Counter((row.page_id, bytes(row.payload)) for row in stored) == responses
     assert Counter(tuple(row)[:5] for row in describe_captures(records).collect()) == Counter(
         (
             page_id,
