@@ -10,8 +10,10 @@ Groups of copies are taken out of the join beforehand. Equal lines collapse into
 and near copies are compared with the most repeated line of their group, which settles nearly all of them.
 """
 
+from collections.abc import Iterable
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,14 @@ _PLACE = ["doc_id", "line_no"]
 _PAIR = [*_PLACE, "earlier_doc_id", "earlier_line_no"]
 _SUMMARY = [*_PLACE, "size", "bitmap", "half_bitmap"]
 
+_BITS = [*(1 << bit for bit in range(63)), -1 << 63]
 _TOKEN_BITS = 40
 _WIDE_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 100
 _LINES_PER_LEADER = 8
 
 
-def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20, passes: int = 2) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18, passes: int = 2) -> DataFrame:
     """Remove from ``text`` every line whose set of words has Jaccard similarity ``threshold`` with an earlier line.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their number. Words are runs without
@@ -40,7 +43,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     so a line number that stays in one of them stays in all.
 
     Neither of the other arguments changes the result. Words are counted in ``2 ** rarity_bits`` hashed
-    slots of one byte, which every task receives. The join runs in ``passes`` slices of the vocabulary,
+    slots, which every task receives. The join runs in ``passes`` slices of the vocabulary,
     which divides the disk that it needs.
     """
     if not 0 < threshold <= 1:
@@ -61,56 +64,64 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     return _keep_lines(docs, unsettled.join(_verified(candidates, texts, ratio), [*_PLACE, "digest"], "left_anti"))
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+def _lines(texts: DataFrame) -> DataFrame:
+    numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return numbered.where(F.col("line").rlike(r"\S"))
 
 
-def _slot(word_hash: Column, rarity_bits: int) -> tuple[Column, Column]:
-    """Which 64-bit cell of the frequency table holds a word's byte, and from which bit on."""
-    return F.shiftrightunsigned(word_hash, 67 - rarity_bits).cast("int"), word_hash.bitwiseAND(56).cast("int")
+def _words(line: str) -> Column:
+    """Most lines have no white space but spaces, and splitting at one character takes half a pattern's time."""
+    needs_pattern = reduce(or_, map(F.col(line).contains, "\t\v\f\r"))
+    return F.array_remove(F.when(needs_pattern, F.split(line, r"\s")).otherwise(F.split(line, " ")), "")
+
+
+def _slot(word_hash: Column, rarity_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - rarity_bits)
+
+
+def _constant_array(numbers: Iterable[int]) -> Column:
+    """Parsed from one string, because a literal per element takes long to build."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
 def _frequency_table(texts: DataFrame, rarity_bits: int) -> Column:
-    """A constant array with the logarithm of each slot's word count in the whole corpus, eight slots to a cell.
+    """A constant array with the logarithm of each slot's word count in the whole corpus.
 
     Words that share a slot look more common than they are. Any fixed order keeps the join exact.
     """
-    cell, shift = _slot(F.col("hash"), rarity_bits)
-    packed = F.call_function("shiftleft", F.floor(4 * F.log2("count")), F.col("shift"))
-    cells = dict(
-        texts.select(F.explode(_words("text")).alias("word"))
-        .select(F.xxhash64("word").alias("hash"))
-        .groupBy(cell.alias("cell"), shift.alias("shift"))
+    slot = F.col("slot")
+    in_own_byte = F.call_function("shiftleft", F.floor(4 * F.log2("count")), (slot % 8 * 8).cast("int"))
+    octets = dict(
+        _lines(texts)
+        .select(F.explode(_words("line")).alias("word"))
+        .groupBy(_slot(F.xxhash64("word"), rarity_bits).alias("slot"))
         .count()
-        .groupBy("cell")
-        .agg(F.bit_or(packed))
+        .groupBy(F.shiftright(slot, 3))
+        .agg(F.bit_or(in_own_byte))
         .collect()
     )
-    listed = ",".join(str(cells.get(cell, 0)) for cell in range(1 << rarity_bits - 3))
-    return F.split(F.lit(listed), ",").cast("array<bigint>")
+    return _constant_array(octets.get(n // 8, 0) >> n % 8 * 8 & 255 for n in range(1 << rarity_bits))
 
 
 def _distinct_lines(texts: DataFrame, frequencies: Column, rarity_bits: int, ratio: Fraction) -> DataFrame:
     """One row per distinct line that has words: where it first occurs, how often, and what the filters need."""
 
     def token(word_hash: Column) -> Column:
-        cell, shift = _slot(word_hash, rarity_bits)
-        frequency = F.call_function("shiftright", F.coalesce(F.get(frequencies, cell), F.lit(0)), shift).bitwiseAND(255)
+        frequency = F.coalesce(frequencies[_slot(word_hash, rarity_bits)], F.lit(0))
         return F.shiftleft(frequency, _TOKEN_BITS).bitwiseOR(word_hash.bitwiseAND((1 << _TOKEN_BITS) - 1))
 
     size = F.size("hashes").cast("bigint")
     prefix_length = size - _ceiling(size, ratio) + _matches_needed(size)
     summaries = (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        _lines(texts)
         .withColumn("hashes", F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))))
         .select(
             *_PLACE,
             F.xxhash64("line").alias("digest"),
             size.alias("size"),
             F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length.cast("int")).alias("prefix"),
-            _parity(F.col("hashes")).alias("bitmap"),
-            F.when(size >= _WIDE_BITMAP_FROM, _parity(F.filter("hashes", lambda h: h < 0))).alias("half_bitmap"),
+            _parity(_BITS).alias("bitmap"),
+            F.when(size >= _WIDE_BITMAP_FROM, _parity(_BITS + [0] * 64)).alias("half_bitmap"),
             F.array_min("hashes").bitwiseXOR(F.array_max("hashes")).alias("min_hash"),
         )
     )
@@ -121,12 +132,10 @@ def _distinct_lines(texts: DataFrame, frequencies: Column, rarity_bits: int, rat
     )
 
 
-def _parity(hashes: Column) -> Column:
-    """Each word flips one of 64 bits, so two sets differ in at least as many words as their bitmaps in bits."""
-    zero, one = (F.lit(n).cast("bigint") for n in (0, 1))
-    return F.aggregate(
-        hashes, zero, lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int")))
-    )
+def _parity(masks: list[int]) -> Column:
+    """Each word flips the bit of its mask, so two sets differ in at least as many words as their bitmaps in bits."""
+    mask_of, zero = _constant_array(masks), F.lit(0).cast("bigint")
+    return F.aggregate("hashes", zero, lambda bits, h: bits.bitwiseXOR(mask_of[h.bitwiseAND(len(masks) - 1)]))
 
 
 def _ceiling(count: Column, ratio: Fraction) -> Column:
