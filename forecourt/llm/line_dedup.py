@@ -213,6 +213,7 @@ def _shared_prefix_tokens(later: DataFrame, earlier: DataFrame, ratio: Fraction,
 
 def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
     """The later lines of those ``pairs`` whose words really are similar enough."""
+    # Pairs shrink tenfold and more in Parquet, so their size on disk is no ground for a broadcast.
     pairs = store(pairs, "line-candidates")
     wanted = (
         pairs.select(*_PAIR[:2])
@@ -221,7 +222,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
         .agg(F.collect_set("line_no").alias("line_nos"))
     )
     fetched = store(
-        texts.join(wanted, "doc_id")
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "line_nos", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
         .select(*_PLACE, F.get("lines", "line_no").alias("line")),
@@ -230,7 +231,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
     n_shared = F.size(F.array_intersect("words", "earlier_words")).cast("bigint")
     n_union = F.size(F.array_union("words", "earlier_words")).cast("bigint")
     matched = (
-        pairs.join(fetched, _PLACE)
+        pairs.join(fetched.hint("merge"), _PLACE)
         .join(fetched.toDF(*_PAIR[2:], "earlier_line"), _PAIR[2:])
         .withColumns({"words": _words("line"), "earlier_words": _words("earlier_line")})
         .groupBy(*_PLACE, F.xxhash64("line").alias("digest"))
