@@ -27,9 +27,9 @@ _N_SLOTS = 1 << _SLOT_BITS
 _STEM_BYTES = (4, 6)
 _ENDING_BYTES = 4
 _PADDING_WORDS = 100
-_USES_COUNTED_PER_TEXT = 3
+_USES_COUNTED_PER_TEXT = 6
 _MIN_EVIDENCE = 8.0
-_WEIGHT_PENALTY = 0.002
+_WEIGHT_PENALTY = 0.0002
 
 
 class ToxicityModel(NamedTuple):
@@ -66,19 +66,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``label`` in ``labels`` is 1, against ``docs`` as a whole.
 
-    No document is ever used as a clean example. ``prior`` is the toxic share of the corpus; by default it
-    is taken to be the share among the labelled documents. At most ``max_examples`` toxic and as many
-    unlabelled documents are fitted on, with the ``max_terms`` terms that the toxic ones use most clearly
-    beyond their rate in the whole corpus.
+    No document is ever used as a clean example. ``prior`` is the toxic share of the corpus. By default it is the
+    share among the labelled documents plus two standard errors: too low a prior loses toxic documents, while the
+    floor on the risk absorbs one that is a little high.
+
+    At most ``max_examples`` toxic and as many unlabelled documents are fitted on, with the ``max_terms`` terms
+    that the toxic ones use most clearly beyond their rate in the whole corpus.
 
     Null labels, null ids and labels of unknown documents are ignored, and repeated rows count once.
     Without a toxic example the model scores everything zero.
     """
     known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    labelled_share = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
-    if not labelled_share:
+    share, n_labelled = known.agg(F.avg((F.col("label") == 1).cast("double")), F.count("*")).first()
+    if not share:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    prior = prior or labelled_share
+    prior = prior or min(share + 2 * np.sqrt(share * (1 - share) * (1 / n_labelled + 1 / max_examples)), 1.0)
     toxic_ids = known.where(F.col("label") == 1).select("doc_id")
     toxic = store(sample_documents(docs, toxic_ids, max_examples), "toxic-examples")
     terms = _telling_terms(toxic.select("text").distinct(), docs, prior, max_terms)
@@ -104,7 +106,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def minimize_risk(
-    positive: SparseRows, unlabelled: SparseRows, prior: float, steps: int = 400, step_size: float = 0.05
+    positive: SparseRows, unlabelled: SparseRows, prior: float, steps: int = 400, step_size: float = 0.15
 ) -> tuple[np.ndarray, float]:
     """The weights, none below zero, and the bias that minimise the non-negative risk, found with Adam.
 
@@ -144,7 +146,7 @@ def _telling_terms(toxic: DataFrame, docs: DataFrame, prior: float, max_terms: i
         return without_bursts(*_terms(texts)[:2], _N_SLOTS, _USES_COUNTED_PER_TEXT)
 
     in_toxic, in_corpus = count_slots(toxic, uses, _N_SLOTS), count_slots(docs, uses, _N_SLOTS)
-    seen = np.flatnonzero(in_toxic > 2 * _USES_COUNTED_PER_TEXT)
+    seen = np.flatnonzero(in_toxic > _USES_COUNTED_PER_TEXT)
     observed, expected = in_toxic[seen], in_corpus[seen] * (in_toxic.sum() / max(in_corpus.sum(), 1))
     # Even a term that only toxic texts use is no more than 1 / prior times as common in them.
     lift = (observed / expected).clip(1, 1 / prior)
