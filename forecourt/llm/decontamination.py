@@ -9,12 +9,12 @@ word frequencies, and a Bloom filter that keeps documents without any seed out o
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.llm.alignment import GAP, MATCH, Alignment, align
 from forecourt.llm.batches import with_text_columns
@@ -53,16 +53,9 @@ def find_contamination(
     that share an id are reported under it together. Other columns are ignored.
     """
     items = store(_seeded_items(items, _word_surprisal(docs), seed_words, seed_bits), "items")
-    seeds = items.select("item", F.explode("seeds").alias("seed")).distinct()
-    passages = store(_documents_with_hits(docs, _seed_filter(seeds), seed_words), "seeded-documents")
-    hits = passages.select("document", F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position"))
-    pairs = hits.join(seeds, "seed").groupBy("document", "item").agg(F.collect_set("position").alias("positions"))
-    aligned = (
-        pairs.join(items.select("item", F.col("words").alias("item_words")), "item")
-        .join(passages.select("document", "words"), "document")
-        .select("document.doc_id", "item.item_id", "item_words", "words", "positions")
-        .mapInArrow(_align_pairs, "doc_id bigint, item_id bigint, n_words int, score bigint, start bigint, stop bigint")
-    )
+    seeds = items.select("item", F.size("words").alias("n_words"), F.explode("seeds").alias("seed")).distinct()
+    seeded = store(_documents_with_hits(docs, _seed_filter(seeds), seed_words), "seeded-documents")
+    aligned = _best_alignments(_passages_near_seeds(seeded, seeds).join(items.select("item", "words"), "item"))
     worth = F.col("score") / MATCH
     enough = F.greatest(F.least(F.col("n_words") * min_similarity, F.lit(sufficient_words)), F.lit(min_words))
     similarity = (worth / F.col("n_words")).alias("similarity")
@@ -154,21 +147,38 @@ def _documents_with_hits(docs: DataFrame, seed_filter: np.ndarray, n: int) -> Da
     return with_text_columns(_keyed(docs, "doc_id", "document"), probe, added).where(F.size("seeds") > 0)
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(batch["item_words"], batch["words"], batch["positions"])
-        found = pa.array([_align_near_seeds(*(cell.values.to_numpy() for cell in row)) for row in rows], _ALIGNMENT)
-        columns = [batch["doc_id"], batch["item_id"], batch["item_words"].value_lengths(), *found.flatten()]
-        yield pa.record_batch(columns, ["doc_id", "item_id", "n_words", *Alignment._fields])
-
-
-def _align_near_seeds(item: np.ndarray, words: np.ndarray, positions: np.ndarray) -> Alignment:
-    """The best alignment in the passages around the seeds, each as wide as an alignment that scores can be."""
-    positions, reach = np.sort(positions), len(item) * (1 + MATCH // -GAP)
-    breaks = np.flatnonzero(np.diff(positions) > 2 * reach) + 1
-    found = []
-    for first, stop in pairwise([0, *breaks, len(positions)]):
-        offset = max(int(positions[first]) - reach, 0)
-        score, start, end = align(item, words[offset : positions[stop - 1] + reach])
-        found.append(Alignment(score, offset + start, offset + end))
-    return max(found, key=lambda alignment: alignment.score)
+def _passages_near_seeds(seeded: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One row per item and ``passage`` around some of its seeds, with the passage's ``offset`` in its document.
+
+    No alignment that scores is longer than a tile, so the tile of a seed and its two neighbours hold all of it.
+    """
+    tile_words = F.col("n_words") * (1 + MATCH // -GAP)
+    offset = (F.greatest(F.floor(F.col("position") / tile_words) - 1, F.lit(0)) * tile_words).cast("int")
+    return (
+        seeded.select("document", F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position"))
+        .join(seeds, "seed")
+        .select("document", "item", "n_words", offset.alias("offset"))
+        .distinct()
+        .join(seeded.select("document", "words"), "document")
+        .withColumn("passage", F.slice("words", F.col("offset") + 1, 3 * tile_words))
+        .drop("words")
+    )
+
+
+def _best_alignments(passages: DataFrame) -> DataFrame:
+    """Align each item's ``words`` with its passages, and keep the best, then first, result in each document."""
+
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sequences = ((cell.values.to_numpy() for cell in batch[name]) for name in ("words", "passage"))
+            found = pa.array(map(align, *sequences), _ALIGNMENT)
+            yield batch.drop_columns(["words", "passage"]).append_column("found", found)
+
+    schema = passages.drop("words", "passage").withColumn("found", F.lit(None).cast(from_arrow_type(_ALIGNMENT))).schema
+    start, stop = ((F.col("offset") + F.col("found")[edge]).alias(edge) for edge in ("start", "stop"))
+    return (
+        passages.mapInArrow(align_all, schema)
+        .groupBy("document", "item", "n_words")
+        .agg(F.min(F.struct(-F.col("found.score"), stop, start, "found.score")).alias("best"))
+        .select("document.doc_id", "item.item_id", "n_words", "best.*")
+    )
