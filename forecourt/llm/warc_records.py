@@ -79,12 +79,13 @@ def parse_record(stored: bytes) -> dict[str, Any]:
     }
 
 
-def index_line(url: str | None, captured_at: datetime, **location: Any) -> str:
-    """A CDXJ line: the URL with its host reversed, so that a site sorts together, the time, and the ``location``."""
+def index_line(url: str | None, captured_at: datetime, filename: str, offset: int, length: int) -> str:
+    """A CDXJ line: the URL with its host reversed, so that a site sorts together, the time, and where the record is."""
     uri = target_uri(url)
     host, _, path = uri.lower().split("://", 1)[-1].partition("/")
     key = f"{','.join(reversed(host.split('.')))})/{path}"
-    return f"{key} {captured_at:%Y%m%d%H%M%S} {json.dumps({'url': uri, **location})}\n"
+    location = {"url": uri, "filename": filename, "offset": offset, "length": length}
+    return f"{key} {captured_at:%Y%m%d%H%M%S} {json.dumps(location)}\n"
 
 
 def parse_index_line(line: bytes) -> dict[str, Any]:

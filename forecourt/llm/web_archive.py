@@ -5,6 +5,8 @@ into byte ranges of the package. Those ranges are ordinary rows, which can be fi
 dealt out by size, so many tasks share the reading of one large package.
 """
 
+import hashlib
+import json
 import math
 import uuid
 import zipfile
@@ -29,6 +31,8 @@ from forecourt.sources.folder_io import locate
 from forecourt.workspace import store
 
 _WARC_NAME = "data.warc.gz"
+_INDEX_PATH = "indexes/index.cdxj"
+_PACKAGE_PROFILE = {"profile": "data-package", "wacz_version": "1.1.1"}
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _READ_BYTES = 1 << 20
 _INDEX_ROWS = 10_000
@@ -156,17 +160,27 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _write_package(package: str, pages: Iterable[dict[str, Any]], captured_at: datetime) -> None:
     files, path = locate(package)
-    unfinished, index, offset = f"{path}.{uuid.uuid4().hex}.unfinished", [], 0
+    unfinished, lines, offset, digest = f"{path}.{uuid.uuid4().hex}.unfinished", [], 0, hashlib.sha256()
     with files.open_output_stream(unfinished, None, _READ_BYTES) as stream, zipfile.ZipFile(stream, "w") as zipped:
         with zipped.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
             for page in pages:
-                length = warc.write(format_record(page, captured_at))
-                index.append(index_line(page["url"], captured_at, filename=_WARC_NAME, offset=offset, length=length))
-                offset += length
-        zipped.writestr("indexes/index.cdxj", "".join(sorted(index)), zipfile.ZIP_DEFLATED)
+                digest.update(record := format_record(page, captured_at))
+                lines.append(index_line(page["url"], captured_at, _WARC_NAME, offset, len(record)))
+                offset += warc.write(record)
+        index = "".join(sorted(lines)).encode()
+        zipped.writestr(_INDEX_PATH, index, zipfile.ZIP_DEFLATED)
+        resources = [
+            _resource(f"archive/{_WARC_NAME}", offset, digest.hexdigest()),
+            _resource(_INDEX_PATH, len(index), hashlib.sha256(index).hexdigest()),
+        ]
+        zipped.writestr("datapackage.json", json.dumps(_PACKAGE_PROFILE | {"resources": resources}))
     files.move(unfinished, path)
 
 
+def _resource(path: str, n_bytes: int, sha256: str) -> dict[str, Any]:
+    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": n_bytes}
+
+
 def _ranges(package: str) -> Iterator[dict[str, Any]]:
     files, path = locate(package)
     with files.open_input_file(path) as file:
