@@ -5,6 +5,8 @@ All but the last return the columns of ``documents`` and drop any others. Empty
 the operators' docstrings say what becomes of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from forecourt.llm.mixing import mix_sources
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.llm.tables import read_table, training_labels
 from forecourt.llm.toxicity import drop_toxic, fit_toxicity
+from forecourt.session import build_session
 from forecourt.workspace import store
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).sort("shard", "slot").write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
