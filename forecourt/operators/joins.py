@@ -93,9 +93,9 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> DataFrame:
     """Keep the rows equal to some row of ``wanted`` in its columns, null being a value; or the others."""
-    renamed = wanted.toDF(*(f"wanted_{name}" for name in wanted.columns))
-    equal = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in wanted.columns]
-    return rows.join(renamed, equal, "left_anti" if negate else "left_semi")
+    key = F.struct(*wanted.columns).alias("whole_key")
+    how = "left_anti" if negate else "left_semi"
+    return lookup_join(rows.select("*", key), wanted.select(key), ["whole_key"], how).drop("whole_key")
 
 
 def _row_bytes(frame: DataFrame) -> Column:

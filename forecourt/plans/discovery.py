@@ -14,7 +14,7 @@ from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
 from forecourt.sources.csv_files import LANDING_SCHEMA, scan_by_name
 from forecourt.sources.schema_discovery import COUNTS_SCHEMA, add_up, count_values, table_schema
 from forecourt.sources.upload_folder import FILE_SCHEMA, Listing, UploadFolder
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize_measured
 
 
 class KnownColumns:
@@ -38,7 +38,7 @@ class KnownColumns:
 
     def schema(self, run_date: date) -> StructType:
         """What a run loads, or no fields if nothing is known. The price is a double: a stale type could lose values."""
-        found = _fitting_schema(materialize(self.profile()), self._counts.read(), self.config, run_date)
+        _, found = _with_schema(self.profile(), self._counts.read(), self.config, run_date)
         return StructType([StructField("price", DoubleType()) if field.name == "price" else field for field in found])
 
 
@@ -50,18 +50,22 @@ def discover_landing(files: DataFrame, config: JobConfig, run_date: date) -> Dat
     """
     spark, location = files.sparkSession, f"{config.require('landing_path')}/discovered-{uuid.uuid4().hex}"
     with Outbox(spark, config).reporting_failure(DISCOVERY_ERROR, run_date):
-        profile = materialize(add_up(count_values(files)))
-        schema = _fitting_schema(profile, count_values(files, per=["object_key"]), config, run_date) or LANDING_SCHEMA
+        per_file = count_values(files, per=["object_key"])
+        profile, schema = _with_schema(add_up(count_values(files)), per_file, config, run_date)
+        schema = schema or LANDING_SCHEMA
         scan_by_name(files, schema, required=GROUP_KEYS).write.parquet(location)
         attach_landing(spark, config, location, schema)
     return profile.select("column_name", "data_type", "n_files", "n_values", "n_numeric")
 
 
-def _fitting_schema(profile: DataFrame, counts_per_file: DataFrame, config: JobConfig, run_date: date) -> StructType:
-    """The profile's table schema. If some columns have no room in it, a notice names the widest file."""
+def _with_schema(
+    profile: DataFrame, counts_per_file: DataFrame, config: JobConfig, run_date: date
+) -> tuple[DataFrame, StructType]:
+    """The computed profile and its table schema. If some columns have no room, a notice names the widest file."""
+    profile, found = materialize_measured(profile, n_columns=F.count("*"))
     schema = table_schema(profile)
-    if n_left_out := profile.count() - len(schema):
+    if n_left_out := found["n_columns"] - len(schema):
         width, key = counts_per_file.agg(F.max(F.struct("width", "object_key"))).first()[0]
         notice = f"The landing table has no room for {n_left_out} columns. The header of {key} has {width} names."
         Outbox(profile.sparkSession, config).record_failure(DISCOVERY_ERROR, run_date, notice)
-    return schema
+    return profile, schema

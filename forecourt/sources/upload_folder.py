@@ -111,8 +111,11 @@ class UploadFolder:
             folders = entries.where("is_folder").select("path").repartition(n_tasks, "path")
 
     def list_again(self, files: DataFrame) -> Listing:
-        """Files that were listed earlier, with the sizes and times that they have now."""
-        dealt_out = files.repartition(self._n_tasks(1), "path")
+        """Files that were listed some time ago. Cutting one into blocks takes the size that it has now."""
+        listing = Listing.of(files)
+        if not self._needs_blocks(listing):
+            return listing
+        dealt_out = listing.files.repartition(self._n_tasks(listing.cost_bytes / self.task_bytes), "path")
         return Listing.of(self._in_tasks(dealt_out, Folder.look_again, files.schema))
 
     def read_csv_files(self) -> DataFrame:
@@ -123,7 +126,7 @@ class UploadFolder:
         """The listed rows with ``body`` and ``continued``. A file that has vanished since has a null body."""
         n_tasks, size = self._n_tasks(listing.cost_bytes / self.task_bytes), F.col("size_bytes")
         blocks = listing.files.withColumns({"start": F.lit(0).cast("long"), "stop": size})
-        if self.block_bytes is not None and listing.largest > self.block_bytes:
+        if self._needs_blocks(listing):
             large = size > self.block_bytes
             blocks = blocks.where(~large).unionByName(self._cut_between_records(blocks.where(large), n_tasks))
         texts = self._in_tasks(self._spread(blocks, n_tasks), Folder.read, _extended(blocks, "body binary"))
@@ -167,6 +170,9 @@ class UploadFolder:
             .select(*files.columns)
         )
 
+    def _needs_blocks(self, listing: Listing) -> bool:
+        return self.block_bytes is not None and listing.largest > self.block_bytes
+
     def _n_tasks(self, needed: float) -> int:
         return max(math.ceil(needed), self.spark.sparkContext.defaultParallelism)
 
