@@ -84,7 +84,8 @@ def mine_rules(
 
     ``support`` is the share of all rows that have the tokens and the verdict. A rule is dropped if one with
     a token less is as confident. One long URL that is repeated would make every subset of its tokens frequent,
-    so each row takes part with the ``max_tokens`` frequent tokens that say most about the verdict.
+    so each row takes part with the ``max_tokens`` frequent tokens that say most about the verdict. Matching
+    uses all tokens.
     """
     basket = F.monotonically_increasing_id().alias("basket")
     rows = store(labelled.select(basket, url_tokens().alias("tokens"), "verdict"), "labelled-urls")

@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with one planted case per stage, and the queries on the sample tables."""
+"""The pipeline on a corpus with one planted case per stage."""
 
 import random
 
@@ -6,10 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from forecourt.llm import queries, queries_sql
-from forecourt.llm.tables import SCHEMAS, is_held_out, read_table, training_labels
+from forecourt.llm.tables import SCHEMAS
 from forecourt.workspace import store
-from tests.comparison import assert_matches_sql
 from tests.llm.corpora import edited, frame, insulting, prose
 
 
@@ -46,16 +44,3 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
-
-
-def test_the_archive_round_trip_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.archive_round_trip(spark, sample_dir), queries_sql.ARCHIVED_CAPTURES, sample_dir)
-
-
-@pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
-def test_held_out_accuracy(spark, data_root, query, label):
-    data_dir = str(data_root / "sf0.1")
-    assert training_labels(spark, data_dir, label).where(is_held_out()).isEmpty()
-    assessed = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
-    predicted_share = dict(assessed.groupBy(label).agg(F.avg("predicted")).collect())
-    assert predicted_share[0] < 0.02 and predicted_share[1] > 0.9

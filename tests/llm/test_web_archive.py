@@ -10,6 +10,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from forecourt.llm.warc_records import parse_record
@@ -93,6 +94,18 @@ def test_round_trip(spark, tmp_path, no_broadcast, min_revisit_bytes):
         write_packages(frame(spark, rows, PAGES), folder)
 
 
+def test_a_retried_task_leaves_one_whole_package(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("made-up loss of an executor")
+
+    pages = spark.range(100, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    write_packages(pages.mapInArrow(lost_at_first, pages.schema), str(tmp_path))
+    records = read_records(read_index(find_packages(spark, str(tmp_path))))
+    assert sorted(row.page_id for row in records.collect()) == list(range(100))
+
+
 def test_a_package_of_another_writer(spark, tmp_path):
     (tmp_path / "stored.zip").write_bytes(foreign_package(zipfile.ZIP_STORED))
     (record,) = read_records(read_index(find_packages(spark, str(tmp_path)))).collect()
