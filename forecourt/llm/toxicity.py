@@ -68,7 +68,7 @@ def fit_toxicity(
 
     No document is ever used as a clean example. ``prior`` is the toxic share of the corpus. By default it is the
     share among the labelled documents plus two standard errors: too low a prior loses toxic documents, while the
-    floor on the risk absorbs one that is a little high.
+    floor on the risk absorbs one that is a little high. Pass it if only toxic documents are labelled.
 
     At most ``max_examples`` toxic and as many unlabelled documents are fitted on, with the ``max_terms`` terms
     that the toxic ones use most clearly beyond their rate in the whole corpus.
