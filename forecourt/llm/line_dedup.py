@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.evaluation import computed_once
 from forecourt.workspace import store
 
 _PLACE = ["doc_id", "line_no"]
@@ -255,8 +256,8 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return (
         docs.select(F.struct("*").alias("row"))
         .join(per_document, F.col("row.doc_id") == F.col("doc_id"), "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", computed_once(F.split("row.text", "\n")))
         .withColumn("staying", F.sort_array(staying))
-        .select(rewritten.alias("row"))
+        .select(computed_once(rewritten).alias("row"))
         .select("row.*")
     )

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from forecourt.llm.line_dedup import deduplicate_lines
+from tests.comparison import physical_plan
 from tests.llm.corpora import edited, frame, prose
 
 
@@ -57,3 +58,8 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert deduplicate_lines(frame(spark, []), rarity_bits=8).isEmpty()
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    result = deduplicate_lines(frame(spark, [(1, "a\nb")]).repartition(2), rarity_bits=8).where("text <> ''")
+    assert physical_plan(result).count("split(") == 1
