@@ -67,7 +67,12 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
 
 def _lines(texts: DataFrame) -> DataFrame:
     numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return numbered.where(F.col("line").rlike(r"\S"))
+    return numbered.where(_has_words(F.col("line")))
+
+
+def _has_words(line: Column) -> Column:
+    """The first byte nearly always tells, without decoding the line."""
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def _words(line: str) -> Column:
@@ -245,7 +250,7 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rewrite each text from its blank lines and those listed in ``kept``."""
     per_document = store(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos")), "kept-lines")
     lines = F.col("lines")
-    exempt = F.transform(lines, lambda line, n: F.when(F.col("row.doc_id").isNull() | ~line.rlike(r"\S"), n))
+    exempt = F.transform(lines, lambda line, n: F.when(F.col("row.doc_id").isNull() | ~_has_words(line), n))
     staying = F.filter(F.array_union(exempt, F.coalesce("line_nos", F.array())), lambda n: n < F.size(lines))
     rewritten = (
         F.col("row")
