@@ -7,7 +7,7 @@ in that order, so only those prefixes are joined. The length and positional filt
 none of them can lose a match. What is left is verified on the words themselves.
 
 Groups of copies are taken out of the join beforehand. Equal lines collapse into their first occurrence,
-and near copies are compared with the most repeated line of their group, which settles nearly all of them.
+and near copies are compared with the most repeated lines of their group, which settles nearly all of them.
 """
 
 from collections.abc import Iterable
@@ -29,7 +29,8 @@ _BITS = [*(1 << bit for bit in range(63)), -1 << 63]
 _TOKEN_BITS = 40
 _WIDE_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 100
-_LINES_PER_LEADER = 8
+_LINES_PER_LEADER = 16
+_LEADERS_PER_TOKEN = 6
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18, passes: int = 2) -> DataFrame:
@@ -128,7 +129,6 @@ def _distinct_lines(texts: DataFrame, frequencies: Column, rarity_bits: int, rat
             F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length.cast("int")).alias("prefix"),
             _parity(_BITS).alias("bitmap"),
             F.when(size >= _WIDE_BITMAP_FROM, _parity(_BITS + [0] * 64)).alias("half_bitmap"),
-            F.array_min("hashes").bitwiseXOR(F.array_max("hashes")).alias("min_hash"),
         )
     )
     return (
@@ -177,24 +177,24 @@ def _ordered_pair() -> list[Column]:
 
 
 def _leader_pairs(lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pair each line with at most three leaders: the most repeated lines that share one of its min-hashes.
+    """Pair each line with a few leaders: the most repeated lines whose prefix has a token from the end of its own.
 
-    Only some lines stand as leaders, enough for every large group to have one. Whatever these pairs
-    miss is left to the full join.
+    Edits bring rare words, which fill the start of a prefix, so its end is what a near copy shares with its
+    group. Only some lines stand as leaders, enough for every large group to have several. Whatever these
+    pairs miss is left to the full join.
     """
-    keyed = (
-        lines.withColumn("rehashed", F.transform("prefix", lambda token: F.xxhash64(token)))
-        .withColumn("key", F.explode(F.array("min_hash", F.array_min("rehashed"), F.array_max("rehashed"))))
-        .select("key", "n_copies", *_SUMMARY)
-    )
+    seat = F.pmod("digest", F.lit(_LEADERS_PER_TOKEN))
     leaders = (
-        keyed.where(F.pmod(F.hash(*_PLACE), F.lit(_LINES_PER_LEADER)) < F.col("n_copies"))
-        .groupBy("key")
+        lines.where(F.pmod(F.hash(*_PLACE), F.lit(_LINES_PER_LEADER)) < F.col("n_copies"))
+        .withColumn("token", F.explode("prefix"))
+        .groupBy("token", seat)
         .agg(F.min(F.struct(-F.col("n_copies"), *_SUMMARY)).alias("leader"))
-        .select("key", "leader.*")
+        .select("token", "leader.*")
     )
-    close = (F.col("a.key") == F.col("b.key")) & _may_match(ratio) & (_place("a") != _place("b"))
-    return keyed.alias("a").join(leaders.alias("b"), close).select(_ordered_pair()).distinct()
+    ends = F.array(*(F.try_element_at("prefix", F.lit(place)) for place in (-1, -3)))
+    followers = lines.select(*_SUMMARY, F.explode(ends).alias("token"))
+    close = (F.col("a.token") == F.col("b.token")) & _may_match(ratio) & (_place("a") != _place("b"))
+    return followers.alias("a").join(leaders.alias("b"), close).select(_ordered_pair()).distinct()
 
 
 def _shared_prefix_tokens(later: DataFrame, earlier: DataFrame, ratio: Fraction, part: int, parts: int) -> DataFrame:
