@@ -27,6 +27,7 @@ _SUMMARY = [*_PLACE, "size", "bitmap", "half_bitmap"]
 
 _BITS = [*(1 << bit for bit in range(63)), -1 << 63]
 _TOKEN_BITS = 40
+_SIEVE_CELLS = 1 << 14
 _WIDE_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 100
 _LINES_PER_LEADER = 16
@@ -54,7 +55,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     texts = docs.select("doc_id", "text").dropna()
     lines = store(_distinct_lines(texts, _frequency_table(texts, rarity_bits), rarity_bits, ratio), "lines")
     settled = _verified(_leader_pairs(lines, ratio), texts, ratio)
-    unsettled = store(lines.join(settled, [*_PLACE, "digest"], "left_anti"), "unsettled-lines")
+    maybe_settled = _may_be_among(settled.select("digest"))
+    cleared = store(lines.where(maybe_settled).join(settled, [*_PLACE, "digest"], "left_anti"), "unsettled-lines")
+    unsettled = lines.where(~maybe_settled).unionByName(cleared)
     slices = [store(_shared_prefix_tokens(unsettled, lines, ratio, n, passes), "line-pairs") for n in range(passes)]
     candidates = (
         reduce(lambda a, b: a.union(b), slices)
@@ -91,6 +94,14 @@ def _constant_array(numbers: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
+def _may_be_among(keys: DataFrame) -> Column:
+    """A sieve of fixed size that keeps rows out of a join with ``keys``. It is true for every row that would match."""
+    hashed, one = F.hash(*keys.columns), F.lit(1).cast("bigint")
+    cell, bit = F.shiftright(hashed, 6).bitwiseAND(_SIEVE_CELLS - 1), F.call_function("shiftleft", one, hashed)
+    cells = dict(keys.groupBy(cell).agg(F.bit_or(bit)).collect())
+    return _constant_array(cells.get(n, 0) for n in range(_SIEVE_CELLS))[cell].bitwiseAND(bit) != 0
+
+
 def _frequency_table(texts: DataFrame, rarity_bits: int) -> Column:
     """A constant array with the logarithm of each slot's word count in the whole corpus.
 
@@ -221,14 +232,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
     """The later lines of those ``pairs`` whose words really are similar enough."""
     # Pairs shrink tenfold and more in Parquet, so their size on disk is no ground for a broadcast.
     pairs = store(pairs, "line-candidates")
-    wanted = (
-        pairs.select(*_PAIR[:2])
-        .union(pairs.select(*_PAIR[2:]))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+    places = pairs.select(*_PAIR[:2]).union(pairs.select(*_PAIR[2:]))
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
     fetched = store(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
+        texts.where(_may_be_among(places.select("doc_id")))
+        .join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "line_nos", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
         .select(*_PLACE, F.get("lines", "line_no").alias("line")),
