@@ -54,11 +54,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select("doc_id", "text").dropna()
     lines = store(_distinct_lines(texts, _frequency_table(texts, rarity_bits), rarity_bits, ratio), "lines")
-    settled = _verified(_leader_pairs(lines, ratio), texts, ratio)
-    maybe_settled = _may_be_among(settled.select("digest"))
-    cleared = store(lines.where(maybe_settled).join(settled, [*_PLACE, "digest"], "left_anti"), "unsettled-lines")
-    unsettled = lines.where(~maybe_settled).unionByName(cleared)
-    slices = [store(_shared_prefix_tokens(unsettled, lines, ratio, n, passes), "line-pairs") for n in range(passes)]
+    lines = _mark_settled(lines, _verified(_leader_pairs(lines, ratio), texts, ratio))
+    slices = [store(_shared_prefix_tokens(lines, ratio, n, passes), "line-pairs") for n in range(passes)]
     candidates = (
         reduce(lambda a, b: a.union(b), slices)
         .groupBy(*_PAIR, "n_needed")
@@ -66,6 +63,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
         .where(F.col("n_shared") >= F.col("n_needed"))
         .select(*_PAIR)
     )
+    unsettled = lines.where(~F.col("settled"))
     return _keep_lines(docs, unsettled.join(_verified(candidates, texts, ratio), [*_PLACE, "digest"], "left_anti"))
 
 
@@ -208,21 +206,38 @@ def _leader_pairs(lines: DataFrame, ratio: Fraction) -> DataFrame:
     return followers.alias("a").join(leaders.alias("b"), close).select(_ordered_pair()).distinct()
 
 
-def _shared_prefix_tokens(later: DataFrame, earlier: DataFrame, ratio: Fraction, part: int, parts: int) -> DataFrame:
-    """For one slice of the vocabulary, the pairs that pass all filters, with the prefix tokens they share and need."""
+def _mark_settled(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Add ``settled``, which is true for the lines among ``matched``."""
+    maybe = _may_be_among(matched.select("digest"))
+    marked = lines.where(maybe).join(matched.withColumn("settled", F.lit(True)), [*_PLACE, "digest"], "left")
+    others = lines.where(~maybe).withColumn("settled", F.lit(False))
+    return others.unionByName(store(marked.fillna(False, "settled"), "marked-lines"))
 
-    def postings(lines: DataFrame) -> DataFrame:
-        exploded = lines.select(*_SUMMARY, F.posexplode("prefix").alias("at", "token"))
-        return exploded.where(F.col("token") % parts == part)
 
-    overlap = _needed_overlap(ratio)
-    tokens_left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    positions_fit = tokens_left + _matches_needed(overlap) > overlap
-    passing = (F.col("a.token") == F.col("b.token")) & _may_match(ratio) & positions_fit & (_place("a") > _place("b"))
+def _shared_prefix_tokens(lines: DataFrame, ratio: Fraction, part: int, parts: int) -> DataFrame:
+    """For one slice of the vocabulary, the pairs that pass all filters, with the prefix tokens they share and need.
+
+    Of two unsettled lines the longer one looks for the shorter. That has fewer tokens to spare, so only the
+    rarer half or so of its prefix is indexed. A settled line looks for nothing and is indexed with its whole
+    prefix, for later lines of any length to find.
+    """
+
+    def position_fits(tokens_left: Column, overlap: Column) -> Column:
+        return tokens_left + _matches_needed(overlap) > overlap
+
+    postings = lines.select(*_SUMMARY, "settled", F.posexplode("prefix").alias("at", "token"))
+    postings = postings.where(F.col("token") % parts == part)
+    fits_a_longer = position_fits(F.col("size") - F.col("at"), _ceiling(F.col("size"), 2 * ratio / (1 + ratio)))
+    probes, index = postings.where(~F.col("settled")), postings.where(F.col("settled") | fits_a_longer)
+
+    size_a, size_b, overlap = F.col("a.size"), F.col("b.size"), _needed_overlap(ratio)
+    positions_fit = position_fits(F.least(size_a - F.col("a.at"), size_b - F.col("b.at")), overlap)
+    is_longer = (size_a > size_b) & (_place("a") != _place("b"))
+    looks_for = F.when(F.col("b.settled") | (size_a == size_b), _place("a") > _place("b")).otherwise(is_longer)
+    passing = (F.col("a.token") == F.col("b.token")) & _may_match(ratio) & positions_fit & looks_for
     return (
-        postings(later)
-        .alias("a")
-        .join(postings(earlier).alias("b").hint("merge"), passing)
+        probes.alias("a")
+        .join(index.alias("b").hint("merge"), passing)
         .groupBy(*_ordered_pair(), _matches_needed(overlap).alias("n_needed"))
         .agg(F.count("*").alias("n_shared"))
     )

@@ -56,6 +56,12 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter((case[0], *case[2:], "extra", "extra") for case in cases)
 
 
+def test_different_texts_under_one_id_do_not_remove_each_other(spark):
+    rows = [(1, "a b c d e f g h i"), (1, "a b c d e f g h i j"), (2, "a b c d e f g h")]
+    result = deduplicate_lines(frame(spark, rows), rarity_bits=8)
+    assert sorted(map(tuple, result.select("doc_id", "text").collect())) == [*rows[:2], (2, "")]
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(frame(spark, []), rarity_bits=8).isEmpty()
 
