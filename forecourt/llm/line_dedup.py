@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.evaluation import computed_once
+from forecourt.session import session_settings
 from forecourt.workspace import store
 
 _PLACE = ["doc_id", "line_no"]
@@ -32,6 +33,7 @@ _WIDE_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 100
 _LINES_PER_LEADER = 16
 _LEADERS_PER_TOKEN = 6
+_HASH_MAP_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18, passes: int = 2) -> DataFrame:
@@ -107,15 +109,17 @@ def _frequency_table(texts: DataFrame, rarity_bits: int) -> Column:
     """
     slot = F.col("slot")
     in_own_byte = F.call_function("shiftleft", F.floor(4 * F.log2("count")), (slot % 8 * 8).cast("int"))
-    octets = dict(
+    packed = (
         _lines(texts)
         .select(F.explode(_words("line")).alias("word"))
         .groupBy(_slot(F.xxhash64("word"), rarity_bits).alias("slot"))
         .count()
         .groupBy(F.shiftright(slot, 3))
         .agg(F.bit_or(in_own_byte))
-        .collect()
     )
+    # Every word of the corpus is counted, and slots that overflow a task's first hash map are looked up twice.
+    with session_settings(texts.sparkSession, {_HASH_MAP_BITS_SETTING: str(max(rarity_bits + 1, 16))}):
+        octets = dict(packed.collect())
     return _constant_array(octets.get(n // 8, 0) >> n % 8 * 8 & 255 for n in range(1 << rarity_bits))
 
 
