@@ -34,6 +34,8 @@ _TOKENS_PER_EXTRA_MATCH = 100
 _LINES_PER_LEADER = 16
 _LEADERS_PER_TOKEN = 6
 _HASH_MAP_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# Spark prints and keeps every plan that it runs, and these hold lookup tables of hundreds of kilobytes.
+_SHORT_PLAN_TEXTS = {"spark.sql.maxPlanStringLength": "30000"}
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18, passes: int = 2) -> DataFrame:
@@ -54,7 +56,13 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select("doc_id", "text").dropna()
+    with session_settings(docs.sparkSession, _SHORT_PLAN_TEXTS):
+        kept = _unmatched_lines(docs.select("doc_id", "text").dropna(), ratio, rarity_bits, passes)
+        return _keep_lines(docs, kept)
+
+
+def _unmatched_lines(texts: DataFrame, ratio: Fraction, rarity_bits: int, passes: int) -> DataFrame:
+    """The lines with words that match no earlier line."""
     lines = store(_distinct_lines(texts, _frequency_table(texts, rarity_bits), rarity_bits, ratio), "lines")
     lines = _mark_settled(lines, _verified(_leader_pairs(lines, ratio), texts, ratio))
     slices = [store(_shared_prefix_tokens(lines, ratio, n, passes), "line-pairs") for n in range(passes)]
@@ -66,7 +74,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
         .select(*_PAIR)
     )
     unsettled = lines.where(~F.col("settled"))
-    return _keep_lines(docs, unsettled.join(_verified(candidates, texts, ratio), [*_PLACE, "digest"], "left_anti"))
+    return unsettled.join(_verified(candidates, texts, ratio), [*_PLACE, "digest"], "left_anti")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
