@@ -3,10 +3,14 @@
 FP-growth finds the combinations of URL tokens that go with a verdict. Those with enough support and
 confidence, and better than every shorter combination in them, become rules. An inverted index from tokens
 to rules then finds the rules whose tokens a URL has all of.
+
+FP-growth would list every subset of a long URL that is repeated. Where there are long URLs, the same rules
+are therefore found level by level, extending only the combinations that can still lead to a rule.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _LABEL = "verdict:"
 _RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double"
+# The longest basket whose subsets FP-growth may list. This chooses the way of counting, never the result.
+_FP_GROWTH_TOKENS = 10
 
 
 class ListedRule(NamedTuple):
@@ -77,33 +83,21 @@ def url_tokens() -> Column:
     return F.array_union(_tagged("host:", labels), _tagged("path:", words))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, max_tokens: int = 8
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> DataFrame:
     """The rules (``tokens``, ``verdict``, ``confidence``, ``support``) in rows of ``host``, ``path`` and ``verdict``.
 
     ``support`` is the share of all rows that have the tokens and the verdict. A rule is dropped if one with
-    a token less is as confident. One long URL that is repeated would make every subset of its tokens frequent,
-    so each row takes part with the ``max_tokens`` frequent tokens that say most about the verdict. Matching
-    uses all tokens.
+    a token less is as confident. Every token of a URL counts, however many it has.
     """
     basket = F.monotonically_increasing_id().alias("basket")
     rows = store(labelled.select(basket, url_tokens().alias("tokens"), "verdict"), "labelled-urls")
     n_rows = rows.count()
     if not n_rows:
         return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
-    baskets = store(_baskets(rows, min_support * n_rows, max_tokens), "url-baskets")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    outcome = F.col("consequent")[0]
-    verdict = F.replace(outcome, F.lit(_LABEL)).alias("verdict")
-    rules = model.associationRules.where(outcome.startswith(_LABEL))
-    rules = store(rules.select(F.sort_array("antecedent").alias("tokens"), verdict, "confidence", "support"), "rules")
-    shortened = rules.withColumn("left_out", F.explode("tokens")).select(
-        "tokens", "verdict", "confidence", F.array_except("tokens", F.array("left_out")).alias("shorter")
-    )
-    shorter = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("rival"))
-    redundant = shortened.join(shorter, ["shorter", "verdict"]).where(F.col("rival") >= F.col("confidence"))
-    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
+    baskets = store(_baskets(rows, min_support * n_rows), "url-baskets")
+    if baskets.agg(F.max(F.size("tokens"))).first()[0] <= _FP_GROWTH_TOKENS:
+        return _rules_by_fp_growth(baskets, min_support, min_confidence)
+    return _rules_by_level(baskets, n_rows, min_support, min_confidence)
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -126,19 +120,92 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _baskets(rows: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
-    """One row of ``items`` per labelled URL: its verdict and its most one-sided frequent tokens."""
+def _baskets(rows: DataFrame, min_count: float) -> DataFrame:
+    """One row per labelled URL: its ``verdict`` and, in order, all ``tokens`` that are frequent with a verdict."""
     uses = rows.select("basket", "verdict", F.explode_outer("tokens").alias("token"))
-    purity = (
+    frequent = (
         uses.groupBy("token", "verdict")
         .agg(F.count("*").alias("n"))
         .groupBy("token")
-        .agg((F.max("n") / F.sum("n")).alias("purity"), F.max("n").alias("n"))
+        .agg(F.max("n").alias("n"))
         .where(F.col("n") >= min_count)
     )
-    ranking = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("purity", "n", "token"))), asc=False)
-    items = F.array_append(F.slice(ranking["token"], 1, max_tokens), F.concat(F.lit(_LABEL), F.col("verdict")))
-    return lookup_join(uses, purity, ["token"], "left").groupBy("basket", "verdict").agg(items.alias("items"))
+    tokens = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.col("token")))).alias("tokens")
+    return lookup_join(uses, frequent, ["token"], "left").groupBy("basket", "verdict").agg(tokens)
+
+
+def _rules_by_fp_growth(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    items = baskets.select(F.array_append("tokens", F.concat(F.lit(_LABEL), F.col("verdict"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    outcome = F.col("consequent")[0]
+    verdict = F.replace(outcome, F.lit(_LABEL)).alias("verdict")
+    rules = model.associationRules.where(outcome.startswith(_LABEL))
+    rules = store(rules.select(F.sort_array("antecedent").alias("tokens"), verdict, "confidence", "support"), "rules")
+    redundant = _with_rivals(rules, rules).where(F.col("rival.confidence") >= F.col("confidence"))
+    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
+
+
+def _rules_by_level(baskets: DataFrame, n_rows: int, min_support: float, min_confidence: float) -> DataFrame:
+    """Count combinations of one token, then of two and so on, until none is left that a further token could improve.
+
+    ``n_against`` counts the rows that have a combination and another verdict. A token that does not lower it adds
+    no confidence, to this combination or to any that holds it. So each token must, and at zero nothing can be added.
+    """
+    distinct = baskets.groupBy("tokens", "verdict").agg(F.min("basket").alias("basket"), F.count("*").alias("n"))
+    uses = distinct.withColumn("tokens", F.explode("tokens")).withColumn("tokens", F.array("tokens"))
+    singles = _counted(uses, n_rows, min_support).withColumn("improves", F.lit(True))
+    levels = [store(singles, "url-combinations")]
+    while not (improvable := levels[-1].where(F.col("n_against") > 0)).isEmpty():
+        uses = _one_token_longer(lookup_join(uses, improvable.select("tokens").distinct(), ["tokens"], "left_semi"))
+        counted = _counted(uses, n_rows, min_support)
+        level = (
+            _with_rivals(counted, improvable)
+            .where(F.col("n_against") < F.col("rival.n_against"))
+            .groupBy(*counted.columns)
+            .agg(F.count("*").alias("n_useful"), F.max("rival.confidence").alias("to_beat"))
+            .where(F.col("n_useful") == F.size("tokens"))
+            .select(*counted.columns, (F.col("confidence") > F.col("to_beat")).alias("improves"))
+        )
+        levels.append(store(level, "url-combinations"))
+    rules = reduce(lambda a, b: a.union(b), levels).where(F.col("improves") & (F.col("confidence") >= min_confidence))
+    return rules.select("tokens", "verdict", "confidence", "support")
+
+
+def _counted(uses: DataFrame, n_rows: int, min_support: float) -> DataFrame:
+    """The figures of each combination of ``tokens`` with each ``verdict`` that it is frequent with."""
+    n, total = F.col("n"), F.col("total")
+    return (
+        uses.groupBy("tokens", "verdict")
+        .agg(F.sum(n).alias("n"))
+        .groupBy("tokens")
+        .agg(F.sum(n).alias("total"), F.collect_list(F.struct("verdict", "n")).alias("votes"))
+        .select("tokens", "total", F.inline("votes"))
+        .where(n >= min_support * n_rows)
+        .withColumns({"confidence": n / total, "support": n / n_rows, "n_against": total - n})
+        .drop("n", "total")
+    )
+
+
+def _one_token_longer(uses: DataFrame) -> DataFrame:
+    """Unite every two combinations of a basket that differ only in their last token."""
+    basket, stem = ["basket", "verdict", "n"], F.slice("tokens", 1, F.size("tokens") - 1).alias("stem")
+    endings = F.sort_array(F.collect_list(F.element_at("tokens", -1))).alias("endings")
+    later = F.slice("endings", F.col("at") + 2, F.size("endings"))
+    return (
+        store(uses.groupBy(*basket, stem).agg(endings).where(F.size("endings") > 1), "url-stems")
+        .select("*", F.posexplode("endings").alias("at", "first"))
+        .select(*basket, "stem", "first", F.explode(later).alias("second"))
+        .select(*basket, F.concat("stem", F.array("first", "second")).alias("tokens"))
+    )
+
+
+def _with_rivals(rules: DataFrame, rivals: DataFrame) -> DataFrame:
+    """One row per rule and ``rival``: a row of ``rivals`` with the same verdict and one of the tokens less."""
+    shortened = rules.withColumn("left_out", F.explode("tokens")).select(
+        *rules.columns, F.array_except("tokens", F.array("left_out")).alias("shorter")
+    )
+    shorter = rivals.select(F.col("tokens").alias("shorter"), "verdict", F.struct(*rivals.columns).alias("rival"))
+    return shortened.join(shorter, ["shorter", "verdict"])
 
 
 def _ascii_lower(text: Column) -> Column:

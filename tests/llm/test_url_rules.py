@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from forecourt.llm.recipe import URL_RULES
 from forecourt.llm.url_rules import ListedRule, filter_urls, match_rules, mine_rules
 from tests.llm.corpora import frame
@@ -65,6 +67,40 @@ def test_rules_and_matches_against_brute_force(spark, no_broadcast):
     assert matched == {path: max(found)[-1] for path, found in fitting.items() if found}
 
 
+@pytest.mark.parametrize("depth", [5, 60])
+def test_a_deep_path_does_not_hide_the_tokens_that_decide_together(spark, depth):
+    listed = [ListedRule("allow", "test", "/"), ListedRule("block", "test", "/free/pills")]
+    deep = "/free/pills/" + "/".join("a" * length for length in range(1, depth + 1))
+    urls = [f"http://shop.test{path}" for path in [deep, "/free/books", "/cheap/pills"] * 5]
+    urls += ["http://a.invalid/free/pills", "http://a.invalid/free"]
+    judged = filter_urls(frame(spark, list(enumerate(urls)), PAGES), listed).where("rule IS NULL")
+    assert {row.path: (row.verdict, row.mined_rule) for row in judged.collect()} == {
+        "/free/pills": ("block", "path:free path:pills"),
+        "/free": ("allow", None),
+    }
+
+
+@pytest.mark.parametrize("hot", ["abcdefghij", "abcdefghijklmn"])
+def test_rules_with_a_hot_long_url_against_brute_force(spark, no_broadcast, hot):
+    chance = random.Random(12)
+    baskets = [sorted(chance.sample(hot[:-2], chance.randint(0, 8))) for _ in range(160)]
+    labelled = [(words, "block" if set("abc") <= set(words) or chance.random() < 0.2 else "allow") for words in baskets]
+    labelled += [(hot, "block")] * 30 + [(hot[1:], "allow")] * 10
+    votes = Counter(
+        (tokens, v) for words, v in labelled for size in range(len(words)) for tokens in combinations(words, size + 1)
+    )
+    shares = {(tokens, v): n / (votes[tokens, "allow"] + votes[tokens, "block"]) for (tokens, v), n in votes.items()}
+    expected = [
+        ([f"path:{token}" for token in tokens], v, share, votes[tokens, v] / 200)
+        for (tokens, v), share in shares.items()
+        if votes[tokens, v] >= 6 and share >= 0.8
+        if all(shares.get((fewer, v), 0) < share for fewer in combinations(tokens, len(tokens) - 1))
+    ]
+    urls = frame(spark, [("", "/".join(words), v) for words, v in labelled], "host string, path string, verdict string")
+    assert sorted(map(tuple, mine_rules(urls, min_support=0.03, min_confidence=0.8).collect())) == sorted(expected)
+    assert max(len(rule[0]) for rule in expected) > 3
+
+
 def test_no_pages_or_no_rules(spark):
     assert filter_urls(frame(spark, [], PAGES), URL_RULES).isEmpty()
     assert filter_urls(frame(spark, [(1, "http://a.test/")], PAGES), []).first().verdict == "allow"
