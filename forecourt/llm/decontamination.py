@@ -44,20 +44,23 @@ def find_contamination(
     Words are compared without case and punctuation. ``similarity`` is the alignment's score as a share of
     that of a verbatim copy, and ``start`` and ``stop`` count words of the document. An item is held if the
     similarity reaches ``min_similarity`` or the score equals that of ``sufficient_words`` verbatim words,
-    but never with less than the score of ``min_words`` words.
+    but never with less than the score of ``min_words`` words. An item shorter than that is held where it stands
+    whole and verbatim, if the chance of all its words together is below ``2 ** -seed_bits``.
 
     Seeds are the n-grams of ``seed_words`` words whose chance is below ``2 ** -seed_bits``, and in any case
-    the rarer half of each item's. A copy that keeps none of them is not found.
+    the rarer half of each item's; a still shorter item is its own seed. A copy that keeps none is not found.
 
     Null and empty texts match nothing. Repeated rows count once; null ids are ids like any other, and rows
     that share an id are reported under it together. Other columns are ignored.
     """
-    items = store(_seeded_items(items, _word_surprisal(docs), seed_words, seed_bits), "items")
+    items = store(_seeded_items(items, _word_surprisal(docs), seed_words, seed_bits, min_words), "items")
     seeds = items.select("item", F.size("words").alias("n_words"), F.explode("seeds").alias("seed")).distinct()
-    seeded = store(_documents_with_hits(docs, _seed_filter(seeds), seed_words), "seeded-documents")
+    lengths = _seed_lengths(items, seed_words)
+    seeded = store(_documents_with_hits(docs, _seed_filter(seeds), lengths), "seeded-documents")
     aligned = _best_alignments(_passages_near_seeds(seeded, seeds).join(items.select("item", "words"), "item"))
     worth = F.col("score") / MATCH
-    enough = F.greatest(F.least(F.col("n_words") * min_similarity, F.lit(sufficient_words)), F.lit(min_words))
+    floor = F.least("n_words", F.lit(min_words))
+    enough = F.greatest(F.least(F.col("n_words") * min_similarity, F.lit(sufficient_words)), floor)
     similarity = (worth / F.col("n_words")).alias("similarity")
     return aligned.where(worth >= enough).select("doc_id", "item_id", similarity, "start", "stop").distinct()
 
@@ -92,11 +95,14 @@ def _lists(values: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)), values)
 
 
-def _seeded_items(items: DataFrame, surprisal: np.ndarray, n: int, seed_bits: float) -> DataFrame:
+def _seeded_items(items: DataFrame, surprisal: np.ndarray, n: int, seed_bits: float, min_words: int) -> DataFrame:
     def seeds_of(hashes: np.ndarray) -> np.ndarray:
-        if len(hashes) < n:
+        word_bits = surprisal[slots(hashes, _FREQUENCY_BITS)]
+        if not len(hashes) or (len(hashes) < min_words and word_bits.sum() < seed_bits):
             return np.zeros(0, np.int64)
-        bits = np.convolve(surprisal[slots(hashes, _FREQUENCY_BITS)], np.ones(n), "valid")
+        if len(hashes) < n:
+            return _ngrams(hashes, len(hashes))
+        bits = np.convolve(word_bits, np.ones(n), "valid")
         return _ngrams(hashes, n)[bits >= min(seed_bits, np.median(bits))]
 
     def words_and_seeds(texts: pa.Array) -> list[pa.Array]:
@@ -108,6 +114,12 @@ def _seeded_items(items: DataFrame, surprisal: np.ndarray, n: int, seed_bits: fl
     return with_text_columns(distinct, words_and_seeds, "words array<bigint>, seeds array<bigint>")
 
 
+def _seed_lengths(items: DataFrame, n: int) -> list[int]:
+    """``n``, and the lengths of the shorter items that are their own seed."""
+    shorter = items.where((F.size("words") < n) & (F.size("seeds") > 0)).select(F.size("words")).distinct()
+    return [n, *(length for (length,) in shorter.collect())]
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A blocked Bloom filter: each seed sets a few bits of one cell. Other n-grams that pass find no partner."""
     seed, one = F.col("seed"), F.lit(1).cast("bigint")
@@ -127,21 +139,26 @@ def _passing(grams: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
     return at
 
 
-def _documents_with_hits(docs: DataFrame, seed_filter: np.ndarray, n: int) -> DataFrame:
+def _documents_with_hits(docs: DataFrame, seed_filter: np.ndarray, lengths: list[int]) -> DataFrame:
     """The documents in which some n-grams pass the filter, with those n-grams, their positions and all words."""
     cells = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
+    def hits(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+        grams = _ngrams(hashes, n)
+        at = _passing(grams, cells.value)
+        at = at[owners[at] == owners[at + n - 1]]
+        return np.stack((at, grams[at]))
+
     def probe(texts: pa.Array) -> list[pa.Array]:
         words = plain_words(texts)
         hashes = words.hashes()
-        grams = _ngrams(hashes, n)
-        at = _passing(grams, cells.value)
-        at = at[words.owners[at] == words.owners[at + n - 1]]
+        found = np.hstack([hits(hashes, words.owners, n) for n in lengths])
+        at, grams = found[:, np.argsort(found[0], kind="stable")]
         owners = words.owners[at]
         wanted = np.isin(words.owners, owners, kind="table")
         positions = at - (np.cumsum(words.counts) - words.counts)[owners]
         all_words = _lists(hashes.view(np.int64)[wanted], words.owners[wanted], len(texts))
-        return [_lists(grams[at], owners, len(texts)), _lists(positions, owners, len(texts)), all_words]
+        return [_lists(grams, owners, len(texts)), _lists(positions, owners, len(texts)), all_words]
 
     added = "seeds array<bigint>, positions array<bigint>, words array<bigint>"
     return with_text_columns(_keyed(docs, "doc_id", "document"), probe, added).where(F.size("seeds") > 0)

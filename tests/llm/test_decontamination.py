@@ -61,6 +61,17 @@ def test_odd_rows(spark):
     assert {row.doc_id for row in kept.collect()} == {None, 3, 4, 5, 6}
 
 
+def test_a_short_item_is_found_if_it_is_whole_and_rare(spark):
+    # Made up for the test: four items of rare words, and one of common words.
+    items = ["quartz vexes jolly sphinx daily", "fjord nymph waltz", "zebu xylem", "ba gnu be yak", "ba be bi"]
+    filler = prose(random.Random(9), 200_000)
+    texts = [*items, f"{filler} Fjord, nymph waltz! Zebu xylem.", "quartz vexes jolly sphinx", "ba gnu be ko yak"]
+    found = find_contamination(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(items)), ITEMS))
+    alone = [(n, n, 1.0, 0, len(item.split())) for n, item in enumerate(items[:4])]
+    within = [(5, 1, 1.0, 200_000, 200_003), (5, 2, 1.0, 200_003, 200_005)]
+    assert sorted(map(tuple, found.collect())) == alone + within
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a b c d e f g")], ITEMS)).isEmpty()
     assert find_contamination(frame(spark, [(1, "a b c d e f g")]), frame(spark, [], ITEMS)).isEmpty()
