@@ -2,6 +2,7 @@
 
 Every vector is at home in its nearest cell and visits the next nearest ones, where it is compared with those
 at home there. The number of visits grows until the recall, measured against brute force, reaches its target.
+Vectors of each length have an index and a number of visits of their own.
 
 No pair ever becomes a row. Equal vectors are compared once, crowded cells are cut into blocks, and a block
 returns for each of its vectors only a count of links and one link of a spanning forest.
@@ -50,8 +51,8 @@ def link_near_duplicates(
     non-finite number, and never with a vector of another length. Repeated rows link with each other. A row with
     a null id links like any other but is never kept. Other columns are ignored.
 
-    The codebooks are fitted on at most ``max_sample`` vectors, and recall is measured for ``n_queries`` of them
-    against all rows. ``block_rows`` bounds the vectors at home that one comparison takes.
+    For each length, the codebooks are fitted on at most ``max_sample`` vectors, and recall is measured for
+    ``n_queries`` of them against all rows. ``block_rows`` bounds the vectors at home that one comparison takes.
     """
     rows = vectors.select("vec_id", "label", "embedding")
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("embedding")))
@@ -64,8 +65,11 @@ def link_near_duplicates(
     if points.isEmpty():
         found = rows.sparkSession.createDataFrame([], "point bigint, n_links bigint, root bigint")
     else:
-        index, n_visits = _tuned_index(points, threshold, target_recall, max_sample, n_queries)
-        placed = store(_with_cells(points, index, n_visits), "placed-points")
+        indexes = {
+            width: _tuned_index(points, width, n_largest, threshold, target_recall, max_sample, n_queries)
+            for width, n_largest in _widths_to_index(points).items()
+        }
+        placed = store(_with_cells(points, indexes), "placed-points")
         found = store(_compare_in_cells(placed, threshold, block_rows), "point-links")
 
     rooted = store(
@@ -98,20 +102,31 @@ def _of_equal_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from (rows.slice(start, _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
 
 
+def _widths_to_index(points: DataFrame) -> dict[int, int]:
+    """The size of the largest label for each width at which that is too many points for a single cell."""
+    largest = points.groupBy("label", "width").count().groupBy("width").agg(F.max("count").alias("count"))
+    return dict(largest.where(F.col("count") >= _POINTS_PER_CELL).collect())
+
+
 def _tuned_index(
-    points: DataFrame, threshold: float, target_recall: float, max_sample: int, n_queries: int
+    points: DataFrame,
+    width: int,
+    n_largest: int,
+    threshold: float,
+    target_recall: float,
+    max_sample: int,
+    n_queries: int,
 ) -> tuple[MultiIndex, int]:
-    """An index whose grid suits the largest label, and the number of cells that each vector must visit."""
-    largest = points.groupBy("label", "width").count().agg(F.max(F.struct("count", "width"))).first()[0]
-    usual = points.where(F.col("width") == largest["width"]).withColumn("label", F.xxhash64("label"))
-    sample = usual.orderBy(F.xxhash64("label", "embedding")).limit(max_sample).toArrow()
-    n_words = max(1, min(math.isqrt(largest["count"] // _POINTS_PER_CELL) + 1, len(sample) // _SAMPLE_PER_WORD))
+    """An index whose grid suits the largest label of that ``width``, and the number of cells to visit in it."""
+    alike = points.where(F.col("width") == width).withColumn("label", F.xxhash64("label"))
+    sample = alike.orderBy(F.xxhash64("label", "embedding")).limit(max_sample).toArrow()
+    n_words = max(1, min(math.isqrt(n_largest // _POINTS_PER_CELL) + 1, len(sample) // _SAMPLE_PER_WORD))
     directions = _directions(sample)
     index = MultiIndex.fit(directions, n_words)
     n_visits = index.visits_for_recall(directions[-_ROWS_AT_ONCE:], threshold, target_recall)
-    while (recall := _measured_recall(usual, sample[:n_queries], index, n_visits, threshold)) < target_recall:
+    while (recall := _measured_recall(alike, sample[:n_queries], index, n_visits, threshold)) < target_recall:
         n_visits = min(2 * n_visits, index.n_cells)
-    logger.info("Visiting %d of %d cells, with a recall of %.3f against brute force", n_visits, index.n_cells, recall)
+    logger.info("Length %d: visiting %d of %d cells, with a recall of %.3f", width, n_visits, index.n_cells, recall)
     return index, n_visits
 
 
@@ -137,10 +152,17 @@ def _measured_recall(points: DataFrame, queries: pa.Table, index: MultiIndex, n_
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
-def _with_cells(points: DataFrame, index: MultiIndex, n_visits: int) -> DataFrame:
+def _with_cells(points: DataFrame, indexes: dict[int, tuple[MultiIndex, int]]) -> DataFrame:
+    """Add the ``cells`` to visit. Points of a width without an index share one cell, so all of them are compared."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _of_equal_width(batches):
-            yield rows.append_column("cells", as_lists(index.nearest_cells(_directions(rows), n_visits)))
+            if (width := rows["width"][0].as_py()) in indexes:
+                index, n_visits = indexes[width]
+                cells = index.nearest_cells(_directions(rows), n_visits)
+            else:
+                cells = np.zeros((len(rows), 1), np.int32)
+            yield rows.append_column("cells", as_lists(cells))
 
     return points.mapInArrow(place, points.withColumn("cells", F.lit(None).cast("array<int>")).schema)
 

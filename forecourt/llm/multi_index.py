@@ -33,11 +33,9 @@ class MultiIndex(NamedTuple):
         """Each vector's ``n_cells`` nearest cells, its own first, by the multi-sequence algorithm.
 
         With both halves' words sorted by distance, the next nearest cell is always the first unvisited one
-        of some row of the grid, so only that frontier is compared. Vectors of another length than the
-        index's are cut or padded.
+        of some row of the grid, so only that frontier is compared. The vectors must have the index's length.
         """
-        split, width = self.first.shape[1], self.first.shape[1] + self.second.shape[1]
-        vectors = np.pad(vectors[:, :width], ((0, 0), (0, max(width - vectors.shape[1], 0))))
+        split = self.first.shape[1]
         row_words, row_distances = _nearest_words(vectors[:, :split], self.first, n_cells)
         column_words, column_distances = _nearest_words(vectors[:, split:], self.second, n_cells)
         column_distances = np.pad(column_distances, ((0, 0), (0, 1)), constant_values=np.inf)

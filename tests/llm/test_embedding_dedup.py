@@ -42,6 +42,19 @@ def test_recall_for_pairs_near_the_threshold(spark):
     assert found.sum() >= 0.97 * expected.sum() > 1_000
 
 
+def test_recall_holds_for_each_length(spark):
+    random = np.random.default_rng(4)
+    originals = random.standard_normal((600, 64))
+    longer = np.vstack((originals, originals + 0.36 * random.standard_normal(originals.shape)))
+    groups = [random.standard_normal((2_000, 8)), longer, random.standard_normal((25, 2))]
+    rows = [(n, vector, 0) for n, vector in enumerate(vector for group in groups for vector in group.tolist())]
+    n_links = link_near_duplicates(frame(spark, rows, SCHEMA)).toPandas().sort_values("vec_id").n_links.to_numpy()
+    for vectors, found in zip(groups, np.split(n_links, [2_000, 3_200])):
+        expected = brute_force_links(vectors, np.zeros(len(vectors))).sum(axis=1)
+        assert (found <= expected).all()
+        assert found.sum() >= 0.97 * expected.sum() > 0
+
+
 def test_a_large_group_is_counted_exactly_in_blocks(spark, no_broadcast):
     random = np.random.default_rng(3)
     crowd = random.standard_normal(16) + 0.02 * random.standard_normal((150, 16))
