@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULT_SUBJECT_PREFIX, DEFAULT_THRESHOLD_PCT, GROUP_KEYS
 from forecourt.functions.text import number_text
+from forecourt.operators.joins import lookup_join
+from forecourt.operators.ranking import with_rank
 from forecourt.workspace import materialize_measured
 
 # The wording of an alert message, which subscribers may match on.
@@ -65,7 +67,10 @@ def _require_room(bytes_per_date: DataFrame) -> None:
 
 
 def _cut_into_parts(lines: DataFrame, lines_per_message: int) -> DataFrame:
-    on_date = Window.partitionBy("run_date")
-    n_alerts, line_no = F.count("*").over(on_date), F.row_number().over(on_date.orderBy("line"))
-    n_parts, part = (F.ceil(count / lines_per_message) for count in (n_alerts, line_no))
-    return lines.withColumns({"n_alerts": n_alerts, "n_parts": n_parts, "part": part})
+    """Number all lines in one range-partitioned sort, and count each date's from its first."""
+    # As a struct, a null date joins like any other.
+    ranked = with_rank(lines, "place", "run_date", "line").withColumn("date_key", F.struct("run_date"))
+    dates = ranked.groupBy("date_key").agg(F.count("*").alias("n_alerts"), F.min("place").alias("first_place"))
+    line_no = F.col("place") - F.col("first_place") + 1
+    n_parts, part = (F.ceil(count / lines_per_message) for count in (F.col("n_alerts"), line_no))
+    return lookup_join(ranked, dates, ["date_key"]).withColumns({"n_parts": n_parts, "part": part})

@@ -11,6 +11,7 @@ from forecourt.functions.prices import alert_cutoff
 from forecourt.operators.alerts import alert_digests
 from forecourt.operators.changes import compare_dates, is_significant, movers_since, significant_changes
 from forecourt.operators.snapshots import average_by, previous_date
+from forecourt.session import session_settings
 from forecourt.sources.tables import read_table
 from tests.builders import day, frame, listing, series
 from tests.comparison import assert_same_rows, physical_plan
@@ -107,6 +108,19 @@ def test_a_message_is_split_on_request_without_losing_lines(spark):
     assert small.subject.endswith("(3 affected)")
 
 
+def test_parts_are_numbered_without_gathering_a_date_in_one_task(spark):
+    alerts = many_alerts(spark, 500).withColumn("run_date", F.when(F.col("id") % 2 == 0, F.lit(day(1))))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        digests = alert_digests(alerts, lines_per_message=60)
+        parts = digests.orderBy("subject").collect()
+    for when, first in ((day(1), 0), (None, 1)):
+        messages = [part.message.split("\n")[1:] for part in parts if part.run_date == when]
+        assert list(map(len, messages)) == [60, 60, 60, 60, 10]
+        assert [line.split()[0] for lines in messages for line in lines] == sorted(map(str, range(first, 500, 2)))
+    assert alert_digests(many_alerts(spark, 0), lines_per_message=60).isEmpty()
+    assert "Window" not in physical_plan(digests)
+
+
 @pytest.mark.parametrize("threshold", [0, 0.01, 1, 2.345, 10, 50])
 def test_the_cutoff_agrees_with_rounding_first(spark, threshold):
     prices = []
