@@ -4,7 +4,6 @@ import json
 import re
 import sys
 import uuid
-from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import UTC
 from typing import Any
@@ -42,22 +41,22 @@ class Folder:
         self.filesystem, root = locate(location)
         self.root = root.rstrip("/") + "/"
 
-    def expand(self, folder: Entry, max_folders: int) -> Iterator[Entry]:
-        """List a folder level by level. Subfolders beyond ``max_folders`` are handed back, for other tasks."""
-        waiting = deque([folder["path"]])
-        for _ in range(max_folders):
-            if not waiting:
-                break
-            infos = self.filesystem.get_file_info(fs.FileSelector((self.root + waiting.popleft()).rstrip("/")))
-            labels = {info.path for info in infos if info.is_file and info.path.endswith(LABEL_ENDING)}
-            for info in infos:
-                path, label = info.path.removeprefix(self.root), info.path + LABEL_ENDING
-                if info.type == fs.FileType.Directory:
-                    waiting.append(path)
-                elif info.is_file and info.path not in labels:
-                    named = json.loads(self._content(label)) if label in labels else {}
-                    yield named | _status(info) | {"path": path, "is_folder": False}
-        yield from ({"path": path, "is_folder": True} for path in waiting)
+    def expand(self, folder: Entry) -> Iterator[Entry]:
+        """List one folder, passing through any that hold just a subfolder. Subfolders and labels go to other tasks."""
+        infos = self.filesystem.get_file_info(fs.FileSelector((self.root + folder["path"]).rstrip("/")))
+        while len(infos) == 1 and infos[0].type == fs.FileType.Directory:
+            infos = self.filesystem.get_file_info(fs.FileSelector(infos[0].path))
+        labels = {info.path for info in infos if info.is_file and info.path.endswith(LABEL_ENDING)}
+        for info in infos:
+            path, label = info.path.removeprefix(self.root), info.path + LABEL_ENDING
+            if info.type == fs.FileType.Directory:
+                yield {"path": path, "is_folder": True, "has_label": False}
+            elif info.is_file and info.path not in labels:
+                yield _status(info) | {"path": path, "is_folder": False, "has_label": label in labels}
+
+    def read_label(self, file: Entry) -> Iterator[Entry]:
+        """Give a file the upload id and key that its label holds."""
+        yield file | json.loads(self._content(self.root + file["path"] + LABEL_ENDING))
 
     def look_again(self, file: Entry) -> Iterator[Entry]:
         """Bring a file's size and time up to date. One that is gone has no bytes."""

@@ -87,29 +87,40 @@ class UploadFolder:
         self.task_bytes = task_bytes
 
     def list_csv_files(self) -> Listing:
-        """Every CSV file, at any depth and under any name. Folders that a task leaves over are dealt out anew."""
-        schema = StructType.fromDDL(f"{FILE_SCHEMA}, is_folder boolean")
+        """Every CSV file, at any depth and under any name. Each level's folders are dealt out, then the labels."""
+        schema = StructType.fromDDL(f"{FILE_SCHEMA}, is_folder boolean, has_label boolean")
         tagged_id = F.regexp_extract("path", _ID_TAG, 1).try_cast("long")
         names = {
             "upload_id": F.coalesce("upload_id", tagged_id, F.xxhash64("path", "uploaded_at")),
             "object_key": F.coalesce("object_key", F.regexp_replace("path", _ID_TAG, "")),
         }
-        folders, levels, cost_bytes, largest = self.spark.sql("SELECT '' AS path"), [], 0, 0
+        is_csv = is_csv_key(F.col("object_key"))
+        folders, levels, cost_bytes, largest, n_labels = self.spark.sql("SELECT '' AS path"), [], 0, 0, 0
         while True:
             entries, found = materialize_measured(
-                self._in_tasks(folders, Folder.expand, schema, max_folders=FOLDERS_PER_TASK)
+                self._in_tasks(folders, Folder.expand, schema)
                 .withColumns(names)
-                .where(F.col("is_folder") | is_csv_key(F.col("object_key"))),
+                .where(F.col("is_folder") | F.col("has_label") | is_csv),
                 n_folders=F.count_if("is_folder"),
+                n_labels=F.count_if("has_label"),
                 **_size_metrics(),
             )
             levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
             cost_bytes, largest = cost_bytes + found["cost_bytes"], max(largest, found["largest"])
+            n_labels += found["n_labels"]
             if not found["n_folders"]:
-                return Listing(reduce(lambda a, b: a.union(b), levels), cost_bytes, largest)
-            n_tasks = self._n_tasks(found["n_folders"] / FOLDERS_PER_TASK)
+                break
+            n_tasks = min(self._n_tasks(found["n_folders"] / FOLDERS_PER_TASK), found["n_folders"])
             folders = entries.where("is_folder").select("path").repartition(n_tasks, "path")
 
+        files = reduce(lambda a, b: a.union(b), levels)
+        plain, labelled = (files.where(F.col("has_label") == flag).drop("has_label") for flag in (False, True))
+        if not n_labels:
+            return Listing(plain, cost_bytes, largest)
+        dealt_out = labelled.repartition(self._n_tasks(n_labels * _OPENING_COST_BYTES / self.task_bytes), "path")
+        named = self._in_tasks(dealt_out, Folder.read_label, StructType.fromDDL(FILE_SCHEMA)).withColumns(names)
+        return Listing.of(plain.union(named.where(is_csv)))
+
     def list_again(self, files: DataFrame) -> Listing:
         """Files that were listed some time ago. Cutting one into blocks takes the size that it has now."""
         listing = Listing.of(files)

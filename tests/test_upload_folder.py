@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from forecourt.plans.ingestion import load_files
@@ -28,6 +29,27 @@ def test_files_are_found_at_any_depth_and_under_any_name(spark, tmp_path, monkey
     assert len({file.upload_id for file in files}) == len(keys)
 
 
+def test_no_task_handles_all_files_of_a_tree(spark, tmp_path, monkeypatch):
+    keys, traces, folder_task = [f"feed{n}/a.csv" for n in range(40)], tmp_path / "traces", upload_folder.folder_task
+    folder = UploadFolder(spark, str(tmp_path / "up"))
+    folder.put(archive(spark, dict.fromkeys(keys, HEADER)))
+    traces.mkdir()
+
+    def traced_task(location, method, schema, **options):
+        def traced(*arguments, **keywords):
+            for entry in method(*arguments, **keywords):
+                if not entry.get("is_folder"):
+                    with (traces / str(TaskContext.get().taskAttemptId())).open("a") as trace:
+                        trace.write(".")
+                yield entry
+
+        return folder_task(location, traced, schema, **options)
+
+    monkeypatch.setattr(upload_folder, "folder_task", traced_task)
+    assert_same_rows(folder.list_csv_files().files.select("object_key"), [(key,) for key in keys])
+    assert max(trace.stat().st_size for trace in traces.iterdir()) < len(keys)
+
+
 @pytest.mark.parametrize("block_bytes", [7, 400])
 def test_large_files_are_cut_between_records_only(spark, tmp_path, block_bytes):
     rng = random.Random(0)
