@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from forecourt.config import GROUP_KEYS, JobConfig
+from forecourt.operators.joins import merge_join
 from forecourt.plans.ingestion import attach_landing
 from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.sinks.outbox import DISCOVERY_ERROR, Outbox
@@ -28,9 +29,9 @@ class KnownColumns:
     def discover(self, folder: UploadFolder, listing: Listing) -> None:
         """Bring the counts up to date with a listing of the folder. A failure leaves them as they were."""
         write, known = listing.files.columns, self._counts.read()
-        fresh = Listing.of(listing.files.join(known, write, "left_anti"))
+        fresh = Listing.of(merge_join(listing.files, known, write, "left_anti"))
         counts = known.unionByName(count_values(folder.read(fresh), per=write))
-        self._counts.replace("discovery", listing.files.join(counts, write, "left"))
+        self._counts.replace("discovery", merge_join(listing.files, counts, write, "left"))
 
     def profile(self) -> DataFrame:
         """The known columns that have a name, with their types."""

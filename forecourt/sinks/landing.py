@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import filesystem
 from forecourt.config import GROUP_KEYS, JobConfig
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.joins import lookup_join, merge_join
 from forecourt.sinks.catalog import ensure_database, register_partitioned_table
 from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.sinks.parquet import empty_frame
@@ -97,9 +97,11 @@ class LandingTable:
         known = self._manifest.read()
         if not self._manifest.commits():
             return known, replace(listing, files=listing.files.withColumn("loaded_on", F.lit(day))), known
-        present = listing.files.join(known, _WRITE, "left").withColumn("loaded_on", F.coalesce("loaded_on", F.lit(day)))
+        present = merge_join(listing.files, known, _WRITE, "left")
+        present = present.withColumn("loaded_on", F.coalesce("loaded_on", F.lit(day)))
+        gone = merge_join(known, listing.files, _WRITE, "left_anti")
         holds = F.col("chunk").isNotNull() & F.lit(same_layout)
-        return present.where(holds), Listing.of(present.where(~holds)), known.join(listing.files, _WRITE, "left_anti")
+        return present.where(holds), Listing.of(present.where(~holds)), gone
 
     def _chunk_sizes(self) -> dict[str, int]:
         return dict(self._manifest.read().groupBy("chunk").agg(F.sum(reading_cost())).collect())

@@ -39,6 +39,9 @@ class Listing:
     """Some ``files``, fixed so that a retried task sees the same ones, with the size of the ``largest``.
 
     ``cost_bytes`` is their total size plus an allowance for opening each, so it is zero only without files.
+
+    A listing grows out of a single row, and Spark keeps that size estimate for it and for all that is read through
+    it. A plain join would broadcast them however large they are: use :func:`~forecourt.operators.joins.merge_join`.
     """
 
     files: DataFrame

@@ -2,12 +2,15 @@
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrame
 
+from forecourt.plans.discovery import KnownColumns
 from forecourt.sinks import landing as landing_module
+from forecourt.sinks.keyed_table import KeyedTable
 from forecourt.sinks.landing import LandingTable
-from forecourt.sources.upload_folder import UploadFolder
+from forecourt.sources.upload_folder import Listing, UploadFolder
 from tests.builders import data_files, day, upload
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 HEADER = "make,country,price\n"
 
@@ -62,3 +65,40 @@ def test_many_small_chunks_are_merged(spark, config, tmp_path, monkeypatch):
         landing.sync(UploadFolder(spark, upload(tmp_path / "up", priced(**{name: n}))), day(n))
     assert_same_rows(landing.read().select("price", "loaded_on"), [(float(n), day(n)) for n in (1, 2, 3)])
     assert landing.read().select("chunk").distinct().count() == 2
+
+
+def record_plans(monkeypatch, *steps: tuple[type, str]) -> list[str]:
+    """The plans of the frames that these methods are given from now on."""
+    plans = []
+
+    def recording(method):
+        def call(*args):
+            plans.extend(physical_plan(arg) for arg in args if isinstance(arg, DataFrame))
+            return method(*args)
+
+        return call
+
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return plans
+
+
+def test_a_sync_broadcasts_no_list_of_files(spark, config, tmp_path, monkeypatch):
+    folder, landing = UploadFolder(spark, upload(tmp_path / "up", priced(a=1))), LandingTable(spark, config)
+    landing.sync(folder, day(1))
+    upload(tmp_path / "up", priced(b=2))
+    plans = record_plans(monkeypatch, (Listing, "of"), (LandingTable, "_plan_moves"), (KeyedTable, "replace"))
+    landing.sync(folder, day(2))
+    assert [("Join" in plan, "Broadcast" in plan) for plan in plans] == [(True, False)] * 3
+    assert_same_rows(landing.read().select("price", "loaded_on"), [(1.0, day(1)), (2.0, day(2))])
+
+
+def test_a_discovery_broadcasts_no_counts_per_file(spark, config, tmp_path, monkeypatch):
+    folder, columns = UploadFolder(spark, upload(tmp_path / "up", priced(a=1, b=2))), KnownColumns(spark, config)
+    columns.discover(folder, folder.list_csv_files())
+    upload(tmp_path / "up", priced(c=3, d=4))
+    (tmp_path / "up" / "a.csv").unlink()
+    plans = record_plans(monkeypatch, (Listing, "of"), (KeyedTable, "replace"))
+    columns.discover(folder, folder.list_csv_files())
+    assert [("Join" in plan, "Broadcast" in plan) for plan in plans] == [(True, False)] * 2
+    assert_same_rows(columns.profile().select("column_name", "n_files"), [("make", 3), ("country", 3), ("price", 3)])
