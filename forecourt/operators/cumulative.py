@@ -17,6 +17,10 @@ from forecourt.functions.prices import finite_or_null
 from forecourt.functions.times import date_array, day_of
 from forecourt.operators.calendar import distinct_days, with_calendar
 from forecourt.operators.joins import lookup_join
+from forecourt.session import task_count
+from forecourt.workspace import materialize_measured
+
+TOTALS_PER_TASK = 500_000
 
 _TOTALS = ("n_rows", "n_priced", "price_sum")
 
@@ -80,14 +84,18 @@ def snapshots_with_replacement(listings: DataFrame, replacements: DataFrame) ->
     endings = schedule.with_first_run(replacements, "replaced_at", "end_no").select("upload_id", "end_no")
     rows = listings.select("upload_id", "uploaded_at", *GROUP_KEYS, "price")
     arrivals = schedule.with_first_run(rows, "uploaded_at", "run_no")
-    spans = (
+    spans, found = materialize_measured(
         lookup_join(arrivals, endings, ["upload_id"], "left")
         .fillna({"end_no": len(schedule.days)})
         .groupBy(*GROUP_KEYS, "end_no", "run_no")
         .agg(*_totals_of(finite_or_null(F.col("price"))))
-        .where(F.col("run_no") < F.col("end_no"))
-        .repartition(*GROUP_KEYS)
+        .where(F.col("run_no") < F.col("end_no")),
+        n_spans=F.count("*"),
+        n_groups=F.approx_count_distinct(F.xxhash64(*GROUP_KEYS)),
     )
+    # A task holds a total for each day of each of its groups, which Spark cannot tell from the few rows it deals out.
+    n_totals = found["n_spans"] + found["n_groups"] * len(schedule.days)
+    spans = spans.repartition(task_count(listings.sparkSession, n_totals, TOTALS_PER_TASK), *GROUP_KEYS)
     daily = _carry_forward(spans).groupBy(*GROUP_KEYS, "run_no").agg(*(F.sum(n).alias(n) for n in _TOTALS))
     return _as_snapshots(daily, schedule)
 
