@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.line_dedup import deduplicate_lines
 from tests.comparison import physical_plan
@@ -69,3 +70,29 @@ def test_no_documents(spark):
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     result = deduplicate_lines(frame(spark, [(1, "a\nb")]).repartition(2), rarity_bits=8).where("text <> ''")
     assert physical_plan(result).count("split(") == 1
+
+
+def test_texts_are_read_once_for_both_word_counts_and_prefixes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(1, "a b c d e\n" * 16 + "f g h i j"), (2, "e d c b a\nf g h i\nk")]
+    docs = frame(spark, spark.sparkContext.parallelize(rows, 1).map(counted))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    result = deduplicate_lines(docs, rarity_bits=8)
+    # Each of the two verifications may fetch its lines, too.
+    assert reads.value <= 3 * len(rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert dict(result.select("doc_id", "text").collect()) == {1: "a b c d e\nf g h i j", 2: "k"}
+
+
+def test_words_with_the_same_short_hash_stay_different_words(spark):
+    words = spark.range(300_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    groups = words.groupBy(F.xxhash64("word").bitwiseAND((1 << 32) - 1)).agg(F.collect_list("word").alias("words"))
+    (a, b), (c, d), (e, f), *_ = sorted(sorted(row.words) for row in groups.where("size(words) = 2").collect())
+    rows = [(1, f"{a} {b} {c} {d}\n{e}"), (2, f"{a}\t{b}\v{c}\f{d}  more\r\n{f}")]
+    result = deduplicate_lines(frame(spark, rows), rarity_bits=8)
+    assert dict(result.select("doc_id", "text").collect()) == {1: rows[0][1], 2: f}
