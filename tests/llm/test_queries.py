@@ -31,6 +31,16 @@ def test_the_digests_of_what_substring_dedup_keeps(spark, small_dir, documents):
     assert_same_rows(queries.substring_dedup(spark, small_dir), expected)
 
 
+def test_a_repeated_passage_is_judged_by_its_bytes_and_not_by_its_words(spark, small_dir, tmp_path):
+    short, long = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("abc", "defg"))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    schema = read_table(spark, small_dir, "documents").schema
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.substring_dedup(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert_same_rows(found, [(0, 361, 0), (1, 361, 0), (2, 421, 419), (3, 421, 419)])
+
+
 def test_fingerprints_are_sixteen_unsigned_digits(spark, small_dir, documents):
     expected = [(doc_id, f"{plain_fingerprint(text):016x}") for doc_id, text in documents]
     assert_same_rows(queries.simhash_dedup(spark, small_dir).drop("component_id"), expected)
