@@ -7,7 +7,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import line_dedup
 from forecourt.llm.line_dedup import deduplicate_lines
+from forecourt.session import session_settings
+from forecourt.workspace import store
 from tests.comparison import physical_plan
 from tests.llm.corpora import edited, frame, prose
 
@@ -96,3 +99,20 @@ def test_words_with_the_same_short_hash_stay_different_words(spark):
     rows = [(1, f"{a} {b} {c} {d}\n{e}"), (2, f"{a}\t{b}\v{c}\f{d}  more\r\n{f}")]
     result = deduplicate_lines(frame(spark, rows), rarity_bits=8)
     assert dict(result.select("doc_id", "text").collect()) == {1: rows[0][1], 2: f}
+
+
+def test_lookup_tables_are_not_spelled_out_in_any_plan(spark, monkeypatch):
+    plan_lengths = {}
+
+    def measured(step, label):
+        with session_settings(spark, {"spark.sql.maxPlanStringLength": "100000000"}):
+            plan = step._jdf.queryExecution().optimizedPlan().toString()
+        plan_lengths[label] = max(len(plan), plan_lengths.get(label, 0))
+        return store(step, label)
+
+    monkeypatch.setattr(line_dedup, "store", measured)
+    result = deduplicate_lines(frame(spark, [(1, "a b c d e\n" * 16 + "f g h i j"), (2, "e d c b a\nf g h i\nk")]))
+    assert dict(result.select("doc_id", "text").collect()) == {1: "a b c d e\nf g h i j", 2: "k"}
+    assert {"lines", "marked-lines", "line-pairs", "candidate-lines"} <= set(plan_lengths)
+    # Even an empty sieve takes 32,768 characters to spell out.
+    assert max(plan_lengths.values()) < 20_000, plan_lengths
