@@ -91,11 +91,16 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _hot_keys(keys, PAIRED_ROWS_PER_TASK, n_salts=rows) is not None
 
 
-def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False) -> DataFrame:
-    """Keep the rows equal to some row of ``wanted`` in its columns, null being a value; or the others."""
+def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False, skewed: bool = True) -> DataFrame:
+    """Keep the rows equal to some row of ``wanted`` in its columns, null being a value; or the others.
+
+    Pass ``skewed=False`` if few ``rows`` can agree in those columns. That spares the pass that looks for hot keys.
+    """
     key = F.struct(*wanted.columns).alias("whole_key")
     how = "left_anti" if negate else "left_semi"
-    return lookup_join(rows.select("*", key), wanted.select(key), ["whole_key"], how).drop("whole_key")
+    keyed = rows.select("*", key)
+    skewed_like = keyed if skewed else keyed.limit(0)
+    return lookup_join(keyed, wanted.select(key), ["whole_key"], how, skewed_like).drop("whole_key")
 
 
 def _row_bytes(frame: DataFrame) -> Column:

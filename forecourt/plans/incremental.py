@@ -11,6 +11,7 @@ from forecourt.functions.times import instant
 from forecourt.operators.adverts import ADVERT_SCHEMA, advert_versions, newest_versions
 from forecourt.operators.calendar import distinct_days
 from forecourt.sinks.keyed_table import KeyedTable
+from forecourt.workspace import held_on_disk
 
 TOTALS_SCHEMA = (
     "make string, country string, n_rows bigint, n_priced bigint, price_sum double, last_uploaded_at timestamp_ntz"
@@ -69,11 +70,12 @@ class CurrentAdverts:
         """Insert new adverts and update known ones, writing no others. A repeated batch returns False."""
         if self._table.has_merged(batch):
             return False
-        unnamed = listings.where(F.col("listing_id").isNull())
-        unnamed.write.mode("overwrite").parquet(f"{self.set_aside_location}/batch={batch}")
-        versions = advert_versions(listings)
-        known = self._table.read(matching=versions.select("listing_id").distinct())
-        self._table.upsert(batch, newest_versions(versions.unionByName(known)))
+        with held_on_disk(listings):
+            unnamed = listings.where(F.col("listing_id").isNull())
+            unnamed.write.mode("overwrite").parquet(f"{self.set_aside_location}/batch={batch}")
+            versions = advert_versions(listings)
+            known = self._table.read(matching=versions.select("listing_id").distinct())
+            self._table.upsert(batch, newest_versions(versions.unionByName(known)))
         return True
 
     def read(self) -> DataFrame:

@@ -64,7 +64,8 @@ class KeyedTable:
         live = _since_last_full(self.commits())
         rows = self._scan(live)
         if live and matching is not None:
-            rows = rows_matching(rows, matching)
+            # A whole key has one row per commit at most, so it is never hot.
+            rows = rows_matching(rows, matching, skewed=not set(self.keys) <= set(matching.columns))
         if len(live) > 1:
             values = (name for name in (*self.columns, DELETED) if name not in self.keys)
             rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, "commit_no").alias(name) for name in values))

@@ -2,8 +2,10 @@
 
 import random
 from datetime import datetime
+from math import nan
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ from tests.comparison import assert_same_rows, physical_plan
 SCHEMA = "key string, value int"
 
 
+def counted(rows, n_read):
+    """The same rows, which add to the accumulator whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     rng, expected = random.Random(0), {}
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_deltas=2)
@@ -58,6 +71,34 @@ def test_a_late_old_version_does_not_displace_a_newer_one(spark, tmp_path):
     assert_same_rows(spark.read.parquet(adverts.set_aside_location).select("batch", "price"), [("b", 5.0)])
 
 
+def test_a_merge_reads_its_batch_and_the_stored_adverts_once(spark, tmp_path, monkeypatch, no_broadcast):
+    adverts = CurrentAdverts(spark, str(tmp_path))
+    adverts.merge("a", frame(spark, [listing(listing_id=n) for n in (1, 2)], "listings"))
+    n_new, n_stored = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    scan = KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda table, commits: counted(scan(table, commits), n_stored))
+    adverts.merge("b", counted(frame(spark, [listing(listing_id=n) for n in (2, 3, None)], "listings"), n_new))
+    assert (n_new.value, n_stored.value) == (3, 2)
+
+
+def test_a_merge_takes_nulls_repeats_and_empty_batches(spark, tmp_path):
+    adverts = CurrentAdverts(spark, str(tmp_path))
+    unnamed = [listing(model="Van", remarks="as new")] * 2 + [listing(None, None, None)]
+    first = [listing(None, None, None, listing_id=1), listing(listing_id=2)] * 2
+    for batch, rows in (("a", []), ("b", first + unnamed), ("c", []), ("d", [listing("", None, nan, listing_id=2)])):
+        assert adverts.merge(batch, frame(spark, rows, "listings"))
+    assert_same_rows(adverts.read(), [(1, 1, None, None, None, None, NOON), (2, 1, None, "", None, nan, NOON)])
+    assert_same_rows(spark.read.parquet(adverts.set_aside_location).drop("batch"), frame(spark, unnamed, "listings"))
+
+
+@pytest.mark.parametrize("level", [StorageLevel.NONE, StorageLevel.MEMORY_ONLY])
+def test_a_merge_leaves_its_batch_cached_as_it_was(spark, tmp_path, level):
+    rows = frame(spark, [listing(listing_id=1)], "listings").persist(level)
+    CurrentAdverts(spark, str(tmp_path)).merge("a", rows)
+    assert rows.storageLevel == level
+    rows.unpersist()
+
+
 def test_monthly_batches_are_filtered_in_the_scan(spark, sample_dir):
     batches = dict(monthly_batches(read_table(spark, sample_dir, "listings")))
     assert list(batches) == ["2024-01", "2024-02", "2024-03"]
