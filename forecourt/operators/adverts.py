listing_price_changes: shuffle ordinary adverts once

Symptom: Listing the price changes shuffled over three times the size of the listings table.
Evidence: Every advert took the hour-by-hour route meant for placeholder ids, with shuffles by sighting, by hour and by advert that hardly shrank the rows: 153 MB written and 212 MB read for 44 MB of input.
Fix: Find the hot ids in a pass over the keys and keep the hour-by-hour route for them alone. All other adverts are shuffled and sorted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 246 s, shuffle 1.86 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 1773 -> 624 s, shuffle 11.42 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.62 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 499 -> 252 s, shuffle 1.85 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.29 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 201 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.config import GROUP_KEYS
 from forecourt.functions.prices import is_finite, is_positive_finite
 from forecourt.functions.times import time_slot
+from forecourt.operators.joins import split_hot_keys
 
 ADVERT_SCHEMA = (
     "listing_id bigint, listed_at timestamp_ntz, uploaded_at timestamp_ntz, upload_id bigint, "
@@ -63,15 +64,34 @@ def average_per_advert(listings: DataFrame) -> DataFrame:
 def price_changes(listings: DataFrame) -> DataFrame:
     """Every cut or rise of an advert's price from one upload to the next.
 
-    A placeholder id can turn up in most uploads, so an advert's sightings are never sorted in one
-    piece. They are compared within each hour, and a row per hour carries the last price and the
-    number of changes over to the next.
+    An ordinary advert has few rows, which are shuffled once and sorted in one piece. A placeholder
+    id can turn up in most uploads, so adverts with too many rows for one task are taken hour by hour.
     """
+    priced = listings.where(F.col("listing_id").isNotNull() & is_positive_finite(F.col("price")))
+    ordinary, hot = split_hot_keys(priced.select("listing_id", "uploaded_at", "upload_id", "price"), ["listing_id"])
+    return _changes_in_one_piece(ordinary).unionByName(_changes_hour_by_hour(hot))
+
+
+def _changes_in_one_piece(priced: DataFrame) -> DataFrame:
+    """All rows of a sighting get its lowest price, so that only the first of them can be a change."""
+    in_sighting = Window.partitionBy("listing_id", "uploaded_at", "upload_id")
+    in_advert = Window.partitionBy("listing_id").orderBy("uploaded_at", "upload_id")
+    return (
+        priced.repartition("listing_id")
+        .withColumn("price", F.min("price").over(in_sighting))
+        .withColumns({"prev_price": F.lag("price").over(in_advert), "first_price": F.first("price").over(in_advert)})
+        .where(F.col("price") != F.col("prev_price"))
+        .withColumn("change_no", F.row_number().over(in_advert))
+        .select("listing_id", "change_no", "upload_id", "uploaded_at", "price", "prev_price", "first_price")
+    )
+
+
+def _changes_hour_by_hour(priced: DataFrame) -> DataFrame:
+    """Compare sightings within each hour; a row per hour carries the last price and the number of changes on."""
     in_slot = Window.partitionBy("listing_id", "slot").orderBy("uploaded_at", "upload_id")
     price = F.col("price")
     turns = (
-        listings.where(F.col("listing_id").isNotNull() & is_positive_finite(price))
-        .groupBy("listing_id", "uploaded_at", "upload_id")
+        priced.groupBy("listing_id", "uploaded_at", "upload_id")
         .agg(F.min("price").alias("price"))
         # A slot that cannot be null adds no filter to the join below, so both its sides reuse one shuffle.
         .withColumn("slot", F.coalesce(time_slot("uploaded_at", _SLOT_SECONDS), F.lit(0)))

@@ -91,6 +91,18 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _hot_keys(keys, PAIRED_ROWS_PER_TASK, n_salts=rows) is not None
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of keys with more than about :data:`ROWS_PER_TASK` rows.
+
+    All rows of a key are on one side. Finding the hot keys takes a pass over the keys of ``rows``.
+    """
+    hot = _hot_keys(keys, ROWS_PER_TASK, n_tasks=rows)
+    if not hot:
+        return rows, rows.limit(0)
+    is_hot = F.xxhash64(*keys) == F.col("key_hash")
+    return rows.join(F.broadcast(hot), is_hot, "left_anti"), rows.join(F.broadcast(hot), is_hot, "left_semi")
+
+
 def rows_matching(rows: DataFrame, wanted: DataFrame, negate: bool = False, skewed: bool = True) -> DataFrame:
     """Keep the rows equal to some row of ``wanted`` in its columns, null being a value; or the others.
 
