alert_attribution: drop settled days before shuffling uploads

Symptom: Tracing moves to uploads shuffled over three times the size of the listings table.
Evidence: All 1.97 million totals per group and upload were shuffled, stored and shuffled again for the join, although only 103,290 fall on a day that alerts: 142 MB written and read for 44 MB of input.
Fix: Total the days straight from the rows, then filter out what a large group received after its last move before grouping by upload. Large is a share of all rows, so the broadcast list never exceeds 100,000 fixed-width rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 461 -> 373 s, shuffle 1.46 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 271 -> 134 MB; at 6 GB of input CPU 1620 -> 1132 s, shuffle 8.78 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.55 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 494 -> 416 s, shuffle 1.39 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 271 -> 134 MB.

@@ -6,28 +6,27 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULT_THRESHOLD_PCT, GROUP_KEYS
 from forecourt.functions.prices import varies
 from forecourt.functions.times import day_of, month_of
-from forecourt.operators.changes import significant_changes
+from forecourt.operators.changes import is_significant, significant_changes
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.series import along_series
 from forecourt.operators.snapshots import usable_rows
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, materialize_measured
+
+MAX_LARGE_GROUPS = 100_000
 
 
 def attribute_moves(listings: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
     """For each day on which a cumulative mean moved far, what it would be without each upload of the day.
 
     Running totals are taken over one row per group and day; uploads then fetch their day by key.
+    The mean of a large group soon settles, and its rows from then on are not shuffled per upload.
     """
     day_keys = [*GROUP_KEYS, "upload_date"]
-    uploads = materialize(
-        usable_rows(listings)
-        .groupBy(*GROUP_KEYS, day_of("uploaded_at").alias("upload_date"), "upload_id")
-        .agg(F.count("*").alias("n_rows"), F.sum("price").alias("price_sum"))
-    )
-    through_day = along_series("upload_date")
+    rows = usable_rows(listings).select(*GROUP_KEYS, day_of("uploaded_at").alias("upload_date"), "upload_id", "price")
+    through_day, moved = along_series("upload_date"), is_significant(threshold_pct)
     days = (
-        uploads.groupBy(*day_keys)
-        .agg(F.sum("n_rows").alias("day_rows"), F.sum("price_sum").alias("day_sum"))
+        rows.groupBy(*day_keys)
+        .agg(F.count("*").alias("day_rows"), F.sum("price").alias("day_sum"))
         .withColumns(
             {"total_rows": F.sum("day_rows").over(through_day), "total_sum": F.sum("day_sum").over(through_day)}
         )
@@ -36,17 +35,41 @@ def attribute_moves(listings: DataFrame, threshold_pct: float = DEFAULT_THRESHOL
             {
                 "prev_avg_price": F.lag("avg_price").over(through_day),
                 "earlier_sum": F.lag("total_sum").over(through_day),
+                "final_rows": F.when(F.lead("day_rows").over(through_day).isNull(), F.col("total_rows")),
             }
         )
     )
-    sum_without = F.col("earlier_sum") + (F.col("day_sum") - F.col("price_sum"))
+    days, size = materialize_measured(days.where(moved | F.col("final_rows").isNotNull()), n_rows=F.sum("final_rows"))
+    uploads = materialize(
+        _without_settled_days(rows, days, moved, size["n_rows"] or 0)
+        .groupBy(*day_keys, "upload_id")
+        .agg(F.count("*").alias("n_rows"), F.sum("price").alias("price_sum"))
+    )
+    # The two sums may round differently, so a day's only upload is not subtracted from it.
+    rest_of_day = F.when(F.col("n_rows") < F.col("day_rows"), F.col("day_sum") - F.col("price_sum")).otherwise(0)
     return (
-        lookup_join(uploads, significant_changes(days, threshold_pct), day_keys)
-        .withColumn("avg_without", sum_without / (F.col("total_rows") - F.col("n_rows")))
+        lookup_join(uploads, significant_changes(days, threshold_pct).drop("final_rows"), day_keys)
+        .withColumn("avg_without", (F.col("earlier_sum") + rest_of_day) / (F.col("total_rows") - F.col("n_rows")))
         .select("upload_date", *GROUP_KEYS, "upload_id", "n_rows", "prev_avg_price", "avg_price", "avg_without")
     )
 
 
+def _without_settled_days(rows: DataFrame, days: DataFrame, moved: Column, n_rows: int) -> DataFrame:
+    """Leave out what a large group received after the last of its ``days`` on which it ``moved``.
+
+    A group is large if it has one in :data:`MAX_LARGE_GROUPS` of all ``n_rows``, so no more groups than that
+    are ever broadcast. Smaller ones keep all their rows, and groups that share a hash share the later day.
+    """
+    group = F.xxhash64(*GROUP_KEYS)
+    large = (
+        days.groupBy(group.alias("group_hash"))
+        .agg(F.sum("final_rows").alias("group_rows"), F.max(F.when(moved, F.col("upload_date"))).alias("last_move"))
+        .where(F.col("group_rows") >= n_rows / MAX_LARGE_GROUPS)
+    )
+    settled = F.col("last_move").isNull() | (F.col("upload_date") > F.col("last_move"))
+    return rows.join(F.broadcast(large), (group == F.col("group_hash")) & settled, "left_anti")
+
+
 def _last_month(column: str, *keys: str) -> Column:
     """A column's value in the calendar month before ``month_start``; null if that month has no row."""
     window = Window.partitionBy(*keys).orderBy("month_start")
